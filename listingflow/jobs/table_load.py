@@ -32,9 +32,9 @@ def run(
     runs = listing_table.unloaded_runs(warehouse, read_runs(spark, input_dir).select(*RUN))
     if until is not None:
         runs = runs.where(F.col("started_at") <= times.moment(until))
-    runs = materialise(with_keys(runs, sightings, ["run_id"]))
-    if not runs.isEmpty():
-        cleaned = clean(attach(sightings, runs, ["run_id"]), as_of, ["row_no"], batch=["run_id"])
-        with warehouse.update() as update:
+    with warehouse.update() as update:
+        runs = materialise(with_keys(runs, sightings, ["run_id"]))
+        if not runs.isEmpty():
+            cleaned = clean(attach(sightings, runs, ["run_id"]), as_of, ["row_no"], ["run_id"])
             listing_table.load_runs(update, materialise(cleaned.select(*RUN, *CLEAN_LISTING)), runs)
     return warehouse.read(listing_table.LISTINGS)

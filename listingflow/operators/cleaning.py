@@ -10,7 +10,7 @@ such as runs or files. Without it all rows are one batch.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingflow.functions import prices, text, times
@@ -18,6 +18,8 @@ from listingflow.functions.phones import phone_model
 from listingflow.functions.urls import is_listing_url
 from listingflow.operators.keyed import attach, first_per_key
 from listingflow.operators.quantiles import quantiles
+from listingflow.operators.skew import split_oversized
+from listingflow.storage.scratch import materialise
 
 ROW_ORDER = ("run_id", "row_no")
 NO_LOCATION = "Unknown"
@@ -32,10 +34,10 @@ def with_amount(rows: DataFrame) -> DataFrame:
     return rows.withColumn("price_numeric", prices.amount(F.col("price")))
 
 
-def with_prices(rows: DataFrame) -> DataFrame:
-    """Add ``price_numeric`` and ``price_category``, and spell out a missing ``price``."""
-    priced = with_amount(rows).fillna({"price": prices.NO_PRICE})
-    return priced.withColumn("price_category", prices.category(F.col("price_numeric")))
+def with_price_labels(rows: DataFrame) -> DataFrame:
+    """Add the ``price_category`` of ``price_numeric``, and spell out a missing ``price``."""
+    labelled = rows.fillna({"price": prices.NO_PRICE})
+    return labelled.withColumn("price_category", prices.category(F.col("price_numeric")))
 
 
 def with_models(rows: DataFrame) -> DataFrame:
@@ -57,18 +59,26 @@ def first_sightings(
     return first_per_key(rows.dropna(subset=["title", "url"]), [*batch, "url"], order)
 
 
-def flag_outliers(listings: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
-    """Add ``is_price_outlier``: true strictly outside the bounds, false without a price."""
-    priced = with_amount(listings)
-    bounds = quantiles(priced, batch, "price_numeric", **OUTLIER_BOUNDS)
-    outside = F.expr("coalesce(price_numeric < low_bound OR price_numeric > high_bound, false)")
-    flagged = attach(priced, bounds, batch, "left").withColumn("is_price_outlier", outside)
-    return flagged.drop(*OUTLIER_BOUNDS)
+def flagged_sightings(
+    rows: DataFrame, order: Sequence[str] = ROW_ORDER, batch: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`first_sightings` with ``price_numeric`` and ``is_price_outlier``.
+
+    An ordinary batch is shuffled once, to a task that does both steps. An oversized batch, and a
+    whole table as one batch, stay spread over the cluster and have their bounds joined back.
+    """
+    if not batch:
+        return _flag_by_join(first_sightings(rows, order), batch)
+    ordinary, oversized = split_oversized(rows, batch)
+    flagged = _flag_by_window(first_sightings(ordinary.repartition(*batch), order, batch), batch)
+    if oversized is None:
+        return flagged
+    return flagged.unionByName(_flag_by_join(first_sightings(oversized, order, batch), batch))
 
 
 def standardise(listings: DataFrame) -> DataFrame:
-    """Derive the price, title and place columns, and drop the listings that are not valid."""
-    derived = listings.transform(with_prices).transform(with_models).transform(with_places)
+    """Derive the remaining columns of listings with an amount, and drop those that are invalid."""
+    derived = listings.transform(with_price_labels).transform(with_models).transform(with_places)
     return derived.where(_defect().isNull())
 
 
@@ -76,7 +86,7 @@ def clean(
     rows: DataFrame, as_of: datetime, order: Sequence[str] = ROW_ORDER, batch: Sequence[str] = ()
 ) -> DataFrame:
     """Run every cleaning step. The result has the clean columns beside those of ``rows``."""
-    listings = standardise(flag_outliers(first_sightings(rows, order, batch), batch))
+    listings = standardise(flagged_sightings(rows, order, batch))
     age = times.periods_between(F.col("scraped_at"), times.moment(as_of), times.DAY)
     return listings.withColumn("days_since_scraped", age.cast("int"))
 
@@ -92,6 +102,24 @@ def rejected_rows(
     return passed_over.unionByName(invalid.dropna(subset="reason"))
 
 
+def _flag_by_window(listings: DataFrame, batch: Sequence[str]) -> DataFrame:
+    bounds = F.percentile("price_numeric", [*OUTLIER_BOUNDS.values()])
+    bounded = with_amount(listings).withColumn("bounds", bounds.over(Window.partitionBy(*batch)))
+    return _flag(bounded, "bounds[0]", "bounds[1]").drop("bounds")
+
+
+def _flag_by_join(listings: DataFrame, batch: Sequence[str]) -> DataFrame:
+    priced = materialise(with_amount(listings))
+    bounds = quantiles(priced, batch, "price_numeric", **OUTLIER_BOUNDS)
+    return _flag(attach(priced, bounds, batch, "left"), *OUTLIER_BOUNDS).drop(*OUTLIER_BOUNDS)
+
+
+def _flag(listings: DataFrame, low: str, high: str) -> DataFrame:
+    outside = F.expr(f"(price_numeric < {low} OR price_numeric > {high}) IS TRUE")
+    return listings.withColumn("is_price_outlier", outside)
+
+
 def _defect() -> Column:
-    foreign = F.when(~is_listing_url(F.col("url")), "invalid_url")
-    return foreign.when(F.length("title_clean") >= TITLE_LIMIT, "long_title")
+    """Why a listing is invalid, or null. Testing the raw title first spares most rows a regex."""
+    too_long = F.expr(f"length(title) >= {TITLE_LIMIT} AND length(title_clean) >= {TITLE_LIMIT}")
+    return F.when(~is_listing_url(F.col("url")), "invalid_url").when(too_long, "long_title")

@@ -25,8 +25,8 @@ def latest_state(sightings: DataFrame) -> DataFrame:
 
 def price_changes(sightings: DataFrame) -> DataFrame:
     """The sightings whose amount differs from that of the listing's previous priced sighting."""
-    priced = with_amount(sightings).select("url", *SCRAPE_ORDER, "price_numeric").dropna().distinct()
-    series = OrderedGroups.of(priced, ["url"], SCRAPE_ORDER)
+    priced = with_amount(sightings).select("url", *SCRAPE_ORDER, "price_numeric").dropna()
+    series = OrderedGroups.of(priced, ["url"], SCRAPE_ORDER, ties=["price_numeric"])
     paired = series.before(previous=nearest(F.struct("scraped_at", "price_numeric"))).rows
     changes = paired.where("price_numeric != previous.price_numeric").selectExpr(
         "url",

@@ -14,6 +14,9 @@ def top_per_key(
     Spark applies a constant limit of up to 1000 before the shuffle too, so each task sends at most
     ``limit`` rows per key, however many it holds.
     """
+    if dict(rows.dtypes)[keys[0]] == "string":
+        # Addresses all start alike, which defeats Spark's sort prefix; their hashes do not.
+        keys = [F.xxhash64(*keys), *keys]
     numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(f"`{place}` <= {limit}")
 

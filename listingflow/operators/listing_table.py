@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.functions.text import labels_that_apply
+from listingflow.operators.keyed import first_per_key, last_per_key
 from listingflow.operators.ordered import number_rows
 from listingflow.schemas import CLEAN_LISTING
 from listingflow.storage.scratch import materialise
@@ -59,14 +60,10 @@ def upsert(stored: DataFrame, stored_rows: int, accepted: DataFrame, order: Sequ
     reduce to its first row and its last refreshed values before the shuffle, so the table is
     joined only once. New rows get consecutive ids in load order after the ``stored_rows`` taken.
     """
-    position = F.struct(*order)
-    fixed = [name for name in CLEAN_LISTING if name not in REFRESHED and name != "url"]
-    offers = accepted.groupBy("url").agg(
-        F.min_by(F.struct(*order, *fixed), position).alias("first"),
-        F.max_by(F.struct(*REFRESHED), position).alias("last"),
-    )
-    offers = offers.select("url", "first.*", "last.*")
-    offers = offers.withColumn("price_numeric", F.col("price_numeric").cast(PRICE_TYPE))
+    firsts = first_per_key(accepted.select(*order, *CLEAN_LISTING).drop(*REFRESHED), ["url"], order)
+    lasts = last_per_key(accepted, ["url"], order).select("url", *REFRESHED)
+    typed_price = F.col("price_numeric").cast(PRICE_TYPE)
+    offers = firsts.join(lasts, "url").withColumn("price_numeric", typed_price)
     refreshed = stored
     if stored_rows:
         offers = materialise(offers)

@@ -13,13 +13,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from listingflow.operators.keyed import attach
+from listingflow.operators.keyed import attach, first_per_key
+from listingflow.operators.skew import split_oversized
 from listingflow.storage.scratch import materialise
 
-# Session setting: groups with more rows than this are sliced.
-GROUP_LIMIT_SETTING = "spark.listingflow.maxGroupRows"
-DEFAULT_GROUP_LIMIT = 200_000
-
 _SLICE = "_slice"
 _SINGLE_GROUP = "_group"
 
@@ -58,7 +55,7 @@ def nearest(value: Column) -> Running:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and ordered by ``order``, which must be unique within a group."""
+    """Rows grouped by ``keys`` and ordered by ``order``, which is unique within a group."""
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
@@ -66,21 +63,29 @@ class OrderedGroups:
     sliced: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Compute ``rows`` once and slice their oversized groups. No keys make one group."""
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], ties: Sequence[str] = ()
+    ) -> "OrderedGroups":
+        """Group rows that are cheap to read several times, such as a scan.
+
+        If ``order`` is not unique, ``ties`` must be given: of the rows that share a place, only
+        the lowest by these columns stays. For ordinary groups that costs no further shuffle.
+        """
+        whole, sliced = split_oversized(rows, keys)
+        if ties:
+            whole = first_per_key(whole.repartition(*keys), [*keys, *order], ties)
+        if sliced is not None:
+            sliced = first_per_key(sliced, [*keys, *order], ties) if ties else sliced
+            ranges = sliced.repartitionByRange(*keys, *order)
+            sliced = materialise(ranges.withColumn(_SLICE, F.spark_partition_id()))
+        return cls(tuple(keys), tuple(order), whole, sliced)
+
+    @classmethod
+    def of_result(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+        """Group rows that should be computed only once. Without keys they are one group."""
         if not keys:
             rows, keys = rows.withColumn(_SINGLE_GROUP, F.lit(0)), [_SINGLE_GROUP]
-        rows = materialise(rows)
-        limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-        sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _size"))
-        oversized = sizes.where(f"_size > {limit}").drop("_size")
-        if oversized.isEmpty():
-            return cls(tuple(keys), tuple(order), rows, None)
-
-        oversized = materialise(oversized)
-        ranges = attach(rows, oversized, keys, "left_semi").repartitionByRange(*keys, *order)
-        sliced = materialise(ranges.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(tuple(keys), tuple(order), attach(rows, oversized, keys, "left_anti"), sliced)
+        return cls.of(materialise(rows), keys, order)
 
     def before(self, **columns: Running) -> "OrderedGroups":
         """Add columns that aggregate the earlier rows of each row's group."""
@@ -136,5 +141,5 @@ def running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
 ) -> DataFrame:
     """Add the sum of ``value`` over each row and the earlier rows of its group."""
-    scanned = OrderedGroups.of(rows, keys, order).before(**{name: total(value)}).rows
+    scanned = OrderedGroups.of_result(rows, keys, order).before(**{name: total(value)}).rows
     return scanned.withColumn(name, F.col(name) + value)

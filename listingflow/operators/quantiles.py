@@ -21,7 +21,8 @@ def rank_values(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     values = rows.select(*keys, F.col(column).alias("value")).dropna(subset="value")
     counts = values.groupBy(*keys, "value").agg(F.expr("count(*) AS copies"))
     copies = total(F.col("copies"))
-    return OrderedGroups.of(counts, keys, ["value"]).before(below=copies).after(above=copies).rows
+    ordered = OrderedGroups.of_result(counts, keys, ["value"])
+    return ordered.before(below=copies).after(above=copies).rows
 
 
 def quantile_of_ranks(fraction: float) -> Column:

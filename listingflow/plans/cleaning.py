@@ -70,7 +70,8 @@ FROM models
 
 def parse_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baht amount and price category of every distinct raw row."""
-    return cleaning.with_prices(read_sightings(spark, data_dir).select(*ROW_ID, "price").distinct())
+    rows = read_sightings(spark, data_dir).select(*ROW_ID, "price").distinct()
+    return cleaning.with_price_labels(cleaning.with_amount(rows))
 
 
 PARSE_PRICES_SQL = f"""

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from listingflow.operators import cleaning, daily, market, sketches
-from listingflow.plans.cleaning import CLEAN_LISTINGS_SQL, DERIVED_COLUMNS_SQL, clean_listings
+from listingflow.plans.cleaning import CLEAN_LISTINGS_SQL, DERIVED_COLUMNS_SQL
 from listingflow.plans.daily import dated_sightings
+from listingflow.schemas import ROW_ID
 from listingflow.sources.tables import read_sightings
 
 
@@ -46,7 +47,7 @@ FROM ({CLEAN_LISTINGS_SQL}) GROUP BY location_clean QUALIFY place <= 5
 
 def model_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """A price guide per phone model, for each search area and across all areas."""
-    guide = market.price_guide(clean_listings(spark, data_dir))
+    guide = market.price_guide(_flagged_listings(spark, data_dir))
     figures = (f"{name}_price" for name in ("min", "max", "mean", "median", "std"))
     return guide.select("scope", "phone_model", "search_location", "listings", *figures)
 
@@ -89,7 +90,7 @@ FROM days today LEFT JOIN days yesterday
 
 def outliers_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings whose price is extreme for their own model, beside the batch-wide flag."""
-    outliers = market.model_outliers(clean_listings(spark, data_dir))
+    outliers = market.model_outliers(_flagged_listings(spark, data_dir))
     bounds = [*cleaning.OUTLIER_BOUNDS, "median_price"]
     return outliers.select("url", "phone_model", "price_numeric", *bounds, "side", "is_price_outlier")
 
@@ -164,6 +165,14 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.frequent_values(read_sightings(spark, data_dir), columns)
 
 
+def _flagged_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean listings, narrowed to the columns that prices are analysed by."""
+    columns = ["url", "title", "price", "location", "search_location"]
+    rows = read_sightings(spark, data_dir).select(*ROW_ID, *columns)
+    return cleaning.standardise(cleaning.flagged_sightings(rows))
+
+
 def _unflagged_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean listings without the outlier flag, which costs a pass of its own."""
-    return cleaning.standardise(cleaning.first_sightings(read_sightings(spark, data_dir)))
+    firsts = cleaning.first_sightings(read_sightings(spark, data_dir))
+    return cleaning.standardise(cleaning.with_amount(firsts))

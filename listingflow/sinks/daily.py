@@ -28,9 +28,9 @@ class DailyTables:
     ):
         self._build = build
         self._columns = DAILY_ROW | (extra or {})
-        layout = {"partition": by_day("snapshot_day"), "sort_by": ("url",)}
-        self.table = Table(name, self._columns | RUN | ROW_ID, **layout)
-        self.journal = Table(f"{name}_journal", DAILY_ROW | RUN | ROW_ID, **layout)
+        day, origin = by_day("snapshot_day"), RUN | ROW_ID
+        self.table = Table(name, self._columns | origin, partition=day)
+        self.journal = Table(f"{name}_journal", DAILY_ROW | origin, partition=day, rebalance=False)
 
     def merge(self, update: Update, sightings: DataFrame, runs: DataFrame) -> DataFrame:
         """Merge the rows not seen before, and return the whole journal of the days offered."""
@@ -50,10 +50,11 @@ class DailyTables:
 
     def repair(self, warehouse: Warehouse, late: DataFrame, runs: DataFrame) -> DataFrame:
         """Merge rows that arrived after their day was closed, and list the corrections."""
-        closed = warehouse.read(self.table)
+        days = self.table.partitions_of(daily.assign_days(late, runs))
+        closed = warehouse.read(self.table, days)
         with warehouse.update() as update:
-            journal = self.merge(update, late, runs)
-        return daily.corrections(closed, warehouse.read_beside(self.table, journal))
+            self.merge(update, late, runs)
+        return daily.corrections(closed, warehouse.read(self.table, days))
 
 
 UPSERTED = DailyTables("daily", daily.upsert)

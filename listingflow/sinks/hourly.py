@@ -33,7 +33,7 @@ class HourlySnapshots:
         A later run replaces its schedule's snapshot, an earlier one is ignored, and more rows of
         the stored run complete it. Other hours are neither read nor written.
         """
-        offered = hourly.candidate_runs(sightings, runs)
+        offered = checkpoint(hourly.candidate_runs(sightings, runs))
         stored = update.warehouse.read_beside(self.table, offered)
         rivals = stored.select(*hourly.SNAPSHOT_RUN, F.lit(False).alias("is_offered"))
         contest = offered.withColumn("is_offered", F.lit(True)).unionByName(rivals)

@@ -1,6 +1,8 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +16,17 @@ class Folder:
         self._path = self._hadoop_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession, parent: str) -> Iterator[str]:
+        """The path of a new, uniquely named folder that is removed when the block ends."""
+        path = f"{parent}/temporary-{uuid.uuid4().hex}"
+        folder = cls(spark, path)
+        try:
+            yield path
+        finally:
+            folder._files.delete(folder._path, True)
+
     def address(self) -> str:
         """The absolute address, with the scheme of its file system."""
         return self._files.makeQualified(self._path).toString()

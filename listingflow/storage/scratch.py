@@ -2,28 +2,46 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listingflow.storage.folder import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_tables_folder: ContextVar[str | None] = ContextVar("tables_folder", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet, visible to every executor."""
     return f"{_checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialise(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once, as a Parquet table from which each later step reads what it needs.
-
-    The result belongs to ``spark`` if that is given, else to the session of ``rows``.
-    """
-    spark = spark or rows.sparkSession
-    folder = scratch_folder(spark, "table")
+def materialise(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, as a Parquet table from which each later step reads what it needs."""
+    spark = rows.sparkSession
+    folder = f"{_tables_folder.get() or _checkpoint_folder(spark)}/table-{uuid.uuid4().hex}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Keep the tables materialised inside the block only until it ends.
+
+    Without this, a stream that runs for months would leave the tables of every micro-batch behind.
+    """
+    with Folder.temporary(spark, _checkpoint_folder(spark)) as folder:
+        outer = _tables_folder.set(folder)
+        try:
+            yield
+        finally:
+            _tables_folder.reset(outer)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage. Suits narrow results that are read whole."""
     _checkpoint_folder(rows.sparkSession)

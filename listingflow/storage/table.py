@@ -25,6 +25,9 @@ class Table:
     file_format: str = "parquet"
     partition: Partitioner | None = None
     sort_by: tuple[str, ...] = ()
+    # Shuffle before writing, so that a small partition gets one file and a large one is shared
+    # among many tasks. Rows that already arrive grouped by partition can do without.
+    rebalance: bool = True
 
     def __post_init__(self):
         check_format(self.file_format)

@@ -7,8 +7,8 @@ that make up each table::
     _manifests/0000000007.json
     daily/5f0c.../part=20250301/part-00000....parquet
 
-Readers follow the newest manifest. Nothing is ever deleted, so a DataFrame that was read before an
-update stays valid after it. One job at a time may update a warehouse.
+Readers follow the newest manifest. No published file is ever changed or deleted, so a DataFrame that
+was read before an update stays valid after it. One job at a time may update a warehouse.
 """
 
 import json
@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from functools import reduce
 from typing import NamedTuple
 
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from listingflow.operators.keyed import with_keys, without_keys
 from listingflow.storage.folder import Folder
 from listingflow.storage.formats import read_files, write_files
-from listingflow.storage.scratch import materialise, scratch_folder
+from listingflow.storage.scratch import materialise, scratch_folder, temporary_tables
 from listingflow.storage.table import WHOLE_TABLE, Table
 
 _PARTITION = "part"
@@ -72,6 +73,15 @@ class Warehouse:
         )
         return reduce(DataFrame.unionByName, copies)
 
+    def unused_folders(self, table: Table) -> list[str]:
+        """The writes of a table that were wholly replaced or never published.
+
+        They can be removed whenever no job is running and no reader uses an older version.
+        """
+        root = f"{self.folder}/{table.name}"
+        used = {folder.removeprefix(f"{root}/").partition("/")[0] for folder in self.folders(table)}
+        return [f"{root}/{name}" for name in Folder(self.spark, root).names() if name not in used]
+
     def last_batch(self, stream: str) -> int:
         """The number of the last micro-batch that a stream has published, or -1."""
         return self._manifest()["streams"].get(stream, -1)
@@ -80,14 +90,18 @@ class Warehouse:
     def update(self) -> Iterator["Update"]:
         """Gather changes and publish them together when the block ends without an error.
 
-        Raises ``FileExistsError`` and publishes nothing if another job got in first.
+        Tables materialised inside the block last only as long as it does. Raises
+        ``FileExistsError`` and publishes nothing if another job got in first.
         """
         manifest = self._manifest()
-        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
+        with temporary_tables(self.spark), ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
             update = Update(self, pool)
             yield update
-            for change in update.changes():
-                change.apply_to(manifest["tables"].setdefault(change.table, {}))
+            changes = update.changes()
+        if not changes:
+            return
+        for change in changes:
+            change.apply_to(manifest["tables"].setdefault(change.table, {}))
         manifest["streams"].update(update.stream_batches)
         manifest["version"] += 1
         self._manifests.create_text(f"{manifest['version']:010d}.json", json.dumps(manifest))
@@ -146,7 +160,7 @@ class Update:
         if table.name in self._pending:
             raise ValueError(f"This update already changes the table {table.name!r}.")
         in_job_group = inheritable_thread_target(self.warehouse.spark)(work)
-        self._pending[table.name] = self._pool.submit(in_job_group)
+        self._pending[table.name] = self._pool.submit(copy_context().run, in_job_group)
 
     def _merge(
         self, table: Table, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None
@@ -170,8 +184,9 @@ class Update:
             write_files(rows, path, table.file_format)
             return _Change(table.name, retired, {WHOLE_TABLE: folder})
 
-        # Rebalancing gives small partitions one file and shares a large one among many tasks.
-        rows = rows.withColumn(_PARTITION, table.partition()).hint("rebalance", _PARTITION)
+        rows = rows.withColumn(_PARTITION, table.partition())
+        if table.rebalance:
+            rows = rows.hint("rebalance", _PARTITION)
         rows = rows.sortWithinPartitions(_PARTITION, *table.sort_by)
         write_files(rows, path, table.file_format, [_PARTITION])
         names = (name.partition("=") for name in Folder(self.warehouse.spark, path).names())

@@ -39,7 +39,8 @@ def match_details(search_pages: DataFrame, detail_pages: DataFrame) -> StreamJob
     return StreamJob("match_details", fetches.unionByName(links, allowMissingColumns=True), _match)
 
 
-def _match(update: Update, news: DataFrame) -> None:
+def _match(update: Update, batch: DataFrame) -> None:
+    news = materialise(batch)
     first_run, last_run = news.agg(F.min("run_id"), F.max("run_id")).first()
 
     def stored(table: Table) -> DataFrame:

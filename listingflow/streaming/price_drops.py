@@ -35,13 +35,13 @@ def alert_on_drops(sightings: DataFrame) -> StreamJob:
 def _track_prices(update: Update, rows: DataFrame) -> None:
     known = materialise(with_keys(update.warehouse.read(KNOWN_PRICES), rows, ["url"]))
     # A known price has no arrival columns, and nulls sort first, so it opens its listing's series.
-    series = rows.distinct().unionByName(known, allowMissingColumns=True)
+    series = rows.unionByName(known, allowMissingColumns=True)
     newest = first_per_key(series, ["url"], [F.desc("scraped_at"), *ARRIVAL_ORDER])
     update.merge(KNOWN_PRICES, newest, ["url"], replacing=known)
 
     is_accepted = F.expr("latest_before IS NULL OR scraped_at > latest_before")
     scanned = (
-        OrderedGroups.of(series, ["url"], ARRIVAL_ORDER)
+        OrderedGroups.of(series, ["url"], ARRIVAL_ORDER, ties=["scraped_at"])
         .before(latest_before=greatest(F.col("scraped_at")))
         .before(old_price=nearest(F.when(is_accepted, F.col("price_numeric"))))
     )

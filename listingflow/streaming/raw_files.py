@@ -26,10 +26,11 @@ def clean_and_load(files: DataFrame, as_of: datetime | None = None) -> StreamJob
     Ages are counted up to ``as_of``, or without one up to the time of each micro-batch.
     """
 
-    def load(update: Update, lines: DataFrame) -> None:
+    def load(update: Update, batch: DataFrame) -> None:
+        lines = materialise(raw_csv.parse_files(batch))
         update.append(BAD_RECORDS, raw_csv.bad_records(lines))
         records = raw_csv.good_records(lines)
         cleaned = clean(records, as_of or datetime.now(), ["record_no"], batch=["object_key"])
         load_batches(update, materialise(cleaned.select(*BY_FILE, *CLEAN_LISTING)), BY_FILE)
 
-    return StreamJob("clean_and_load", raw_csv.parse_files(files), load)
+    return StreamJob("clean_and_load", files, load)

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from listingflow.storage.scratch import materialise
 from listingflow.storage.warehouse import Update, Warehouse
 
 
@@ -42,11 +41,12 @@ class StreamJob:
     def publish(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         """Apply a micro-batch unless it was published before the stream was stopped.
 
-        The batch's number is published together with its changes. The batch is evaluated exactly
-        once even if it is skipped, because that is what commits the stream's state.
+        The batch's number is published together with its changes. A skipped batch is still
+        evaluated, because that is what commits the stream's state.
         """
-        rows = materialise(batch, warehouse.spark)
-        if batch_id > warehouse.last_batch(self.name):
-            with warehouse.update() as update:
-                self.apply(update, rows)
-                update.stream_batches[self.name] = batch_id
+        if batch_id <= warehouse.last_batch(self.name):
+            batch.write.format("noop").mode("append").save()
+            return
+        with warehouse.update() as update:
+            self.apply(update, batch)
+            update.stream_batches[self.name] = batch_id

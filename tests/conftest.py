@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from listingflow.operators.ordered import GROUP_LIMIT_SETTING
+from listingflow.operators.skew import GROUP_LIMIT_SETTING
 from listingflow.session import build_session
 from listingflow.storage.warehouse import Warehouse
 
