@@ -8,8 +8,8 @@ import pytest
 from listingflow.operators.skew import GROUP_LIMIT_SETTING
 from listingflow.session import build_session
 from listingflow.storage.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests import odd_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +37,24 @@ def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    """Input tables full of nulls, copies, ties and malformed values."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.build())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """Input tables without rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "odd", "empty"])
+def data_dir(request) -> str:
+    """The realistic, the awkward and the empty input tables in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     """An empty output folder."""
