@@ -5,12 +5,10 @@ Python, over Arrow batches. What the elements mean is decided by native expressi
 """
 
 import re
-import sys
 from collections.abc import Callable, Iterator
 from html import unescape
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -18,9 +16,9 @@ from pyspark.sql.types import DataType
 
 from listingflow.functions.text import WHITE_SPACE
 from listingflow.functions.urls import LISTING_PATH
+from listingflow.session import ship_with_tasks
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 CARD_TAGS = ("div", "article")
 BLOCK_TAGS = ("div", "span", "p")
@@ -125,6 +123,12 @@ def page_outline(html: Column, block_lengths: range) -> Column:
     return _per_page(read_outline, shape, html)
 
 
+def link_titles(html: str) -> list[tuple[str, str | None]]:
+    """The target and title of each listing link of one page, for code that holds it in Python."""
+    links = sorted(link for _, card_links in _read_cards(html) for link in card_links)
+    return [(href, title) for _, href, title, _ in links]
+
+
 def _attribute(markup: str, wanted: str) -> str | None:
     for name, *forms in _ATTRIBUTE.findall(markup):
         if name.lower() == wanted:

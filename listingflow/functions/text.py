@@ -18,6 +18,7 @@ WHITE_SPACE = (
 )
 
 _CASED_LETTER = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
+_NONCHARACTER = "\ufdd0"
 
 
 def missing_to_null(text: Column) -> Column:
@@ -38,10 +39,11 @@ def collapse_spaces(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalise every run of cased letters: ``d'arlen soi 4b`` becomes ``D'Arlen Soi 4B``.
 
-    ``initcap`` starts a word only after a space, so each run borrows one for the call.
+    ``initcap`` starts a word only after a space, so a mark ending in one is put before each run
+    for the call. The mark opens with a letter, so that a sigma before it keeps its proper form.
     """
-    spaced = F.regexp_replace(text, f"{_CASED_LETTER}+", " $0")
-    return F.regexp_replace(F.initcap(spaced), f" (?={_CASED_LETTER})", "")
+    marked = F.regexp_replace(text, f"{_CASED_LETTER}+", f"a{_NONCHARACTER} $0")
+    return F.regexp_replace(F.initcap(marked), f"[aA]{_NONCHARACTER} ", "")
 
 
 def capitalise(text: Column) -> Column:

@@ -1,0 +1,81 @@
+"""The fetch job: fill the page tables for the searches that the run log asks for."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from listingflow.functions.urls import SITE_URL
+from listingflow.operators import searches
+from listingflow.operators.harvest import SEARCH, harvest, transfer_fault
+from listingflow.operators.keyed import attach, with_keys, without_keys
+from listingflow.operators.ordered import number_rows
+from listingflow.schemas import INPUT_TABLES
+from listingflow.sources.fetch import FetchPolicy, Site, fetch_pages, plain_http
+from listingflow.sources.tables import read_runs, read_table_or_empty, table_path
+from listingflow.storage.scratch import temporary_tables
+
+_DETAIL = ("run_id", "url")
+
+
+def run(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    site: Site = plain_http,
+    policy: FetchPolicy = FetchPolicy(),
+    context: DataFrame | None = None,
+) -> DataFrame:
+    """Append the pages that the page tables in ``output_dir`` lack, and return their counts per run.
+
+    Every valid search is fetched, and then the page of each listing of a run that wants details.
+    Links to other hosts are never followed. ``output_dir`` may be the input folder of the other
+    jobs. ``context`` gives ``site`` more columns, such as a proxy, per ``run_id`` and ``url``.
+    """
+
+    def fetch(requests: DataFrame) -> DataFrame:
+        informed = requests if context is None else attach(requests, context, _DETAIL, "left")
+        return fetch_pages(informed, requests.columns, site, policy)
+
+    runs = read_runs(spark, input_dir)
+    planned = searches.plan(runs).selectExpr(*SEARCH, "search_url AS url", "max_items").distinct()
+    with temporary_tables(spark):
+        _append_pages(planned, SEARCH, fetch, output_dir, "search_pages", policy.max_scrolls)
+        wanted = _detail_requests(read_table_or_empty(spark, output_dir, "search_pages"), runs)
+        _append_pages(wanted, _DETAIL, fetch, output_dir, "detail_pages", ids_per_request=1)
+    return _count_pages(spark, output_dir)
+
+
+def _detail_requests(pages: DataFrame, runs: DataFrame) -> DataFrame:
+    detailed = runs.where("fetch_details")
+    listings = harvest(with_keys(pages, detailed, ["run_id"]), detailed)
+    on_site = listings.where(F.col("url").startswith(f"{SITE_URL}/"))
+    return on_site.select(*_DETAIL, F.lit(0).alias("max_items")).distinct()
+
+
+def _append_pages(
+    requests: DataFrame,
+    key: tuple[str, ...],
+    fetch: Callable[[DataFrame], DataFrame],
+    output_dir: str,
+    table: str,
+    ids_per_request: int,
+) -> None:
+    """Fetch the requests whose key the table lacks. Each gets a block of ids after the last one."""
+    columns = list(INPUT_TABLES[table])
+    stored = read_table_or_empty(requests.sparkSession, output_dir, table)
+    last_id = stored.agg(F.max(columns[0])).first()[0] or 0
+    numbered = number_rows(without_keys(requests, stored, key), [], key, "request_no")
+    page_id = F.expr(f"{last_id}L + (request_no - 1) * {ids_per_request} + scroll_no")
+    pages = fetch(numbered).withColumn(columns[0], page_id).select(*columns)
+    pages.write.mode("append").parquet(table_path(output_dir, table))
+
+
+def _count_pages(spark: SparkSession, output_dir: str) -> DataFrame:
+    search, detail = (
+        read_table_or_empty(spark, output_dir, f"{kind}_pages")
+        .groupBy("run_id", F.lit(kind).alias("page_kind"))
+        .agg(F.count("*").alias("pages"), F.count(transfer_fault(F.col("html"))).alias("failed"))
+        for kind in ("search", "detail")
+    )
+    return search.unionByName(detail)

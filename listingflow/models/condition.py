@@ -1,8 +1,11 @@
-"""The condition grade, learned from the words of a listing's title and description."""
+"""The condition grade, learned from the words of a listing's title and description.
+
+Complement naive Bayes needs a single pass over the data and copes with grades of unequal size.
+"""
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ GRADES = ["New", "Used - Like New", "Used - Good", "Used - Fair"]
 
 REPORT = registry.report_table("condition", "test_accuracy", "baseline_accuracy")
 
-_FEATURES = 1 << 15
+_FEATURES = 1 << 16
 
 
 def prepare(sightings: DataFrame) -> DataFrame:
@@ -31,24 +34,24 @@ def prepare(sightings: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame) -> PipelineModel | None:
-    """Fit a logistic regression to the ``train`` rows of :func:`prepare`; None if there are none."""
-    label = F.array_position(F.lit(GRADES), F.col("stated_grade")) - 1.0
-    training = examples.where("data_split = 'train'").select("terms", label.alias("label"))
+    """Fit the model to the ``train`` rows of :func:`prepare`; None if there are none."""
+    training = examples.where("data_split = 'train'")
     if training.isEmpty():
         return None
+    grades = StringIndexer(inputCol="stated_grade", outputCol="label").fit(training)
     stages = [
         HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True),
-        LogisticRegression(family="multinomial", regParam=0.01, standardization=False, maxIter=25),
+        NaiveBayes(modelType="complement"),
+        IndexToString(inputCol="prediction", outputCol="predicted_grade", labels=grades.labels),
     ]
-    return Pipeline(stages=stages).fit(training)
+    return Pipeline(stages=stages).fit(grades.transform(training))
 
 
 def score(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
     """Replace the terms of :func:`prepare` by the ``predicted_grade``; null without a model."""
     if model is None:
         return examples.drop("terms").withColumn("predicted_grade", F.lit(None).cast("string"))
-    grade = F.get(F.lit(GRADES), F.col("prediction").cast("int")).alias("predicted_grade")
-    return model.transform(examples).select(*examples.drop("terms").columns, grade)
+    return model.transform(examples).select(*examples.drop("terms").columns, "predicted_grade")
 
 
 def evaluate(scored: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """A fair asking price, learned from a listing's title and place.
 
-A linear model over hashed terms predicts the logarithm of the price, so each term acts as a factor.
-The Huber loss keeps joke prices and misread amounts from pulling on it.
+A ridge regression over hashed terms predicts the logarithm of the price, so each term acts as a
+factor and joke prices pull little. Hashing keeps the model's size independent of the vocabulary.
 """
 
 import math
@@ -19,7 +19,7 @@ from listingflow.operators.sketches import QUANTILE_ACCURACY
 REPORT = registry.report_table("fair_price", "test_error", "baseline_error")
 
 _CATEGORIES = ("phone_model", "location_clean", "keyword", "search_location")
-_FEATURES = 1 << 16
+_FEATURES = 1 << 15
 # Predictions are kept within these bounds, so they are finite and positive whatever the title.
 _LOG_BOUNDS = (0.0, math.log(1e15))
 
@@ -43,7 +43,7 @@ def train(examples: DataFrame) -> PipelineModel | None:
         return None
     stages = [
         HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True),
-        LinearRegression(loss="huber", regParam=0.001, standardization=False, maxIter=40),
+        LinearRegression(solver="l-bfgs", regParam=0.003, standardization=False, maxIter=20),
     ]
     return Pipeline(stages=stages).fit(training)
 

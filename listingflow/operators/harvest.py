@@ -101,6 +101,16 @@ def harvest(pages: DataFrame, runs: DataFrame, rules: CardRules = MAIN_RULES) ->
     return listings.select("run_id", F.col("item_no").cast("int"), *CARD_LISTING)
 
 
+def scroll_yield(pages: DataFrame) -> DataFrame:
+    """Per scroll number: the searches that got that far, and the links first found by that scroll."""
+    discoveries = page_links(pages).groupBy(*SEARCH, "url").agg(F.min("scroll_no").alias("scroll_no"))
+    found = discoveries.groupBy("scroll_no").agg(
+        F.count_distinct(*SEARCH).alias("fruitful_searches"), F.count("*").alias("new_links")
+    )
+    reached = pages.groupBy("scroll_no").agg(F.count_distinct(*SEARCH).alias("searches"))
+    return reached.join(found, "scroll_no", "left").fillna(0)
+
+
 def transfer_fault(html: Column) -> Column:
     """Why a page did not arrive whole: ``no_content`` or ``cut_off``; null if it did."""
     empty = F.when(html.isNull() | (html == ""), "no_content")

@@ -1,7 +1,5 @@
 """What is on offer and what it costs: distributions and price guides per phone model."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,12 +9,9 @@ from listingflow.operators.cleaning import OUTLIER_BOUNDS, with_amount, with_mod
 from listingflow.operators.history import newest_sightings
 from listingflow.operators.keyed import attach
 from listingflow.operators.quality import price_statistics
-from listingflow.operators.quantiles import quantile_of_ranks, quantiles, rank_values
+from listingflow.operators.quantiles import count_values, quantile_of_ranks, quantiles, rank_values
 from listingflow.storage.scratch import checkpoint, materialise
 
-# Prices farther than this many interquartile ranges from the quartiles are trimmed.
-FENCE_WIDTH = 1.5
-
 
 def shares(listings: DataFrame, column: str) -> DataFrame:
     """The number of ``listings`` per value of a column, and their ``share_pct`` of all."""
@@ -96,60 +91,6 @@ def condition_levels(sightings: DataFrame) -> DataFrame:
     return compared.withColumn("price_ratio", F.expr("median_price / usual")).drop("usual")
 
 
-def trimmed_ranges(listings: DataFrame) -> DataFrame:
-    """Per model, the prices left once trimming at the interquartile fences removes nothing more.
-
-    Prices are ranked once. A trim only cuts ranks off both ends, so the state of a model is two
-    counts, and a model leaves the loop as soon as they stop growing.
-    """
-    ranks = materialise(rank_values(listings, ["phone_model"], "price_numeric"))
-    active = ranks.where("below = 0").selectExpr(
-        "phone_model", "0L AS cut_below", "0L AS cut_above", "0 AS rounds"
-    )
-    settled = []
-    while True:
-        trimmed = checkpoint(_trim_once(ranks, active))
-        settled.append(trimmed.where("outside = 0"))
-        active = trimmed.where("outside > 0").selectExpr(
-            "phone_model", "cut_below", "cut_above", "rounds + 1 AS rounds"
-        )
-        if active.isEmpty():
-            break
-    return reduce(DataFrame.union, settled).selectExpr(
-        "phone_model",
-        "kept",
-        "cut_below + cut_above AS removed",
-        "rounds",
-        "low_price",
-        "median_price",
-        "high_price",
-    )
-
-
-def _trim_once(ranks: DataFrame, active: DataFrame) -> DataFrame:
-    """Describe each active model's remaining prices, and count those ``outside`` its fences."""
-    shifted = {"below": F.expr("below - cut_below"), "above": F.expr("above - cut_above")}
-    remaining = attach(ranks, active, ["phone_model"]).withColumns(shifted)
-    remaining = remaining.where("below >= 0 AND above >= 0")
-    lower, upper = quantile_of_ranks(0.25), quantile_of_ranks(0.75)
-    margin = (upper - lower) * FENCE_WIDTH
-    fences = remaining.groupBy("phone_model").agg(
-        (lower - margin).alias("low_fence"), (upper + margin).alias("high_fence")
-    )
-    too_low = "sum(if(value < low_fence AND NOT isnan(low_fence), copies, 0))"
-    too_high = "sum(if(value > high_fence, copies, 0))"
-    fenced = attach(remaining, fences, ["phone_model"])
-    return fenced.groupBy("phone_model", "rounds").agg(
-        F.expr(f"max(cut_below) + {too_low} AS cut_below"),
-        F.expr(f"max(cut_above) + {too_high} AS cut_above"),
-        F.expr(f"{too_low} + {too_high} AS outside"),
-        F.sum("copies").alias("kept"),
-        F.min("value").alias("low_price"),
-        quantile_of_ranks(0.5).alias("median_price"),
-        F.max("value").alias("high_price"),
-    )
-
-
 def _count_and_median(rows: DataFrame, keys: list[str]) -> DataFrame:
-    groups = rank_values(rows, keys, "price_numeric").groupBy(*keys)
+    groups = rank_values(count_values(rows, keys, "price_numeric"), keys).groupBy(*keys)
     return groups.agg(F.sum("copies").alias("listings"), quantile_of_ranks(0.5).alias("median_price"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from listingflow.functions import times
 from listingflow.functions.prices import percent
 from listingflow.functions.text import labels_that_apply, missing_to_null
 from listingflow.operators.keyed import attach, top_per_key
@@ -87,6 +88,22 @@ def summarise_runs(sightings: DataFrame) -> DataFrame:
     return summary.fillna({"distinct_locations": 0}).withColumns(no_places)
 
 
+def schedule_health(sightings: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per schedule: its runs, those that delivered nothing or after their day, and the longest wait."""
+    deliveries = sightings.groupBy("run_id").agg(
+        F.count_distinct("row_no").alias("row_count"), F.max("landed_at").alias("landed_at")
+    )
+    delay = times.periods_between(F.col("started_at"), F.col("landed_at"), times.HOUR)
+    return runs.join(deliveries, "run_id", "left").groupBy("schedule_id").agg(
+        F.count("*").alias("runs"),
+        F.expr("count_if(row_count IS NULL) AS empty_runs"),
+        F.expr("count_if(date(landed_at) > date(started_at)) AS late_runs"),
+        F.expr("sum(zeroifnull(row_count)) AS rows_delivered"),
+        F.max(delay).alias("longest_delay_hours"),
+        F.max("landed_at").alias("last_delivery"),
+    )
+
+
 def schema_faults(schema: T.StructType) -> dict[str, str]:
     """The required columns that a schema lacks or has with a wrong type, each with its fault."""
     return {

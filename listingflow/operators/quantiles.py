@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from listingflow.operators.ordered import OrderedGroups, total
 
 
-def rank_values(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """One row per group and distinct non-null ``value``.
-
-    ``copies`` counts the rows that have it, ``below`` and ``above`` those with lower and higher
-    values.
-    """
+def count_values(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """One row per group and distinct non-null ``value``, with the number of its ``copies``."""
     values = rows.select(*keys, F.col(column).alias("value")).dropna(subset="value")
-    counts = values.groupBy(*keys, "value").agg(F.expr("count(*) AS copies"))
+    return values.groupBy(*keys, "value").agg(F.expr("count(*) AS copies"))
+
+
+def rank_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to :func:`count_values` how many rows of the group lie ``below`` and ``above``."""
     copies = total(F.col("copies"))
     ordered = OrderedGroups.of_result(counts, keys, ["value"])
     return ordered.before(below=copies).after(above=copies).rows
@@ -37,4 +37,4 @@ def quantile_of_ranks(fraction: float) -> Column:
 def quantiles(rows: DataFrame, keys: Sequence[str], column: str, **fractions: float) -> DataFrame:
     """The named quantiles of a column, for each group that has a non-null value."""
     wanted = (quantile_of_ranks(fraction).alias(name) for name, fraction in fractions.items())
-    return rank_values(rows, keys, column).groupBy(*keys).agg(*wanted)
+    return rank_values(count_values(rows, keys, column), keys).groupBy(*keys).agg(*wanted)

@@ -63,6 +63,11 @@ def keyword_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return yields.drop("keyword_no")
 
 
+def scroll_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many new links each further scroll brings, to show where scrolling stops paying."""
+    return harvest.scroll_yield(read_table(spark, data_dir, "search_pages"))
+
+
 def extract_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The condition stated on every complete detail page, and the rule that found it."""
     found = details.page_details(read_table(spark, data_dir, "detail_pages"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listingflow.operators import cleaning, daily, market, sketches
+from listingflow.operators import cleaning, daily, market, sketches, trimming
 from listingflow.plans.cleaning import CLEAN_LISTINGS_SQL, DERIVED_COLUMNS_SQL
 from listingflow.plans.daily import dated_sightings
 from listingflow.schemas import ROW_ID
@@ -127,7 +127,7 @@ GROUP BY phone_model, condition, usual
 
 def trimmed_model_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual price range of each model once jokes, accessories and misreadings are trimmed."""
-    return market.trimmed_ranges(_unflagged_listings(spark, data_dir))
+    return trimming.trimmed_ranges(_unflagged_listings(spark, data_dir))
 
 
 TRIMMED_MODEL_PRICES_SQL = f"""

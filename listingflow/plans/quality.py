@@ -51,6 +51,24 @@ FROM ({SIGHTINGS_SQL}) GROUP BY run_id
 """
 
 
+def schedule_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which recurring searches deliver nothing, or deliver too late for their day's table."""
+    return quality.schedule_health(read_sightings(spark, data_dir), read_runs(spark, data_dir))
+
+
+SCHEDULE_HEALTH_SQL = """
+SELECT schedule_id, count(DISTINCT run_id) AS runs, count(*) FILTER (row_no IS NULL) AS empty_runs,
+       count(DISTINCT run_id) FILTER (landed_at::DATE > started_at::DATE) AS late_runs,
+       count(row_no) AS rows_delivered,
+       floor(max(epoch_us(landed_at) - epoch_us(started_at)) / 3600e6)::BIGINT
+           AS longest_delay_hours,
+       max(landed_at) AS last_delivery
+FROM scrape_runs
+LEFT JOIN (SELECT DISTINCT run_id, row_no, landed_at FROM raw_listings) USING (run_id)
+GROUP BY schedule_id
+"""
+
+
 def quality_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The cleaning report of every run, written as JSON and read back."""
     sightings = read_sightings(spark, data_dir)

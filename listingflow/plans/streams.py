@@ -25,6 +25,7 @@ from listingflow.streaming import (
     detail_matches,
     first_seen,
     hourly_counts,
+    landing_counts,
     price_drops,
     raw_files,
     snapshots,
@@ -87,6 +88,20 @@ FROM (SELECT DISTINCT * FROM ({DERIVED_COLUMNS_SQL})) WHERE scraped_at IS NOT NU
 """
 
 
+def stream_landing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that reached the store in each hour and how many were unusable, to spot outages."""
+    warehouse = _replay_sightings(spark, data_dir, landing_counts.count_landings)
+    return warehouse.read(landing_counts.LANDINGS)
+
+
+STREAM_LANDING_COUNTS_SQL = f"""
+SELECT date_trunc('hour', landed_at) AS landed_hour, count(*) AS sightings,
+       count(*) FILTER (title IS NULL OR url IS NULL) AS incomplete,
+       count(*) - count(scraped_at) AS undated
+FROM (SELECT DISTINCT * FROM ({SIGHTINGS_SQL})) GROUP BY ALL
+"""
+
+
 def stream_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each time a listing arrived with a lower price than its last known one."""
     return _replay_sightings(spark, data_dir, price_drops.alert_on_drops).read(price_drops.ALERTS)

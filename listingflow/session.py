@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit this library."""
 
+import sys
 from collections.abc import Mapping
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 # Results never depend on these settings; they only make the jobs faster.
@@ -26,3 +28,8 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's code along with the tasks that call it, so executors need no installation."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

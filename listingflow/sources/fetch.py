@@ -1,0 +1,98 @@
+"""Fetch pages from the site in a fixed number of polite sessions."""
+
+import logging
+import time
+import urllib.request
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from datetime import datetime
+from itertools import islice
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
+
+from listingflow.functions.markup import link_titles
+from listingflow.operators.harvest import BADGE_LENGTH, PAGE_END
+from listingflow.schemas import ddl
+from listingflow.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# Opens a request's ``url`` and yields the page's source, then again after every scroll. The request
+# is a row as a dictionary. Wrap a headless browser in such a function for pages built by scripts.
+Site = Callable[[dict], Iterable[str]]
+
+_PAGE = {"scroll_no": "int", "fetched_at": "timestamp_ntz", "html": "string"}
+
+
+@dataclass(frozen=True)
+class FetchPolicy:
+    """How hard to press the site: at most ``sessions / pause_seconds`` pages per second."""
+
+    sessions: int = 4
+    pause_seconds: float = 2.0
+    # A failed request is tried again after a wait that doubles each time.
+    attempts: int = 3
+    retry_seconds: float = 5.0
+    # Scrolling ends after this many scrolls, or this many in a row that bring no new listing.
+    max_scrolls: int = 100
+    idle_scrolls: int = 5
+
+
+def plain_http(request: dict) -> Iterator[str]:
+    """A :data:`Site` for pages that need no browser. It cannot scroll."""
+    with urllib.request.urlopen(request["url"], timeout=30) as response:
+        yield response.read().decode(response.headers.get_content_charset("utf-8"), "replace")
+
+
+def fetch_pages(
+    requests: DataFrame, key: Sequence[str], site: Site, policy: FetchPolicy
+) -> DataFrame:
+    """The pages of each request: its ``key`` columns, ``scroll_no``, ``fetched_at`` and ``html``.
+
+    A request scrolls until it has seen ``max_items`` listings, so 0 fetches just one page. One that
+    keeps failing gives what its last attempt got, or a page without ``html``, and stops no other.
+    Every evaluation of the result fetches anew, so store it before using it twice.
+    """
+    schema = DataType.fromDDL(ddl(dict(requests.select(*key).dtypes) | _PAGE))
+    arrow_schema = to_arrow_schema(schema)
+
+    def run_session(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for request in (row for batch in batches for row in batch.to_pylist()):
+            pages = enumerate(_fetch_with_retries(request, site, policy), start=1)
+            rows = [request | page | {"scroll_no": scroll_no} for scroll_no, page in pages]
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+    return requests.repartition(policy.sessions, *key).mapInArrow(run_session, schema)
+
+
+def _fetch_with_retries(request: dict, site: Site, policy: FetchPolicy) -> list[dict]:
+    pages = []
+    for attempt in range(policy.attempts):
+        if attempt:
+            time.sleep(policy.retry_seconds * 2 ** (attempt - 1))
+        pages = []
+        try:
+            for html in _scroll(request, site, policy):
+                pages.append({"fetched_at": datetime.now(), "html": html})
+        except Exception as error:
+            logging.getLogger(__name__).warning("Fetching %s failed: %r", request["url"], error)
+            continue
+        if any(PAGE_END in page["html"] for page in pages):
+            break
+    return pages or [{"fetched_at": datetime.now(), "html": None}]
+
+
+def _scroll(request: dict, site: Site, policy: FetchPolicy) -> Iterator[str]:
+    has_title, found, idle = {}, 0, 0
+    for html in islice(site(request), policy.max_scrolls):
+        yield html
+        time.sleep(policy.pause_seconds)
+        for href, title in link_titles(html):
+            has_title.setdefault(href.partition("?")[0], len(title or "") > BADGE_LENGTH)
+        found, found_before = sum(has_title.values()), found
+        idle = 0 if found > found_before else idle + 1
+        if found >= request["max_items"] or idle >= policy.idle_scrolls:
+            return

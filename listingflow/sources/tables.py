@@ -4,14 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listingflow.operators.ingest import to_typed
 from listingflow.schemas import INPUT_TABLES, ddl
+from listingflow.storage.folder import Folder
+from listingflow.storage.formats import read_files
 
 # By default a file stream skips files that are a week older than the newest one it has seen.
 ANY_AGE = {"maxFileAge": "36500d"}
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    return read_files(spark, [table_path(data_dir, name)], "parquet", INPUT_TABLES[name])
+
+
+def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table that may not have been written yet."""
+    if Folder(spark, table_path(data_dir, name)).exists():
+        return read_table(spark, data_dir, name)
+    return read_files(spark, [], "parquet", INPUT_TABLES[name])
 
 
 def watch_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

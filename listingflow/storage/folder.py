@@ -31,9 +31,13 @@ class Folder:
         """The absolute address, with the scheme of its file system."""
         return self._files.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        """Whether anything lies at the folder's path."""
+        return self._files.exists(self._path)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if the folder does not exist."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         entries = self._files.listStatus(self._path)
         return sorted(entry.getPath().getName() for entry in entries)

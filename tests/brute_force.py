@@ -309,6 +309,20 @@ def keyword_stats(data_dir):
     ]
 
 
+def scroll_yield(data_dir):
+    ordered = sorted(all_cards(data_dir), key=itemgetter("scroll_no"))
+    new_links = group(firsts(ordered, "run_id", "keyword", "url"), "scroll_no")
+    return [
+        {
+            "scroll_no": scroll_no,
+            "searches": len(group(pages, "run_id", "keyword")),
+            "fruitful_searches": len(group(new_links[scroll_no], "run_id", "keyword")),
+            "new_links": len(new_links[scroll_no]),
+        }
+        for scroll_no, pages in group(load_table(data_dir, "search_pages"), "scroll_no").items()
+    ]
+
+
 def extract_conditions(data_dir):
     return [
         pick(page, "fetch_id", "url") | dict(zip(("condition", "found_by"), find_condition(page["html"])))

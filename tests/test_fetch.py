@@ -1,0 +1,72 @@
+"""Fetching from a made-up site that lives in the test."""
+
+import itertools
+
+import pytest
+
+from listingflow.jobs import fetch_pages as fetch_job
+from listingflow.sources.fetch import FetchPolicy, fetch_pages, plain_http
+from listingflow.sources.tables import read_table
+from tests.rows import result_html, run, url
+from tests.support import assert_same_rows, frame, write_tables
+
+REQUEST = {"url": "string", "max_items": "int"}
+EAGER = {"sessions": 1, "pause_seconds": 0, "retry_seconds": 0}
+
+
+def fetch(spark, site, max_items, address="u", **policy):
+    requests = frame(spark, REQUEST, [(address, max_items)])
+    return fetch_pages(requests, ["url"], site, FetchPolicy(**EAGER | policy)).collect()
+
+
+@pytest.mark.parametrize(
+    ("new_per_scroll", "max_items", "scrolls"),
+    [(2, 5, 3), (0, 5, 4), (1, 99, 6), (2, 0, 1)],
+    ids=["enough listings", "nothing new", "scroll limit", "single page"],
+)
+def test_scrolling_stops(spark, new_per_scroll, max_items, scrolls):
+    views = [result_html(0, *range(new_per_scroll * scroll)) for scroll in range(1, 20)]
+    pages = fetch(spark, lambda request: views, max_items, max_scrolls=6, idle_scrolls=3)
+    assert [(page.scroll_no, page.html) for page in pages] == list(enumerate(views[:scrolls], 1))
+
+
+@pytest.mark.parametrize(("attempts", "html"), [(1, None), (2, "<html>cut"), (3, "<html></html>")])
+def test_failures_are_retried_and_then_recorded(spark, attempts, html):
+    answers = [None, "<html>cut", "<html></html>"]
+
+    def flaky(request):
+        if (answer := answers.pop(0)) is None:
+            raise ConnectionError(request["url"])
+        return [answer]
+
+    assert [page.html for page in fetch(spark, flaky, 0, attempts=attempts)] == [html]
+
+
+def test_a_session_pauses_between_pages(spark):
+    pages = fetch(spark, lambda request: ["<html></html>"] * 3, 5, pause_seconds=0.1)
+    gaps = [(b.fetched_at - a.fetched_at).total_seconds() for a, b in itertools.pairwise(pages)]
+    assert len(gaps) == 2 and min(gaps) >= 0.1
+
+
+def test_the_plain_site_opens_the_address(spark, tmp_path):
+    (page := tmp_path / "page.html").write_text("<html>ไม้</html>")
+    assert [row.html for row in fetch(spark, plain_http, 0, page.as_uri())] == ["<html>ไม้</html>"]
+
+
+def test_the_job_fetches_each_valid_search_and_wanted_detail_once(spark, tmp_path):
+    foreign = '<a href="https://ads.example/marketplace/item/9/"><span>Elsewhere</span></a>'
+    view = foreign + result_html(1, 2)
+    runs = [
+        run(1, "2025-03-01", keywords=["a", "b", "a"]),
+        run(2, "2025-03-01", max_items=0),
+        run(3, "2025-03-01", fetch_details=False),
+    ]
+    output, policy = str(tmp_path / "pages"), FetchPolicy(**EAGER)
+    for count in (1, 3):
+        input_dir = write_tables(tmp_path / str(count), scrape_runs=runs[:count])
+        counts = fetch_job.run(spark, input_dir, output, lambda request: [view] * 2, policy)
+
+    expected = [(1, "search", 4, 0), (1, "detail", 2, 0), (3, "search", 2, 0)]
+    assert_same_rows(counts, [dict(zip(counts.columns, row)) for row in expected])
+    assert read_table(spark, output, "search_pages").select("page_id").distinct().count() == 6
+    assert {page.url for page in read_table(spark, output, "detail_pages").collect()} == {url(1), url(2)}

@@ -12,6 +12,7 @@ QUERIES = (
     harvest.harvest_listings,
     harvest.merge_keyword_results,
     harvest.keyword_stats,
+    harvest.scroll_yield,
     harvest.extract_conditions,
     harvest.extract_descriptions,
     harvest.enrich_with_details,
