@@ -39,7 +39,7 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """
     warehouse = Warehouse(spark, output_dir)
     with warehouse.update() as update:
-        if work := pending_runs(warehouse, REPORTS, input_dir):
+        if work := pending_runs(warehouse.read(REPORTS), input_dir, "search_pages"):
             batches = _harvest_batches(work)
             HOURLY.merge(update, batches, work.runs)
             journal = UPSERTED.merge(update, batches, work.runs)
@@ -49,7 +49,7 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
 
 def _harvest_batches(work: Work) -> DataFrame:
     """Each run's typed rows, one per address, numbered by ``row_no``."""
-    listings = harvest(work.pages, work.runs, DETAIL_RULES)
+    listings = harvest(work.read("search_pages"), work.runs, DETAIL_RULES)
     enriched = enrich(listings, work.read("detail_pages"), work.runs)
     order = ["keyword", "item_no"]
     distinct = first_per_key(enriched, ["run_id", "url"], order)

@@ -32,8 +32,8 @@ def run(spark: SparkSession, input_dir: str, output_dir: str, as_of: datetime) -
     """
     warehouse = Warehouse(spark, output_dir)
     with warehouse.update() as update:
-        if work := pending_runs(warehouse, listing_table.LEDGER, input_dir):
-            _process(update, work.pages, work.runs, as_of)
+        if work := pending_runs(warehouse.read(listing_table.LEDGER), input_dir, "search_pages"):
+            _process(update, work.read("search_pages"), work.runs, as_of)
     return warehouse.read(listing_table.LISTINGS)
 
 
@@ -46,9 +46,9 @@ def _process(update: Update, pages: DataFrame, runs: DataFrame, as_of: datetime)
 
     typed = to_typed(raw.withColumn("searched_for", F.col("keyword")))
     cleaned = clean(typed, as_of, order=["searched_for", "item_no"], batch=["run_id"])
-    cleaned = materialise(cleaned.select(*RUN, *CLEAN_LISTING))
-    for table in PROCESSED.values():
-        update.append(table, cleaned)
+    update.append(PROCESSED["parquet"], cleaned)
+    cleaned = update.written(PROCESSED["parquet"])
+    update.append(PROCESSED["csv"], cleaned)
     listing_table.load_runs(update, cleaned, runs)
 
     sizes = runs.select("run_id").join(quality.count_rows(raw, ["run_id"]), "run_id", "left")

@@ -50,8 +50,8 @@ def run(
     warehouse = Warehouse(spark, output_dir)
     with warehouse.update() as update:
         reports = warehouse.read(REPORTS)
-        if work := pending_runs(warehouse, REPORTS, input_dir):
-            reports = reports.unionByName(_process(update, work.pages, work.runs))
+        if work := pending_runs(reports, input_dir, "search_pages"):
+            reports = reports.unionByName(_process(update, work.read("search_pages"), work.runs))
         started = F.col("started_at")
         stored = reports.where(F.col("route") == gate.UPLOAD)
         expired = stored.where(is_expired(started, as_of, retention_days))

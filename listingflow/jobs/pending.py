@@ -1,41 +1,45 @@
-"""Find the runs that a page-harvesting job has not finished yet."""
+"""Find the runs that a job has not finished yet."""
 
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listingflow.functions import times
 from listingflow.operators.keyed import with_keys, without_keys
 from listingflow.sources.tables import read_runs, read_table
 from listingflow.storage.scratch import materialise
-from listingflow.storage.table import Table
-from listingflow.storage.warehouse import Warehouse
 
 
 class Work(NamedTuple):
-    """Unfinished runs, and the parts of the page tables that hold their pages among others."""
+    """Unfinished runs, and where to find their input."""
 
     runs: DataFrame
     input_dir: str
     first_run: int
     last_run: int
 
-    @property
-    def pages(self) -> DataFrame:
-        """The search pages."""
-        return self.read("search_pages")
-
     def read(self, name: str) -> DataFrame:
-        """A page table, narrowed by a range of run ids, with which Parquet skips finished files."""
-        pages = read_table(self.runs.sparkSession, self.input_dir, name)
-        return pages.where(F.col("run_id").between(self.first_run, self.last_run))
-
-
-def pending_runs(warehouse: Warehouse, finished: Table, input_dir: str) -> Work | None:
-    """The logged runs that have search pages but no row in ``finished``; None if there are none."""
-    spark = warehouse.spark
-    unfinished = without_keys(read_runs(spark, input_dir), warehouse.read(finished), ["run_id"])
-    pages = read_table(spark, input_dir, "search_pages")
-    runs = materialise(with_keys(unfinished, pages, ["run_id"]))
+        """An input table, narrowed to the range of the runs' ids so that Parquet skips old files.
+
+        The range may include other runs, so the rows still have to be joined with ``runs``.
+        """
+        rows = read_table(self.runs.sparkSession, self.input_dir, name)
+        return rows.where(F.col("run_id").between(self.first_run, self.last_run))
+
+
+def pending_runs(
+    finished: DataFrame, input_dir: str, name: str, until: datetime | None = None
+) -> Work | None:
+    """The logged runs that have rows in an input table but none in ``finished``, if there are any.
+
+    With ``until``, only the runs started by then.
+    """
+    spark = finished.sparkSession
+    runs = without_keys(read_runs(spark, input_dir), finished, ["run_id"])
+    if until is not None:
+        runs = runs.where(F.col("started_at") <= times.moment(until))
+    runs = materialise(with_keys(runs, read_table(spark, input_dir, name), ["run_id"]))
     first_run, last_run = runs.agg(F.min("run_id"), F.max("run_id")).first()
     return None if first_run is None else Work(runs, input_dir, first_run, last_run)

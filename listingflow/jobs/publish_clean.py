@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listingflow.operators import quality
 from listingflow.operators.cleaning import clean
-from listingflow.schemas import CLEAN_LISTING
-from listingflow.sinks.clean import PUBLISHED
+from listingflow.sinks.clean import PUBLISHED, replace_copies
 from listingflow.sinks.reports import VERIFICATION, replace_reports
 from listingflow.sources.tables import read_sightings
-from listingflow.storage.scratch import materialise
 from listingflow.storage.warehouse import Warehouse
 
 
@@ -18,9 +16,7 @@ def run(spark: SparkSession, input_dir: str, output_dir: str, as_of: datetime) -
     """Replace the Parquet and the CSV copy of the clean table together, and return the table."""
     warehouse = Warehouse(spark, output_dir)
     with warehouse.update() as update:
-        cleaned = materialise(clean(read_sightings(spark, input_dir), as_of).select(*CLEAN_LISTING))
-        for table in PUBLISHED.values():
-            update.replace(table, cleaned)
+        replace_copies(update, PUBLISHED, clean(read_sightings(spark, input_dir), as_of))
     return warehouse.read(PUBLISHED["parquet"])
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from listingflow.operators import quality
 from listingflow.operators.cleaning import clean
 from listingflow.schemas import CLEAN_LISTING, FILE_ID, RECORD_ID
-from listingflow.sinks.clean import published_tables
+from listingflow.sinks.clean import published_tables, replace_copies
 from listingflow.sinks.quarantine import BAD_RECORDS
 from listingflow.sinks.reports import VERIFICATION, replace_reports
 from listingflow.sources import raw_csv
@@ -36,9 +36,7 @@ def run(
         lines = materialise(raw_csv.parse_files(read_raw_folder(spark, raw_dir, packed)))
         update.replace(BAD_RECORDS, raw_csv.bad_records(lines))
         records = raw_csv.good_records(lines)
-        cleaned = materialise(clean(records, as_of, [*RECORD_ID]).select(*CLEAN_LISTING, *FILE_ID))
-        for table in REPROCESSED.values():
-            update.replace(table, cleaned)
+        cleaned = replace_copies(update, REPROCESSED, clean(records, as_of, [*RECORD_ID]))
         replace_reports(update, quality.verify(quality.count_rows(records), cleaned), as_of)
     if strict:
         quality.require_passed(warehouse.read(VERIFICATION))

@@ -3,14 +3,13 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from listingflow.functions import times
+from listingflow.jobs.pending import pending_runs
 from listingflow.operators.cleaning import clean
-from listingflow.operators.keyed import attach, with_keys
+from listingflow.operators.ingest import to_typed
+from listingflow.operators.keyed import attach
 from listingflow.schemas import CLEAN_LISTING, RUN
 from listingflow.sinks import listing_table
-from listingflow.sources.tables import read_runs, read_sightings
 from listingflow.storage.scratch import materialise
 from listingflow.storage.warehouse import Warehouse
 
@@ -28,13 +27,11 @@ def run(
     done in stages. The next call goes on from the ledger.
     """
     warehouse = Warehouse(spark, output_dir)
-    sightings = read_sightings(spark, input_dir)
-    runs = listing_table.unloaded_runs(warehouse, read_runs(spark, input_dir).select(*RUN))
-    if until is not None:
-        runs = runs.where(F.col("started_at") <= times.moment(until))
+    ledger = warehouse.read(listing_table.LEDGER)
     with warehouse.update() as update:
-        runs = materialise(with_keys(runs, sightings, ["run_id"]))
-        if not runs.isEmpty():
-            cleaned = clean(attach(sightings, runs, ["run_id"]), as_of, ["row_no"], ["run_id"])
-            listing_table.load_runs(update, materialise(cleaned.select(*RUN, *CLEAN_LISTING)), runs)
+        if work := pending_runs(ledger, input_dir, "raw_listings", until):
+            runs = work.runs.select(*RUN)
+            sightings = attach(to_typed(work.read("raw_listings")), runs, ["run_id"])
+            cleaned = clean(sightings, as_of, ["row_no"], ["run_id"]).select(*RUN, *CLEAN_LISTING)
+            listing_table.load_runs(update, materialise(cleaned), runs)
     return warehouse.read(listing_table.LISTINGS)

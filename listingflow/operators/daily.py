@@ -187,7 +187,7 @@ def turnover(tables: DataFrame) -> DataFrame:
 
 def _batches(rows: DataFrame) -> OrderedGroups:
     """Each listing's first row in every run of a day, in the order of the runs."""
-    return OrderedGroups.of(rows, DAILY_KEY, RUN_ORDER, ties=["row_no"])
+    return OrderedGroups.of(rows, DAILY_KEY, RUN_ORDER, ties=["row_no"], sized_by=["url"])
 
 
 def _last_known() -> dict:

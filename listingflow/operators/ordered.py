@@ -64,14 +64,22 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], ties: Sequence[str] = ()
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        ties: Sequence[str] = (),
+        sized_by: Sequence[str] = (),
     ) -> "OrderedGroups":
         """Group rows that are cheap to read several times, such as a scan.
 
         If ``order`` is not unique, ``ties`` must be given: of the rows that share a place, only
         the lowest by these columns stays. For ordinary groups that costs no further shuffle.
+
+        If ``rows`` is a join, ``sized_by`` can name those of the keys that its large side holds.
+        The rows are then told apart before the join, so that each is joined only once.
         """
-        whole, sliced = split_oversized(rows, keys)
+        whole, sliced = split_oversized(rows, sized_by or keys)
         if ties:
             whole = first_per_key(whole.repartition(*keys), [*keys, *order], ties)
         if sliced is not None:

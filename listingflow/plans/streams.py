@@ -98,7 +98,7 @@ STREAM_LANDING_COUNTS_SQL = f"""
 SELECT date_trunc('hour', landed_at) AS landed_hour, count(*) AS sightings,
        count(*) FILTER (title IS NULL OR url IS NULL) AS incomplete,
        count(*) - count(scraped_at) AS undated
-FROM (SELECT DISTINCT * FROM ({SIGHTINGS_SQL})) GROUP BY ALL
+FROM ({SIGHTINGS_SQL}) GROUP BY ALL
 """
 
 

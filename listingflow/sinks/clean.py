@@ -30,6 +30,14 @@ REJECTS = Table(
 )
 
 
+def replace_copies(update: Update, tables: dict[str, Table], listings: DataFrame) -> DataFrame:
+    """Replace both copies of a published table, and return the rows as stored in Parquet."""
+    update.replace(tables["parquet"], listings)
+    stored = update.written(tables["parquet"])
+    update.replace(tables["csv"], stored)
+    return stored
+
+
 def clean_runs(update: Update, sightings: DataFrame, as_of: datetime) -> None:
     """Clean every run as a batch of its own, replacing what was stored for these runs only."""
     cleaned = clean(sightings, as_of, order=["row_no"], batch=["run_id"])

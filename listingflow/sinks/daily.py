@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from listingflow.operators import daily
 from listingflow.operators.keyed import with_keys, without_keys
 from listingflow.schemas import LISTING, ROW_ID, RUN, RUN_ID, Columns
-from listingflow.storage.scratch import materialise
 from listingflow.storage.table import Table, by_day
 from listingflow.storage.warehouse import Update, Warehouse
 
@@ -34,12 +33,11 @@ class DailyTables:
 
     def merge(self, update: Update, sightings: DataFrame, runs: DataFrame) -> DataFrame:
         """Merge the rows not seen before, and return the whole journal of the days offered."""
-        fresh = daily.assign_days(sightings, runs)
-        journal = update.warehouse.read_beside(self.journal, fresh)
-        if update.warehouse.partitions(self.journal):
-            fresh = materialise(without_keys(fresh, journal, [*ROW_ID]))
+        offered = daily.assign_days(sightings, runs)
+        journal = update.warehouse.read_beside(self.journal, offered)
+        update.append(self.journal, without_keys(offered, journal, [*ROW_ID]))
+        fresh = update.written(self.journal)
         affected = with_keys(journal, fresh, daily.DAILY_KEY).unionByName(fresh)
-        update.append(self.journal, fresh)
         update.merge(self.table, self._build(affected), daily.DAILY_KEY, replacing=fresh)
         return journal.unionByName(fresh)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from listingflow.operators import hourly
 from listingflow.schemas import LISTING, ROW_ID, RUN
-from listingflow.storage.scratch import checkpoint
+from listingflow.storage.scratch import checkpoint, materialise
 from listingflow.storage.table import Table, by_hour
 from listingflow.storage.warehouse import Update, Warehouse
 
@@ -37,7 +37,7 @@ class HourlySnapshots:
         stored = update.warehouse.read_beside(self.table, offered)
         rivals = stored.select(*hourly.SNAPSHOT_RUN, F.lit(False).alias("is_offered"))
         contest = offered.withColumn("is_offered", F.lit(True)).unionByName(rivals)
-        winners = checkpoint(hourly.winning_runs(contest, "is_offered").where("is_offered"))
+        winners = materialise(hourly.winning_runs(contest, "is_offered").where("is_offered"))
         rows = sightings.unionByName(stored, allowMissingColumns=True)
         update.merge(self.table, hourly.snapshot_rows(rows, winners), hourly.SNAPSHOT_KEY, winners)
 

@@ -7,7 +7,6 @@ within weeks, so a load rewrites recent partitions and leaves the bulk of the hi
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listingflow.operators.keyed import without_keys
 from listingflow.operators.listing_table import TABLE_ROW, TYPED_LISTING, check_limits, upsert
 from listingflow.operators.ordered import running_total
 from listingflow.schemas import CLEAN_LISTING, FILE_ID, RUN_ID, Columns
@@ -32,11 +31,6 @@ def beyond_limits(order: Columns) -> Table:
     return Table("quarantine/beyond_limits", columns)
 
 
-def unloaded_runs(warehouse: Warehouse, runs: DataFrame) -> DataFrame:
-    """The runs that the ledger does not show as finished."""
-    return without_keys(runs, warehouse.read(LEDGER), ["run_id"])
-
-
 def load_batches(update: Update, listings: DataFrame, order: Columns) -> DataFrame:
     """Upsert clean batches in the given order, and return the rows that were inserted.
 

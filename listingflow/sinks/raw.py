@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from listingflow.operators.keyed import attach, without_keys
 from listingflow.schemas import CARD_LISTING, LISTING, ROW_ID, RUN
+from listingflow.storage.scratch import materialise
 from listingflow.storage.table import Table, by_day, by_name
 from listingflow.storage.warehouse import Update, Warehouse
 
@@ -38,7 +39,8 @@ def store_runs(update: Update, sightings: DataFrame, runs: DataFrame) -> None:
     rows = sightings.select(*ROW_ID, *LISTING)
     logged = attach(rows.distinct(), runs.select(*RUN), ["run_id"])
     update.merge(RUN_SNAPSHOTS, logged, ["run_id"])
-    update.merge(UNKNOWN_RUN_ROWS, without_keys(rows, runs, ["run_id"]), ["run_id"], replacing=rows)
+    unknown = materialise(without_keys(rows.select("run_id").distinct(), runs, ["run_id"]))
+    update.merge(UNKNOWN_RUN_ROWS, with_keys(rows, unknown, ["run_id"]), ["run_id"], replacing=rows)
 
 
 def read_run(

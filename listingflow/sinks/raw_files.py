@@ -8,7 +8,7 @@ from listingflow.operators.keyed import with_keys
 from listingflow.schemas import FILE_ID, LISTING, RECORD_ID
 from listingflow.sinks.quarantine import BAD_RECORDS, FAILED_FILES
 from listingflow.sources import raw_csv
-from listingflow.storage.scratch import checkpoint, materialise
+from listingflow.storage.scratch import materialise
 from listingflow.storage.table import Table
 from listingflow.storage.warehouse import Update
 
@@ -30,7 +30,7 @@ VERDICTS = Table(
 def ingest_files(update: Update, files: DataFrame) -> None:
     """Append the records of the files that pass; keep failed files and bad records aside."""
     lines = materialise(raw_csv.parse_files(files.select("object_key", "body")))
-    verdicts = checkpoint(gate.gate_files(lines))
+    verdicts = materialise(gate.gate_files(lines))
     passed = verdicts.where(F.col("route") == gate.UPLOAD)
     failed = verdicts.where(F.col("route") == gate.FAIL)
     update.append(RECORDS, with_keys(raw_csv.good_records(lines), passed, ["object_key"]))

@@ -152,6 +152,12 @@ class Update:
         """
         self._start(table, lambda: self._merge(table, rows, key, replacing))
 
+    def written(self, table: Table) -> DataFrame:
+        """Wait for this update's write to a table and read it back, to build on it for free."""
+        folders = self._pending[table.name].result().written.values()
+        paths = [f"{self.warehouse.folder}/{folder}" for folder in folders]
+        return read_files(self.warehouse.spark, paths, table.file_format, table.columns)
+
     def changes(self) -> list[_Change]:
         """Wait for every write, raising the error of the first that failed."""
         return [change.result() for change in self._pending.values()]

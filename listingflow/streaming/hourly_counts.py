@@ -11,20 +11,18 @@ from pyspark.sql import functions as F
 from listingflow.functions import prices, times
 from listingflow.operators.keyed import with_keys, without_keys
 from listingflow.schemas import ROW_ID
-from listingflow.storage.scratch import materialise
 from listingflow.storage.table import Table, by_day
 from listingflow.storage.warehouse import Update
 from listingflow.streaming.runner import StreamJob
 
-_HOUR = {"hour_start": "timestamp_ntz"}
-_KEY = _HOUR | {"keyword": "string"}
+_KEY = {"hour_start": "timestamp_ntz", "keyword": "string"}
 
 COUNTS = Table(
     "hourly_counts",
     _KEY | {"sightings": "bigint", "with_price": "bigint"},
     partition=by_day("hour_start"),
 )
-COUNTED_ROWS = Table("hourly_counts_rows", _HOUR | ROW_ID, partition=by_day("hour_start"))
+COUNTED_ROWS = Table("hourly_counts_rows", COUNTS.columns | ROW_ID, partition=by_day("hour_start"))
 
 
 def count_hourly(sightings: DataFrame) -> StreamJob:
@@ -33,6 +31,7 @@ def count_hourly(sightings: DataFrame) -> StreamJob:
         *ROW_ID,
         times.hour_start(F.col("scraped_at")).alias("hour_start"),
         "keyword",
+        F.lit(1).alias("sightings"),
         prices.amount(F.col("price")).isNotNull().cast("bigint").alias("with_price"),
     )
     return StreamJob("hourly_counts", rows, _add_to_counts)
@@ -41,11 +40,10 @@ def count_hourly(sightings: DataFrame) -> StreamJob:
 def _add_to_counts(update: Update, rows: DataFrame) -> None:
     days = COUNTS.partitions_of(rows)
     counted = update.warehouse.read(COUNTED_ROWS, days)
-    fresh = materialise(without_keys(rows.distinct(), counted, [*ROW_ID]))
-    update.append(COUNTED_ROWS, fresh)
+    update.append(COUNTED_ROWS, without_keys(rows.distinct(), counted, [*ROW_ID]))
+    fresh = update.written(COUNTED_ROWS).drop(*ROW_ID)
 
     earlier = with_keys(update.warehouse.read(COUNTS, days), fresh, [*_KEY])
-    increments = fresh.withColumn("sightings", F.lit(1)).select(*COUNTS.columns)
     totals = (F.sum(name).alias(name) for name in ("sightings", "with_price"))
-    counts = earlier.unionByName(increments).groupBy(*_KEY).agg(*totals)
+    counts = earlier.unionByName(fresh).groupBy(*_KEY).agg(*totals)
     update.merge(COUNTS, counts, [*_KEY], replacing=fresh)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.functions import times
-from listingflow.schemas import ROW_ID
 from listingflow.storage.table import Table
 from listingflow.storage.warehouse import Update
 from listingflow.streaming.runner import StreamJob
@@ -16,15 +15,15 @@ LANDINGS = Table(
 
 
 def count_landings(sightings: DataFrame, disorder: str = "1 day") -> StreamJob:
-    """Count distinct rows per hour of landing, and those that lack a key field or a scrape time.
+    """Count all rows per hour of landing, and those that lack a key field or a scrape time.
 
     The store's own clock sets the landing time, so unlike the scrape time it can carry a watermark
     and the state stays small. ``disorder`` is how far behind the newest file another may appear.
     Watermarks need a zoned time, so the wall-clock time is read as UTC for them.
     """
     timed = sightings.withColumn("landed", F.expr("timestamp(landed_at || 'Z')"))
-    distinct = timed.withWatermark("landed", disorder).dropDuplicatesWithinWatermark([*ROW_ID])
-    counts = distinct.groupBy(F.window("landed", "1 hour")).agg(
+    hours = timed.withWatermark("landed", disorder).groupBy(F.window("landed", "1 hour"))
+    counts = hours.agg(
         times.hour_start(F.min("landed_at")).alias("landed_hour"),
         F.count("*").alias("sightings"),
         F.expr("count_if(title IS NULL OR url IS NULL) AS incomplete"),
