@@ -1,12 +1,12 @@
-"""The element structure of HTML pages.
+"""The element structure of HTML pages as Spark columns.
 
 Nesting is the one thing that Spark's expressions cannot recover from a page, so it is done here in
 Python, over Arrow batches. What the elements mean is decided by native expressions afterwards.
 """
 
-import re
-from collections.abc import Callable, Iterator
-from html import unescape
+from collections import defaultdict
+from collections.abc import Callable
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -14,91 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from listingflow.functions.text import WHITE_SPACE
+from listingflow.functions.html_page import Element, Page, attribute, opening_tags
 from listingflow.functions.urls import LISTING_PATH
 from listingflow.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# The elements that can be the card around a link, and those that can hold a block of text.
 CARD_TAGS = ("div", "article")
 BLOCK_TAGS = ("div", "span", "p")
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')?)*+"""
-_MARKUP = re.compile(
-    rf"""<(?: !--.*?(?:-->|\Z)
-            | (script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)
-            | (/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)
-            | [!?][^>]*+>? )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
-# In an attribute a name without semicolon is no entity, so ``&copy=1`` in an address survives.
-_ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|\w+;)")
 
 _SPANS = "array<struct<text:string,leaf:boolean>>"
 _LINKS = "array<struct<link_no:int,href:string,title:string,image_url:string>>"
 
 
-class _Element:
-    """An element with its text and descendants as ranges in the lists of its page."""
-
-    __slots__ = ("tag", "markup", "card", "text_from", "text_to", "inner_from", "inner_to")
-
-    def __init__(self, tag, markup, card, text_from, inner_from):
-        self.tag, self.markup, self.card = tag, markup, card
-        self.text_from, self.inner_from = text_from, inner_from
-        self.text_to = self.inner_to = None
-
-    def get(self, attribute: str) -> str | None:
-        return _attribute(self.markup, attribute)
-
-
-class _Page:
-    """A page's elements and text pieces in document order, nested as written."""
-
-    def __init__(self, html: str):
-        self.elements, self.pieces = elements, pieces = [], []
-        unclosed, unclosed_count = [], {}
-        parts = _MARKUP.split(html) + [None] * 4
-        for text, closing, tag, markup in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
-            if text and (text := unescape(text).strip(WHITE_SPACE)):
-                pieces.append(text)
-            if not tag:
-                continue
-            tag = tag.lower()
-            if not closing:
-                parent = unclosed[-1] if unclosed else None
-                card = parent and (parent if parent.tag in CARD_TAGS else parent.card)
-                elements.append(_Element(tag, markup, card, len(pieces), len(elements) + 1))
-                unclosed.append(elements[-1])
-                unclosed_count[tag] = unclosed_count.get(tag, 0) + 1
-                closing = tag in _VOID_TAGS or (markup[-1:] == "/" and _SELF_CLOSING.search(markup))
-            while closing and unclosed_count.get(tag):
-                element = unclosed.pop()
-                element.text_to, element.inner_to = len(pieces), len(elements)
-                unclosed_count[element.tag] -= 1
-                closing = element.tag != tag
-        for element in unclosed:
-            element.text_to, element.inner_to = len(pieces), len(elements)
-
-    def find(self, tag: str, inside: _Element | None = None) -> Iterator[_Element]:
-        scope = self.elements[inside.inner_from : inside.inner_to] if inside else self.elements
-        return (element for element in scope if element.tag == tag)
-
-    def text(self, element: _Element) -> str:
-        return "".join(self.pieces[element.text_from : element.text_to])
-
-    def spans(self, inside: _Element | None = None) -> list[tuple[str, bool]]:
-        found = self.find("span", inside)
-        return [(self.text(span), span.inner_from == span.inner_to) for span in found]
-
-    def meta(self, attribute: str, value: str) -> str | None:
-        found = (meta for meta in self.find("meta") if meta.get(attribute) == value)
-        return next((meta.get("content") for meta in found), None)
-
-
 def listing_hrefs(html: Column) -> Column:
     """The targets of a page's listing links, in document order."""
     return _per_page(_read_hrefs, "array<string>", html)
@@ -111,16 +40,8 @@ def listing_cards(html: Column) -> Column:
 
 def page_outline(html: Column, block_lengths: range) -> Column:
     """A page's spans, its description meta tags, and its block texts of the given lengths."""
-
-    def read_outline(source: str) -> tuple:
-        page = _Page(source)
-        texts = (page.text(element) for element in page.elements if element.tag in BLOCK_TAGS)
-        blocks = list(dict.fromkeys(text for text in texts if len(text) in block_lengths))
-        metas = page.meta("name", "description"), page.meta("property", "og:description")
-        return page.spans(), blocks, *metas
-
     shape = f"struct<spans:{_SPANS},blocks:array<string>,meta:string,og:string>"
-    return _per_page(read_outline, shape, html)
+    return _per_page(partial(_read_outline, block_lengths=block_lengths), shape, html)
 
 
 def link_titles(html: str) -> list[tuple[str, str | None]]:
@@ -129,32 +50,43 @@ def link_titles(html: str) -> list[tuple[str, str | None]]:
     return [(href, title) for _, href, title, _ in links]
 
 
-def _attribute(markup: str, wanted: str) -> str | None:
-    for name, *forms in _ATTRIBUTE.findall(markup):
-        if name.lower() == wanted:
-            return _ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity[0]), "".join(forms))
-    return None
-
-
 def _read_hrefs(html: str) -> list[str]:
-    hrefs = (
-        _attribute(markup, "href")
-        for _, closing, tag, markup in _MARKUP.findall(html)
-        if not closing and tag in ("a", "A")
-    )
+    hrefs = (attribute(attributes, "href") for attributes in opening_tags(html, "a"))
     return [href for href in hrefs if href and LISTING_PATH in href]
 
 
 def _read_cards(html: str) -> list[tuple]:
-    page = _Page(html)
-    anchors = ((anchor, anchor.get("href")) for anchor in page.find("a"))
+    page = Page(html)
+    anchors = ((anchor, attribute(anchor.attributes, "href")) for anchor in page.find("a"))
     links = ((anchor, href) for anchor, href in anchors if href and LISTING_PATH in href)
-    cards = {}
+    cards = defaultdict(list)
     for link_no, (anchor, href) in enumerate(links, start=1):
-        span, image = next(page.find("span", anchor), None), next(page.find("img", anchor), None)
-        link = (link_no, href, span and page.text(span), image and image.get("src"))
-        cards.setdefault(anchor.card, []).append(link)
-    return [(page.spans(card) if card else [], card_links) for card, card_links in cards.items()]
+        spans, images = page.find("span", anchor), page.find("img", anchor)
+        title = page.text(spans[0]) if spans else None
+        image_url = attribute(images[0].attributes, "src") if images else None
+        cards[anchor.enclosing(CARD_TAGS)].append((link_no, href, title, image_url))
+    return [(_spans(page, card) if card else [], card_links) for card, card_links in cards.items()]
+
+
+def _read_outline(html: str, block_lengths: range) -> tuple:
+    page = Page(html)
+    texts = (page.text(element) for element in page.elements if element.tag in BLOCK_TAGS)
+    blocks = list(dict.fromkeys(text for text in texts if len(text) in block_lengths))
+    metas = _meta(page, "name", "description"), _meta(page, "property", "og:description")
+    return _spans(page), blocks, *metas
+
+
+def _spans(page: Page, inside: Element | None = None) -> list[tuple[str, bool]]:
+    """Each span's text, and whether it is without child elements."""
+    spans = page.find("span", inside)
+    return [(page.text(span), span.inner_from == span.inner_to) for span in spans]
+
+
+def _meta(page: Page, name: str, value: str) -> str | None:
+    for meta in page.find("meta"):
+        if attribute(meta.attributes, name) == value:
+            return attribute(meta.attributes, "content")
+    return None
 
 
 def _per_page(read: Callable[[str], object], shape: str, html: Column) -> Column:

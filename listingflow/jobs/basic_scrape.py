@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from listingflow.operators.cleaning import with_amount
 from listingflow.operators.harvest import BASIC_RULES, harvest
-from listingflow.operators.keyed import attach, with_keys
+from listingflow.operators.keyed import with_keys
+from listingflow.operators.quality import values_per_run
 from listingflow.schemas import RUN
 from listingflow.sinks.raw import HARVESTS
 from listingflow.sources.tables import read_runs, read_table
@@ -20,18 +21,24 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, output_dir)
     pages, logged = read_table(spark, input_dir, "search_pages"), read_runs(spark, input_dir)
     runs = with_keys(logged.select(*RUN), pages, ["run_id"])
-    listings = attach(harvest(pages, logged, BASIC_RULES), logged.select(*RUN), ["run_id"])
     with warehouse.update() as update:
-        update.merge(HARVESTS, listings, ["run_id"], replacing=runs)
+        update.merge(HARVESTS, harvest(pages, logged, BASIC_RULES), ["run_id"], replacing=runs)
     return _summarise(runs, warehouse.read_beside(HARVESTS, runs))
 
 
 def _summarise(runs: DataFrame, listings: DataFrame) -> DataFrame:
-    found = with_amount(listings).groupBy("run_id").agg(
+    priced = with_amount(listings)
+    found = priced.groupBy("run_id").agg(
         F.count("*").alias("total_items"),
-        F.sort_array(F.collect_set("location")).alias("locations"),
         F.min("price_numeric").alias("min_price"),
         F.max("price_numeric").alias("max_price"),
     )
-    summary = runs.select("run_id").join(found, "run_id", "left").fillna({"total_items": 0})
-    return summary.withColumn("locations", F.coalesce("locations", F.array()))
+    places = values_per_run(listings, "location", "locations")
+    summary = runs.join(found, "run_id", "left").join(places, "run_id", "left")
+    return summary.select(
+        "run_id",
+        F.zeroifnull("total_items").alias("total_items"),
+        F.coalesce("locations", F.array()).alias("locations"),
+        "min_price",
+        "max_price",
+    )

@@ -11,8 +11,8 @@ from listingflow.operators.ingest import to_typed
 from listingflow.operators.keyed import first_per_key
 from listingflow.operators.ordered import number_rows
 from listingflow.schemas import RUN
+from listingflow.sinks import hourly
 from listingflow.sinks.daily import UPSERTED
-from listingflow.sinks.hourly import HourlySnapshots
 from listingflow.storage.scratch import materialise
 from listingflow.storage.table import Table
 from listingflow.storage.warehouse import Warehouse
@@ -26,9 +26,10 @@ _COUNTS = (
     "unchanged_items",
     "daily_total",
 )
-HOURLY = HourlySnapshots("csv")
 REPORTS = Table(
-    "reports/tracking", RUN | dict.fromkeys(_COUNTS, "bigint") | {"locations": "array<string>"}, "json"
+    "reports/tracking",
+    RUN | dict.fromkeys(_COUNTS, "bigint") | {"locations": "array<string>"},
+    "json",
 )
 
 
@@ -41,7 +42,7 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     with warehouse.update() as update:
         if work := pending_runs(warehouse.read(REPORTS), input_dir, "search_pages"):
             batches = _harvest_batches(work)
-            HOURLY.merge(update, batches, work.runs)
+            hourly.merge(update, batches, work.runs, csv_copy=True)
             journal = UPSERTED.merge(update, batches, work.runs)
             update.append(REPORTS, _report(work.runs.select(*RUN), batches, journal))
     return UPSERTED.read(warehouse)
@@ -50,16 +51,15 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
 def _harvest_batches(work: Work) -> DataFrame:
     """Each run's typed rows, one per address, numbered by ``row_no``."""
     listings = harvest(work.read("search_pages"), work.runs, DETAIL_RULES)
-    enriched = enrich(listings, work.read("detail_pages"), work.runs)
     order = ["keyword", "item_no"]
-    distinct = first_per_key(enriched, ["run_id", "url"], order)
-    return materialise(to_typed(number_rows(distinct, ["run_id"], order, "row_no")))
+    distinct = first_per_key(listings, ["run_id", "url"], order)
+    numbered = number_rows(distinct, ["run_id"], order, "row_no")
+    return materialise(to_typed(enrich(numbered, work.read("detail_pages"))))
 
 
 def _report(runs: DataFrame, batches: DataFrame, journal: DataFrame) -> DataFrame:
-    coverage = batches.groupBy("run_id").agg(
-        *quality.detail_coverage(), F.sort_array(F.collect_set("location")).alias("locations")
-    )
-    outcomes = daily.merge_stats(journal, idle_runs=runs)
-    report = runs.join(coverage, "run_id", "left").join(outcomes, "run_id").fillna(0)
+    coverage = batches.groupBy("run_id").agg(*quality.detail_coverage())
+    found = coverage.join(quality.values_per_run(batches, "location", "locations"), "run_id")
+    outcomes = daily.merge_stats(daily.upsert_outcomes(journal), idle_runs=runs)
+    report = runs.join(found, "run_id", "left").join(outcomes, "run_id").fillna(0)
     return report.withColumn("locations", F.coalesce("locations", F.array()))

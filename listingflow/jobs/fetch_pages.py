@@ -9,7 +9,7 @@ from listingflow.functions.urls import SITE_URL
 from listingflow.operators import searches
 from listingflow.operators.harvest import SEARCH, harvest, transfer_fault
 from listingflow.operators.keyed import attach, with_keys, without_keys
-from listingflow.operators.ordered import number_rows
+from listingflow.operators.ordered import number_table
 from listingflow.schemas import INPUT_TABLES
 from listingflow.sources.fetch import FetchPolicy, Site, fetch_pages, plain_http
 from listingflow.sources.tables import read_runs, read_table_or_empty, table_path
@@ -26,7 +26,7 @@ def run(
     policy: FetchPolicy = FetchPolicy(),
     context: DataFrame | None = None,
 ) -> DataFrame:
-    """Append the pages that the page tables in ``output_dir`` lack, and return their counts per run.
+    """Append the pages that the tables in ``output_dir`` lack, and return the page counts per run.
 
     Every valid search is fetched, and then the page of each listing of a run that wants details.
     Links to other hosts are never followed. ``output_dir`` may be the input folder of the other
@@ -65,7 +65,7 @@ def _append_pages(
     columns = list(INPUT_TABLES[table])
     stored = read_table_or_empty(requests.sparkSession, output_dir, table)
     last_id = stored.agg(F.max(columns[0])).first()[0] or 0
-    numbered = number_rows(without_keys(requests, stored, key), [], key, "request_no")
+    numbered = number_table(without_keys(requests, stored, key), key, "request_no")
     page_id = F.expr(f"{last_id}L + (request_no - 1) * {ids_per_request} + scroll_no")
     pages = fetch(numbered).withColumn(columns[0], page_id).select(*columns)
     pages.write.mode("append").parquet(table_path(output_dir, table))

@@ -10,7 +10,7 @@ from listingflow.operators import quality
 from listingflow.operators.cleaning import clean
 from listingflow.operators.harvest import harvest, transfer_fault
 from listingflow.operators.ingest import to_typed
-from listingflow.operators.keyed import attach, with_keys
+from listingflow.operators.keyed import drop_copies, with_keys
 from listingflow.schemas import CLEAN_LISTING, RUN
 from listingflow.sinks import listing_table
 from listingflow.sinks.clean import published_tables
@@ -39,9 +39,9 @@ def run(spark: SparkSession, input_dir: str, output_dir: str, as_of: datetime) -
 
 def _process(update: Update, pages: DataFrame, runs: DataFrame, as_of: datetime) -> None:
     unusable = pages.withColumn("reason", transfer_fault(F.col("html"))).dropna(subset="reason")
-    update.append(UNUSABLE_PAGES, with_keys(unusable.distinct(), runs, ["run_id"]))
+    update.append(UNUSABLE_PAGES, with_keys(drop_copies(unusable, ["page_id"]), runs, ["run_id"]))
 
-    raw = materialise(attach(harvest(pages, runs), runs.select(*RUN), ["run_id"]))
+    raw = materialise(harvest(pages, runs).select(*HARVESTS.columns))
     update.append(HARVESTS, raw)
 
     typed = to_typed(raw.withColumn("searched_for", F.col("keyword")))

@@ -11,10 +11,10 @@ from listingflow.operators import gate, searches
 from listingflow.operators.harvest import MULTI_KEYWORD_RULES, harvest
 from listingflow.operators.ingest import to_typed
 from listingflow.operators.inventory import RETENTION_DAYS, is_expired
-from listingflow.operators.keyed import attach
+from listingflow.operators.keyed import with_keys
 from listingflow.schemas import RUN, RUN_ID
 from listingflow.sinks.raw import HARVESTS, KEYWORD_HARVESTS, with_slug
-from listingflow.storage.scratch import checkpoint, materialise
+from listingflow.storage.scratch import materialise
 from listingflow.storage.table import Table
 from listingflow.storage.warehouse import Update, Warehouse
 
@@ -62,13 +62,12 @@ def run(
 def _process(update: Update, pages: DataFrame, runs: DataFrame) -> DataFrame:
     checked = searches.check_settings(runs)
     valid = checked.where("is_valid")
-    listings = harvest(pages, valid, MULTI_KEYWORD_RULES)
-    merged = materialise(searches.merge_results(listings, valid))
+    credited = materialise(searches.credit_keywords(harvest(pages, valid, MULTI_KEYWORD_RULES)))
+    merged = credited.where("is_kept")
     gated = gate.gate_runs(checked, to_typed(merged))
-    reports = checkpoint(_report(gated, searches.keyword_yield(listings, merged, valid)))
+    reports = materialise(_report(gated, searches.keyword_yield(credited, valid)))
 
-    passed = reports.where(F.col("route") == gate.UPLOAD)
-    batches = attach(merged, passed.select(*RUN), ["run_id"])
+    batches = with_keys(merged, reports.where(F.col("route") == gate.UPLOAD), ["run_id"])
     update.append(HARVESTS, batches)
     update.append(KEYWORD_HARVESTS, with_slug(batches))
     update.append(REPORTS, reports)
@@ -76,15 +75,15 @@ def _process(update: Update, pages: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def _report(gated: DataFrame, yields: DataFrame) -> DataFrame:
+    per_keyword = F.sort_array(F.collect_list(F.struct("keyword", "items_found")))
     totals = yields.groupBy("run_id").agg(
         F.count("*").alias("keywords_requested"),
         F.sum("items_found").alias("items_found"),
-        F.expr("count_if(items_kept > 0) AS keywords_kept"),
-        F.expr(
-            "map_from_entries(sort_array(collect_list((keyword, items_found)))) AS items_per_keyword"
-        ),
+        F.count_if(F.col("items_kept") > 0).alias("keywords_kept"),
+        F.map_from_entries(per_keyword).alias("items_per_keyword"),
     )
-    return gated.join(totals, "run_id", "left").fillna(0).selectExpr(
+    counted = gated.join(totals, "run_id", "left").fillna(0)
+    return counted.selectExpr(
         *RUN,
         f"if(is_valid, route, '{INVALID_SETTINGS}') AS route",
         "if(is_valid, issues, problems) AS issues",

@@ -11,22 +11,27 @@ from listingflow.operators.keyed import with_keys, without_keys
 from listingflow.sources.tables import read_runs, read_table
 from listingflow.storage.scratch import materialise
 
+# The ids of at most this many runs, a few megabytes, are sent to every executor.
+_BROADCAST_RUNS = 500_000
+
 
 class Work(NamedTuple):
-    """Unfinished runs, and where to find their input."""
+    """Unfinished runs, how many they are, and where to find their input."""
 
     runs: DataFrame
+    size: int
     input_dir: str
-    first_run: int
-    last_run: int
 
     def read(self, name: str) -> DataFrame:
-        """An input table, narrowed to the range of the runs' ids so that Parquet skips old files.
+        """An input table, for joining with ``runs`` once its rows are parsed or reduced.
 
-        The range may include other runs, so the rows still have to be joined with ``runs``.
+        The few runs of a scheduled start are picked out in the scan, so that finished runs are not
+        parsed again. A large backfill needs most rows anyway, and gets all of them unshuffled.
         """
         rows = read_table(self.runs.sparkSession, self.input_dir, name)
-        return rows.where(F.col("run_id").between(self.first_run, self.last_run))
+        if self.size > _BROADCAST_RUNS:
+            return rows
+        return rows.join(F.broadcast(self.runs.select("run_id")), "run_id", "left_semi")
 
 
 def pending_runs(
@@ -41,5 +46,5 @@ def pending_runs(
     if until is not None:
         runs = runs.where(F.col("started_at") <= times.moment(until))
     runs = materialise(with_keys(runs, read_table(spark, input_dir, name), ["run_id"]))
-    first_run, last_run = runs.agg(F.min("run_id"), F.max("run_id")).first()
-    return None if first_run is None else Work(runs, input_dir, first_run, last_run)
+    size = runs.count()
+    return Work(runs, size, input_dir) if size else None

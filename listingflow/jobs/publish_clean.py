@@ -1,4 +1,4 @@
-"""Publish all raw rows as one clean table, and verify what was published."""
+"""Publish the raw rows as clean listings, and verify what was published."""
 
 from datetime import datetime
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listingflow.operators import quality
 from listingflow.operators.cleaning import clean
-from listingflow.sinks.clean import PUBLISHED, replace_copies
+from listingflow.sinks.clean import CLEAN_RUNS, PUBLISHED, clean_runs, replace_copies
 from listingflow.sinks.reports import VERIFICATION, replace_reports
 from listingflow.sources.tables import read_sightings
 from listingflow.storage.warehouse import Warehouse
@@ -20,6 +20,14 @@ def run(spark: SparkSession, input_dir: str, output_dir: str, as_of: datetime) -
     return warehouse.read(PUBLISHED["parquet"])
 
 
+def run_by_run(spark: SparkSession, input_dir: str, output_dir: str, as_of: datetime) -> DataFrame:
+    """Clean every run as a batch of its own in place of its earlier rows, and return all runs."""
+    warehouse = Warehouse(spark, output_dir)
+    with warehouse.update() as update:
+        clean_runs(update, read_sightings(spark, input_dir), as_of)
+    return warehouse.read(CLEAN_RUNS)
+
+
 def verify(
     spark: SparkSession, input_dir: str, output_dir: str, as_of: datetime, strict: bool = False
 ) -> DataFrame:

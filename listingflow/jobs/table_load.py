@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from listingflow.jobs.pending import pending_runs
 from listingflow.operators.cleaning import clean
 from listingflow.operators.ingest import to_typed
-from listingflow.operators.keyed import attach
 from listingflow.schemas import CLEAN_LISTING, RUN
 from listingflow.sinks import listing_table
 from listingflow.storage.scratch import materialise
@@ -31,7 +30,7 @@ def run(
     with warehouse.update() as update:
         if work := pending_runs(ledger, input_dir, "raw_listings", until):
             runs = work.runs.select(*RUN)
-            sightings = attach(to_typed(work.read("raw_listings")), runs, ["run_id"])
-            cleaned = clean(sightings, as_of, ["row_no"], ["run_id"]).select(*RUN, *CLEAN_LISTING)
-            listing_table.load_runs(update, materialise(cleaned), runs)
+            cleaned = clean(to_typed(work.read("raw_listings")), as_of, ["row_no"], ["run_id"])
+            batches = materialise(cleaned.join(runs, "run_id").select(*RUN, *CLEAN_LISTING))
+            listing_table.load_runs(update, batches, runs)
     return warehouse.read(listing_table.LISTINGS)

@@ -12,7 +12,9 @@ from listingflow.storage.scratch import materialise
 from listingflow.storage.warehouse import Warehouse
 
 
-def train_fair_price(spark: SparkSession, input_dir: str, output_dir: str, as_of: datetime) -> DataFrame:
+def train_fair_price(
+    spark: SparkSession, input_dir: str, output_dir: str, as_of: datetime
+) -> DataFrame:
     """Learn fair prices from the clean listings, and return one for each of them."""
     examples = fair_price.prepare(clean(read_sightings(spark, input_dir), as_of))
     return _train_and_score(fair_price, examples, Warehouse(spark, output_dir))

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from listingflow.functions import prices, text, times
 from listingflow.functions.phones import phone_model
 from listingflow.functions.urls import is_listing_url
-from listingflow.operators.keyed import attach, first_per_key
+from listingflow.operators.keyed import attach, first_per_key, first_within
 from listingflow.operators.quantiles import quantiles
 from listingflow.operators.skew import split_oversized
 from listingflow.storage.scratch import materialise
 
 ROW_ORDER = ("run_id", "row_no")
+REQUIRED_FIELDS = ("title", "url")
 NO_LOCATION = "Unknown"
 # A title of this many characters or more is taken for a scraping error.
 TITLE_LIMIT = 200
@@ -56,7 +57,7 @@ def first_sightings(
     rows: DataFrame, order: Sequence[str] = ROW_ORDER, batch: Sequence[str] = ()
 ) -> DataFrame:
     """The first row of each address in each batch, among rows that have a title and an address."""
-    return first_per_key(rows.dropna(subset=["title", "url"]), [*batch, "url"], order)
+    return first_per_key(rows.dropna(subset=REQUIRED_FIELDS), [*batch, "url"], order)
 
 
 def flagged_sightings(
@@ -70,7 +71,8 @@ def flagged_sightings(
     if not batch:
         return _flag_by_join(first_sightings(rows, order), batch)
     ordinary, oversized = split_oversized(rows, batch)
-    flagged = _flag_by_window(first_sightings(ordinary.repartition(*batch), order, batch), batch)
+    firsts = first_within(ordinary.dropna(subset=REQUIRED_FIELDS), batch, ["url"], order)
+    flagged = _flag_by_window(firsts, batch)
     if oversized is None:
         return flagged
     return flagged.unionByName(_flag_by_join(first_sightings(oversized, order, batch), batch))

@@ -8,14 +8,15 @@ Say that a row *covers* a later row if that has no tracked value which the first
 contradicts. Covering is transitive, and a row is skipped exactly when the stored row covers it.
 Hence the stored row is always the earliest row that covers every row since.
 
-The functions below take the rows of :func:`assign_days`.
+The functions below take the rows of :func:`assign_days`. Where these come straight from its join,
+pass the sightings as ``measured``, so that promoted listings are found without running the join.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingflow.functions.text import labels_that_apply
-from listingflow.operators.keyed import attach, first_per_key, last_per_key
+from listingflow.operators.keyed import attach, last_per_key
 from listingflow.operators.ordered import OrderedGroups, greatest, least, nearest, running_total
 from listingflow.schemas import LISTING
 from listingflow.storage.scratch import checkpoint
@@ -25,6 +26,7 @@ TRACKED_FIELDS = ("title", "price", "location", "condition", "description", "ima
 
 DAILY_KEY = ("snapshot_day", "url")
 RUN_ORDER = ("started_at", "run_id")
+OUTCOMES = ("new", "updated", "unchanged")
 
 
 def differs(new: str, old: str) -> dict[str, str]:
@@ -45,29 +47,30 @@ def assign_days(sightings: DataFrame, runs: DataFrame) -> DataFrame:
     return dated.withColumn("snapshot_day", F.col("started_at").cast("date"))
 
 
-def upsert(rows: DataFrame) -> DataFrame:
+def upsert(rows: DataFrame, measured: DataFrame | None = None) -> DataFrame:
     """The daily tables when an update replaces the whole stored row, nulls included."""
     extremes = {
         f"{name}_{field}": extreme(F.col(field))
         for name, extreme in {"least": least, "greatest": greatest}.items()
         for field in TRACKED_FIELDS
     }
-    scanned = _batches(rows).after(**extremes).rows
+    scanned = _batches(rows, measured).after(**extremes)
     overtaken = any_differs("least_{}", "{}") | any_differs("greatest_{}", "{}")
-    return first_per_key(scanned.where(~overtaken).drop(*extremes), DAILY_KEY, RUN_ORDER)
+    return scanned.where(~overtaken).first().drop(*extremes)
 
 
-def upsert_keep_known(rows: DataFrame) -> DataFrame:
+def upsert_keep_known(rows: DataFrame, measured: DataFrame | None = None) -> DataFrame:
     """The daily tables when an update never replaces a known value by null."""
-    position = F.struct(*RUN_ORDER)
-    scanned = _batches(rows).before(earlier_run=nearest(F.col("run_id")), **_last_known()).rows
+    batches = _batches(rows, measured)
+    scanned = batches.before(earlier_run=nearest(F.col("run_id")), **_last_known())
     writes = scanned.where(F.isnull("earlier_run") | any_differs("{}", "known_{}"))
-    newest_values = (
-        F.max_by(name, F.when(F.isnotnull(name), position)).alias(name)
-        for name in rows.columns
-        if name not in DAILY_KEY
+    return writes.agg(
+        *(
+            F.max_by(name, F.when(F.isnotnull(name), _position())).alias(name)
+            for name in rows.columns
+            if name not in DAILY_KEY
+        )
     )
-    return writes.groupBy(*DAILY_KEY).agg(*newest_values)
 
 
 def keep_last(rows: DataFrame) -> DataFrame:
@@ -78,64 +81,35 @@ def keep_last(rows: DataFrame) -> DataFrame:
     return last_per_key(rows, DAILY_KEY, [*RUN_ORDER, "row_no"]).join(others, [*DAILY_KEY], "left")
 
 
-def upsert_outcomes(rows: DataFrame) -> DataFrame:
-    """What :func:`upsert` does with each row of each run's batch.
-
-    ``outcome`` is ``new``, ``updated`` or ``unchanged``, and ``stored`` holds the tracked fields
-    of the row it was compared with.
-
-    A row stops covering at the next row that either contradicts a last known value or fills a
-    field that it lacks. A row is written if no earlier row's cover reaches past it.
-    """
-    position = F.struct(*RUN_ORDER)
-    next_values = {
-        f"next_{field}": nearest(F.when(F.isnotnull(field), position)) for field in TRACKED_FIELDS
-    }
-    fills = (f"if({field} IS NULL, next_{field}, NULL)" for field in TRACKED_FIELDS)
-    cover_end = F.expr(f"least(next_conflict, {', '.join(fills)})")
-    reach = F.struct(cover_end.isNull().alias("endless"), cover_end.alias("end"))
-    is_covered = F.col("reach.endless") | (F.col("reach.end") > position)
-    outcome = F.when(F.isnull("reach"), "new").when(is_covered, "unchanged").otherwise("updated")
-    scanned = (
-        _batches(rows.select(*DAILY_KEY, *RUN_ORDER, "row_no", *TRACKED_FIELDS))
-        .before(**_last_known())
-        .after(next_conflict=nearest(F.when(any_differs("{}", "known_{}"), position)), **next_values)
-        .before(reach=greatest(reach))
-        .before(stored=nearest(F.when(outcome != "unchanged", F.struct(*TRACKED_FIELDS))))
-    )
-    return scanned.rows.select(
-        *DAILY_KEY, *RUN_ORDER, *TRACKED_FIELDS, outcome.alias("outcome"), "stored"
-    )
+def upsert_outcomes(rows: DataFrame, measured: DataFrame | None = None) -> DataFrame:
+    """Each row of each run's batch with its ``outcome``: ``new``, ``updated`` or ``unchanged``."""
+    judged = _with_reach(rows, measured).rows
+    return judged.select(*DAILY_KEY, *RUN_ORDER, *TRACKED_FIELDS, _outcome().alias("outcome"))
 
 
-def merge_stats(rows: DataFrame, idle_runs: DataFrame | None = None) -> DataFrame:
-    """Per run, how many listings were inserted, updated and skipped, and the day's size after.
+def merge_stats(outcomes: DataFrame, idle_runs: DataFrame | None = None) -> DataFrame:
+    """Count the :func:`upsert_outcomes` of each run, and add the day's size after it.
 
     The runs in ``idle_runs`` are reported even if they have no rows.
     """
-    outcomes = upsert_outcomes(rows)
     if idle_runs is not None:
-        idle = idle_runs.selectExpr(*RUN_ORDER, "date(started_at) AS snapshot_day")
+        idle = idle_runs.select(*RUN_ORDER, F.col("started_at").cast("date").alias("snapshot_day"))
         outcomes = outcomes.unionByName(idle, allowMissingColumns=True)
     counts = outcomes.groupBy("run_id", "snapshot_day", "started_at").agg(
         F.count("outcome").alias("total_scraped"),
-        *(
-            F.expr(f"count_if(outcome = '{outcome}') AS {outcome}_items")
-            for outcome in ("new", "updated", "unchanged")
-        ),
+        *(F.count_if(F.col("outcome") == name).alias(f"{name}_items") for name in OUTCOMES),
     )
     totals = running_total(counts, ["snapshot_day"], RUN_ORDER, F.col("new_items"), "daily_total")
     return totals.drop("started_at")
 
 
-def change_log(rows: DataFrame) -> DataFrame:
+def change_log(rows: DataFrame, measured: DataFrame | None = None) -> DataFrame:
     """One row per update, with the fields that it changed and those that it erased."""
+    written = F.when(_outcome() != "unchanged", F.struct(*TRACKED_FIELDS))
+    compared = _with_reach(rows, measured).before(stored=nearest(written)).rows
     changed = {field: F.expr(test) for field, test in differs("{}", "stored.{}").items()}
-    erased = {
-        field: F.expr(f"{field} IS NULL AND stored.{field} IS NOT NULL") for field in TRACKED_FIELDS
-    }
-    updates = upsert_outcomes(rows).where("outcome = 'updated'")
-    return updates.select(
+    erased = {field: F.isnull(field) & F.isnotnull(f"stored.{field}") for field in TRACKED_FIELDS}
+    return compared.where(_outcome() == "updated").select(
         "snapshot_day",
         "run_id",
         "url",
@@ -169,12 +143,15 @@ def arrivals(tables: DataFrame) -> DataFrame:
 
 
 def turnover(tables: DataFrame) -> DataFrame:
-    """For every calendar day that the daily tables span, the listings that came, stayed and went."""
+    """For every calendar day that the daily tables span: what came, stayed and went."""
     days = _with_last_seen(tables.select(*DAILY_KEY)).groupBy("snapshot_day")
-    counts = checkpoint(days.agg(F.count("*").alias("listings"), F.count_if("stayed").alias("stayed")))
-    span = counts.agg(F.expr("sequence(min(snapshot_day), max(snapshot_day)) AS days"))
+    counts = days.agg(F.count("*").alias("listings"), F.count_if("stayed").alias("stayed"))
+    counts = checkpoint(counts)
+    span = counts.agg(F.sequence(F.min("snapshot_day"), F.max("snapshot_day")).alias("days"))
     calendar = span.select(F.explode("days").alias("snapshot_day"))
-    day_before = counts.selectExpr("date_add(snapshot_day, 1) AS snapshot_day", "listings AS before")
+    day_before = counts.select(
+        F.date_add("snapshot_day", 1).alias("snapshot_day"), F.col("listings").alias("before")
+    )
     filled = calendar.join(counts, "snapshot_day", "left").join(day_before, "snapshot_day", "left")
     return filled.fillna(0).selectExpr(
         "snapshot_day",
@@ -185,9 +162,37 @@ def turnover(tables: DataFrame) -> DataFrame:
     )
 
 
-def _batches(rows: DataFrame) -> OrderedGroups:
+def _batches(rows: DataFrame, measured: DataFrame | None) -> OrderedGroups:
     """Each listing's first row in every run of a day, in the order of the runs."""
-    return OrderedGroups.of(rows, DAILY_KEY, RUN_ORDER, ties=["row_no"], sized_by=["url"])
+    return OrderedGroups.of(rows, DAILY_KEY, RUN_ORDER, ties=["row_no"], measured=measured)
+
+
+def _with_reach(rows: DataFrame, measured: DataFrame | None) -> OrderedGroups:
+    """Add ``reach``: how far the cover of any earlier row extends.
+
+    A row stops covering at the next row that either contradicts a last known value or fills a
+    field that it lacks.
+    """
+    ahead = {f"next_{field}": F.isnotnull(field) for field in TRACKED_FIELDS}
+    ahead["next_conflict"] = any_differs("{}", "known_{}")
+    fills = (F.when(F.isnull(field), F.col(f"next_{field}")) for field in TRACKED_FIELDS)
+    end = F.least("next_conflict", *fills)
+    return (
+        _batches(rows.select(*DAILY_KEY, *RUN_ORDER, "row_no", *TRACKED_FIELDS), measured)
+        .before(**_last_known())
+        .after(**{name: nearest(F.when(test, _position())) for name, test in ahead.items()})
+        .before(reach=greatest(F.struct(end.isNull().alias("endless"), end.alias("end"))))
+    )
+
+
+def _outcome() -> Column:
+    """A row is written if no earlier row's cover reaches past it."""
+    is_covered = F.col("reach.endless") | (F.col("reach.end") > _position())
+    return F.when(F.isnull("reach"), "new").when(is_covered, "unchanged").otherwise("updated")
+
+
+def _position() -> Column:
+    return F.struct(*RUN_ORDER)
 
 
 def _last_known() -> dict:

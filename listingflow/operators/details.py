@@ -12,7 +12,6 @@ from listingflow.functions import markup
 from listingflow.functions.text import contains_any, strip
 from listingflow.functions.urls import SITE_HOST
 from listingflow.operators.harvest import usable_pages
-from listingflow.operators.keyed import attach, last_per_key, with_keys
 
 # The label before a stated condition, the phrases that name one in the page, and the words that
 # name one in its social preview. Earlier entries win.
@@ -41,44 +40,53 @@ FURNITURE_WORDS = (SITE_HOST, "marketplace", "message", "share")
 # The length of the description column.
 DESCRIPTION_LENGTH = 500
 
+_DESCRIPTION_CANDIDATES = ("meta", "og", "blocks")
+
 
 def page_details(pages: DataFrame) -> DataFrame:
     """Each complete page row with its condition and description, and the rule that found each."""
     return _choose_description(_read_pages(pages))
 
 
-def enrich(listings: DataFrame, pages: DataFrame, runs: DataFrame) -> DataFrame:
+def enrich(listings: DataFrame, pages: DataFrame) -> DataFrame:
     """Add ``condition``, ``description`` and ``fetch_id`` from each listing's newest complete page.
 
-    They are null if the run asked for no details or has no such page; no listing is lost.
+    They are null unless the listing has ``fetch_details`` and such a page; no listing is lost.
     """
-    wanted = with_keys(_read_pages(pages), runs.where("fetch_details"), ["run_id"])
-    newest = last_per_key(wanted, ["run_id", "url"], ["fetched_at", "fetch_id"])
+    found = F.struct("fetch_id", "condition", *_DESCRIPTION_CANDIDATES)
+    fetches = _read_pages(pages).groupBy("run_id", "url")
+    newest = fetches.agg(F.max_by(found, F.struct("fetched_at", "fetch_id")).alias("page"))
     matched = listings.join(newest, ["run_id", "url"], "left")
-    described = _choose_description(matched, already_known=["title", "price", "location"])
+    wanted = matched.withColumn("page", F.when(F.col("fetch_details"), F.col("page")))
+    described = _choose_description(wanted.select("*", "page.*"), ["title", "price", "location"])
     return described.select(*listings.columns, "condition", "description", "fetch_id")
 
 
 def _read_pages(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by the condition and the candidates for the description."""
     outline = markup.page_outline(F.col("html"), BODY_LENGTHS)
-    outlined = usable_pages(pages).withColumn("outline", outline).select("*", "outline.*")
-    leaves = F.expr("transform(spans, span -> if(span.leaf, lower(span.text), ''))")
-    condition, found_by = _first_found(
-        label=F.get("spans.text", _leaf_position(F.lit(CONDITION_LABEL))),
-        keyword=F.element_at("spans.text", _first_of(CONDITION_PHRASES, _leaf_position)),
-        meta=_first_of(PREVIEW_CONDITIONS, lambda word: F.when(F.contains("og", word), word)),
+    leaves = F.transform("spans", lambda span: F.when(span.leaf, F.lower(span.text)))
+    outlined = (
+        usable_pages(pages)
+        .withColumn("outline", outline)
+        .select("*", "outline.*")
+        .withColumn("leaves", leaves)
+        .withColumn("phrase_ranks", F.transform("leaves", _phrase_rank))
     )
-    prose = F.filter(
-        "blocks", lambda text: ~text.startswith("฿") & ~contains_any(F.lower(text), FURNITURE_WORDS)
+    labels = F.transform("leaves", lambda text: text.contains(CONDITION_LABEL))
+    best_phrase = _position(F.col("phrase_ranks"), F.array_min("phrase_ranks"))
+    condition, found_by = _first_found(
+        label=F.try_element_at("spans.text", _position(labels, F.lit(True)) + 1),
+        keyword=F.try_element_at("spans.text", best_phrase),
+        meta=F.coalesce(*(F.when(F.col("og").contains(word), word) for word in PREVIEW_CONDITIONS)),
     )
-    return outlined.withColumn("leaves", leaves).select(
+    return outlined.select(
         *(name for name in pages.columns if name != "html"),
         condition.alias("condition"),
         found_by.alias("condition_found_by"),
         _unless_stub("meta"),
         _unless_stub("og"),
-        prose.alias("blocks"),
+        F.filter("blocks", _is_prose).alias("blocks"),
     )
 
 
@@ -89,18 +97,21 @@ def _choose_description(pages: DataFrame, already_known: Sequence[str] = ()) ->
         "description": F.substring(description, 1, DESCRIPTION_LENGTH),
         "description_found_by": found_by,
     }
-    return pages.withColumns(chosen).drop("meta", "og", "blocks")
+    return pages.withColumns(chosen).drop(*_DESCRIPTION_CANDIDATES)
+
+
+def _phrase_rank(text: Column) -> Column:
+    """The place in ``CONDITION_PHRASES`` of the first phrase that the text contains, or null."""
+    ranks = (F.when(text.contains(phrase), rank) for rank, phrase in enumerate(CONDITION_PHRASES))
+    return F.coalesce(*ranks)
 
 
-def _leaf_position(phrase: Column) -> Column:
-    """The position from 1 of the first childless span that contains the phrase, or null."""
-    position = F.array_position(F.transform("leaves", lambda text: text.contains(phrase)), True)
-    return F.nullifzero(position).cast("int")
+def _position(values: Column, wanted: Column) -> Column:
+    return F.nullifzero(F.array_position(values, wanted)).cast("int")
 
 
-def _first_of(words: Sequence[str], find) -> Column:
-    """The first non-null result of ``find`` over the words."""
-    return F.get(F.array_compact(F.transform(F.lit(list(words)), find)), 0)
+def _is_prose(text: Column) -> Column:
+    return ~text.startswith("฿") & ~contains_any(F.lower(text), FURNITURE_WORDS)
 
 
 def _first_found(**rules: Column) -> tuple[Column, Column]:

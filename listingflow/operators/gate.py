@@ -19,14 +19,18 @@ MAX_MISSING_TITLE_SHARE = 0.5
 
 def gate_files(lines: DataFrame) -> DataFrame:
     """The route, issues and counts of each parsed CSV file. Repeated addresses only warn."""
-    good = "verdict = 'good'"
-    files = lines.groupBy("object_key", "is_empty", "header").agg(
-        F.expr(f"count_if({good}) AS row_count"),
-        F.expr(
-            f"count_if({good} AND title IS NULL AND array_contains(header, 'title'))"
-            " AS missing_titles"
-        ),
-        duplicate_urls(among=f"{good} AND array_contains(header, 'url')"),
+    is_good = F.col("verdict") == "good"
+    counts = lines.groupBy("object_key").agg(
+        F.count_if(is_good).alias("row_count"),
+        F.count_if(is_good & F.isnull("title")).alias("missing_titles"),
+        duplicate_urls(among=is_good),
+    )
+    headers = lines.where("verdict IS NULL").select("object_key", "is_empty", "header")
+    files = counts.join(headers, "object_key").withColumns(
+        {
+            "missing_titles": F.expr("if(array_contains(header, 'title'), missing_titles, 0)"),
+            "duplicate_urls": F.expr("if(array_contains(header, 'url'), duplicate_urls, 0)"),
+        }
     )
     judged = _judge(files, columns=F.col("header"), is_empty=F.col("is_empty"))
     return judged.select(

@@ -6,22 +6,25 @@ Pages are parsed where they are read; only the small rows found in them are shuf
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingflow.functions import markup
 from listingflow.functions.text import capitalise, contains_any
 from listingflow.functions.urls import canonical_url
 from listingflow.operators.ingest import spread
-from listingflow.operators.keyed import attach, first_per_key
+from listingflow.operators.keyed import attach, drop_copies, first_per_key, first_within
 from listingflow.operators.ordered import number_rows
-from listingflow.schemas import CARD_LISTING
+from listingflow.operators.skew import split_oversized
+from listingflow.schemas import CARD_LISTING, RUN
 from listingflow.storage.scratch import materialise
 
 # A page without its closing tag was cut off in transfer.
 PAGE_END = "</html>"
 # Texts of up to this many characters are badges, not titles.
 BADGE_LENGTH = 3
+# About how many cards a page shows, to judge the size of a run before its pages are parsed.
+CARDS_PER_PAGE = 20
 
 SEARCH = ("run_id", "keyword")
 CARD_ORDER = ("scroll_no", "page_id", "link_no")
@@ -42,6 +45,14 @@ class CardRules:
     # Whether a card without a title uses up its address, so that later cards for it are ignored.
     untitled_cards_count: bool = True
 
+    def is_price(self, span: Column) -> Column:
+        """Whether a span states the price."""
+        return span.leaf & contains_any(span.text, self.currencies)
+
+    def is_location(self, span: Column) -> Column:
+        """Whether a span states the location."""
+        return (span.leaf | self.nested_places) & contains_any(F.lower(span.text), self.places)
+
 
 MAIN_RULES = CardRules(
     currencies=("฿",),
@@ -72,11 +83,8 @@ def page_links(pages: DataFrame) -> DataFrame:
 def page_cards(pages: DataFrame, rules: CardRules = MAIN_RULES) -> DataFrame:
     """The rows of :func:`page_links` with the title, price, location and picture of their card."""
     found = usable_pages(pages).withColumn("cards", markup.listing_cards(F.col("html")))
-    price = _first_span(lambda span: span.leaf & contains_any(span.text, rules.currencies))
-    location = _first_span(
-        lambda span: (span.leaf | rules.nested_places) & contains_any(F.lower(span.text), rules.places)
-    )
-    cards = found.select("*", F.inline("cards")).withColumns({"price": price, "location": location})
+    fields = {"price": _first_span(rules.is_price), "location": _first_span(rules.is_location)}
+    cards = found.select("*", F.inline("cards")).withColumns(fields)
     links = cards.select("*", F.inline("links")).drop("html", "cards", "spans", "links")
     return links.withColumn("url", canonical_url(F.col("href")))
 
@@ -85,25 +93,37 @@ def harvest(pages: DataFrame, runs: DataFrame, rules: CardRules = MAIN_RULES) ->
     """The listings of each search of ``runs``, numbered by ``item_no``.
 
     Scroll views overlap, so only the first card of each address counts. Cards need a real title,
-    and a search keeps as many as its run's ``max_items`` asks for.
+    and a search keeps as many as its run's ``max_items`` asks for. To spare later steps a join,
+    each listing also has its run's ``started_at`` and ``fetch_details``, and ``keyword_no``: the
+    first position of its keyword in the run's list, or null if it was not asked for.
+
+    The cards of an ordinary run are shuffled once, to a task that does all of this. Those of an
+    oversized run stay spread over the cluster. Pages are parsed each time the result is read.
     """
-    titled = F.length("title") > BADGE_LENGTH
-    cards = page_cards(pages, rules).drop("href")
-    if not rules.untitled_cards_count:
-        cards = cards.where(titled)
-    distinct = first_per_key(cards, [*SEARCH, "url"], CARD_ORDER).where(titled)
-    settings = runs.select("run_id", "search_location", "radius_km", "max_items")
-    numbered = number_rows(attach(distinct, settings, ["run_id"]), SEARCH, CARD_ORDER, "item_no")
+    ordinary, oversized = split_oversized(pages, ["run_id"], fan_out=CARDS_PER_PAGE)
+    numbered = _number_in_task(_claiming_cards(ordinary, rules)).join(runs, "run_id")
+    if oversized is not None:
+        spread_out = _number_across_tasks(_claiming_cards(oversized, rules))
+        numbered = numbered.unionByName(attach(spread_out, runs, ["run_id"]))
+
     listings = numbered.where("item_no <= max_items").withColumnRenamed("fetched_at", "scraped_at")
     if rules.default_location:
         searched = capitalise(F.col("search_location"))
         listings = listings.withColumn("location", F.coalesce("location", searched))
-    return listings.select("run_id", F.col("item_no").cast("int"), *CARD_LISTING)
+    keyword_no = F.nullifzero(F.array_position("keywords", F.col("keyword")))
+    return listings.select(
+        *RUN,
+        "fetch_details",
+        keyword_no.cast("int").alias("keyword_no"),
+        F.col("item_no").cast("int"),
+        *CARD_LISTING,
+    )
 
 
 def scroll_yield(pages: DataFrame) -> DataFrame:
-    """Per scroll number: the searches that got that far, and the links first found by that scroll."""
-    discoveries = page_links(pages).groupBy(*SEARCH, "url").agg(F.min("scroll_no").alias("scroll_no"))
+    """Per scroll number: the searches that got that far, and the links first found there."""
+    first_scroll = F.min("scroll_no").alias("scroll_no")
+    discoveries = page_links(pages).groupBy(*SEARCH, "url").agg(first_scroll)
     found = discoveries.groupBy("scroll_no").agg(
         F.count_distinct(*SEARCH).alias("fruitful_searches"), F.count("*").alias("new_links")
     )
@@ -135,12 +155,35 @@ def faulty_pages(search_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
     details = detail_pages.select(
         F.lit("detail"), "fetch_id", "run_id", "url", transfer_fault(html), "html"
     )
-    judged = materialise(searches.union(details).withColumn("html", F.expr("nvl2(reason, html, NULL)")))
+    is_faulty = F.isnotnull("reason")
+    judged = materialise(searches.union(details).withColumn("html", F.when(is_faulty, html)))
+
     request = ["page_kind", "run_id", "subject"]
-    sound = judged.where("reason IS NULL").select(*request, F.lit(True).alias("recovered")).distinct()
-    faulty = judged.dropna(subset="reason").dropDuplicates(["page_kind", "source_id"])
+    sound = judged.where(~is_faulty).select(*request, F.lit(True).alias("recovered")).distinct()
+    faulty = drop_copies(judged.where(is_faulty), ["page_kind", "source_id"])
     return attach(faulty, sound, request, "left").fillna({"recovered": False}).drop("subject")
 
 
+def _claiming_cards(pages: DataFrame, rules: CardRules) -> DataFrame:
+    """The cards that compete to be the first of their address."""
+    cards = page_cards(pages, rules).drop("href")
+    return cards if rules.untitled_cards_count else cards.where(_has_title())
+
+
+def _number_in_task(cards: DataFrame) -> DataFrame:
+    firsts = first_within(cards, ["run_id"], ["keyword", "url"], CARD_ORDER).where(_has_title())
+    in_search = Window.partitionBy(*SEARCH).orderBy(*CARD_ORDER)
+    return firsts.withColumn("item_no", F.row_number().over(in_search))
+
+
+def _number_across_tasks(cards: DataFrame) -> DataFrame:
+    firsts = first_per_key(cards, [*SEARCH, "url"], CARD_ORDER).where(_has_title())
+    return number_rows(firsts, SEARCH, CARD_ORDER, "item_no")
+
+
+def _has_title() -> Column:
+    return F.length("title") > BADGE_LENGTH
+
+
 def _first_span(matches: Callable[[Column], Column]) -> Column:
     return F.get(F.filter("spans", matches), 0)["text"]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from listingflow.functions import times
 from listingflow.functions.prices import percent
 from listingflow.operators.cleaning import with_amount
-from listingflow.operators.keyed import first_per_key, last_per_key, top_per_key
+from listingflow.operators.keyed import first_per_key, hash_first, last_per_key, top_per_key
 from listingflow.operators.ordered import OrderedGroups, nearest
 
 SCRAPE_ORDER = ("scraped_at", "run_id", "row_no")
@@ -24,38 +24,58 @@ def latest_state(sightings: DataFrame) -> DataFrame:
 
 
 def price_changes(sightings: DataFrame) -> DataFrame:
-    """The sightings whose amount differs from that of the listing's previous priced sighting."""
-    priced = with_amount(sightings).select("url", *SCRAPE_ORDER, "price_numeric").dropna()
-    series = OrderedGroups.of(priced, ["url"], SCRAPE_ORDER, ties=["price_numeric"])
-    paired = series.before(previous=nearest(F.struct("scraped_at", "price_numeric"))).rows
-    changes = paired.where("price_numeric != previous.price_numeric").selectExpr(
+    """The sightings whose amount differs from that of the listing's previous priced sighting.
+
+    Rows without time or amount are passed over in the scan; a filter would parse both twice.
+    """
+    rows = with_amount(sightings.dropna(subset="url")).select("url", *SCRAPE_ORDER, "price_numeric")
+    is_usable = F.isnotnull("scraped_at") & F.isnotnull("price_numeric")
+    quote = F.when(is_usable, F.struct("scraped_at", "price_numeric"))
+    series = OrderedGroups.of(rows, ["url"], SCRAPE_ORDER, ties=["row_no"])
+    old, new = F.col("previous.price_numeric"), F.col("price_numeric")
+    changes = series.before(previous=nearest(quote)).where(new != old).rows
+    return changes.select(
         "url",
         "run_id",
         "row_no",
-        "previous.scraped_at AS previous_at",
-        "scraped_at AS changed_at",
-        "previous.price_numeric AS old_price",
-        "price_numeric AS new_price",
+        F.col("previous.scraped_at").alias("previous_at"),
+        F.col("scraped_at").alias("changed_at"),
+        old.alias("old_price"),
+        new.alias("new_price"),
+        percent(new - old, old).alias("change_pct"),
     )
-    change = percent(F.expr("new_price - old_price"), F.col("old_price"))
-    return changes.withColumn("change_pct", change)
 
 
 def lifetimes(sightings: DataFrame) -> DataFrame:
-    """Per address: when and how often it was seen, and its first, last and lowest price."""
+    """Per address: when and how often it was seen, and its first, last and lowest price.
+
+    Runs are counted apart, since a distinct count would keep the other aggregates from shrinking
+    before the shuffle. The set of days is bounded by the calendar.
+    """
     rows = with_amount(sightings.dropna(subset=["url", "scraped_at"]))
     priced_position = F.when(F.isnotnull("price_numeric"), F.struct(*SCRAPE_ORDER))
     first, last = F.min("scraped_at"), F.max("scraped_at")
-    return rows.groupBy("url").agg(
+    spans = rows.groupBy(*hash_first(["url"])).agg(
         first.alias("first_seen"),
         last.alias("last_seen"),
         times.periods_between(first, last, times.HOUR).alias("hours_listed"),
-        F.count_distinct("run_id").alias("runs_seen"),
-        F.count_distinct(F.col("scraped_at").cast("date")).alias("days_seen"),
+        F.size(F.collect_set(F.col("scraped_at").cast("date"))).cast("bigint").alias("days_seen"),
         F.min_by("price_numeric", priced_position).alias("first_price"),
         F.max_by("price_numeric", priced_position).alias("last_price"),
         F.min("price_numeric").alias("lowest_price"),
     )
+    runs = rows.groupBy("url").agg(F.count_distinct("run_id").alias("runs_seen"))
+    return spans.join(runs, "url").select(
+        "url",
+        "first_seen",
+        "last_seen",
+        "hours_listed",
+        "runs_seen",
+        "days_seen",
+        "first_price",
+        "last_price",
+        "lowest_price",
+    )
 
 
 def newest_discoveries(sightings: DataFrame, limit: int) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from listingflow.functions import times
 from listingflow.operators.daily import RUN_ORDER, TRACKED_FIELDS, any_differs
-from listingflow.operators.keyed import attach, first_per_key, last_per_key, with_keys
-from listingflow.schemas import LISTING
+from listingflow.operators.keyed import attach, drop_copies, first_per_key, last_per_key, with_keys
+from listingflow.schemas import LISTING, ROW_ID
 
 SNAPSHOT_KEY = ("schedule_id", "snapshot_hour")
 SNAPSHOT_RUN = (*SNAPSHOT_KEY, *RUN_ORDER)
@@ -27,17 +27,15 @@ def winning_runs(candidates: DataFrame, *tie_breaks: str) -> DataFrame:
 
 def snapshot_rows(sightings: DataFrame, winners: DataFrame) -> DataFrame:
     """The rows of the winning runs, copies counted once."""
-    rows = sightings.select("run_id", "row_no", *LISTING).distinct()
+    rows = drop_copies(sightings.select(*ROW_ID, *LISTING), [*ROW_ID])
     return attach(rows, winners, ["run_id"])
 
 
-def current(snapshots: DataFrame, as_of: datetime) -> DataFrame:
-    """Each schedule's newest snapshot that is not after ``as_of``, with its ``age_hours``."""
+def current_runs(winners: DataFrame, as_of: datetime) -> DataFrame:
+    """Each schedule's newest winning run whose hour is not after ``as_of``, with ``age_hours``."""
     hour, now = F.col("snapshot_hour"), times.moment(as_of)
-    past = snapshots.where(hour <= now)
-    newest = past.groupBy("schedule_id").agg(F.max(hour).alias("snapshot_hour"))
-    age = times.periods_between(hour, now, times.HOUR).cast("int")
-    return attach(past, newest, SNAPSHOT_KEY, "left_semi").withColumn("age_hours", age)
+    newest = last_per_key(winners.where(hour <= now), ["schedule_id"], ["snapshot_hour"])
+    return newest.withColumn("age_hours", times.periods_between(hour, now, times.HOUR).cast("int"))
 
 
 def compare_with_previous(sightings: DataFrame, winners: DataFrame) -> DataFrame:

@@ -6,6 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def hash_first(keys: Sequence[str]) -> list[str | Column]:
+    """The keys with their hash in front, for steps that group by sorting.
+
+    Spark sorts by the first eight bytes of the first key, and all addresses start alike.
+    """
+    return [F.xxhash64(*keys), *keys]
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], limit: int, place: str
 ) -> DataFrame:
@@ -14,11 +22,8 @@ def top_per_key(
     Spark applies a constant limit of up to 1000 before the shuffle too, so each task sends at most
     ``limit`` rows per key, however many it holds.
     """
-    if dict(rows.dtypes)[keys[0]] == "string":
-        # Addresses all start alike, which defeats Spark's sort prefix; their hashes do not.
-        keys = [F.xxhash64(*keys), *keys]
-    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(f"`{place}` <= {limit}")
+    window = Window.partitionBy(*hash_first(keys)).orderBy(*order)
+    return rows.withColumn(place, F.row_number().over(window)).where(F.col(place) <= limit)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -31,6 +36,24 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return first_per_key(rows, keys, [F.desc(name) for name in order])
 
 
+def first_within(
+    rows: DataFrame, group: Sequence[str], keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The lowest row of each key within its group, for groups that were measured to be small.
+
+    The rows are shuffled by ``group`` alone, so later windows, aggregates and joins on the group
+    need no further shuffle or sort.
+    """
+    window = Window.partitionBy(*group, *keys).orderBy(*order)
+    ranked = rows.repartition(*group).withColumn("_place", F.row_number().over(window))
+    return ranked.where("_place = 1").drop("_place")
+
+
+def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, where rows with equal keys are copies. Only the keys are compared."""
+    return first_per_key(rows, keys, keys[:1])
+
+
 def attach(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

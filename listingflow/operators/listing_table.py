@@ -1,16 +1,14 @@
 """The keyed listing table: one row per address, with relational column limits."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.functions.text import labels_that_apply
-from listingflow.operators.keyed import first_per_key, last_per_key
-from listingflow.operators.ordered import number_rows
+from listingflow.operators.keyed import hash_first
+from listingflow.operators.ordered import number_table
 from listingflow.schemas import CLEAN_LISTING
-from listingflow.storage.scratch import materialise
 
 # The widths of the table's text columns, and the type and exclusive limit of its price.
 TEXT_LIMITS = {
@@ -30,13 +28,6 @@ TYPED_LISTING = CLEAN_LISTING | {"price_numeric": PRICE_TYPE}
 TABLE_ROW = {"id": "bigint"} | TYPED_LISTING | {"created_at": "timestamp_ntz"}
 
 
-class Upsert(NamedTuple):
-    """The rows that a load adds to the table, and the stored rows as the load leaves them."""
-
-    inserted: DataFrame
-    refreshed: DataFrame
-
-
 def check_limits(listings: DataFrame) -> DataFrame:
     """Add ``violations``, the sorted names of the columns beyond their limit, and ``accepted``."""
     tests = {name: f"length({name}) > {limit}" for name, limit in TEXT_LIMITS.items()}
@@ -53,21 +44,34 @@ def require_unique_urls(listings: DataFrame) -> None:
         raise ValueError(f"url must be unique and not null, but {offender.url!r} breaks that.")
 
 
-def upsert(stored: DataFrame, stored_rows: int, accepted: DataFrame, order: Sequence[str]) -> Upsert:
-    """Load many batches at once, with the result of loading them one after another.
+def reduce_batches(accepted: DataFrame, order: Sequence[str]) -> DataFrame:
+    """One offer per address, with the effect of loading its sightings one after another.
 
-    ``order`` is the time of a row's batch followed by the batch's key. All sightings of an address
-    reduce to its first row and its last refreshed values before the shuffle, so the table is
-    joined only once. New rows get consecutive ids in load order after the ``stored_rows`` taken.
+    ``order`` is the time of a row's batch followed by the batch's key. The offer is the first row
+    with the refreshed values of the last; both are chosen before the shuffle.
     """
-    firsts = first_per_key(accepted.select(*order, *CLEAN_LISTING).drop(*REFRESHED), ["url"], order)
-    lasts = last_per_key(accepted, ["url"], order).select("url", *REFRESHED)
-    typed_price = F.col("price_numeric").cast(PRICE_TYPE)
-    offers = firsts.join(lasts, "url").withColumn("price_numeric", typed_price)
-    refreshed = stored
-    if stored_rows:
-        offers = materialise(offers)
-        refreshed = materialise(stored.drop(*REFRESHED).join(offers.select("url", *REFRESHED), "url"))
-    numbered = number_rows(offers.join(refreshed, "url", "left_anti"), [], [*order, "url"], "id")
-    inserted = numbered.withColumns({"id": F.col("id") + stored_rows, "created_at": F.col(order[0])})
-    return Upsert(inserted, refreshed)
+    position = F.struct(*order)
+    fixed = F.struct(*order, *(name for name in CLEAN_LISTING if name not in ("url", *REFRESHED)))
+    ends = accepted.groupBy(*hash_first(["url"])).agg(
+        F.min_by(fixed, position).alias("first"),
+        F.max_by(F.struct(*REFRESHED), position).alias("last"),
+    )
+    offers = ends.select("url", "first.*", "last.*")
+    return offers.withColumn("price_numeric", F.col("price_numeric").cast(PRICE_TYPE))
+
+
+def refresh(stored: DataFrame, offers: DataFrame) -> DataFrame:
+    """All stored rows, those with an offer having taken its price and scrape time, even a null."""
+    news = offers.select("url", F.struct(*REFRESHED).alias("offer"))
+    values = {
+        name: F.when(F.isnull("offer"), F.col(name)).otherwise(F.col("offer")[name])
+        for name in REFRESHED
+    }
+    return stored.join(news, "url", "left").withColumns(values).select(*TABLE_ROW)
+
+
+def insert(offers: DataFrame, order: Sequence[str], last_id: int) -> DataFrame:
+    """Table rows for unknown addresses, with consecutive ids in load order after ``last_id``."""
+    numbered = number_table(offers, [*order, "url"], "id")
+    stamped = numbered.withColumns({"id": F.col("id") + last_id, "created_at": F.col(order[0])})
+    return stamped.select(*TABLE_ROW)

@@ -30,9 +30,10 @@ def most_listed(listings: DataFrame, column: str, limit: int) -> DataFrame:
 
 
 def price_guide(listings: DataFrame) -> DataFrame:
-    """Price statistics of the clean listings that are no outliers, per model and area and overall."""
+    """Price statistics of the listings that are no outliers, per model: by area and overall."""
     usual = listings.where("price_numeric IS NOT NULL AND NOT is_price_outlier")
-    scoped = materialise(usual.select("phone_model", "search_location", "price_numeric")).selectExpr(
+    prices = materialise(usual.select("phone_model", "search_location", "price_numeric"))
+    scoped = prices.selectExpr(
         "phone_model",
         "price_numeric",
         "stack(2, 'area', search_location, 'all', NULL) AS (scope, search_location)",
@@ -45,18 +46,21 @@ def price_guide(listings: DataFrame) -> DataFrame:
 def price_trend(daily_tables: DataFrame) -> DataFrame:
     """Per day and model: supply, median price, trailing-week median and change since yesterday.
 
-    Each price is counted in its own day and in the seven weeks that contain it, so that all
-    medians come from one ranking. The window sees at most one row per model and calendar day.
+    A day's count of each price goes to that day and to the seven weeks that contain it, so that
+    all medians come from one ranking. The window sees at most one row per model and calendar day.
     """
-    priced = with_models(with_amount(daily_tables)).dropna(subset="title")
-    days = priced.select("phone_model", "price_numeric", F.col("snapshot_day").alias("day"))
-    periods = days.select(
+    key = ["snapshot_day", "phone_model"]
+    priced = with_models(with_amount(daily_tables.dropna(subset="title")))
+    day = F.col("snapshot_day")
+    periods = count_values(priced, key, "price_numeric").select(
         "phone_model",
-        "price_numeric",
-        F.posexplode(F.array_prepend(times.week_ahead(F.col("day")), F.col("day"))),
-    ).selectExpr("col AS snapshot_day", "phone_model", "pos > 0 AS weekly", "price_numeric")
-    medians = _count_and_median(periods, ["snapshot_day", "phone_model", "weekly"])
-    trend = medians.groupBy("snapshot_day", "phone_model").agg(
+        "value",
+        "copies",
+        F.posexplode(F.array_prepend(times.week_ahead(day), day)).alias("position", "snapshot_day"),
+    )
+    counts = periods.groupBy(*key, (F.col("position") > 0).alias("weekly"), "value")
+    medians = _count_and_median(counts.agg(F.sum("copies").alias("copies")), [*key, "weekly"])
+    trend = medians.groupBy(*key).agg(
         F.expr("max(listings) FILTER (WHERE NOT weekly) AS listings"),
         F.expr("max(median_price) FILTER (WHERE NOT weekly) AS median_price"),
         F.expr("max(median_price) FILTER (WHERE weekly) AS week_median"),
@@ -69,28 +73,26 @@ def price_trend(daily_tables: DataFrame) -> DataFrame:
 
 def model_outliers(listings: DataFrame) -> DataFrame:
     """The clean listings priced strictly outside the outlier bounds of their own model."""
-    priced = listings.select("url", "phone_model", "price_numeric", "is_price_outlier")
-    priced = materialise(priced)
+    priced = materialise(listings.select("url", "phone_model", "price_numeric", "is_price_outlier"))
     bounds = quantiles(priced, ["phone_model"], "price_numeric", **OUTLIER_BOUNDS, median_price=0.5)
-    side = F.expr(
-        "CASE WHEN price_numeric < low_bound THEN 'low'"
-        " WHEN price_numeric > high_bound THEN 'high' END"
-    )
+    price = F.col("price_numeric")
+    side = F.when(price < F.col("low_bound"), "low").when(price > F.col("high_bound"), "high")
     return attach(priced, bounds, ["phone_model"]).withColumn("side", side).dropna(subset="side")
 
 
 def condition_levels(sightings: DataFrame) -> DataFrame:
     """Per model and stated condition: the median price, and its ratio to the model's median."""
+    key = ["phone_model", "condition"]
     graded = with_amount(sightings.dropna(subset=["title", "condition"])).where("price_numeric > 0")
     levels = with_models(newest_sightings(graded)).selectExpr(
         "phone_model", "price_numeric", "explode(array(condition, NULL)) AS condition"
     )
-    medians = checkpoint(_count_and_median(levels, ["phone_model", "condition"]))
+    medians = checkpoint(_count_and_median(count_values(levels, key, "price_numeric"), key))
     models = medians.where("condition IS NULL").selectExpr("phone_model", "median_price AS usual")
     compared = attach(medians.dropna(subset="condition"), models, ["phone_model"])
-    return compared.withColumn("price_ratio", F.expr("median_price / usual")).drop("usual")
+    return compared.withColumn("price_ratio", F.col("median_price") / F.col("usual")).drop("usual")
 
 
-def _count_and_median(rows: DataFrame, keys: list[str]) -> DataFrame:
-    groups = rank_values(count_values(rows, keys, "price_numeric"), keys).groupBy(*keys)
-    return groups.agg(F.sum("copies").alias("listings"), quantile_of_ranks(0.5).alias("median_price"))
+def _count_and_median(counts: DataFrame, keys: list[str]) -> DataFrame:
+    median = quantile_of_ranks(0.5).alias("median_price")
+    return rank_values(counts, keys).groupBy(*keys).agg(F.sum("copies").alias("listings"), median)

@@ -1,56 +1,60 @@
 """Running aggregates over ordered groups of any size.
 
 A plain window hands each group to one task, which fails when a promoted listing or a runaway run
-holds a third of the data. Here the groups are counted first. Ordinary groups use a plain window.
+holds a third of the data. Here the groups are measured first. Ordinary groups use a plain window.
 Oversized groups are range-partitioned into slices; each slice is scanned on its own, and a window
 over one summary row per slice supplies what the slices before it contributed.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from functools import partial
+from operator import add
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from listingflow.operators.keyed import attach, first_per_key
+from listingflow.operators.keyed import attach, first_per_key, first_within
 from listingflow.operators.skew import split_oversized
 from listingflow.storage.scratch import materialise
 
+# Groups are sorted by their hash first, which is far cheaper to compare than an address.
+_HASH = "_hash"
 _SLICE = "_slice"
 _SINGLE_GROUP = "_group"
+# ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
+_ROW_BITS = 33
 
 
 class Running(NamedTuple):
     """An aggregate of ``value``. ``combine`` joins its results over nearer and farther rows."""
 
     value: Column
-    over: Callable[[Column, WindowSpec], Column]
+    aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
+    if_empty: int | None = None
+    needs_order: bool = False
 
 
 def total(value: Column) -> Running:
     """The sum of the values; 0 if there are none."""
-    return Running(
-        value,
-        lambda values, rows: F.zeroifnull(F.sum(values).over(rows)),
-        lambda near, far: F.zeroifnull(near) + far,
-    )
+    return Running(value, F.sum, add, if_empty=0)
 
 
 def greatest(value: Column) -> Running:
     """The greatest non-null value."""
-    return Running(value, lambda values, rows: F.max(values).over(rows), F.greatest)
+    return Running(value, F.max, F.greatest)
 
 
 def least(value: Column) -> Running:
     """The least non-null value."""
-    return Running(value, lambda values, rows: F.min(values).over(rows), F.least)
+    return Running(value, F.min, F.least)
 
 
 def nearest(value: Column) -> Running:
     """The non-null value closest to the current row."""
-    return Running(value, lambda values, rows: F.last(values, True).over(rows), F.coalesce)
+    return Running(value, partial(F.last, ignorenulls=True), F.coalesce, needs_order=True)
 
 
 @dataclass(frozen=True)
@@ -69,80 +73,97 @@ class OrderedGroups:
         keys: Sequence[str],
         order: Sequence[str],
         ties: Sequence[str] = (),
-        sized_by: Sequence[str] = (),
-    ) -> "OrderedGroups":
+        measured: DataFrame | None = None,
+    ) -> Self:
         """Group rows that are cheap to read several times, such as a scan.
 
         If ``order`` is not unique, ``ties`` must be given: of the rows that share a place, only
         the lowest by these columns stays. For ordinary groups that costs no further shuffle.
-
-        If ``rows`` is a join, ``sized_by`` can name those of the keys that its large side holds.
-        The rows are then told apart before the join, so that each is joined only once.
+        ``measured`` is as in :func:`listingflow.operators.skew.split_oversized`.
         """
-        whole, sliced = split_oversized(rows, sized_by or keys)
+        whole, sliced = split_oversized(rows.withColumn(_HASH, F.xxhash64(*keys)), keys, measured)
+        keys = (_HASH, *keys)
         if ties:
-            whole = first_per_key(whole.repartition(*keys), [*keys, *order], ties)
-        if sliced is not None:
-            sliced = first_per_key(sliced, [*keys, *order], ties) if ties else sliced
-            ranges = sliced.repartitionByRange(*keys, *order)
-            sliced = materialise(ranges.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(tuple(keys), tuple(order), whole, sliced)
+            whole = first_within(whole, keys, order, ties)
+        if ties and sliced is not None:
+            sliced = first_per_key(sliced, [*keys, *order], ties)
+        return cls(keys, tuple(order), whole, sliced)
 
     @classmethod
-    def of_result(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+    def of_result(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Group rows that should be computed only once. Without keys they are one group."""
         if not keys:
             rows, keys = rows.withColumn(_SINGLE_GROUP, F.lit(0)), [_SINGLE_GROUP]
         return cls.of(materialise(rows), keys, order)
 
-    def before(self, **columns: Running) -> "OrderedGroups":
+    def before(self, **columns: Running) -> Self:
         """Add columns that aggregate the earlier rows of each row's group."""
         return self._scan(columns, F.asc, F.max_by)
 
-    def after(self, **columns: Running) -> "OrderedGroups":
+    def after(self, **columns: Running) -> Self:
         """Add columns that aggregate the later rows of each row's group."""
         return self._scan(columns, F.desc, F.min_by)
 
+    def where(self, condition: Column) -> Self:
+        """Keep the rows that meet a condition."""
+        sliced = None if self.sliced is None else self.sliced.where(condition)
+        return replace(self, whole=self.whole.where(condition), sliced=sliced)
+
     @property
     def rows(self) -> DataFrame:
         """All rows with the columns added so far."""
-        if self.sliced is None:
-            return self.whole.drop(_SINGLE_GROUP)
-        return self.whole.unionByName(self.sliced.drop(_SLICE)).drop(_SINGLE_GROUP)
-
-    def _scan(
-        self, columns: dict[str, Running], direction: Callable, final_by: Callable
-    ) -> "OrderedGroups":
-        def windowed(running: dict[str, Running], keys: Sequence[str], order: Sequence[str]):
-            window = Window.partitionBy(*keys).orderBy(*map(direction, order))
-            passed = window.rowsBetween(Window.unboundedPreceding, -1)
-            return {name: run.over(run.value, passed) for name, run in running.items()}
-
-        whole = self.whole.withColumns(windowed(columns, self.keys, self.order))
+        return self._finish(lambda part: part)
+
+    def first(self) -> DataFrame:
+        """The first row of each group."""
+        place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order))
+        firsts = self._finish(lambda part: part.withColumn("_place", place).where("_place = 1"))
+        return firsts.drop("_place")
+
+    def agg(self, *aggregates: Column) -> DataFrame:
+        """One row per group, with its keys and the aggregates."""
+        return self._finish(lambda part: part.groupBy(*self.keys).agg(*aggregates))
+
+    def _finish(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply a last step before the parts are united, while whole groups are still in place."""
+        rows = step(self.whole)
+        if self.sliced is not None:
+            rows = rows.unionByName(step(self.sliced.drop(_SLICE)))
+        return rows.drop(_HASH, _SINGLE_GROUP)
+
+    def _scan(self, columns: dict[str, Running], direction: Callable, final_by: Callable) -> Self:
+        whole = self.whole.withColumns(_windowed(columns, self.keys, self.order, direction))
         if self.sliced is None:
             return replace(self, whole=whole)
 
-        slice_keys = [*self.keys, _SLICE]
-        local = materialise(self.sliced.withColumns(windowed(columns, slice_keys, self.order)))
-        inclusive = (run.combine(run.value, F.col(name)).alias(name) for name, run in columns.items())
-        summaries = local.groupBy(*slice_keys).agg(
-            final_by(F.struct(*inclusive), F.struct(*self.order)).alias("summary")
+        slices, slice_keys = self._slices(), [*self.keys, _SLICE]
+        carries = {f"_carried_{name}": running for name, running in columns.items()}
+        summaries = slices.groupBy(*slice_keys).agg(
+            *(self._summary(running, final_by).alias(name) for name, running in carries.items())
         )
-        carries = {
-            f"_carried_{name}": run._replace(value=F.col("summary")[name])
-            for name, run in columns.items()
-        }
-        carried = summaries.withColumns(windowed(carries, self.keys, [_SLICE])).drop("summary")
+        of_slices = {name: running._replace(value=F.col(name)) for name, running in carries.items()}
+        carried = summaries.withColumns(_windowed(of_slices, self.keys, [_SLICE], direction))
+
+        local = slices.withColumns(_windowed(columns, slice_keys, self.order, direction))
         complete = {
-            name: run.combine(F.col(name), F.col(f"_carried_{name}")) for name, run in columns.items()
+            name: running.combine(F.col(name), F.col(f"_carried_{name}"))
+            for name, running in columns.items()
         }
         sliced = attach(local, materialise(carried), slice_keys).withColumns(complete)
         return replace(self, whole=whole, sliced=sliced.drop(*carries))
 
+    def _slices(self) -> DataFrame:
+        """The oversized groups, cut when first needed. Writing them down fixes the cuts."""
+        if _SLICE in self.sliced.columns:
+            return self.sliced
+        ranges = self.sliced.repartitionByRange(*self.keys, *self.order)
+        return materialise(ranges.withColumn(_SLICE, F.spark_partition_id()))
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each group from 1 in the bigint column ``name``."""
-    return running_total(rows, keys, order, F.lit(1), name)
+    def _summary(self, running: Running, final_by: Callable) -> Column:
+        """What a whole slice contributes, as an aggregate that takes its rows in any order."""
+        if not running.needs_order:
+            return running.aggregate(running.value)
+        return final_by(running.value, F.when(running.value.isNotNull(), F.struct(*self.order)))
 
 
 def running_total(
@@ -151,3 +172,34 @@ def running_total(
     """Add the sum of ``value`` over each row and the earlier rows of its group."""
     scanned = OrderedGroups.of_result(rows, keys, order).before(**{name: total(value)}).rows
     return scanned.withColumn(name, F.col(name) + value)
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each group from 1 in the bigint column ``name``."""
+    return running_total(rows, keys, order, F.lit(1), name)
+
+
+def number_table(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1 with a single distributed sort.
+
+    Every task numbers its own range. The one global window sees one row per task, and adds up the
+    sizes of the ranges before it.
+    """
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    position = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1) + 1
+    numbered = materialise(ranges.withColumns({_SLICE: F.spark_partition_id(), name: position}))
+    earlier_rows = _windowed({"_offset": total(F.col("count"))}, [], [_SLICE], F.asc)
+    offsets = numbered.groupBy(_SLICE).count().withColumns(earlier_rows).drop("count")
+    shifted = numbered.join(F.broadcast(offsets), _SLICE)
+    return shifted.withColumn(name, F.col(name) + F.col("_offset")).drop(_SLICE, "_offset")
+
+
+def _windowed(
+    columns: dict[str, Running], keys: Sequence[str], order: Sequence[str], direction: Callable
+) -> dict[str, Column]:
+    window = Window.partitionBy(*keys).orderBy(*map(direction, order))
+    passed = window.rowsBetween(Window.unboundedPreceding, -1)
+    return {
+        name: F.coalesce(running.aggregate(running.value).over(passed), F.lit(running.if_empty))
+        for name, running in columns.items()
+    }

@@ -31,12 +31,12 @@ class VerificationError(Exception):
     """Published data failed verification."""
 
 
-def duplicate_urls(among: str = "true") -> Column:
+def duplicate_urls(among: Column | None = None) -> Column:
     """The aggregate that counts rows beyond the first per address, all nulls being one address."""
-    return F.expr(
-        f"count_if({among}) - count(DISTINCT if({among}, url, NULL))"
-        f" - least(count_if({among} AND url IS NULL), 1) AS duplicate_urls"
-    )
+    among = F.lit(True) if among is None else among
+    addresses = F.count_distinct(F.when(among, F.col("url")))
+    null_address = F.least(F.count_if(among & F.isnull("url")), F.lit(1))
+    return (F.count_if(among) - addresses - null_address).alias("duplicate_urls")
 
 
 def detail_coverage() -> list[Column]:
@@ -50,8 +50,12 @@ def detail_coverage() -> list[Column]:
 
 def price_statistics() -> list[Column]:
     """The aggregates for least, greatest and mean price and the sample standard deviation."""
-    aggregates = {"min": "min", "max": "max", "mean": "avg", "std": "stddev_samp"}
-    return [F.expr(f"{call}(price_numeric) AS {name}_price") for name, call in aggregates.items()]
+    return [
+        F.min("price_numeric").alias("min_price"),
+        F.max("price_numeric").alias("max_price"),
+        F.avg("price_numeric").alias("mean_price"),
+        F.stddev_samp("price_numeric").alias("std_price"),
+    ]
 
 
 def missing_profile(raw: DataFrame, runs: DataFrame) -> DataFrame:
@@ -77,24 +81,32 @@ def summarise_runs(sightings: DataFrame) -> DataFrame:
     """Per run: its size, repeated addresses, detail coverage, keywords and first places."""
     total, *coverage = detail_coverage()
     counts = sightings.groupBy("run_id").agg(total, duplicate_urls(), *coverage)
-    keywords = _distinct_values(sightings.select("run_id", "keyword").distinct(), "keyword", "keywords")
+    keywords = values_per_run(sightings, "keyword", "keywords")
     places = sightings.select("run_id", "location").dropna().distinct()
     place_counts = places.groupBy("run_id").agg(F.count("location").alias("distinct_locations"))
     shown = top_per_key(places, ["run_id"], ["location"], LOCATIONS_SHOWN, "place")
+    first_places = shown.groupBy("run_id").agg(_sorted_list("location").alias("first_locations"))
     summary = counts
-    for part in (keywords, place_counts, _distinct_values(shown, "location", "first_locations")):
+    for part in (keywords, place_counts, first_places):
         summary = summary.join(part, "run_id", "left")
     no_places = {"first_locations": F.coalesce("first_locations", F.array())}
     return summary.fillna({"distinct_locations": 0}).withColumns(no_places)
 
 
+def values_per_run(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """Each run's distinct non-null values as a sorted list. Repeats go before they are gathered."""
+    distinct = rows.select("run_id", column).distinct()
+    return distinct.groupBy("run_id").agg(_sorted_list(column).alias(name))
+
+
 def schedule_health(sightings: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per schedule: its runs, those that delivered nothing or after their day, and the longest wait."""
+    """Per schedule: its runs, those that delivered nothing or late, and the longest delay."""
     deliveries = sightings.groupBy("run_id").agg(
         F.count_distinct("row_no").alias("row_count"), F.max("landed_at").alias("landed_at")
     )
     delay = times.periods_between(F.col("started_at"), F.col("landed_at"), times.HOUR)
-    return runs.join(deliveries, "run_id", "left").groupBy("schedule_id").agg(
+    schedules = runs.join(deliveries, "run_id", "left").groupBy("schedule_id")
+    return schedules.agg(
         F.count("*").alias("runs"),
         F.expr("count_if(row_count IS NULL) AS empty_runs"),
         F.expr("count_if(date(landed_at) > date(started_at)) AS late_runs"),
@@ -122,29 +134,12 @@ def describe(batches: DataFrame, listings: DataFrame, batch: Sequence[str] = ())
     """Add the statistics of its clean listings to each batch, even to one that has none.
 
     ``batches`` has the ``initial_rows`` before cleaning. The struct ``cleaning_report`` gathers
-    the main figures. ``listings`` is read twice.
+    the main figures. ``listings`` is read more than once.
     """
-    counts = {
-        "final_rows": "count(*)",
-        "price_count": "count(price_numeric)",
-        "price_outliers": "count_if(is_price_outlier)",
-        "unique_models": "count(DISTINCT phone_model)",
-    }
-    statistics = listings.groupBy(*batch).agg(
-        *(F.expr(f"{count} AS {name}") for name, count in counts.items()), *price_statistics()
-    )
+    models = F.count_distinct("phone_model").alias("unique_models")
+    statistics = listings.groupBy(*batch).agg(*_clean_counts(), *price_statistics(), models)
     medians = quantiles(listings, batch, "price_numeric", median_price=0.5)
-    described = attach(attach(batches, statistics, batch, "left"), medians, batch, "left")
-    report = F.struct(
-        "initial_rows",
-        "final_rows",
-        F.expr("initial_rows - final_rows AS rows_removed"),
-        F.expr("final_rows - price_count AS missing_prices"),
-        "price_outliers",
-        "unique_models",
-        F.struct(*(F.expr(f"{name}_price AS {name}") for name in PRICE_RANGE)).alias("price_range"),
-    )
-    return described.fillna(0, [*counts]).withColumn("cleaning_report", report)
+    return _with_cleaning_report(_join_batches(batches, batch, statistics, medians))
 
 
 def verify(batches: DataFrame, listings: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
@@ -154,29 +149,24 @@ def verify(batches: DataFrame, listings: DataFrame, batch: Sequence[str] = ()) -
     A column that is absent or has the wrong type is described as if it were all null.
     """
     columns, faults = listings.columns, schema_faults(listings.schema)
-    unusable = [name for name in CLEAN_LISTING if name in faults or name not in columns]
-    listings = listings.withColumns({name: F.lit(None).cast(CLEAN_LISTING[name]) for name in unusable})
-    shares = {
-        "title_pct": "title_clean IS NOT NULL",
-        "price_pct": "price_numeric IS NOT NULL",
-        "location_pct": "location_clean IS NOT NULL",
-        "outlier_pct": "is_price_outlier",
+    stand_ins = {
+        name: F.lit(None).cast(kind)
+        for name, kind in CLEAN_LISTING.items()
+        if name in faults or name not in columns
     }
-    completeness = listings.groupBy(*batch).agg(
-        duplicate_urls(), *(F.expr(f"avg(if({test}, 100, 0)) AS {name}") for name, test in shares.items())
-    )
-    models = listings.dropna(subset="phone_model").groupBy(*batch, "phone_model").count()
-    model_counts = models.groupBy(*batch).agg(
-        F.expr("map_from_entries(sort_array(collect_list((phone_model, `count`)))) AS model_counts")
+    listings = listings.withColumns(stand_ins)
+    statistics = listings.groupBy(*batch).agg(
+        *_clean_counts(), *price_statistics(), *_completeness(), duplicate_urls()
     )
-    report = describe(batches, listings, batch)
-    for part in (completeness, model_counts):
-        report = attach(report, part, batch, "left")
+    medians = quantiles(listings, batch, "price_numeric", median_price=0.5)
+    report = _join_batches(batches, batch, statistics, medians, _model_counts(listings, batch))
+
     is_empty = F.col("final_rows") == 0
     problems = {f"{fault}:{name}": F.lit(True) for name, fault in faults.items()}
-    return report.fillna({"duplicate_urls": 0}).withColumns(
+    return _with_cleaning_report(report).withColumns(
         {
             "total_rows": F.col("final_rows"),
+            "duplicate_urls": F.zeroifnull("duplicate_urls"),
             "problems": labels_that_apply({"no_rows": is_empty} | problems),
             "passed": ~is_empty & (not faults),
             "columns": F.lit(columns),
@@ -191,5 +181,53 @@ def require_passed(reports: DataFrame) -> None:
         raise VerificationError(", ".join(failed.problems))
 
 
-def _distinct_values(rows: DataFrame, column: str, name: str) -> DataFrame:
-    return rows.groupBy("run_id").agg(F.sort_array(F.collect_set(column)).alias(name))
+def _clean_counts() -> list[Column]:
+    return [
+        F.count("*").alias("final_rows"),
+        F.count("price_numeric").alias("price_count"),
+        F.count_if("is_price_outlier").alias("price_outliers"),
+    ]
+
+
+def _completeness() -> list[Column]:
+    counts = {
+        "title_pct": F.count("title_clean"),
+        "price_pct": F.count("price_numeric"),
+        "location_pct": F.count("location_clean"),
+        "outlier_pct": F.count_if("is_price_outlier"),
+    }
+    return [percent(count, F.count("*")).alias(name) for name, count in counts.items()]
+
+
+def _model_counts(listings: DataFrame, batch: Sequence[str]) -> DataFrame:
+    models = listings.dropna(subset="phone_model").groupBy(*batch, "phone_model").count()
+    return models.groupBy(*batch).agg(
+        F.count("*").alias("unique_models"),
+        F.map_from_entries(_sorted_list(F.struct("phone_model", "count"))).alias("model_counts"),
+    )
+
+
+def _join_batches(batches: DataFrame, batch: Sequence[str], *parts: DataFrame) -> DataFrame:
+    """Every side has one row per batch, so a plain join can reuse the shuffles that made them."""
+    for part in parts:
+        batches = batches.join(part, [*batch], "left") if batch else attach(batches, part, batch)
+    return batches
+
+
+def _with_cleaning_report(described: DataFrame) -> DataFrame:
+    price_range = (F.col(f"{name}_price").alias(name) for name in PRICE_RANGE)
+    report = F.struct(
+        "initial_rows",
+        "final_rows",
+        (F.col("initial_rows") - F.col("final_rows")).alias("rows_removed"),
+        (F.col("final_rows") - F.col("price_count")).alias("missing_prices"),
+        "price_outliers",
+        "unique_models",
+        F.struct(*price_range).alias("price_range"),
+    )
+    counts = ["final_rows", "price_count", "price_outliers", "unique_models"]
+    return described.fillna(0, counts).withColumn("cleaning_report", report)
+
+
+def _sorted_list(value: str | Column) -> Column:
+    return F.sort_array(F.collect_list(value))

@@ -1,7 +1,8 @@
-"""Exact quantiles without holding a group's values in memory.
+"""Exact quantiles of groups of any size.
 
-Spark's ``percentile`` gathers all distinct values of a group in one task's memory. Here the values
-are counted, the counts are turned into ranks, and each quantile is read off the ranks.
+Spark's ``percentile`` gathers all distinct values of a group in one task's memory, so it is used
+only for groups measured to be small. The values of a large group are counted, the counts are
+turned into ranks, and each quantile is read off the ranks.
 """
 
 from collections.abc import Sequence
@@ -10,12 +11,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.operators.ordered import OrderedGroups, total
+from listingflow.operators.skew import split_oversized
+
+_WHOLE_TABLE = "_whole_table"
+
+
+def quantiles(rows: DataFrame, keys: Sequence[str], column: str, **fractions: float) -> DataFrame:
+    """The named quantiles of a column, for each group that has a non-null value.
+
+    ``rows`` is read more than once, so it should be a scan or a materialised table.
+    """
+    if not keys:
+        rows, keys = rows.withColumn(_WHOLE_TABLE, F.lit(True)), [_WHOLE_TABLE]
+    ordinary, oversized = split_oversized(rows.dropna(subset=column), keys)
+    found = ordinary.groupBy(*keys).agg(
+        *(F.percentile(column, float(part)).alias(name) for name, part in fractions.items())
+    )
+    if oversized is not None:
+        ranks = rank_values(count_values(oversized, keys, column), keys)
+        wanted = (quantile_of_ranks(part).alias(name) for name, part in fractions.items())
+        found = found.unionByName(ranks.groupBy(*keys).agg(*wanted))
+    return found.drop(_WHOLE_TABLE)
 
 
 def count_values(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """One row per group and distinct non-null ``value``, with the number of its ``copies``."""
     values = rows.select(*keys, F.col(column).alias("value")).dropna(subset="value")
-    return values.groupBy(*keys, "value").agg(F.expr("count(*) AS copies"))
+    return values.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
 
 
 def rank_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -32,9 +54,3 @@ def quantile_of_ranks(fraction: float) -> Column:
     upper = f"max(if(below <= ceil({position}), value, NULL))"
     share = f"max({position} - floor({position}))"
     return F.expr(f"if({lower} = {upper}, {lower}, {lower} + ({upper} - {lower}) * {share})")
-
-
-def quantiles(rows: DataFrame, keys: Sequence[str], column: str, **fractions: float) -> DataFrame:
-    """The named quantiles of a column, for each group that has a non-null value."""
-    wanted = (quantile_of_ranks(fraction).alias(name) for name, fraction in fractions.items())
-    return rank_values(count_values(rows, keys, column), keys).groupBy(*keys).agg(*wanted)

@@ -1,13 +1,11 @@
 """The keywords of a run: checking its settings, planning its searches, merging their results."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingflow.functions.text import labels_that_apply
 from listingflow.functions.urls import search_url
 from listingflow.operators.harvest import SEARCH
-from listingflow.operators.keyed import attach
-from listingflow.schemas import CARD_LISTING
 
 # The fewest and most listings that a run may ask for per keyword.
 MIN_ITEMS = 1
@@ -26,35 +24,38 @@ def check_settings(runs: DataFrame) -> DataFrame:
 
 
 def plan(runs: DataFrame) -> DataFrame:
-    """One row per keyword of each valid run, with ``keyword_no`` and the ``search_url`` to fetch."""
+    """One row per keyword of each valid run, with ``keyword_no`` and the ``search_url``."""
     address = search_url(F.col("search_location"), F.col("keyword"), F.col("radius_km"))
     return _list_keywords(check_settings(runs).where("is_valid")).withColumn("search_url", address)
 
 
 def requested_keywords(runs: DataFrame) -> DataFrame:
     """The distinct keywords of each run; ``keyword_no`` is the first position in its list."""
-    return _list_keywords(runs).groupBy(*SEARCH).agg(F.min("keyword_no").alias("keyword_no"))
+    is_first = F.col("keyword_no") == F.array_position("keywords", F.col("keyword"))
+    return _list_keywords(runs).where(is_first).select(*SEARCH, "keyword_no")
 
 
-def merge_results(listings: DataFrame, runs: DataFrame) -> DataFrame:
-    """One row per run and address, credited to the first requested keyword that found it.
+def credit_keywords(listings: DataFrame) -> DataFrame:
+    """The harvested listings of the requested keywords, with ``found_by`` and ``is_kept``.
 
-    ``found_by`` counts the keywords that found it.
+    ``found_by`` counts the run's keywords that found the address, and the first of them keeps it.
+    A plain window is safe here: an address has at most one row per keyword of its run.
     """
-    requested = attach(listings, requested_keywords(runs), SEARCH)
-    row = F.struct("keyword_no", "item_no", *CARD_LISTING)
-    merged = requested.groupBy("run_id", "url").agg(
-        F.min_by(row, "keyword_no").alias("row"), F.count("*").alias("found_by")
+    finders = Window.partitionBy("run_id", "url")
+    return listings.dropna(subset="keyword_no").withColumns(
+        {
+            "found_by": F.count("*").over(finders),
+            "is_kept": F.col("keyword_no") == F.min("keyword_no").over(finders),
+        }
     )
-    return merged.select("run_id", "row.*", "found_by")
 
 
-def keyword_yield(listings: DataFrame, merged: DataFrame, runs: DataFrame) -> DataFrame:
+def keyword_yield(credited: DataFrame, runs: DataFrame) -> DataFrame:
     """For every requested keyword, its listings before and after merging; 0 if it found none."""
-    found = listings.groupBy(*SEARCH).agg(F.count("*").alias("items_found"))
-    kept = merged.groupBy(*SEARCH).agg(F.count("*").alias("items_kept"))
-    counts = requested_keywords(runs).join(found, [*SEARCH], "left").join(kept, [*SEARCH], "left")
-    return counts.fillna(0, ["items_found", "items_kept"])
+    counts = credited.groupBy(*SEARCH).agg(
+        F.count("*").alias("items_found"), F.count_if("is_kept").alias("items_kept")
+    )
+    return requested_keywords(runs).join(counts, [*SEARCH], "left").fillna(0)
 
 
 def _list_keywords(runs: DataFrame) -> DataFrame:

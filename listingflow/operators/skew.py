@@ -3,18 +3,20 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-
-from listingflow.operators.keyed import attach
-from listingflow.storage.scratch import materialise
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Session setting: about how many rows a group may have and still go to a single task.
 GROUP_LIMIT_SETTING = "spark.listingflow.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 200_000
 
-# Sizes are estimated from a sample that holds this many rows of a group at the limit. The chance
-# of missing a group of twice the limit is then below one in 10^25.
-_SAMPLED_AT_LIMIT = 200
+# A group within the limit still holds up its stage if it exceeds one core's share of all rows.
+# Splitting it takes a few jobs, which pays off from this part of the limit on.
+_WORTH_SPLITTING = 1 / 8
+# Sizes are estimated from a sample that holds this many rows of a group at the limit.
+_SAMPLED_AT_LIMIT = 800
+# So many oversized groups can be listed in a filter. With more, all groups count as oversized.
+_LISTED_GROUPS = 1000
 
 
 class Split(NamedTuple):
@@ -24,18 +26,41 @@ class Split(NamedTuple):
     oversized: DataFrame | None
 
 
-def split_oversized(rows: DataFrame, keys: Sequence[str]) -> Split:
-    """Separate the groups beyond the limit, at the cost of one pass over the key columns.
+def split_oversized(
+    rows: DataFrame, keys: Sequence[str], measured: DataFrame | None = None, fan_out: int = 1
+) -> Split:
+    """Separate the groups that are too large for one task, at the cost of a pass over the keys.
+
+    The estimate only chooses the method for a group: every row is in exactly one part, and both
+    parts are then processed exactly. Each part is a plain filter, which Spark pushes to the scan.
 
-    The estimate only chooses the method for a group; every row is in exactly one part, and both
-    parts are then processed exactly. ``rows`` is read again for each part, so it should be a scan
-    or a materialised table.
+    If ``rows`` comes from a join, pass its large side as ``measured``; the keys that this side has
+    are then counted without running the join. ``fan_out`` is about how many rows each row will
+    turn into, as a page does into cards.
     """
-    limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-    fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    crowded = sizes.where(f"`count` > {limit * fraction}").drop("count")
-    if crowded.isEmpty():
+    measured = rows if measured is None else measured
+    is_oversized = _oversized_test(measured, [k for k in keys if k in measured.columns], fan_out)
+    if is_oversized is None:
         return Split(rows, None)
-    crowded = materialise(crowded)
-    return Split(attach(rows, crowded, keys, "left_anti"), attach(rows, crowded, keys, "left_semi"))
+    return Split(rows.where(~is_oversized), rows.where(is_oversized))
+
+
+def _oversized_test(rows: DataFrame, keys: Sequence[str], fan_out: int) -> Column | None:
+    """Groups are known by their hash. A small group that shares one is merely split as well."""
+    spark = rows.sparkSession
+    limit = int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT))) / fan_out
+    fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
+    group = F.xxhash64(*keys)
+    sample = rows.select(*keys).sample(fraction, seed=0).select(group.alias("group"))
+    sizes = sample.rollup("group").agg((F.count("*") / fraction).alias("size"))
+    largest = sizes.orderBy(F.desc("size"), "group").take(_LISTED_GROUPS + 2)
+    if not largest:
+        return None
+
+    everything, *groups = largest
+    core_share = everything.size / spark.sparkContext.defaultParallelism
+    threshold = min(limit, max(core_share, limit * _WORTH_SPLITTING))
+    crowded = [row.group for row in groups if row.size > threshold]
+    if not crowded:
+        return None
+    return F.lit(True) if len(crowded) == len(groups) else group.isin(crowded)

@@ -10,8 +10,9 @@ from listingflow.jobs import publish_clean
 from listingflow.operators import cleaning
 from listingflow.plans import AS_OF
 from listingflow.schemas import CLEAN_LISTING, LISTING, ROW_ID
-from listingflow.sinks.clean import CLEAN_RUNS, PUBLISHED, REJECTS, clean_runs
+from listingflow.sinks.clean import PUBLISHED, REJECTS
 from listingflow.sources.tables import read_sightings
+from listingflow.storage.scratch import scratch_folder
 from listingflow.storage.warehouse import Warehouse
 
 
@@ -53,8 +54,8 @@ WITH parts AS (
     FROM parts
 )
 SELECT * EXCLUDE (place_runs, iphone, samsung),
-       coalesce(list_aggr([upper(run[1]) || lower(run[2:]) FOR run IN place_runs], 'string_agg', ''),
-                '') AS location_clean,
+       coalesce(list_aggr([upper(run[1]) || lower(run[2:]) FOR run IN place_runs],
+                          'string_agg', ''), '') AS location_clean,
        CASE WHEN iphone <> '' THEN 'iPhone ' || rtrim(iphone, ' ')
             WHEN samsung <> '' AND regexp_matches(lower(title_clean), 'samsung|galaxy')
                 THEN 'Samsung ' || upper(samsung)
@@ -126,7 +127,9 @@ def extract_phone_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*ROW_ID, "phone_model")
 
 
-EXTRACT_PHONE_MODELS_SQL = f"SELECT DISTINCT run_id, row_no, phone_model FROM ({DERIVED_COLUMNS_SQL})"
+EXTRACT_PHONE_MODELS_SQL = f"""
+SELECT DISTINCT run_id, row_no, phone_model FROM ({DERIVED_COLUMNS_SQL})
+"""
 
 
 def clean_listings(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -162,10 +165,7 @@ CLEAN_LISTINGS_SQL = f"SELECT * EXCLUDE (run_id) FROM ({_cleaning_sql(batch='tru
 
 def clean_each_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Backfill the processed layer: every run cleaned as its own batch and stored by run."""
-    warehouse = Warehouse.scratch(spark)
-    with warehouse.update() as update:
-        clean_runs(update, read_sightings(spark, data_dir), as_of)
-    return warehouse.read(CLEAN_RUNS)
+    return publish_clean.run_by_run(spark, data_dir, scratch_folder(spark, "clean-runs"), as_of)
 
 
 CLEAN_EACH_RUN_SQL = _cleaning_sql(batch="run_id")

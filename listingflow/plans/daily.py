@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listingflow.jobs import snapshots
 from listingflow.operators import daily
 from listingflow.operators.keyed import attach
 from listingflow.plans.cleaning import SIGHTINGS_SQL
 from listingflow.schemas import LISTING, RUN
-from listingflow.sinks.daily import DAILY_ROW, KEEP_KNOWN, KEEP_LAST, UPSERTED, DailyTables
+from listingflow.sinks.daily import DAILY_ROW, UPSERTED
 from listingflow.sources.tables import read_runs, read_sightings
+from listingflow.storage.scratch import scratch_folder
 from listingflow.storage.warehouse import Warehouse
 
 DATED_SIGHTINGS_SQL = f"""
@@ -22,7 +24,8 @@ def _replay_sql(where: str = "true", keep_known: bool = False) -> str:
     return f"""
     WITH RECURSIVE batches AS MATERIALIZED (
         SELECT *, [title, price, location, condition, description, image_url] AS fields,
-               row_number() OVER (PARTITION BY snapshot_day, url ORDER BY started_at, run_id) AS turn
+               row_number() OVER (PARTITION BY snapshot_day, url ORDER BY started_at, run_id)
+                   AS turn
         FROM (FROM ({DATED_SIGHTINGS_SQL}) WHERE {where}
               QUALIFY row_number() OVER (PARTITION BY run_id, url ORDER BY row_no) = 1)
     ), states AS (
@@ -30,7 +33,8 @@ def _replay_sql(where: str = "true", keep_known: bool = False) -> str:
         FROM batches WHERE turn = 1
         UNION ALL
         SELECT snapshot_day, url, turn, if(merged IS DISTINCT FROM holds, 'updated', 'unchanged'),
-               holds, if(merged IS DISTINCT FROM holds, {"merged" if keep_known else "fields"}, holds)
+               holds,
+               if(merged IS DISTINCT FROM holds, {"merged" if keep_known else "fields"}, holds)
         FROM (SELECT b.*, holds, [coalesce(fields[i], holds[i]) FOR i IN range(1, 7)] AS merged
               FROM states s JOIN batches b
                 ON b.snapshot_day = s.snapshot_day AND b.url = s.url AND b.turn = s.turn + 1)
@@ -53,7 +57,7 @@ def dated_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily tables: new listings inserted, changed ones replaced, others skipped."""
-    return _store(UPSERTED, spark, data_dir)
+    return snapshots.daily(spark, data_dir, scratch_folder(spark, "daily"))
 
 
 DAILY_UPSERT_SQL = f"SELECT {', '.join(DAILY_ROW)} FROM ({_stored_rows_sql()})"
@@ -61,7 +65,7 @@ DAILY_UPSERT_SQL = f"SELECT {', '.join(DAILY_ROW)} FROM ({_stored_rows_sql()})"
 
 def daily_upsert_keep_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily tables when a missing value never erases a known one."""
-    return _store(KEEP_KNOWN, spark, data_dir)
+    return snapshots.daily(spark, data_dir, scratch_folder(spark, "daily"), rule="keep-known")
 
 
 DAILY_UPSERT_KEEP_KNOWN_SQL = f"""
@@ -74,7 +78,7 @@ GROUP BY snapshot_day, batch.url
 
 def daily_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily tables when each listing simply keeps its last row of the day."""
-    return _store(KEEP_LAST, spark, data_dir)
+    return snapshots.daily(spark, data_dir, scratch_folder(spark, "daily"), rule="keep-last")
 
 
 DAILY_KEEP_LAST_SQL = f"""
@@ -87,7 +91,8 @@ QUALIFY row_number() OVER (PARTITION BY snapshot_day, url
 
 def daily_merge_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every run, how many listings the daily upsert inserted, updated and skipped."""
-    return daily.merge_stats(dated_sightings(spark, data_dir))
+    rows, sightings = dated_sightings(spark, data_dir), read_sightings(spark, data_dir)
+    return daily.merge_stats(daily.upsert_outcomes(rows, measured=sightings))
 
 
 DAILY_MERGE_STATS_SQL = f"""
@@ -103,14 +108,16 @@ FROM ({_replay_sql()}) GROUP BY run_id, snapshot_day, started_at
 
 def daily_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit trail of the daily upsert: which run changed which fields of which listing."""
-    return daily.change_log(dated_sightings(spark, data_dir))
+    rows, sightings = dated_sightings(spark, data_dir), read_sightings(spark, data_dir)
+    return daily.change_log(rows, measured=sightings)
 
 
 DAILY_CHANGE_LOG_SQL = f"""
 SELECT snapshot_day, run_id, url,
        [names[i] FOR i IN range(1, 7)
         IF fields[i] IS NOT NULL AND fields[i] IS DISTINCT FROM held[i]] AS changed_fields,
-       [names[i] FOR i IN range(1, 7) IF fields[i] IS NULL AND held[i] IS NOT NULL] AS erased_fields,
+       [names[i] FOR i IN range(1, 7)
+        IF fields[i] IS NULL AND held[i] IS NOT NULL] AS erased_fields,
        held[2] AS old_price, price AS new_price
 FROM (SELECT *, ['title', 'price', 'location', 'condition', 'description', 'image_url'] AS names
       FROM ({_replay_sql()}) WHERE outcome = 'updated')
@@ -140,7 +147,8 @@ WHERE (closed.run_id, closed.row_no) IS DISTINCT FROM (repaired.run_id, repaired
 
 def new_since_yesterday(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings in each daily table that the previous day lacks."""
-    arrived = daily.arrivals(daily.upsert(dated_sightings(spark, data_dir)))
+    rows, sightings = dated_sightings(spark, data_dir), read_sightings(spark, data_dir)
+    arrived = daily.arrivals(daily.upsert(rows, measured=sightings))
     return arrived.select("snapshot_day", "url", "title", "price", "keyword", "last_seen_day")
 
 
@@ -175,10 +183,3 @@ WITH days AS (
 SELECT snapshot_day, listings, listings - stayed AS arrived, stayed, earlier - stayed AS departed
 FROM counts
 """
-
-
-def _store(tables: DailyTables, spark: SparkSession, data_dir: str) -> DataFrame:
-    warehouse = Warehouse.scratch(spark)
-    with warehouse.update() as update:
-        tables.merge(update, read_sightings(spark, data_dir), read_runs(spark, data_dir))
-    return tables.read(warehouse)

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingflow.functions import times
-from listingflow.jobs import convert_records
+from listingflow.jobs import archive, convert_records
 from listingflow.plans.cleaning import SIGHTINGS_SQL
-from listingflow.sinks import raw, raw_files
+from listingflow.sinks import raw_files
 from listingflow.sinks.quarantine import BAD_RECORDS, INVALID_JSON
 from listingflow.sources import json_files, raw_csv
-from listingflow.sources.tables import read_runs, read_sightings, read_table
-from listingflow.storage.scratch import materialise
+from listingflow.sources.tables import read_table
+from listingflow.storage.scratch import materialise, scratch_folder
 from listingflow.storage.warehouse import Warehouse
 
 
@@ -46,12 +46,9 @@ def convert_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_run_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every run as CSV, and measure each snapshot as it is read back."""
-    warehouse = Warehouse.scratch(spark)
-    with warehouse.update() as update:
-        raw.store_runs(update, read_sightings(spark, data_dir), read_runs(spark, data_dir))
+    stored = archive.by_run(spark, data_dir, scratch_folder(spark, "archive"))
     stamp = times.second_stamp(F.col("started_at")).alias("run_stamp")
-    snapshots = warehouse.read(raw.RUN_SNAPSHOTS).groupBy("run_id", stamp)
-    return snapshots.agg(
+    return stored.groupBy("run_id", stamp).agg(
         F.count("*").alias("row_count"),
         F.expr("sum(zeroifnull(length(title))) AS title_chars"),
         F.expr("sum(zeroifnull(length(description))) AS description_chars"),
@@ -69,10 +66,8 @@ GROUP BY run_id, started_at
 
 def write_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw rows as one CSV set per keyword, and count each as it is read back."""
-    warehouse = Warehouse.scratch(spark)
-    with warehouse.update() as update:
-        raw.store_by_keyword(update, read_sightings(spark, data_dir))
-    sets = warehouse.read(raw.KEYWORD_SETS).groupBy("keyword", "keyword_slug")
+    stored = archive.by_keyword(spark, data_dir, scratch_folder(spark, "archive"))
+    sets = stored.groupBy("keyword", "keyword_slug")
     return sets.agg(F.count("*").alias("row_count"), F.count_distinct("url").alias("distinct_urls"))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listingflow.operators import details, harvest, searches
 from listingflow.operators.keyed import with_keys
+from listingflow.schemas import CARD_LISTING, LISTING
 from listingflow.sinks.quarantine import FAULTY_PAGES, INVALID_RUNS
 from listingflow.sources.tables import read_runs, read_table
 from listingflow.storage.warehouse import Warehouse
@@ -44,23 +45,22 @@ def harvest_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harvest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings of each search: one per address, with a real title, up to the run's cap."""
-    return harvest.harvest(read_table(spark, data_dir, "search_pages"), read_runs(spark, data_dir))
+    pages, runs = read_table(spark, data_dir, "search_pages"), read_runs(spark, data_dir)
+    return harvest.harvest(pages, runs).select("run_id", "item_no", *CARD_LISTING)
 
 
 def merge_keyword_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings of all keywords of a run, each credited to the first keyword that found it."""
     pages, runs = read_table(spark, data_dir, "search_pages"), read_runs(spark, data_dir)
-    listings = harvest.harvest(pages, runs, harvest.MULTI_KEYWORD_RULES)
-    return searches.merge_results(listings, runs).drop("item_no")
+    credited = searches.credit_keywords(harvest.harvest(pages, runs, harvest.MULTI_KEYWORD_RULES))
+    return credited.where("is_kept").select("run_id", "keyword_no", *CARD_LISTING, "found_by")
 
 
 def keyword_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many listings each requested keyword found and kept, including those that found none."""
     pages, runs = read_table(spark, data_dir, "search_pages"), read_runs(spark, data_dir)
-    listings = harvest.harvest(pages, runs, harvest.MULTI_KEYWORD_RULES)
-    merged = searches.merge_results(listings, runs)
-    yields = searches.keyword_yield(listings, merged, with_keys(runs, pages, ["run_id"]))
-    return yields.drop("keyword_no")
+    credited = searches.credit_keywords(harvest.harvest(pages, runs, harvest.MULTI_KEYWORD_RULES))
+    return searches.keyword_yield(credited, with_keys(runs, pages, ["run_id"])).drop("keyword_no")
 
 
 def scroll_yield(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,8 @@ def enrich_with_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every harvested listing with the condition and description from its own page, if any."""
     pages, runs = read_table(spark, data_dir, "search_pages"), read_runs(spark, data_dir)
     listings = harvest.harvest(pages, runs, harvest.DETAIL_RULES)
-    return details.enrich(listings, read_table(spark, data_dir, "detail_pages"), runs)
+    enriched = details.enrich(listings, read_table(spark, data_dir, "detail_pages"))
+    return enriched.select("run_id", "item_no", *LISTING, "fetch_id")
 
 
 def quarantine_pages(spark: SparkSession, data_dir: str) -> DataFrame:

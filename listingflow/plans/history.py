@@ -65,7 +65,8 @@ NEWEST_LISTINGS_SQL = f"""
 SELECT keyword,
        (row_number() OVER (PARTITION BY keyword ORDER BY scraped_at DESC, url))::INTEGER AS place,
        url, scraped_at AS first_seen, title, price
-FROM (FROM ({SIGHTINGS_SQL}) WHERE keyword IS NOT NULL AND url IS NOT NULL AND scraped_at IS NOT NULL
+FROM (FROM ({SIGHTINGS_SQL})
+      WHERE keyword IS NOT NULL AND url IS NOT NULL AND scraped_at IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY keyword, url ORDER BY scraped_at, run_id, row_no) = 1)
 QUALIFY place <= 20
 """

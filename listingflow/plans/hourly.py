@@ -4,17 +4,19 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listingflow.jobs import snapshots
 from listingflow.operators import hourly
 from listingflow.plans import AS_OF
 from listingflow.plans.cleaning import TYPED_LISTINGS_SQL
-from listingflow.sinks.hourly import HourlySnapshots
+from listingflow.sinks import hourly as stored_hours
 from listingflow.sources.tables import read_runs, read_sightings
+from listingflow.storage.scratch import scratch_folder
 from listingflow.storage.warehouse import Warehouse
 
 
 def hourly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored snapshot per schedule and hour; a later run in the hour replaces an earlier."""
-    return HourlySnapshots().read(_store_snapshots(spark, data_dir))
+    return snapshots.hourly(spark, data_dir, scratch_folder(spark, "hourly"))
 
 
 HOURLY_SNAPSHOTS_SQL = f"""
@@ -25,9 +27,13 @@ QUALIFY rank() OVER (PARTITION BY schedule_id, snapshot_hour
 """
 
 
-def read_current_snapshots(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def read_current_snapshots(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """The current listings of every schedule, served from the stored hourly snapshots."""
-    return HourlySnapshots().current(_store_snapshots(spark, data_dir), as_of)
+    warehouse = Warehouse.scratch(spark)
+    snapshots.hourly(spark, data_dir, warehouse.folder)
+    return stored_hours.current(warehouse, as_of)
 
 
 READ_CURRENT_SNAPSHOTS_SQL = f"""
@@ -67,10 +73,3 @@ FROM (FROM steps JOIN listings ON schedule = schedule_id AND hour = snapshot_hou
 FULL JOIN (FROM steps JOIN listings ON schedule = schedule_id AND hour = previous_hour) earlier
     USING (schedule_id, snapshot_hour, previous_hour, url)
 """
-
-
-def _store_snapshots(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.scratch(spark)
-    with warehouse.update() as update:
-        HourlySnapshots().merge(update, read_sightings(spark, data_dir), read_runs(spark, data_dir))
-    return warehouse

@@ -91,8 +91,8 @@ FROM days today LEFT JOIN days yesterday
 def outliers_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings whose price is extreme for their own model, beside the batch-wide flag."""
     outliers = market.model_outliers(_flagged_listings(spark, data_dir))
-    bounds = [*cleaning.OUTLIER_BOUNDS, "median_price"]
-    return outliers.select("url", "phone_model", "price_numeric", *bounds, "side", "is_price_outlier")
+    prices = ["price_numeric", *cleaning.OUTLIER_BOUNDS, "median_price"]
+    return outliers.select("url", "phone_model", *prices, "side", "is_price_outlier")
 
 
 OUTLIERS_BY_MODEL_SQL = f"""

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from listingflow.operators.ingest import to_typed
 from listingflow.plans import AS_OF
 from listingflow.plans.cleaning import DERIVED_COLUMNS_SQL, SIGHTINGS_SQL
+from listingflow.sinks import hourly
 from listingflow.sinks.daily import UPSERTED
-from listingflow.sinks.hourly import HourlySnapshots
 from listingflow.sinks.listing_table import LISTINGS
 from listingflow.sinks.raw_files import RECORDS
 from listingflow.sources.tables import read_table, watch_table
@@ -55,7 +55,7 @@ def stream_clean_and_load(spark: SparkSession, data_dir: str, as_of: datetime =
 def stream_hourly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly snapshots, kept current as raw rows streamed in."""
     job = partial(snapshots.hourly_snapshots, input_dir=data_dir)
-    return HourlySnapshots().read(_replay_sightings(spark, data_dir, job))
+    return hourly.read(_replay_sightings(spark, data_dir, job))
 
 
 def stream_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +125,8 @@ FROM accepted QUALIFY new_price < old_price
 def stream_match_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing link with its detail page, if one came within the hour."""
     job = detail_matches.match_details
-    return _replay(spark, data_dir, job, "search_pages", "detail_pages").read(detail_matches.MATCHES)
+    warehouse = _replay(spark, data_dir, job, "search_pages", "detail_pages")
+    return warehouse.read(detail_matches.MATCHES)
 
 
 def _replay_sightings(

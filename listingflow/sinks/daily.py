@@ -33,12 +33,14 @@ class DailyTables:
 
     def merge(self, update: Update, sightings: DataFrame, runs: DataFrame) -> DataFrame:
         """Merge the rows not seen before, and return the whole journal of the days offered."""
-        offered = daily.assign_days(sightings, runs)
-        journal = update.warehouse.read_beside(self.journal, offered)
+        warehouse, offered = update.warehouse, daily.assign_days(sightings, runs)
+        journal = warehouse.read_beside(self.journal, offered)
         update.append(self.journal, without_keys(offered, journal, [*ROW_ID]))
-        fresh = update.written(self.journal)
-        affected = with_keys(journal, fresh, daily.DAILY_KEY).unionByName(fresh)
-        update.merge(self.table, self._build(affected), daily.DAILY_KEY, replacing=fresh)
+        fresh, days = update.written(self.journal), update.written_partitions(self.journal)
+
+        rebuilt = self._build(with_keys(journal, fresh, daily.DAILY_KEY).unionByName(fresh))
+        kept = without_keys(warehouse.read(self.table, days), fresh, daily.DAILY_KEY)
+        update.replace(self.table, kept.unionByName(rebuilt), days)
         return journal.unionByName(fresh)
 
     def read(self, warehouse: Warehouse, days: Iterable[date] | None = None) -> DataFrame:
@@ -58,3 +60,4 @@ class DailyTables:
 UPSERTED = DailyTables("daily", daily.upsert)
 KEEP_KNOWN = DailyTables("daily_keep_known", daily.upsert_keep_known)
 KEEP_LAST = DailyTables("daily_keep_last", daily.keep_last, {"rows_replaced": "bigint"})
+BY_RULE = {"upsert": UPSERTED, "keep-known": KEEP_KNOWN, "keep-last": KEEP_LAST}

@@ -1,58 +1,79 @@
-"""Stored hourly snapshots, one partition per hour."""
+"""Stored hourly snapshots.
+
+An hour holds the snapshots of all schedules, so rewriting it whenever one of them is run again
+would cost far more than that run. Rows are therefore only ever appended, and a small index names
+the run that holds each snapshot. Replacing a snapshot changes its one entry, and leaves the files
+of all other hours and schedules as they are.
+"""
 
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listingflow.functions import times
 from listingflow.operators import hourly
+from listingflow.operators.keyed import attach, without_keys
 from listingflow.schemas import LISTING, ROW_ID, RUN
-from listingflow.storage.scratch import checkpoint, materialise
-from listingflow.storage.table import Table, by_hour
+from listingflow.storage.scratch import materialise
+from listingflow.storage.table import Table, by_day, by_hour
 from listingflow.storage.warehouse import Update, Warehouse
 
-SNAPSHOT_ROW = {"schedule_id": "bigint", "snapshot_hour": "timestamp_ntz"} | ROW_ID | LISTING
-
-
-@dataclass(frozen=True)
-class HourlySnapshots:
-    """The snapshots of all schedules in one file format."""
-
-    file_format: str = "parquet"
-
-    @property
-    def table(self) -> Table:
-        """The stored table. Rows carry their run's start, against which later offers compete."""
-        name, order = f"hourly_{self.file_format}", ("schedule_id", "row_no")
-        return Table(name, SNAPSHOT_ROW | RUN, self.file_format, by_hour("snapshot_hour"), order)
-
-    def merge(self, update: Update, sightings: DataFrame, runs: DataFrame) -> None:
-        """Offer rows in any order.
-
-        A later run replaces its schedule's snapshot, an earlier one is ignored, and more rows of
-        the stored run complete it. Other hours are neither read nor written.
-        """
-        offered = checkpoint(hourly.candidate_runs(sightings, runs))
-        stored = update.warehouse.read_beside(self.table, offered)
-        rivals = stored.select(*hourly.SNAPSHOT_RUN, F.lit(False).alias("is_offered"))
-        contest = offered.withColumn("is_offered", F.lit(True)).unionByName(rivals)
-        winners = materialise(hourly.winning_runs(contest, "is_offered").where("is_offered"))
-        rows = sightings.unionByName(stored, allowMissingColumns=True)
-        update.merge(self.table, hourly.snapshot_rows(rows, winners), hourly.SNAPSHOT_KEY, winners)
-
-    def read(
-        self, warehouse: Warehouse, first: datetime | None = None, last: datetime | None = None
-    ) -> DataFrame:
-        """The snapshots from the hour of ``first`` to that of ``last``; either end may be open."""
-        hours = [
-            hour
-            for hour in warehouse.partitions(self.table)
-            if (first is None or hour >= f"{first:%Y%m%d_%H}")
-            and (last is None or hour <= f"{last:%Y%m%d_%H}")
-        ]
-        return warehouse.read(self.table, hours).select(*SNAPSHOT_ROW)
-
-    def current(self, warehouse: Warehouse, as_of: datetime) -> DataFrame:
-        """Each schedule's newest snapshot at ``as_of``, with its ``age_hours``."""
-        return hourly.current(self.read(warehouse, last=as_of), as_of)
+_SNAPSHOT = {"schedule_id": "bigint", "snapshot_hour": "timestamp_ntz"}
+SNAPSHOT_ROW = _SNAPSHOT | ROW_ID | LISTING
+_ORDER = ("snapshot_hour", "schedule_id", "row_no")
+
+INDEX = Table("hourly_index", _SNAPSHOT | RUN, partition=by_day("snapshot_hour"))
+ROWS = Table("hourly_rows", SNAPSHOT_ROW, partition=by_day("snapshot_hour"), sort_by=_ORDER)
+# A copy for tools that cannot follow the index: one folder per hour, with current rows only.
+CSV_COPY = Table("hourly_csv", SNAPSHOT_ROW, "csv", by_hour("snapshot_hour"), _ORDER)
+
+
+def merge(update: Update, sightings: DataFrame, runs: DataFrame, csv_copy: bool = False) -> None:
+    """Offer rows in any order.
+
+    A later run replaces its schedule's snapshot, an earlier one is ignored, and more rows of the
+    run that holds a snapshot complete it.
+    """
+    warehouse = update.warehouse
+    offered = materialise(hourly.candidate_runs(sightings, runs))
+    days = INDEX.partitions_of(offered) if warehouse.partitions(INDEX) else ()
+    holders = warehouse.read(INDEX, days)
+    update.replace(INDEX, hourly.winning_runs(holders.unionByName(offered)), days)
+    winners = update.written(INDEX)
+
+    rows = hourly.snapshot_rows(sightings, winners)
+    stored = attach(warehouse.read(ROWS, days), offered.select("run_id"), ["run_id"], "left_semi")
+    update.append(ROWS, without_keys(rows, stored, [*ROW_ID]))
+    if csv_copy:
+        current = _held_by(stored.unionByName(update.written(ROWS)), winners)
+        update.merge(CSV_COPY, current, hourly.SNAPSHOT_KEY)
+
+
+def read(
+    warehouse: Warehouse, first: datetime = datetime.min, last: datetime = datetime.max
+) -> DataFrame:
+    """The snapshots from the hour of ``first`` to that of ``last``. Only their days are opened."""
+    days = [
+        day
+        for day in warehouse.partitions(INDEX)
+        if first.date() <= datetime.strptime(day, "%Y%m%d").date() <= last.date()
+    ]
+    first_hour = times.hour_start(times.moment(first))
+    hours = F.col("snapshot_hour").between(first_hour, times.moment(last))
+    rows, winners = (warehouse.read(table, days).where(hours) for table in (ROWS, INDEX))
+    return _held_by(rows, winners)
+
+
+def current(warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """Each schedule's newest snapshot at ``as_of``, with its ``age_hours``.
+
+    The index says which snapshots these are, so only the days that hold one are opened.
+    """
+    newest = hourly.current_runs(warehouse.read(INDEX), as_of)
+    rows = warehouse.read_beside(ROWS, newest)
+    return attach(rows, newest.select("run_id", "age_hours"), ["run_id"])
+
+
+def _held_by(rows: DataFrame, winners: DataFrame) -> DataFrame:
+    return attach(rows, winners.select("run_id"), ["run_id"], "left_semi")

@@ -4,14 +4,24 @@ The table is partitioned by the day on which a listing was first loaded. Listing
 within weeks, so a load rewrites recent partitions and leaves the bulk of the history alone.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listingflow.operators.listing_table import TABLE_ROW, TYPED_LISTING, check_limits, upsert
+from listingflow.operators.listing_table import (
+    TABLE_ROW,
+    TYPED_LISTING,
+    check_limits,
+    insert,
+    reduce_batches,
+    refresh,
+)
 from listingflow.operators.ordered import running_total
 from listingflow.schemas import CLEAN_LISTING, FILE_ID, RUN_ID, Columns
+from listingflow.storage.scratch import materialise
 from listingflow.storage.table import Table, by_day
-from listingflow.storage.warehouse import Update, Warehouse
+from listingflow.storage.warehouse import Update
 
 # The orders in which batches are loaded: the time of a batch, then its key.
 BY_RUN = {"started_at": "timestamp_ntz"} | RUN_ID
@@ -25,24 +35,39 @@ LEDGER = Table(
 )
 
 
+class Load(NamedTuple):
+    """The offers that a load inserted, each with its batch, and the table's size before it."""
+
+    inserted: DataFrame
+    rows_before: int
+
+
 def beyond_limits(order: Columns) -> Table:
     """The quarantine for clean rows that do not fit the table, each with its batch."""
     columns = order | CLEAN_LISTING | {"violations": "array<string>"}
     return Table("quarantine/beyond_limits", columns)
 
 
-def load_batches(update: Update, listings: DataFrame, order: Columns) -> DataFrame:
-    """Upsert clean batches in the given order, and return the rows that were inserted.
+def load_batches(update: Update, listings: DataFrame, order: Columns) -> Load:
+    """Upsert clean batches in the given order. Rows beyond the table's limits go to quarantine.
 
-    Rows beyond the table's limits go to quarantine. ``listings`` is read twice.
+    Only the keys of the stored table are scanned; its other columns are read just for the
+    partitions that hold a known address. ``listings`` is read twice.
     """
+    warehouse = update.warehouse
     checked = check_limits(listings)
     update.append(beyond_limits(order), checked.where("NOT accepted"))
-    stored, size = update.warehouse.read(LISTINGS), _table_size(update.warehouse)
-    inserted, refreshed = upsert(stored, size, checked.where("accepted"), list(order))
-    changed = inserted.select(*TABLE_ROW).unionByName(refreshed)
-    update.merge(LISTINGS, changed, ["url"], replacing=refreshed)
-    return inserted
+
+    stored = warehouse.read(LISTINGS)
+    offers = reduce_batches(checked.where("accepted"), list(order))
+    offers = materialise(offers.join(stored.select("url", "created_at"), "url", "left"))
+    known, unknown = offers.dropna(subset="created_at"), offers.where("created_at IS NULL")
+
+    rows_before = stored.count() if warehouse.partitions(LISTINGS) else 0
+    days = LISTINGS.partitions_of(known) if rows_before else ()
+    refreshed = refresh(warehouse.read(LISTINGS, days), known)
+    update.replace(LISTINGS, refreshed.unionByName(insert(unknown, list(order), rows_before)), days)
+    return Load(unknown, rows_before)
 
 
 def load_runs(update: Update, listings: DataFrame, runs: DataFrame) -> None:
@@ -50,19 +75,16 @@ def load_runs(update: Update, listings: DataFrame, runs: DataFrame) -> None:
 
     Both changes are part of one update, so a run is in the ledger exactly if it is in the table.
     """
-    inserted = load_batches(update, listings, BY_RUN)
-    offers = check_limits(listings).groupBy("run_id").agg(
-        F.expr("count_if(accepted) AS loaded"), F.expr("count_if(NOT accepted) AS rejected")
+    load = load_batches(update, listings, BY_RUN)
+    offered = check_limits(listings).groupBy("run_id")
+    verdicts = offered.agg(
+        F.count_if("accepted").alias("loaded"), F.count_if(~F.col("accepted")).alias("rejected")
     )
-    inserts = inserted.groupBy("run_id").agg(F.count("*").alias("inserted"))
-    counts = runs.select(*BY_RUN).join(offers, "run_id", "left").join(inserts, "run_id", "left")
+    inserts = load.inserted.groupBy("run_id").agg(F.count("*").alias("inserted"))
+    counts = runs.select(*BY_RUN).join(verdicts, "run_id", "left").join(inserts, "run_id", "left")
     entries = running_total(counts.fillna(0), [], list(BY_RUN), F.col("inserted"), "added")
     totals = {
-        "updated": F.expr("loaded - inserted"),
-        "table_rows": F.col("added") + _table_size(update.warehouse),
+        "updated": F.col("loaded") - F.col("inserted"),
+        "table_rows": F.col("added") + load.rows_before,
     }
     update.append(LEDGER, entries.withColumns(totals))
-
-
-def _table_size(warehouse: Warehouse) -> int:
-    return warehouse.read(LISTINGS).count() if warehouse.partitions(LISTINGS) else 0

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listingflow.operators.keyed import attach, with_keys, without_keys
+from listingflow.operators.keyed import attach, drop_copies, with_keys, without_keys
 from listingflow.schemas import CARD_LISTING, LISTING, ROW_ID, RUN
 from listingflow.storage.scratch import materialise
 from listingflow.storage.table import Table, by_day, by_name
@@ -37,7 +37,7 @@ KEYWORD_HARVESTS = Table(
 def store_runs(update: Update, sightings: DataFrame, runs: DataFrame) -> None:
     """Archive each logged run in place of its earlier snapshot, and set other runs aside."""
     rows = sightings.select(*ROW_ID, *LISTING)
-    logged = attach(rows.distinct(), runs.select(*RUN), ["run_id"])
+    logged = attach(drop_copies(rows, [*ROW_ID]), runs.select(*RUN), ["run_id"])
     update.merge(RUN_SNAPSHOTS, logged, ["run_id"])
     unknown = materialise(without_keys(rows.select("run_id").distinct(), runs, ["run_id"]))
     update.merge(UNKNOWN_RUN_ROWS, with_keys(rows, unknown, ["run_id"]), ["run_id"], replacing=rows)

@@ -1,11 +1,11 @@
-"""Raw CSV snapshots of any column layout as one typed table. No step here shuffles."""
+"""Raw CSV snapshots of any column layout as one typed table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.functions.csv_text import split_fields, split_records
 from listingflow.functions.text import extract
-from listingflow.operators.ingest import to_typed
+from listingflow.operators.ingest import spread, to_typed
 from listingflow.schemas import LISTING
 
 # Exports write the radius as 20, or as 20.0 once the column has held a missing value.
@@ -15,28 +15,31 @@ _RADIUS = r"\A([0-9]{1,9})(?:\.0)?\z"
 def parse_files(files: DataFrame) -> DataFrame:
     """One row per line of each file, with the listing columns matched by header name.
 
-    ``record_no`` is 0 for the header and null for the single row of a file without any line.
-    ``verdict`` is ``good`` for a record with as many fields as the header, ``bad`` for another
-    record, whose text is then in ``record``, and null for the rest. The columns of ``files`` other
-    than ``body`` are passed on.
+    ``record_no`` is 0 for the header, whose names are then in ``header``, and null for the single
+    row of a file without any line. ``verdict`` is ``good`` for a record with as many fields as the
+    header, ``bad`` for another record, whose text is then in ``record``, and null for the rest.
+    The columns of ``files`` other than ``body`` are passed on.
     """
     kept = [name for name in files.columns if name != "body"]
-    lines = files.select(
+    split = spread(files).select(
         *kept,
         F.expr("coalesce(body, '') = '' AS is_empty"),
         split_records(F.col("body")).alias("lines"),
-    ).withColumn("header", split_fields(F.get("lines", 0)))
-    records = lines.select(
-        *kept, "is_empty", "header", F.posexplode_outer("lines").alias("record_no", "record")
-    ).withColumn("fields", split_fields(F.col("record")))
-    named = records.selectExpr(
+    )
+    layout = {f"{name}_at": F.array_position("names", name).cast("int") - 1 for name in LISTING}
+    layout["width"] = F.size("names")
+    layouts = split.withColumn("names", split_fields(F.get("lines", 0))).withColumns(layout)
+    records = layouts.select("*", F.posexplode_outer("lines").alias("record_no", "record"))
+
+    number, fits = F.col("record_no"), F.size("fields") == F.col("width")
+    named = records.withColumn("fields", split_fields(F.col("record"))).select(
         *kept,
         "is_empty",
-        "header",
+        F.when(number == 0, F.col("fields")).alias("header"),
         "record_no",
-        "if(record_no > 0, if(size(fields) = size(header), 'good', 'bad'), NULL) AS verdict",
-        "if(size(fields) = size(header), NULL, record) AS record",
-        *(f"get(fields, int(array_position(header, '{name}')) - 1) AS `{name}`" for name in LISTING),
+        F.when(number > 0, F.when(fits, "good").otherwise("bad")).alias("verdict"),
+        F.when(~fits, F.col("record")).alias("record"),
+        *(F.get("fields", f"{name}_at").alias(name) for name in LISTING),
     )
     radius = extract(F.col("radius_km"), _RADIUS, 1).cast("int")
     return to_typed(named.withColumn("radius_km", radius))

@@ -35,6 +35,10 @@ class Folder:
         """Whether anything lies at the folder's path."""
         return self._files.exists(self._path)
 
+    def holds(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
+        return self._files.exists(self._hadoop_path(self._path, name))
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if the folder does not exist."""
         if not self.exists():
@@ -59,5 +63,5 @@ class Folder:
         finally:
             stream.close()
         target = self._hadoop_path(self._path, name)
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        if self.holds(name) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())

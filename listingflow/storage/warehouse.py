@@ -7,8 +7,8 @@ that make up each table::
     _manifests/0000000007.json
     daily/5f0c.../part=20250301/part-00000....parquet
 
-Readers follow the newest manifest. No published file is ever changed or deleted, so a DataFrame that
-was read before an update stays valid after it. One job at a time may update a warehouse.
+Readers follow the newest manifest. No published file is ever changed or deleted, so a DataFrame
+that was read before an update stays valid after it. One job at a time may update a warehouse.
 """
 
 import json
@@ -29,6 +29,7 @@ from listingflow.storage.formats import read_files, write_files
 from listingflow.storage.scratch import materialise, scratch_folder, temporary_tables
 from listingflow.storage.table import WHOLE_TABLE, Table
 
+_MANIFEST = "{:010d}.json"
 _PARTITION = "part"
 _CONCURRENT_WRITES = 8
 
@@ -40,6 +41,8 @@ class Warehouse:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._manifests = Folder(spark, f"{self.folder}/_manifests")
+        names = (name.partition(".")[0] for name in self._manifests.names())
+        self._version = max((int(name) for name in names if name.isdigit()), default=0)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -104,13 +107,17 @@ class Warehouse:
             change.apply_to(manifest["tables"].setdefault(change.table, {}))
         manifest["streams"].update(update.stream_batches)
         manifest["version"] += 1
-        self._manifests.create_text(f"{manifest['version']:010d}.json", json.dumps(manifest))
+        self._manifests.create_text(_MANIFEST.format(manifest["version"]), json.dumps(manifest))
 
     def _manifest(self) -> dict:
-        names = [name for name in self._manifests.names() if name.endswith(".json")]
-        if not names:
+        """The newest manifest. A stream writes thousands, so they are not listed each time."""
+        version = self._version
+        while self._manifests.holds(_MANIFEST.format(version + 1)):
+            version += 1
+        self._version = version
+        if version == 0:
             return {"version": 0, "tables": {}, "streams": {}}
-        return json.loads(self._manifests.read_text(names[-1]))
+        return json.loads(self._manifests.read_text(_MANIFEST.format(version)))
 
 
 class _Change(NamedTuple):
@@ -138,9 +145,12 @@ class Update:
         """Add rows to a table."""
         self._start(table, lambda: self._write(table, rows, retired=()))
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of a table."""
-        self._start(table, lambda: self._write(table, rows, self.warehouse.partitions(table)))
+    def replace(
+        self, table: Table, rows: DataFrame, partitions: Iterable[str] | None = None
+    ) -> None:
+        """Add ``rows`` in place of the whole table, or of the given partitions only."""
+        retired = self.warehouse.partitions(table) if partitions is None else partitions
+        self._start(table, lambda: self._write(table, rows, retired))
 
     def merge(
         self, table: Table, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None
@@ -158,6 +168,10 @@ class Update:
         paths = [f"{self.warehouse.folder}/{folder}" for folder in folders]
         return read_files(self.warehouse.spark, paths, table.file_format, table.columns)
 
+    def written_partitions(self, table: Table) -> list[str]:
+        """Wait for this update's write to a table, and tell which partitions got rows."""
+        return list(self._pending[table.name].result().written)
+
     def changes(self) -> list[_Change]:
         """Wait for every write, raising the error of the first that failed."""
         return [change.result() for change in self._pending.values()]

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.functions import prices, times
-from listingflow.operators.keyed import with_keys, without_keys
 from listingflow.schemas import ROW_ID
 from listingflow.storage.table import Table, by_day
 from listingflow.storage.warehouse import Update
@@ -38,12 +37,10 @@ def count_hourly(sightings: DataFrame) -> StreamJob:
 
 
 def _add_to_counts(update: Update, rows: DataFrame) -> None:
-    days = COUNTS.partitions_of(rows)
-    counted = update.warehouse.read(COUNTED_ROWS, days)
-    update.append(COUNTED_ROWS, without_keys(rows.distinct(), counted, [*ROW_ID]))
-    fresh = update.written(COUNTED_ROWS).drop(*ROW_ID)
+    counted = update.warehouse.read_beside(COUNTED_ROWS, rows)
+    update.append(COUNTED_ROWS, rows.distinct().join(counted, [*ROW_ID], "left_anti"))
+    fresh, days = update.written(COUNTED_ROWS), update.written_partitions(COUNTED_ROWS)
 
-    earlier = with_keys(update.warehouse.read(COUNTS, days), fresh, [*_KEY])
+    parts = update.warehouse.read(COUNTS, days).unionByName(fresh.drop(*ROW_ID))
     totals = (F.sum(name).alias(name) for name in ("sightings", "with_price"))
-    counts = earlier.unionByName(fresh).groupBy(*_KEY).agg(*totals)
-    update.merge(COUNTS, counts, [*_KEY], replacing=fresh)
+    update.replace(COUNTS, parts.groupBy(*_KEY).agg(*totals), days)

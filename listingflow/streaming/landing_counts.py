@@ -10,7 +10,8 @@ from listingflow.streaming.runner import StreamJob
 
 LANDINGS = Table(
     "landing_counts",
-    {"landed_hour": "timestamp_ntz"} | dict.fromkeys(["sightings", "incomplete", "undated"], "bigint"),
+    {"landed_hour": "timestamp_ntz"}
+    | dict.fromkeys(["sightings", "incomplete", "undated"], "bigint"),
 )
 
 

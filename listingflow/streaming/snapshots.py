@@ -6,8 +6,8 @@ micro-batch, so a long-lived stream sees the runs logged since it started.
 
 from pyspark.sql import DataFrame
 
+from listingflow.sinks import hourly
 from listingflow.sinks.daily import UPSERTED, DailyTables
-from listingflow.sinks.hourly import HourlySnapshots
 from listingflow.sources.tables import read_runs
 from listingflow.storage.warehouse import Update
 from listingflow.streaming.runner import StreamJob
@@ -15,18 +15,17 @@ from listingflow.streaming.runner import StreamJob
 
 def hourly_snapshots(sightings: DataFrame, input_dir: str) -> StreamJob:
     """Replace or complete the hourly snapshots that each micro-batch has rows for."""
-    return _merge_into(HourlySnapshots(), sightings, input_dir)
+
+    def merge(update: Update, batch: DataFrame) -> None:
+        hourly.merge(update, batch, read_runs(batch.sparkSession, input_dir))
+
+    return StreamJob("hourly", sightings, merge)
 
 
 def daily_tables(sightings: DataFrame, input_dir: str, tables: DailyTables = UPSERTED) -> StreamJob:
     """Merge each micro-batch into the daily tables, late runs taking their proper place."""
-    return _merge_into(tables, sightings, input_dir)
-
 
-def _merge_into(
-    target: HourlySnapshots | DailyTables, sightings: DataFrame, input_dir: str
-) -> StreamJob:
     def merge(update: Update, batch: DataFrame) -> None:
-        target.merge(update, batch, read_runs(batch.sparkSession, input_dir))
+        tables.merge(update, batch, read_runs(batch.sparkSession, input_dir))
 
-    return StreamJob(target.table.name, sightings, merge)
+    return StreamJob(tables.table.name, sightings, merge)

@@ -24,7 +24,7 @@ from listingflow.jobs import (
 )
 from listingflow.operators import quality
 from listingflow.plans.listing_table import TABLE_UPSERT_SQL
-from listingflow.sinks import listing_table, quarantine, raw, reports
+from listingflow.sinks import hourly, listing_table, quarantine, raw, reports
 from listingflow.storage.folder import Folder
 from tests.rows import AS_OF, result_html, run, search_page, sighting, url
 from tests.support import assert_same_rows, frame, rows_of, run_sql, write_tables
@@ -126,7 +126,8 @@ def test_multi_keyword_stores_only_passed_batches_and_lists_old_ones(warehouse,
 def test_detail_tracking_reports_each_run_once(warehouse, run_with_restarts):
     tables = run_with_restarts(detail_tracking)
     assert [run_id for _, run_id in values(tables, "url", "run_id")] == [1, 1, 2, 2, 4, 4, 4]
-    assert values(detail_tracking.HOURLY.read(warehouse), "run_id") == [(2,)] * 2 + [(4,)] * 3
+    for snapshots in (hourly.read(warehouse), warehouse.read(hourly.CSV_COPY)):
+        assert values(snapshots, "run_id") == [(2,)] * 2 + [(4,)] * 3
     figures = ("total_items", "with_condition", "new_items", "updated_items", "daily_total")
     assert values(warehouse.read(detail_tracking.REPORTS), "run_id", *figures, "locations") == [
         (1, 3, 1, 3, 0, 3, ["Bangkok"]),

@@ -1,12 +1,12 @@
 """How the stored tables take later, repeated and late input."""
 
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 
-from listingflow.sinks import clean, raw, raw_files
+from listingflow.sinks import clean, hourly, raw, raw_files
 from listingflow.sinks.daily import KEEP_KNOWN, KEEP_LAST, UPSERTED
-from listingflow.sinks.hourly import HourlySnapshots
 from listingflow.sinks.quarantine import BAD_RECORDS, FAILED_FILES
 from listingflow.sources.tables import read_runs, read_sightings
 from listingflow.storage.warehouse import Warehouse
@@ -42,7 +42,7 @@ def values(rows, *columns):
 
 
 def test_a_day_grows_while_its_hours_are_replaced(warehouse, offer, runs):
-    hourly, sizes = HourlySnapshots(), []
+    sizes = []
     for run_id, items in {1: range(10), 2: range(8, 18), 3: range(15, 25)}.items():
         for sink in (hourly.merge, UPSERTED.merge):
             offer(sink, [sighting(run_id, item) for item in items], runs)
@@ -51,14 +51,17 @@ def test_a_day_grows_while_its_hours_are_replaced(warehouse, offer, runs):
 
 
 def test_replacing_a_snapshot_spares_other_hours_and_schedules(warehouse, offer, runs):
-    hourly = HourlySnapshots("csv")
-    offer(hourly.merge, [sighting(1, 1), sighting(3, 3), sighting(4, 4)], runs)
-    ten = warehouse.folders(hourly.table, ["20250301_10"])
-    offer(hourly.merge, [sighting(2, 2)], runs)
-    offer(hourly.merge, [sighting(1, 1), sighting(2, 2), sighting(2, 7)], runs)
+    merge = partial(hourly.merge, csv_copy=True)
+    offer(merge, [sighting(1, 1), sighting(3, 3), sighting(4, 4)], runs)
+    ten = warehouse.folders(hourly.CSV_COPY, ["20250301_10"])
+    [first_write] = warehouse.folders(hourly.ROWS)
+    offer(merge, [sighting(2, 2)], runs)
+    offer(merge, [sighting(1, 1), sighting(2, 2), sighting(2, 7)], runs)
 
     assert values(hourly.read(warehouse), "run_id", "row_no") == [(2, 2), (2, 7), (3, 3), (4, 4)]
-    assert warehouse.folders(hourly.table, ["20250301_10"]) == ten
+    assert_same_rows(warehouse.read(hourly.CSV_COPY), hourly.read(warehouse))
+    assert warehouse.folders(hourly.CSV_COPY, ["20250301_10"]) == ten
+    assert first_write in warehouse.folders(hourly.ROWS)
     assert values(hourly.read(warehouse, first=datetime(2025, 3, 1, 10, 5)), "run_id") == [(3,)]
     current = hourly.current(warehouse, datetime(2025, 3, 1, 11, 59))
     assert values(current, "run_id", "age_hours") == [(3, 1), (4, 2)]
