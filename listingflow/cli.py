@@ -1,14 +1,19 @@
-"""The command line. Every job takes an input and an output folder, and the options it needs."""
+"""The command line. Every job takes an input and an output, and the options it needs."""
 
 import argparse
+import importlib
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
 
 from listingflow.jobs import (
+    archive,
     basic_scrape,
     convert_records,
     detail_tracking,
+    export_table,
     fetch_pages,
     listing_etl,
     multi_keyword,
@@ -17,12 +22,33 @@ from listingflow.jobs import (
     publish_clean,
     raw_retention,
     reprocess_raw_files,
+    snapshots,
     streams,
     table_load,
     train_models,
 )
 from listingflow.session import build_session
-from listingflow.storage.formats import FILE_FORMATS
+from listingflow.sinks.daily import BY_RULE
+from listingflow.storage.formats import FILE_FORMATS, write_files
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def find_query(name: str) -> Query:
+    """The ready-made query with a name such as ``market.top_models``."""
+    module, _, function = name.partition(".")
+    try:
+        return getattr(importlib.import_module(f"listingflow.plans.{module}"), function)
+    except (ImportError, AttributeError):
+        raise argparse.ArgumentTypeError(f"there is no query {name!r}") from None
+
+
+def save_query(
+    spark: SparkSession, input_dir: str, output_dir: str, query: Query, file_format: str = "parquet"
+) -> None:
+    """Write the result of a ready-made query to a new folder."""
+    write_files(query(spark, input_dir), output_dir, file_format)
+
 
 JOBS: dict[str, Callable] = {
     "fetch-pages": fetch_pages.run,
@@ -30,7 +56,13 @@ JOBS: dict[str, Callable] = {
     "multi-keyword": multi_keyword.run,
     "detail-tracking": detail_tracking.run,
     "basic-scrape": basic_scrape.run,
+    "archive-runs": archive.by_run,
+    "archive-keywords": archive.by_keyword,
+    "hourly-snapshots": snapshots.hourly,
+    "daily-tables": snapshots.daily,
     "table-load": table_load.run,
+    "export-table": export_table.run,
+    "clean-runs": publish_clean.run_by_run,
     "publish-clean": publish_clean.run,
     "verify-clean": publish_clean.verify,
     "reprocess-raw-files": reprocess_raw_files.run,
@@ -41,15 +73,22 @@ JOBS: dict[str, Callable] = {
     "train-fair-price": train_models.train_fair_price,
     "train-condition": train_models.train_condition,
     "stream": streams.run,
+    "save-query": save_query,
 }
 
 # The option for each parameter that a job may have.
 OPTIONS = {
     "name": {"choices": streams.NAMES, "required": True, "help": "the stream to run"},
+    "query": {"type": find_query, "required": True, "help": "such as market.top_models"},
     "as_of": {"type": datetime.fromisoformat, "help": "the time of the run (default: now)"},
-    "until": {"type": datetime.fromisoformat, "help": "load only the runs started by this time"},
+    "until": {"type": datetime.fromisoformat, "help": "take only the runs started by this time"},
+    "since": {"type": date.fromisoformat, "help": "leave out listings loaded before this day"},
     "retention_days": {"type": int, "help": "for how many days raw snapshots are kept"},
+    "rule": {"choices": BY_RULE, "help": "what a later sighting does to a day's stored row"},
+    "table": {"help": "the name of the table in the database"},
+    "file_format": {"choices": FILE_FORMATS, "help": "the format to write"},
     "formats": {"nargs": "+", "choices": FILE_FORMATS, "help": "the formats to write"},
+    "csv_copy": {"action": "store_true", "help": "also keep one CSV folder per hour"},
     "packed": {"action": "store_true", "help": "the raw files are packed in Parquet"},
     "strict": {"action": "store_true", "help": "fail if verification fails"},
     "every": {"help": "keep running and look for files at this interval, such as '5 minutes'"},
@@ -64,7 +103,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = inspect.getdoc(job).partition("\n")[0].replace("``", "")
         command = commands.add_parser(name, help=summary, argument_default=argparse.SUPPRESS)
         command.add_argument("input", help="the folder to read")
-        command.add_argument("output", help="the folder to update")
+        command.add_argument("output", help="the folder to update, or a JDBC address to export to")
         parameters = inspect.signature(job).parameters
         for option in (option for option in OPTIONS if option in parameters):
             command.add_argument(f"--{option.replace('_', '-')}", **OPTIONS[option])

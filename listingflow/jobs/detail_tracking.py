@@ -1,9 +1,11 @@
 """The tracking job: harvest listings with their details into hourly snapshots and daily tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.jobs.pending import Work, pending_runs
+from listingflow.jobs.pending import pending_runs
 from listingflow.operators import daily, quality
 from listingflow.operators.details import enrich
 from listingflow.operators.harvest import DETAIL_RULES, harvest
@@ -33,33 +35,37 @@ REPORTS = Table(
 )
 
 
-def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def run(
+    spark: SparkSession, input_dir: str, output_dir: str, until: datetime | None = None
+) -> DataFrame:
     """Process every run that has pages and no report yet, and return all daily tables.
 
     Snapshots, daily tables and reports appear together, so a restart repeats no run.
     """
     warehouse = Warehouse(spark, output_dir)
     with warehouse.update() as update:
-        if work := pending_runs(warehouse.read(REPORTS), input_dir, "search_pages"):
-            batches = _harvest_batches(work)
+        if work := pending_runs(warehouse.read(REPORTS), input_dir, "search_pages", until):
+            pages = work.read("search_pages"), work.read("detail_pages")
+            batches = harvest_batches(*pages, work.runs)
             hourly.merge(update, batches, work.runs, csv_copy=True)
             journal = UPSERTED.merge(update, batches, work.runs)
-            update.append(REPORTS, _report(work.runs.select(*RUN), batches, journal))
+            update.append(REPORTS, report(work.runs, batches, journal))
     return UPSERTED.read(warehouse)
 
 
-def _harvest_batches(work: Work) -> DataFrame:
-    """Each run's typed rows, one per address, numbered by ``row_no``."""
-    listings = harvest(work.read("search_pages"), work.runs, DETAIL_RULES)
+def harvest_batches(search_pages: DataFrame, detail_pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each run's typed rows with their details, one per address, numbered by ``row_no``."""
     order = ["keyword", "item_no"]
-    distinct = first_per_key(listings, ["run_id", "url"], order)
+    distinct = first_per_key(harvest(search_pages, runs, DETAIL_RULES), ["run_id", "url"], order)
     numbered = number_rows(distinct, ["run_id"], order, "row_no")
-    return materialise(to_typed(enrich(numbered, work.read("detail_pages"))))
+    return materialise(to_typed(enrich(numbered, detail_pages)))
 
 
-def _report(runs: DataFrame, batches: DataFrame, journal: DataFrame) -> DataFrame:
+def report(runs: DataFrame, batches: DataFrame, journal: DataFrame) -> DataFrame:
+    """What each run found and changed. ``journal`` has all rows of the runs' days."""
     coverage = batches.groupBy("run_id").agg(*quality.detail_coverage())
     found = coverage.join(quality.values_per_run(batches, "location", "locations"), "run_id")
     outcomes = daily.merge_stats(daily.upsert_outcomes(journal), idle_runs=runs)
-    report = runs.join(found, "run_id", "left").join(outcomes, "run_id").fillna(0)
-    return report.withColumn("locations", F.coalesce("locations", F.array()))
+    figures = runs.select(*RUN).join(found, "run_id", "left").join(outcomes, "run_id").fillna(0)
+    listed = figures.withColumn("locations", F.coalesce("locations", F.array()))
+    return listed.select(*REPORTS.columns)

@@ -24,7 +24,13 @@ from listingflow.storage.warehouse import Update, Warehouse
 PROCESSED = published_tables("processed", RUN | CLEAN_LISTING, by_day("started_at"), ("run_id",))
 
 
-def run(spark: SparkSession, input_dir: str, output_dir: str, as_of: datetime) -> DataFrame:
+def run(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    as_of: datetime,
+    until: datetime | None = None,
+) -> DataFrame:
     """Process every run that has pages and is not finished yet, and return the listing table.
 
     All outputs appear together with the ledger entries, so a restart neither loses nor repeats a
@@ -32,7 +38,8 @@ def run(spark: SparkSession, input_dir: str, output_dir: str, as_of: datetime) -
     """
     warehouse = Warehouse(spark, output_dir)
     with warehouse.update() as update:
-        if work := pending_runs(warehouse.read(listing_table.LEDGER), input_dir, "search_pages"):
+        ledger = warehouse.read(listing_table.LEDGER)
+        if work := pending_runs(ledger, input_dir, "search_pages", until):
             _process(update, work.read("search_pages"), work.runs, as_of)
     return warehouse.read(listing_table.LISTINGS)
 

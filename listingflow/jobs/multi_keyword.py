@@ -42,6 +42,7 @@ def run(
     output_dir: str,
     as_of: datetime,
     retention_days: int = RETENTION_DAYS,
+    until: datetime | None = None,
 ) -> DataFrame:
     """Process every run that has pages and no report yet, and return the summary of all runs.
 
@@ -50,7 +51,7 @@ def run(
     warehouse = Warehouse(spark, output_dir)
     with warehouse.update() as update:
         reports = warehouse.read(REPORTS)
-        if work := pending_runs(reports, input_dir, "search_pages"):
+        if work := pending_runs(reports, input_dir, "search_pages", until):
             reports = reports.unionByName(_process(update, work.read("search_pages"), work.runs))
         started = F.col("started_at")
         stored = reports.where(F.col("route") == gate.UPLOAD)

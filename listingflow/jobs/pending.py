@@ -12,7 +12,7 @@ from listingflow.sources.tables import read_runs, read_table
 from listingflow.storage.scratch import materialise
 
 # The ids of at most this many runs, a few megabytes, are sent to every executor.
-_BROADCAST_RUNS = 500_000
+BROADCAST_RUNS = 500_000
 
 
 class Work(NamedTuple):
@@ -29,7 +29,7 @@ class Work(NamedTuple):
         parsed again. A large backfill needs most rows anyway, and gets all of them unshuffled.
         """
         rows = read_table(self.runs.sparkSession, self.input_dir, name)
-        if self.size > _BROADCAST_RUNS:
+        if self.size > BROADCAST_RUNS:
             return rows
         return rows.join(F.broadcast(self.runs.select("run_id")), "run_id", "left_semi")
 
@@ -39,7 +39,8 @@ def pending_runs(
 ) -> Work | None:
     """The logged runs that have rows in an input table but none in ``finished``, if there are any.
 
-    With ``until``, only the runs started by then.
+    With ``until``, only the runs started by then. A run is processed once, with the rows it has at
+    that moment, so this is how a schedule leaves out the runs that may still be delivering.
     """
     spark = finished.sparkSession
     runs = without_keys(read_runs(spark, input_dir), finished, ["run_id"])

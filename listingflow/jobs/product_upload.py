@@ -19,7 +19,7 @@ DOCUMENTS = Table(PROCESSED_AREA, FILE_ID | {"content": "variant"}, "json")
 
 
 def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Upload every snapshot and valid document in place of any with its key, and list both areas."""
+    """Upload every snapshot and valid document in place of any with its key; list both areas."""
     warehouse = Warehouse(spark, output_dir)
     files = read_table(spark, input_dir, "json_documents")
     documents = json_files.parse_documents(files)

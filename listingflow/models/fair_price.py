@@ -38,7 +38,8 @@ def prepare(listings: DataFrame) -> DataFrame:
 
 def train(examples: DataFrame) -> PipelineModel | None:
     """Fit the model to the ``train`` rows of :func:`prepare`; None if there are none."""
-    training = examples.where("data_split = 'train'").selectExpr("terms", "ln(price_numeric) AS label")
+    label = F.ln("price_numeric").alias("label")
+    training = examples.where("data_split = 'train'").select("terms", label)
     if training.isEmpty():
         return None
     stages = [

@@ -27,4 +27,6 @@ def publish(warehouse: Warehouse, table: Table, model: PipelineModel, report: Da
 def load(warehouse: Warehouse, table: Table) -> PipelineModel | None:
     """The current model of a report table, or None if none was published."""
     report = warehouse.read(table).first()
-    return None if report is None else PipelineModel.load(f"{warehouse.folder}/{report.model_folder}")
+    if report is None:
+        return None
+    return PipelineModel.load(f"{warehouse.folder}/{report.model_folder}")

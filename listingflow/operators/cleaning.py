@@ -104,6 +104,31 @@ def rejected_rows(
     return passed_over.unionByName(invalid.dropna(subset="reason"))
 
 
+def step_counts(rows: DataFrame, order: Sequence[str], batch: Sequence[str]) -> DataFrame:
+    """Per batch, how many rows each step of :func:`clean` removed, mended or flagged."""
+    is_complete = F.isnotnull("title") & F.isnotnull("url")
+    early = rows.groupBy(*batch).agg(
+        F.count("*").alias("initial_rows"),
+        F.count_if(~is_complete).alias("incomplete_rows"),
+        F.count_if(is_complete & F.isnull("location")).alias("locations_filled"),
+        F.count_if(is_complete & F.isnull("price")).alias("prices_filled"),
+    )
+    judged = with_models(flagged_sightings(rows, order, batch)).withColumn("defect", _defect())
+    late = judged.groupBy(*batch).agg(
+        F.count("*").alias("distinct_urls"),
+        F.count_if("is_price_outlier").alias("outliers_flagged"),
+        F.count_if(F.col("defect") == "invalid_url").alias("invalid_urls"),
+        F.count_if(F.col("defect") == "long_title").alias("long_titles"),
+        F.count_if(F.isnull("defect")).alias("final_rows"),
+    )
+    counts = early.join(late, [*batch], "left").fillna(0)
+    return counts.selectExpr(
+        *early.columns,
+        "initial_rows - incomplete_rows - distinct_urls AS duplicate_urls",
+        *late.drop(*batch, "distinct_urls").columns,
+    )
+
+
 def _flag_by_window(listings: DataFrame, batch: Sequence[str]) -> DataFrame:
     bounds = F.percentile("price_numeric", [*OUTLIER_BOUNDS.values()])
     bounded = with_amount(listings).withColumn("bounds", bounds.over(Window.partitionBy(*batch)))

@@ -17,8 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns of the same type, in either direction.
     """
-    links = edges.toDF("a", "b").where("a != b")
-    links = materialise(links.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
+    downward = edges.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    links = materialise(downward.where("node != root").distinct())
     while not _only_stars(links):
         links = materialise(_small_star(_large_star(links)))
     return links

@@ -19,11 +19,12 @@ def to_typed(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits, ahead of costly parsing.
+    """Give every core an even share of a scan with few splits, ahead of costly parsing.
 
-    A large input has splits enough and is not shuffled.
+    A large input has splits enough to even itself out, and is not shuffled. A stream's
+    micro-batches cannot be measured ahead and are taken to be small.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() * 2 > cores:
+    if not rows.isStreaming and rows.rdd.getNumPartitions() > 2 * cores:
         return rows
     return rows.repartition(cores)

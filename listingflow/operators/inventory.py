@@ -44,7 +44,7 @@ def newest_snapshots(objects: DataFrame) -> DataFrame:
 
 
 def is_expired(day: Column, as_of: datetime, retention_days: int = RETENTION_DAYS) -> Column:
-    """Whether the midnight that starts ``day`` is more than the retention period before ``as_of``."""
+    """Whether ``day`` began more than the retention period before ``as_of``."""
     cut_off = times.moment(as_of - timedelta(days=retention_days))
     return day.cast("date").cast("timestamp_ntz") < cut_off
 
@@ -52,7 +52,7 @@ def is_expired(day: Column, as_of: datetime, retention_days: int = RETENTION_DAY
 def retention_verdicts(
     objects: DataFrame, as_of: datetime, retention_days: int = RETENTION_DAYS
 ) -> DataFrame:
-    """``delete`` or ``keep`` for each raw snapshot by the date in its name; ``skip`` without one."""
+    """``delete`` or ``keep`` for each raw snapshot by the date in its name, else ``skip``."""
     name = F.substring_index("object_key", "/", -1)
     snapshots = objects.where(F.col("object_key").startswith(RAW_FOLDER) & name.contains(RAW_NAME))
     stamp = F.replace(F.replace(name, F.lit(RAW_NAME)), F.lit(RAW_EXTENSION))

@@ -14,6 +14,7 @@ from listingflow.jobs import (
     reprocess_raw_files,
 )
 from listingflow.plans import AS_OF
+from listingflow.sources.tables import table_path
 from listingflow.storage.scratch import scratch_folder
 
 
@@ -37,9 +38,11 @@ def basic_scrape_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return basic_scrape.run(spark, data_dir, scratch_folder(spark, "basic-scrape"))
 
 
-def reprocess_raw_files_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def reprocess_raw_files_job(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Rebuild and verify the processed layer from the raw CSV snapshots; returns its rows."""
-    raw_dir, output_dir = f"{data_dir}/raw_files.parquet", scratch_folder(spark, "reprocess")
+    raw_dir, output_dir = table_path(data_dir, "raw_files"), scratch_folder(spark, "reprocess")
     return reprocess_raw_files.run(spark, raw_dir, output_dir, as_of, packed=True)
 
 
@@ -49,7 +52,8 @@ def product_upload_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PRODUCT_UPLOAD_JOB_SQL = """
-SELECT 'raw-data' AS area, file_key AS object_key, count(*) AS records FROM product_rows GROUP BY ALL
+SELECT 'raw-data' AS area, file_key AS object_key, count(*) AS records
+FROM product_rows GROUP BY ALL
 UNION ALL
 SELECT 'processed-data', object_key, coalesce(json_array_length(content, '$.items'), 0)::BIGINT
 FROM (SELECT object_key, try_cast(body AS JSON) AS content FROM json_documents)

@@ -136,7 +136,8 @@ WITH RECURSIVE trims AS (
     FROM ({CLEAN_LISTINGS_SQL}) WHERE price_numeric IS NOT NULL GROUP BY phone_model
     UNION ALL
     SELECT phone_model,
-           [x FOR x IN amounts IF x BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)] AS inside,
+           [x FOR x IN amounts IF x BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)]
+               AS inside,
            offered, rounds + 1
     FROM (SELECT *, list_aggr(amounts, 'quantile_cont', 0.25) AS q1,
                  list_aggr(amounts, 'quantile_cont', 0.75) AS q3 FROM trims)

@@ -10,8 +10,9 @@ from listingflow.storage.scratch import scratch_folder
 
 
 def fair_price_model(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """A learned fair price for every clean listing, to price those without one and show bargains."""
-    return train_models.train_fair_price(spark, data_dir, scratch_folder(spark, "fair-price"), as_of)
+    """A learned fair price for every clean listing, to fill gaps and to show bargains."""
+    output_dir = scratch_folder(spark, "fair-price")
+    return train_models.train_fair_price(spark, data_dir, output_dir, as_of)
 
 
 def predict_condition(spark: SparkSession, data_dir: str) -> DataFrame:

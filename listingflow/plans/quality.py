@@ -4,10 +4,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listingflow.jobs import publish_clean
-from listingflow.operators import cleaning, quality
+from listingflow.jobs import detail_tracking, publish_clean
+from listingflow.operators import cleaning, daily, quality
+from listingflow.operators.keyed import with_keys
 from listingflow.plans import AS_OF
-from listingflow.plans.cleaning import CLEAN_EACH_RUN_SQL, CLEAN_LISTINGS_SQL, SIGHTINGS_SQL
+from listingflow.plans.cleaning import (
+    CLEAN_EACH_RUN_SQL,
+    CLEAN_LISTINGS_SQL,
+    DERIVED_COLUMNS_SQL,
+    SIGHTINGS_SQL,
+)
+from listingflow.schemas import ROW_ID
 from listingflow.sinks.reports import CLEANING_COUNTS, RUN_QUALITY, VERIFICATION_FIGURES
 from listingflow.sources.tables import read_runs, read_sightings, read_table
 from listingflow.storage.scratch import materialise
@@ -69,10 +76,51 @@ GROUP BY schedule_id
 """
 
 
-def quality_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def cleaning_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each cleaning step did to every run, to show where a scraper's rows are lost."""
+    rows = read_sightings(spark, data_dir).select(*ROW_ID, "url", "title", "price", "location")
+    return cleaning.step_counts(rows, ["row_no"], batch=["run_id"])
+
+
+CLEANING_STEPS_SQL = f"""
+WITH ranked AS (
+    SELECT *, title IS NOT NULL AND url IS NOT NULL AS complete,
+           complete AND row_number() OVER (PARTITION BY run_id, url, complete ORDER BY row_no) = 1
+               AS kept,
+           contains(url, 'market.example/marketplace/item/') AS on_site
+    FROM ({DERIVED_COLUMNS_SQL})
+), bounded AS (
+    SELECT *, quantile_cont(price_numeric, [0.01, 0.99]) FILTER (kept) OVER (PARTITION BY run_id)
+               AS bounds
+    FROM ranked
+)
+SELECT run_id, count(*) AS initial_rows, count(*) FILTER (NOT complete) AS incomplete_rows,
+       count(*) FILTER (complete AND location IS NULL) AS locations_filled,
+       count(*) FILTER (complete AND price IS NULL) AS prices_filled,
+       count(*) FILTER (complete AND NOT kept) AS duplicate_urls,
+       count(*) FILTER (
+           kept AND price_numeric NOT BETWEEN round(bounds[1], 4) AND round(bounds[2], 4))
+           AS outliers_flagged,
+       count(*) FILTER (kept AND NOT on_site) AS invalid_urls,
+       count(*) FILTER (kept AND on_site AND length(title_clean) >= 200) AS long_titles,
+       count(*) FILTER (kept AND on_site AND length(title_clean) < 200) AS final_rows
+FROM bounded GROUP BY run_id
+"""
+
+
+def tracking_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the tracking job would report for every run with pages, without storing anything."""
+    pages = read_table(spark, data_dir, "search_pages")
+    runs = with_keys(read_runs(spark, data_dir), pages, ["run_id"])
+    details = read_table(spark, data_dir, "detail_pages")
+    batches = detail_tracking.harvest_batches(pages, details, runs)
+    return detail_tracking.report(runs, batches, daily.assign_days(batches, runs))
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaning report of every run, written as JSON and read back."""
-    sightings = read_sightings(spark, data_dir)
-    cleaned = cleaning.clean(sightings, as_of, ["row_no"], batch=["run_id"])
+    sightings = read_sightings(spark, data_dir).select(*ROW_ID, "url", "title", "price", "location")
+    cleaned = cleaning.standardise(cleaning.flagged_sightings(sightings, ["row_no"], ["run_id"]))
     cleaned = materialise(cleaned.select("run_id", *quality.DESCRIBED_COLUMNS))
     described = quality.describe(quality.count_rows(sightings, ["run_id"]), cleaned, ["run_id"])
     warehouse = Warehouse.scratch(spark)

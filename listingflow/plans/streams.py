@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from listingflow.operators.ingest import to_typed
 from listingflow.plans import AS_OF
 from listingflow.plans.cleaning import DERIVED_COLUMNS_SQL, SIGHTINGS_SQL
+from listingflow.schemas import LISTING
 from listingflow.sinks import hourly
 from listingflow.sinks.daily import UPSERTED
 from listingflow.sinks.listing_table import LISTINGS
 from listingflow.sinks.raw_files import RECORDS
 from listingflow.sources.tables import read_table, watch_table
-from listingflow.storage.scratch import scratch_folder
+from listingflow.storage.scratch import temporary_folder
 from listingflow.storage.warehouse import Warehouse
 from listingflow.streaming import (
     detail_matches,
@@ -33,6 +34,8 @@ from listingflow.streaming import (
 from listingflow.streaming.replay import deliver
 from listingflow.streaming.runner import StreamJob
 
+_Job = Callable[..., StreamJob]
+
 _ARRIVAL_TIMES = {
     "raw_files": "landed_at",
     "raw_listings": "landed_at",
@@ -43,13 +46,13 @@ _ARRIVAL_TIMES = {
 
 def stream_ingest_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the raw files that passed the gate as they landed, each appended once."""
-    return _replay(spark, data_dir, raw_files.ingest, "raw_files").read(RECORDS)
+    return _replay_files(spark, data_dir, raw_files.ingest).read(RECORDS)
 
 
 def stream_clean_and_load(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The listing table after each raw file was cleaned and upserted as it landed."""
     job = partial(raw_files.clean_and_load, as_of=as_of)
-    return _replay(spark, data_dir, job, "raw_files").read(LISTINGS)
+    return _replay_files(spark, data_dir, job).read(LISTINGS)
 
 
 def stream_hourly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +69,8 @@ def stream_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """One announcement per listing, made when it first arrived."""
-    return _replay_sightings(spark, data_dir, first_seen.announce).read(first_seen.ANNOUNCEMENTS)
+    table = first_seen.ANNOUNCEMENTS
+    return _replay_sightings(spark, data_dir, first_seen.announce, *table.columns).read(table)
 
 
 STREAM_FIRST_SEEN_SQL = f"""
@@ -78,7 +82,9 @@ QUALIFY row_number() OVER (PARTITION BY url ORDER BY landed_at, run_id, row_no)
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sightings per keyword and hour of scrape time, counted as they arrived."""
-    return _replay_sightings(spark, data_dir, hourly_counts.count_hourly).read(hourly_counts.COUNTS)
+    fields = ("scraped_at", "keyword", "price")
+    warehouse = _replay_sightings(spark, data_dir, hourly_counts.count_hourly, *fields)
+    return warehouse.read(hourly_counts.COUNTS)
 
 
 STREAM_HOURLY_COUNTS_SQL = f"""
@@ -90,7 +96,8 @@ FROM (SELECT DISTINCT * FROM ({DERIVED_COLUMNS_SQL})) WHERE scraped_at IS NOT NU
 
 def stream_landing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that reached the store in each hour and how many were unusable, to spot outages."""
-    warehouse = _replay_sightings(spark, data_dir, landing_counts.count_landings)
+    fields = ("title", "url", "scraped_at")
+    warehouse = _replay_sightings(spark, data_dir, landing_counts.count_landings, *fields)
     return warehouse.read(landing_counts.LANDINGS)
 
 
@@ -104,7 +111,9 @@ FROM ({SIGHTINGS_SQL}) GROUP BY ALL
 
 def stream_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each time a listing arrived with a lower price than its last known one."""
-    return _replay_sightings(spark, data_dir, price_drops.alert_on_drops).read(price_drops.ALERTS)
+    fields = ("url", "scraped_at", "price")
+    warehouse = _replay_sightings(spark, data_dir, price_drops.alert_on_drops, *fields)
+    return warehouse.read(price_drops.ALERTS)
 
 
 STREAM_PRICE_DROPS_SQL = f"""
@@ -124,28 +133,28 @@ FROM accepted QUALIFY new_price < old_price
 
 def stream_match_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing link with its detail page, if one came within the hour."""
-    job = detail_matches.match_details
-    warehouse = _replay(spark, data_dir, job, "search_pages", "detail_pages")
-    return warehouse.read(detail_matches.MATCHES)
+    pages = {name: read_table(spark, data_dir, name) for name in ("search_pages", "detail_pages")}
+    return _replay(spark, detail_matches.match_details, **pages).read(detail_matches.MATCHES)
+
+
+def _replay_files(spark: SparkSession, data_dir: str, job: _Job) -> Warehouse:
+    return _replay(spark, job, raw_files=read_table(spark, data_dir, "raw_files"))
 
 
-def _replay_sightings(
-    spark: SparkSession, data_dir: str, job: Callable[[DataFrame], StreamJob]
-) -> Warehouse:
-    return _replay(spark, data_dir, lambda raw: job(to_typed(raw)), "raw_listings")
+def _replay_sightings(spark: SparkSession, data_dir: str, job: _Job, *fields: str) -> Warehouse:
+    """If the job reads only some ``fields`` of a listing, the others are not copied."""
+    unread = LISTING.keys() - fields if fields else ()
+    rows = read_table(spark, data_dir, "raw_listings").drop(*unread)
+    return _replay(spark, lambda raw: job(to_typed(raw)), raw_listings=rows)
 
 
-def _replay(
-    spark: SparkSession, data_dir: str, job: Callable[..., StreamJob], *tables: str
-) -> Warehouse:
+def _replay(spark: SparkSession, job: _Job, **tables: DataFrame) -> Warehouse:
     """Feed the tables to ``job``, one stream each, and return the warehouse that it filled."""
-    warehouse, landing = Warehouse.scratch(spark), scratch_folder(spark, "landing")
-    deliveries = (
-        deliver(read_table(spark, data_dir, name), _ARRIVAL_TIMES[name], f"{landing}/{name}")
-        for name in tables
-    )
-    stream = None
-    for _ in zip_longest(*deliveries):
-        stream = stream or job(*(watch_table(spark, f"{landing}/{name}", name) for name in tables))
-        stream.catch_up(warehouse.folder)
+    warehouse = Warehouse.scratch(spark)
+    with temporary_folder(spark) as landing:
+        folders = {name: f"{landing}/{name}" for name in tables}
+        deliveries = (deliver(tables[name], _ARRIVAL_TIMES[name], folders[name]) for name in tables)
+        for _ in zip_longest(*deliveries):
+            streams = (watch_table(spark, folders[name], name) for name in tables)
+            job(*streams).catch_up(warehouse.folder)
     return warehouse

@@ -54,11 +54,7 @@ def read(
     warehouse: Warehouse, first: datetime = datetime.min, last: datetime = datetime.max
 ) -> DataFrame:
     """The snapshots from the hour of ``first`` to that of ``last``. Only their days are opened."""
-    days = [
-        day
-        for day in warehouse.partitions(INDEX)
-        if first.date() <= datetime.strptime(day, "%Y%m%d").date() <= last.date()
-    ]
+    days = warehouse.days(INDEX, first.date(), last.date())
     first_hour = times.hour_start(times.moment(first))
     hours = F.col("snapshot_hour").between(first_hour, times.moment(last))
     rows, winners = (warehouse.read(table, days).where(hours) for table in (ROWS, INDEX))

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,13 +28,18 @@ def materialise(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder, visible to every executor, that is removed when the block ends."""
+    return Folder.temporary(spark, _checkpoint_folder(spark))
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Keep the tables materialised inside the block only until it ends.
 
     Without this, a stream that runs for months would leave the tables of every micro-batch behind.
     """
-    with Folder.temporary(spark, _checkpoint_folder(spark)) as folder:
+    with temporary_folder(spark) as folder:
         outer = _tables_folder.set(folder)
         try:
             yield

@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from datetime import date
 from functools import reduce
 from typing import NamedTuple
 
@@ -53,6 +54,10 @@ class Warehouse:
         """The sorted labels of a table's stored partitions; none if it was never written."""
         return sorted(self._manifest()["tables"].get(table.name, {}))
 
+    def days(self, table: Table, first: date = date.min, last: date = date.max) -> list[str]:
+        """The stored partitions from one day to another, of a table partitioned by day."""
+        return [day for day in self.partitions(table) if first <= date.fromisoformat(day) <= last]
+
     def folders(self, table: Table, partitions: Iterable[str] | None = None) -> list[str]:
         """The folders that currently hold a table, or only the given partitions of it."""
         stored = self._manifest()["tables"].get(table.name, {})

@@ -44,7 +44,7 @@ def _match(update: Update, batch: DataFrame) -> None:
     first_run, last_run = news.agg(F.min("run_id"), F.max("run_id")).first()
 
     def stored(table: Table) -> DataFrame:
-        """The range of run ids lets Parquet skip the files of runs that are long over."""
+        """Where run ids grow with time, their range lets Parquet skip the runs long over."""
         recent = update.warehouse.read(table).where(F.col("run_id").between(first_run, last_run))
         return with_keys(recent, news, [*_LINK])
 
@@ -57,4 +57,7 @@ def _match(update: Update, batch: DataFrame) -> None:
     candidates = attach(stored(FETCHES).unionByName(new_fetches), links, [*_LINK])
     timely = candidates.where(f"fetched_at BETWEEN first_seen AND first_seen + {MATCH_WINDOW}")
     best = last_per_key(timely, [*_LINK], ["fetched_at", "fetch_id"]).select(*_LINK, *_FETCH)
-    update.merge(MATCHES, links.join(best, [*_LINK], "left"), [*_LINK], replacing=outdated)
+
+    days = MATCHES.partitions_of(outdated)
+    others = update.warehouse.read(MATCHES, days).join(outdated, [*_LINK], "left_anti")
+    update.replace(MATCHES, others.unionByName(links.join(best, [*_LINK], "left")), days)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listingflow.operators.keyed import hash_first
 from listingflow.schemas import ROW_ID
 from listingflow.storage.table import Table
 from listingflow.storage.warehouse import Update
@@ -29,7 +30,7 @@ def announce(sightings: DataFrame) -> StreamJob:
     listing that returns after any gap must not be announced again.
     """
     batched = sightings.dropna(subset=["title", "url"]).withColumn("batch", F.current_timestamp())
-    firsts = batched.groupBy("url").agg(
+    firsts = batched.groupBy(*hash_first(["url"])).agg(
         F.min(F.struct(*ARRIVAL_ORDER, "scraped_at", "title", "price", "keyword")).alias("first"),
         (F.min("batch") == F.max("batch")).alias("is_new"),
     )

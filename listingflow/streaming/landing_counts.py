@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.functions import times
+from listingflow.operators.keyed import last_per_key
 from listingflow.storage.table import Table
 from listingflow.storage.warehouse import Update
 from listingflow.streaming.runner import StreamJob
@@ -34,4 +35,6 @@ def count_landings(sightings: DataFrame, disorder: str = "1 day") -> StreamJob:
 
 
 def _replace_hours(update: Update, counts: DataFrame) -> None:
-    update.merge(LANDINGS, counts, ["landed_hour"])
+    """An hour's count only grows, so its greatest is its newest."""
+    versions = update.warehouse.read(LANDINGS).unionByName(counts.select(*LANDINGS.columns))
+    update.replace(LANDINGS, last_per_key(versions, ["landed_hour"], ["sightings"]))

@@ -28,16 +28,19 @@ def alert_on_drops(sightings: DataFrame) -> StreamJob:
     are kept in a table: per-key stream state would hand all sightings of a promoted listing to one
     task, whereas the running maximum used here can be computed in slices.
     """
-    rows = with_amount(sightings).select(*ARRIVAL_ORDER, *KNOWN_PRICES.columns).dropna()
+    rows = with_amount(sightings).select(*ARRIVAL_ORDER, *KNOWN_PRICES.columns)
     return StreamJob("price_drops", rows, _track_prices)
 
 
-def _track_prices(update: Update, rows: DataFrame) -> None:
+def _track_prices(update: Update, batch: DataFrame) -> None:
+    rows = materialise(batch.dropna())
     known = materialise(with_keys(update.warehouse.read(KNOWN_PRICES), rows, ["url"]))
     # A known price has no arrival columns, and nulls sort first, so it opens its listing's series.
     series = rows.unionByName(known, allowMissingColumns=True)
     newest = first_per_key(series, ["url"], [F.desc("scraped_at"), *ARRIVAL_ORDER])
-    update.merge(KNOWN_PRICES, newest, ["url"], replacing=known)
+    days = KNOWN_PRICES.partitions_of(known)
+    others = update.warehouse.read(KNOWN_PRICES, days).join(known, "url", "left_anti")
+    update.replace(KNOWN_PRICES, others.unionByName(newest.drop(*ARRIVAL_ORDER)), days)
 
     is_accepted = F.expr("latest_before IS NULL OR scraped_at > latest_before")
     scanned = (

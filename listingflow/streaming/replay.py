@@ -11,7 +11,7 @@ DELIVERIES = 3
 
 
 def deliver(rows: DataFrame, arrival: str, folder: str, count: int = DELIVERIES) -> Iterator[int]:
-    """Copy ``rows`` into ``folder`` in ``count`` deliveries of about equal size, pausing after each.
+    """Copy ``rows`` into ``folder`` in ``count`` deliveries of like size, pausing after each.
 
     Deliveries are consecutive ranges of the time column ``arrival``, so rows with equal times stay
     together. Each is written in parallel, as any number of Parquet files.

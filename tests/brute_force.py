@@ -21,7 +21,9 @@ from tests.support import load_table
 AS_OF = datetime(2025, 4, 15, 12)
 MISSING = (None, "", "N/A", "null", "None")
 SPACES = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in "\x1c\x1d\x1e\x1f")
-CARD_COLUMNS = "title price location url image_url scraped_at keyword search_location radius_km".split()
+CARD_COLUMNS = (
+    "title price location url image_url scraped_at keyword search_location radius_km"
+).split()
 LISTING_COLUMNS = [*CARD_COLUMNS, "condition", "description"]
 TRACKED = ["title", "price", "location", "condition", "description", "image_url"]
 THAI_PLACES = ["กรุงเทพ", "bangkok", "เชียงใหม่", "ภูเก็ต"]
@@ -125,11 +127,12 @@ def load(batches):
     table = {}
     for time, rows in batches:
         for row in sorted(rows, key=itemgetter("url")):
-            narrow = max(len(row[name] or "") for name in ("phone_model", "price", "price_category"))
+            narrow = max(len(row[n] or "") for n in ("phone_model", "price", "price_category"))
             wide = max(len(row[n] or "") for n in ("location_clean", "keyword", "search_location"))
             amount = row["price_numeric"]
             if narrow <= 50 and wide <= 100 and (amount or 0) < 1e8:
-                stored = table.setdefault(row["url"], row | {"id": len(table) + 1, "created_at": time})
+                as_new = row | {"id": len(table) + 1, "created_at": time}
+                stored = table.setdefault(row["url"], as_new)
                 stored["price_numeric"] = None if amount is None else Decimal(f"{amount:.2f}")
                 stored["scraped_at"] = row["scraped_at"]
     return list(table.values())
@@ -183,7 +186,8 @@ class TreeBuilder(HTMLParser):
 
     def handle_data(self, data):
         children = self.current.children
-        children.append(children.pop() + data if children and isinstance(children[-1], str) else data)
+        follows_text = children and isinstance(children[-1], str)
+        children.append(children.pop() + data if follows_text else data)
 
     def handle_comment(self, data):
         self.current.children.append("")
@@ -238,10 +242,11 @@ def find_condition(html):
     spans = list(tree(html).find("span"))
     leaves = [span for span in spans if span.is_leaf]
     label = first(leaf for leaf in leaves if "condition" in leaf.text.lower())
+    named = (leaf for word in PHRASES for leaf in leaves if word in leaf.text.lower())
     preview = meta(html, "property", "og:description")
     found = [
         *((after.text, "label") for span, after in zip(spans, spans[1:]) if span is label),
-        *((leaf.text, "keyword") for word in PHRASES for leaf in leaves if word in leaf.text.lower()),
+        *((leaf.text, "keyword") for leaf in named),
         *((word, "meta") for word in ("New", "Used", "ใหม่", "มือสอง") if word in preview),
     ]
     return first(found) or (None, None)
@@ -324,8 +329,9 @@ def scroll_yield(data_dir):
 
 
 def extract_conditions(data_dir):
+    names = ("condition", "found_by")
     return [
-        pick(page, "fetch_id", "url") | dict(zip(("condition", "found_by"), find_condition(page["html"])))
+        pick(page, "fetch_id", "url") | dict(zip(names, find_condition(page["html"])))
         for page in complete_pages(data_dir, "detail_pages")
     ]
 
@@ -439,15 +445,37 @@ def listing_etl_job(data_dir):
     return load((run["started_at"], clean(batches[run["run_id"]])) for run in runs)
 
 
-def detail_tracking_job(data_dir):
-    batches, tables = group(map(typed, enrich_with_details(data_dir)), "run_id"), {}
+def track(data_dir):
+    """The daily tables and the run reports after taking the runs one by one."""
+    batches = group(map(typed, enrich_with_details(data_dir)), "run_id")
+    tables, reports = defaultdict(dict), []
     for run in runs_with_pages(data_dir):
-        day = run["started_at"].date()
-        for row in firsts(batches[run["run_id"]], "url"):
-            stored = tables.get((day, row["url"]))
-            if row["url"] is not None and (stored is None or changes(stored, row)):
-                tables[day, row["url"]] = {"snapshot_day": day} | pick(row, "run_id", *LISTING_COLUMNS)
-    return list(tables.values())
+        day, rows = run["started_at"].date(), firsts(batches[run["run_id"]], "url")
+        table, outcomes = tables[day], {"new_items": 0, "updated_items": 0, "unchanged_items": 0}
+        for row in (row for row in rows if row["url"] is not None):
+            stored = table.get(row["url"])
+            if stored and not changes(stored, row):
+                outcomes["unchanged_items"] += 1
+                continue
+            outcomes["updated_items" if stored else "new_items"] += 1
+            table[row["url"]] = {"snapshot_day": day} | pick(row, "run_id", *LISTING_COLUMNS)
+        found = {
+            "total_items": len(rows),
+            "with_condition": sum(row["condition"] is not None for row in rows),
+            "with_description": sum(row["description"] is not None for row in rows),
+            "locations": sorted({row["location"] for row in rows} - {None}),
+            "daily_total": len(table),
+        }
+        reports.append(pick(run, "run_id", "started_at") | found | outcomes)
+    return [row for table in tables.values() for row in table.values()], reports
+
+
+def detail_tracking_job(data_dir):
+    return track(data_dir)[0]
+
+
+def tracking_report(data_dir):
+    return track(data_dir)[1]
 
 
 # Files
@@ -463,7 +491,8 @@ def parse_csv(file):
             named = dict(zip(header, fields))
             row = typed({name: named.get(name) for name in LISTING_COLUMNS})
             radius = re.fullmatch(r"([0-9]{1,9})(\.0)?", row["radius_km"] or "")
-            row |= {"radius_km": radius and int(radius[1]), "scraped_at": read_time(row["scraped_at"])}
+            row["radius_km"] = radius and int(radius[1])
+            row["scraped_at"] = read_time(row["scraped_at"])
             rows.append({"object_key": file["object_key"], "record_no": record_no} | row)
     return header, rows
 
@@ -499,7 +528,8 @@ def gate_raw_files(data_dir):
 
 
 def stream_ingest_raw_files(data_dir):
-    passed = (f for f in load_table(data_dir, "raw_files") if judge(f)["route"] == "upload_to_storage")
+    files = load_table(data_dir, "raw_files")
+    passed = (file for file in files if judge(file)["route"] == "upload_to_storage")
     return [row for file in passed for row in parse_csv(file)[1]]
 
 

@@ -9,7 +9,7 @@ from listingflow.operators.skew import GROUP_LIMIT_SETTING
 from listingflow.session import build_session
 from listingflow.storage.warehouse import Warehouse
 from tests import odd_tables
-from tests.support import write_tables
+from tests.support import session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -65,8 +65,5 @@ def warehouse(spark, tmp_path) -> Warehouse:
 def tiny_slices(spark):
     """Treat every group of more than two rows as oversized, and keep its slices apart."""
     settings = {GROUP_LIMIT_SETTING: "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with session_settings(spark, settings):
+        yield

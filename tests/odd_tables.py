@@ -92,7 +92,7 @@ def build(seed: int = 7) -> dict[str, list[dict]]:
         "product_rows": _with_copies(rng, [_product(rng) for _ in range(80)]),
         "json_documents": _files(DOCUMENTS),
         "json_exports": _files(EXPORTS),
-        "store_buckets": [{"bucket_name": name, "created_at": STARTS[0]} for name in ("a", "A", "b")],
+        "store_buckets": [{"bucket_name": name, "created_at": STARTS[0]} for name in "aAb"],
         "store_objects": [
             {"bucket_name": bucket, "object_key": key, "size_bytes": size, "modified_at": STARTS[0]}
             for bucket in ("a", "unlisted")
@@ -169,14 +169,17 @@ def _card(rng):
     path = rng.choice(URLS[:8]).removeprefix(SITE)
     href = rng.choice([path, path + "?a=1&amp;b=2", SITE + path, "?next=" + path, "/help"])
     title = escape(rng.choice([*TITLES, "abc", "", "None", "null", "pick up in Bangkok"]))
-    price, place = escape(rng.choice(PRICES)), rng.choice([*PLACES, "ภูเก็ต", "Phuket", "ChiangMai"])
+    price = escape(rng.choice(PRICES))
+    place = rng.choice([*PLACES, "ภูเก็ต", "Phuket", "ChiangMai"])
     link = f'<a href="{href}"><img alt="a > b" src="p.jpg?x=1&amp;y"><span>{title}</span></a>'
     return rng.choice(
         [
             *[f"<div>{link}<span>{price}</span><span>{place}</span></div>"] * 5,
-            f"<article>{link}<div><span><b>{place}</b> !</span><span><i>{price}</i></span></div></article>",
+            f"<article>{link}<div><span><b>{place}</b> !</span>"
+            f"<span><i>{price}</i></span></div></article>",
             f"<div><a href='{href}'><img data-src='x'></a>{link}<span>&#3647;1 < 2</span></div>",
-            f'<DIV><A data-href="x" HREF = "{href}"><SPAN> a <br/> <!-- c -->b {title}</SPAN></A></DIV>',
+            f'<DIV><A data-href="x" HREF = "{href}">'
+            f"<SPAN> a <br/> <!-- c -->b {title}</SPAN></A></DIV>",
             f"<section>{link}<span><span>{price}</span> <span>{place}</span></span></section>",
             f"<div></b>{link}<span>{price}<p>unclosed</div>",
             f"<!-- <div>{link}</div> --><script>var row = '{link}';</script>",
@@ -215,7 +218,7 @@ def _detail_page(rng, fetch_id):
         f"<p>Please SHARE {'this ' * 12}</p>",
         f"<div><style>p {{}}</style>{'styled ' * 12}</div>",
     ]
-    head, body = (rng.sample(pool, rng.randrange(limit)) for pool, limit in ((heads, 2), (parts, 5)))
+    head, body = rng.sample(heads, rng.randrange(2)), rng.sample(parts, rng.randrange(5))
     return {
         "fetch_id": fetch_id,
         "run_id": rng.choice(RUN_IDS),
@@ -227,7 +230,8 @@ def _detail_page(rng, fetch_id):
 
 def _raw_files(rng):
     nine = "title price location url image_url scraped_at keyword search_location radius_km".split()
-    bodies = [None, "", "\n", "\ufeff", "title,url\n", 'title\n""\n \n\nx', "\r\n\ntitle,url\r\na,\r\n,"]
+    bodies = [None, "", "\n", "\ufeff", "title,url\n"]
+    bodies += ['title\n""\n \n\nx', "\r\n\ntitle,url\r\na,\r\n,"]
     for _ in range(30):
         header = rng.choice([nine, nine, [*nine, "condition", "description"], nine[1:], nine[:3]])
         header = rng.choice([header, header[::-1], [*header, "Title"]])
@@ -262,8 +266,10 @@ _INVALID_JSON = [None, "", " ", "failed", "null", "7", '"text"', "{'items': []}"
 DOCUMENTS = [
     *_INVALID_JSON,
     '{"metadata": {"created_at": "2025-03-09T02:30:00.5", "source": "", "version": "2.10", "x": 1},'
-    '\n "items": [{"id": 1, "value": "caf\\u00e9 \\"ไม้\\"\\n🙂"}, {"id": 1}, {"id": null}, null, {}]}',
-    ' \n{"items": [{"id": 9223372036854775807, "value": "N/A"}], "metadata": {"created_at": "now"}}',
+    '\n "items": [{"id": 1, "value": "caf\\u00e9 \\"ไม้\\"\\n🙂"},'
+    ' {"id": 1}, {"id": null}, null, {}]}',
+    ' \n{"items": [{"id": 9223372036854775807, "value": "N/A"}],'
+    ' "metadata": {"created_at": "now"}}',
     '{"items": [{"id": 1}], "metadata": null}',
     '{"items": [{"id": 1}]',
     '{"items": [{"id": 1}]} trailing',

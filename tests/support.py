@@ -1,7 +1,8 @@
 """Helpers for building input and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -23,6 +24,18 @@ _ARROW_TYPES = {
 }
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
+    """Change settings that have their default value, until the block ends."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def frame(spark: SparkSession, columns: Columns, rows: Iterable[dict | tuple]) -> DataFrame:
     """A DataFrame of tuples, or of dictionaries whose absent columns are null."""
     return spark.createDataFrame(_arrow_table(columns, rows), ddl(columns))

@@ -69,4 +69,5 @@ def test_the_job_fetches_each_valid_search_and_wanted_detail_once(spark, tmp_pat
     expected = [(1, "search", 4, 0), (1, "detail", 2, 0), (3, "search", 2, 0)]
     assert_same_rows(counts, [dict(zip(counts.columns, row)) for row in expected])
     assert read_table(spark, output, "search_pages").select("page_id").distinct().count() == 6
-    assert {page.url for page in read_table(spark, output, "detail_pages").collect()} == {url(1), url(2)}
+    details = read_table(spark, output, "detail_pages").collect()
+    assert {page.url for page in details} == {url(1), url(2)}

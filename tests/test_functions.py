@@ -131,7 +131,8 @@ def test_times_must_be_whole_and_real(spark):
         "2025-03-01 00:00:00+07:00": None,
     }
     check(spark, times.parse_time, cases)
-    check(spark, times.parse_day_stamp, {"20240229": date(2024, 2, 29), "20250229": None, "2025": None})
+    stamps = {"20240229": date(2024, 2, 29), "20250229": None, "2025": None}
+    check(spark, times.parse_day_stamp, stamps)
 
 
 def test_ages_are_rounded_down(spark):

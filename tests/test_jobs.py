@@ -1,6 +1,7 @@
 """What the batch jobs store, and how they restart."""
 
 import csv
+import inspect
 import json
 from datetime import datetime
 from pathlib import Path
@@ -15,6 +16,7 @@ from listingflow.jobs import (
     detail_tracking,
     listing_etl,
     multi_keyword,
+    pending,
     product_etl,
     product_upload,
     publish_clean,
@@ -24,6 +26,7 @@ from listingflow.jobs import (
 )
 from listingflow.operators import quality
 from listingflow.plans.listing_table import TABLE_UPSERT_SQL
+from listingflow.plans.market import TOP_LOCATIONS_SQL
 from listingflow.sinks import hourly, listing_table, quarantine, raw, reports
 from listingflow.storage.folder import Folder
 from tests.rows import AS_OF, result_html, run, search_page, sighting, url
@@ -53,15 +56,16 @@ DETAIL_PAGE = {
 @pytest.fixture
 def inputs(tmp_path):
     """The input folder after the first run, and after all four."""
+    others = {"scrape_runs": RUNS, "detail_pages": [DETAIL_PAGE]}
     return [
-        write_tables(tmp_path / name, scrape_runs=RUNS, search_pages=pages, detail_pages=[DETAIL_PAGE])
+        write_tables(tmp_path / name, search_pages=pages, **others)
         for name, pages in {"early": PAGES[:1], "late": PAGES}.items()
     ]
 
 
 @pytest.fixture
 def run_with_restarts(spark, warehouse, inputs, monkeypatch):
-    """Run a job on the early input; stop it just before it publishes the rest; run it twice more."""
+    """Run a job on the early input; stop it before it publishes the rest; run it twice more."""
 
     def stop(*_):
         raise InterruptedError
@@ -99,7 +103,8 @@ def test_listing_etl_stores_every_layer_once(warehouse, run_with_restarts):
     for stored in (raw.HARVESTS, *listing_etl.PROCESSED.values()):
         assert warehouse.read(stored).count() == 8
     assert warehouse.read(listing_table.beyond_limits(listing_table.BY_RUN)).count() == 3
-    assert values(warehouse.read(quarantine.UNUSABLE_PAGES), "page_id", "reason") == [(3, "cut_off")]
+    unusable = warehouse.read(quarantine.UNUSABLE_PAGES)
+    assert values(unusable, "page_id", "reason") == [(3, "cut_off")]
     verdicts = values(warehouse.read(reports.RUN_VERIFICATION), "run_id", "passed", "problems")
     assert verdicts == [(1, True, []), (2, True, []), (3, False, ["no_rows"]), (4, True, [])]
 
@@ -152,10 +157,26 @@ def test_a_load_in_stages_equals_one_load_ids_included(spark, warehouse, odd_dir
     assert warehouse.folders(listing_table.LISTINGS) == folders
 
 
+def test_finished_and_later_runs_are_not_read(spark, inputs):
+    finished = frame(spark, {"run_id": "bigint"}, [(2,)])
+    work = pending.pending_runs(finished, inputs[1], "search_pages", until=datetime(2025, 4, 1))
+    assert values(work.read("search_pages"), "run_id") == [(1,), (3,)]
+
+
+def test_a_backfill_too_large_to_broadcast_still_skips_finished_runs(
+    spark, warehouse, odd_dir, monkeypatch
+):
+    monkeypatch.setattr(pending, "BROADCAST_RUNS", 0)
+    for until in (datetime(2025, 3, 10), None):
+        table = table_load.run(spark, odd_dir, warehouse.folder, AS_OF, until)
+    assert_same_rows(table, run_sql(TABLE_UPSERT_SQL, odd_dir))
+
+
 def test_product_etl_keeps_one_output_per_run_time(spark, warehouse, odd_dir):
     for hour in (9, 10, 9):
         rows = product_etl.run(spark, odd_dir, warehouse.folder, datetime(2025, 4, 1, hour)).count()
-    assert warehouse.partitions(product_etl.PRICED_PRODUCTS) == ["20250401_090000", "20250401_100000"]
+    stamps = warehouse.partitions(product_etl.PRICED_PRODUCTS)
+    assert stamps == ["20250401_090000", "20250401_100000"]
     assert warehouse.read(product_etl.PRICED_PRODUCTS).count() == 2 * rows > 0
     report = values(warehouse.read(product_etl.REPORTS), "source_file", "rows_processed", "status")
     assert report == [("sample_data_๒.csv", rows, "SUCCESS")] * 2
@@ -188,7 +209,8 @@ def test_reprocessing_reads_loose_files_and_replaces_its_output(spark, warehouse
     (folder / "a.csv").write_text(f"title,url\nearlier,{url(1)}\n")
     rows = reprocess_raw_files.run(spark, str(folder), warehouse.folder, AS_OF, strict=True)
     assert values(rows, "object_key", "title") == [("a.csv", "earlier"), ("b.csv", "only")]
-    assert values(warehouse.read(quarantine.BAD_RECORDS), "object_key", "record_no") == [("b.csv", 3)]
+    bad_records = warehouse.read(quarantine.BAD_RECORDS)
+    assert values(bad_records, "object_key", "record_no") == [("b.csv", 3)]
     assert values(warehouse.read(reports.QUALITY), "initial_rows", "final_rows") == [(3, 2)]
 
 
@@ -220,6 +242,21 @@ def test_verification_names_missing_columns_and_wrong_types(spark):
     ]
 
 
+def test_the_command_line_saves_a_query_and_refuses_unknown_ones(spark, odd_dir, tmp_path):
+    command = ["save-query", odd_dir, str(tmp_path / "top"), "--query"]
+    cli.main([*command, "market.top_locations"])
+    saved = spark.read.parquet(str(tmp_path / "top"))
+    assert_same_rows(saved, run_sql(TOP_LOCATIONS_SQL, odd_dir))
+    with pytest.raises(SystemExit):
+        cli.main([*command, "market.nothing"])
+
+
+@pytest.mark.parametrize("job", cli.JOBS.values(), ids=cli.JOBS)
+def test_the_command_line_supplies_all_that_a_job_requires(job):
+    options = list(inspect.signature(job).parameters.values())[3:]
+    assert {option.name for option in options if option.default is option.empty} <= set(cli.OPTIONS)
+
+
 def test_the_command_line_runs_retention_with_its_options(warehouse, odd_dir):
     options = ["--as-of", "2025-03-18", "--retention-days", "1"]
     cli.main(["raw-retention", odd_dir, warehouse.folder, *options])

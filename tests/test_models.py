@@ -72,4 +72,5 @@ def test_held_out_rows_teach_the_models_nothing(spark, tmp_path):
 def test_without_training_rows_predictions_are_null(spark, tmp_path):
     data_dir = write_tables(tmp_path, raw_listings=[sighting(1, 1, price="฿0", description="d")])
     assert models.fair_price_model(spark, data_dir).collect() == [(url(1), "unpriced", 0, None)]
-    assert models.predict_condition(spark, data_dir).collect() == [(url(1), "unlabelled", None, None)]
+    grades = models.predict_condition(spark, data_dir)
+    assert grades.collect() == [(url(1), "unlabelled", None, None)]

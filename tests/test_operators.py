@@ -69,11 +69,10 @@ def test_a_running_total_without_keys_spans_the_table(spark):
 def test_quantiles_equal_numpys(spark):
     rows, fractions = random_series(), {"least": 0, "low": 0.01, "mid": 0.5, "high": 0.99, "top": 1}
     groups = brute_force.group((row for row in rows if row["value"] is not None), "key")
-    expected = [
-        {"key": key}
-        | {name: float(np.quantile([row["value"] for row in members], q)) for name, q in fractions.items()}
-        for key, members in groups.items()
-    ]
+    expected = []
+    for key, members in groups.items():
+        found = np.quantile([row["value"] for row in members], list(fractions.values()))
+        expected.append({"key": key} | dict(zip(fractions, found.tolist())))
     assert_same_rows(quantiles(frame(spark, SERIES, rows), ["key"], "value", **fractions), expected)
 
 
@@ -85,6 +84,26 @@ def test_only_groups_beyond_the_limit_are_split_off(spark):
     assert split_oversized(ordinary, ["key"]).oversized is None
 
 
+def test_a_group_within_the_limit_is_split_off_if_it_would_hold_up_its_stage(spark):
+    rows = spark.range(100_000).selectExpr("if(id < 80000, -1, id) AS key")
+    assert split_oversized(rows, ["key"]).oversized.count() == 80_000
+    assert split_oversized(rows.where("key >= 0 OR rand(1) < 0.1"), ["key"]).oversized is None
+
+
+@pytest.mark.usefixtures("tiny_slices")
+def test_more_oversized_groups_than_can_be_listed_lose_no_row(spark):
+    rows = spark.range(6000).selectExpr("if(id < 5000, id % 1250, id) AS key")
+    ordinary, oversized = split_oversized(rows, ["key"])
+    assert (ordinary.count(), oversized.count()) == (0, 6000)
+
+
+@pytest.mark.usefixtures("either_path")
+def test_a_table_is_numbered_in_order_without_gaps(spark):
+    rows = spark.range(0, 1000, 1, 5).selectExpr("id * 377 % 1000 AS turn")
+    numbered = ordered.number_table(rows, ["turn"], "number")
+    assert sorted(map(tuple, numbered.collect())) == [(turn, turn + 1) for turn in range(1000)]
+
+
 def test_first_rows_are_chosen_before_the_shuffle(spark, capsys):
     rows = spark.range(0, 100, 1, 4).selectExpr("string(id % 3) AS key", "id")
     firsts = first_per_key(rows, ["key"], ["id"])
@@ -137,7 +156,8 @@ def test_components_follow_long_chains_cycles_and_hubs(spark):
 def test_a_keyword_set_cut_into_strips_gives_each_pair_once(spark):
     keywords = [f"keyword {number:02}" for number in range(11)]
     sightings = frame(spark, {"keyword": "string", "url": "string"}, [(k, "u") for k in keywords])
-    pairs = keyword_overlap(sightings, strip_width=3).select("keyword_a", "keyword_b", "shared_urls")
+    overlaps = keyword_overlap(sightings, strip_width=3)
+    pairs = overlaps.select("keyword_a", "keyword_b", "shared_urls")
     assert sorted(pairs.collect()) == [(*pair, 1) for pair in combinations(keywords, 2)]
 
 

@@ -2,9 +2,11 @@
 
 import pytest
 
-from listingflow.plans import files, harvest, jobs, streams
+from listingflow.operators.harvest import CARDS_PER_PAGE
+from listingflow.operators.skew import GROUP_LIMIT_SETTING
+from listingflow.plans import files, harvest, jobs, quality, streams
 from tests import brute_force
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, session_settings
 
 QUERIES = (
     harvest.harvest_links,
@@ -26,6 +28,7 @@ QUERIES = (
     jobs.detail_tracking_job,
     jobs.basic_scrape_job,
     jobs.reprocess_raw_files_job,
+    quality.tracking_report,
     streams.stream_ingest_raw_files,
     streams.stream_clean_and_load,
     streams.stream_match_details,
@@ -39,4 +42,11 @@ def test_query_equals_brute_force(spark, data_dir, query):
 
 @pytest.mark.usefixtures("tiny_slices")
 def test_an_oversized_search_is_numbered_and_capped_like_any_other(spark, odd_dir):
-    assert_same_rows(harvest.harvest_listings(spark, odd_dir), brute_force.harvest_listings(odd_dir))
+    expected = brute_force.harvest_listings(odd_dir)
+    assert_same_rows(harvest.harvest_listings(spark, odd_dir), expected)
+
+
+@pytest.mark.parametrize("query", [harvest.enrich_with_details, harvest.merge_keyword_results])
+def test_ordinary_and_oversized_runs_are_harvested_side_by_side(spark, odd_dir, query):
+    with session_settings(spark, {GROUP_LIMIT_SETTING: 6 * CARDS_PER_PAGE}):
+        assert_same_rows(query(spark, odd_dir), getattr(brute_force, query.__name__)(odd_dir))

@@ -70,7 +70,8 @@ def test_replacing_a_snapshot_spares_other_hours_and_schedules(warehouse, offer,
 @pytest.mark.parametrize("tables", [UPSERTED, KEEP_KNOWN, KEEP_LAST], ids=lambda t: t.table.name)
 def test_daily_tables_do_not_depend_on_how_rows_arrive(spark, warehouse, odd_dir, tables):
     sightings, runs = read_sightings(spark, odd_dir), read_runs(spark, odd_dir)
-    for overlapping_part in ("pmod(hash(run_id, row_no), 3) > 0", "pmod(hash(run_id, row_no), 3) < 2"):
+    third = "pmod(hash(run_id, row_no), 3)"
+    for overlapping_part in (f"{third} > 0", f"{third} < 2"):
         with warehouse.update() as update:
             tables.merge(update, sightings.where(overlapping_part), runs)
     at_once = Warehouse.scratch(spark)
@@ -86,7 +87,8 @@ def test_a_finished_run_and_other_days_are_not_written_again(warehouse, offer, r
 
     assert first_day not in warehouse.folders(UPSERTED.table)
     assert warehouse.folders(UPSERTED.table, ["20250302"]) == [second_day]
-    assert values(UPSERTED.read(warehouse, [date(2025, 3, 1)]), "run_id", "price") == [(2, "฿8,000")]
+    first_table = UPSERTED.read(warehouse, [date(2025, 3, 1)])
+    assert values(first_table, "run_id", "price") == [(2, "฿8,000")]
 
 
 def test_archiving_a_run_again_replaces_that_run_only(warehouse, offer, runs):
@@ -110,7 +112,8 @@ def test_keyword_sets_are_found_by_slug_and_written_twice_alike(warehouse, offer
 def test_cleaning_a_run_again_replaces_that_run_only(warehouse, offer):
     offer(clean.clean_runs, [sighting(run_id, 1) for run_id in (1, 2, 3)], AS_OF)
     offer(clean.clean_runs, [sighting(1, 1, price="฿5"), sighting(2, 1, title=None)], AS_OF)
-    assert values(warehouse.read(clean.CLEAN_RUNS), "run_id", "price_numeric") == [(1, 5), (3, 9000)]
+    cleaned = warehouse.read(clean.CLEAN_RUNS)
+    assert values(cleaned, "run_id", "price_numeric") == [(1, 5), (3, 9000)]
     assert values(clean.read_clean_run(warehouse, 3), "run_id") == [(3,)]
 
 

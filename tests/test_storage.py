@@ -38,17 +38,14 @@ def filled(spark, warehouse):
 
 
 awkward_text = st.none() | st.text(" \t\r\n\",\\#'\x00\x1a\x85\u2028\ufeffก🔥N/A", max_size=5)
+awkward_row = st.tuples(
+    awkward_text, st.none() | st.datetimes(), st.floats(allow_nan=False), awkward_text
+)
 
 
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
-@given(
-    st.lists(
-        st.tuples(awkward_text, st.none() | st.datetimes(), st.floats(allow_nan=False), awkward_text),
-        min_size=150,
-        max_size=150,
-    )
-)
+@given(st.lists(awkward_row, min_size=150, max_size=150))
 def test_every_format_gives_back_what_was_written(spark, file_format, rows):
     columns = {"first": "string", "time": "timestamp_ntz", "amount": "double", "last": "string"}
     folder = scratch_folder(spark, "round-trip")
@@ -71,11 +68,32 @@ def test_a_merge_rewrites_only_partitions_that_lose_a_row(spark, filled):
     monday, tuesday = filled.folders(NOTES)
     with filled.update() as update:
         update.merge(NOTES, notes(spark, (MONDAY, 2, "B"), (TUESDAY, 4, "d")), ["key"])
-    assert stored(filled) == [(MONDAY, 1, "a"), (MONDAY, 2, "B"), (TUESDAY, 3, "c"), (TUESDAY, 4, "d")]
+    assert stored(filled) == [
+        (MONDAY, 1, "a"),
+        (MONDAY, 2, "B"),
+        (TUESDAY, 3, "c"),
+        (TUESDAY, 4, "d"),
+    ]
     assert tuesday in filled.folders(NOTES)
     assert monday not in filled.folders(NOTES)
 
 
+def test_replacing_some_partitions_keeps_and_extends_the_others(spark, filled):
+    with filled.update() as update:
+        update.replace(NOTES, notes(spark, (TUESDAY, 4, "d")), partitions=["20250303"])
+        assert update.written_partitions(NOTES) == ["20250304"]
+    assert stored(filled) == [(TUESDAY, 3, "c"), (TUESDAY, 4, "d")]
+
+
+def test_a_reader_sees_updates_made_after_it_was_opened(spark, filled):
+    reader = Warehouse(spark, filled.folder)
+    for key in (1, 2):
+        with filled.update() as update:
+            update.append(COPY, notes(spark, (MONDAY, key, "new")))
+    assert stored(reader, COPY) == [(MONDAY, 1, "new"), (MONDAY, 2, "new")]
+    assert reader.days(NOTES, first=TUESDAY) == ["20250304"]
+
+
 def test_a_merge_can_replace_rows_by_nothing(spark, filled):
     with filled.update() as update:
         update.merge(NOTES, notes(spark), ["key"], replacing=notes(spark, (TUESDAY, 3, None)))

@@ -101,7 +101,8 @@ def test_a_match_is_revised_when_an_earlier_page_arrives(landing):
 def test_loose_csv_files_are_read_once_each(landing, name, table, rows):
     for first_item in (1, 2):
         records = (f"iPhone 13,฿1,{url(item)},k\n" for item in range(first_item, first_item + 3))
-        (landing.folder / f"{first_item}.csv").write_text("title,price,url,keyword\n" + "".join(records))
+        body = "title,price,url,keyword\n" + "".join(records)
+        (landing.folder / f"{first_item}.csv").write_text(body)
         landing.catch_up(name)
     landing.catch_up(name)
     assert len(landing.values(table, "url")) == rows
