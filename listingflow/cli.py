@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -22,6 +23,7 @@ from listingflow.jobs import (
     publish_clean,
     raw_retention,
     reprocess_raw_files,
+    score_models,
     snapshots,
     streams,
     table_load,
@@ -72,6 +74,8 @@ JOBS: dict[str, Callable] = {
     "convert-records": convert_records.run,
     "train-fair-price": train_models.train_fair_price,
     "train-condition": train_models.train_condition,
+    "score-prices": score_models.score_prices,
+    "score-conditions": score_models.score_conditions,
     "stream": streams.run,
     "save-query": save_query,
 }
@@ -115,5 +119,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("listingflow").setLevel(logging.INFO)
     job = JOBS[options.pop("job")]
     job(build_session(), options.pop("input"), options.pop("output"), **options)

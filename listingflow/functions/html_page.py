@@ -63,7 +63,7 @@ class Page:
                 self._close(tag.lower())
             elif tag:
                 self._open(tag.lower(), attributes)
-            if text and (piece := unescape(text).strip(WHITE_SPACE)):
+            if text and (piece := _decode(text).strip(WHITE_SPACE)):
                 self._pieces.append(piece)
         while self._open_tags:
             self._close(self._open_tags[-1])
@@ -109,5 +109,13 @@ def attribute(attributes: str, wanted: str) -> str | None:
     for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(attributes):
         if name.lower() == wanted:
             value = double_quoted or single_quoted or bare
-            return _ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity[0]), value)
+            return _ATTRIBUTE_ENTITY.sub(lambda entity: _decode(entity[0]), value)
     return None
+
+
+def _decode(text: str) -> str:
+    """Python refuses to read a character number of thousands of digits; such text stays as is."""
+    try:
+        return unescape(text) if "&" in text else text
+    except ValueError:
+        return text

@@ -102,4 +102,4 @@ def _per_page(read: Callable[[str], object], shape: str, html: Column) -> Column
         found = [None if page is None else read(page) for page in pages.to_pylist()]
         return pa.array(found, arrow_type)
 
-    return F.arrow_udf(read_pages, spark_type).asNondeterministic()(html)
+    return F.arrow_udf(read_pages, spark_type).asNondeterministic()(F.make_valid_utf8(html))

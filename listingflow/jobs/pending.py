@@ -1,5 +1,6 @@
 """Find the runs that a job has not finished yet."""
 
+import logging
 from datetime import datetime
 from typing import NamedTuple
 
@@ -11,6 +12,8 @@ from listingflow.operators.keyed import with_keys, without_keys
 from listingflow.sources.tables import read_runs, read_table
 from listingflow.storage.scratch import materialise
 
+logger = logging.getLogger(__name__)
+
 # The ids of at most this many runs, a few megabytes, are sent to every executor.
 BROADCAST_RUNS = 500_000
 
@@ -48,4 +51,5 @@ def pending_runs(
         runs = runs.where(F.col("started_at") <= times.moment(until))
     runs = materialise(with_keys(runs, read_table(spark, input_dir, name), ["run_id"]))
     size = runs.count()
+    logger.info("Found %d unfinished runs with rows in %s.", size, name)
     return Work(runs, size, input_dir) if size else None

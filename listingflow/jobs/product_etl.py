@@ -18,12 +18,15 @@ PRICED_PRODUCTS = Table(
     PRODUCT | {"price_with_tax": "double", "discount_price": "double"} | _RUN_TIME,
     "csv",
     by_second("processed_at"),
+    rebalance=False,
 )
 REPORTS = Table(
     "reports/products",
     _RUN_TIME
     | {"source_file": "string", "output": "string", "rows_processed": "bigint", "status": "string"},
     "json",
+    by_second("processed_at"),
+    rebalance=False,
 )
 
 
@@ -38,17 +41,16 @@ def run(spark: SparkSession, input_dir: str, output_dir: str, as_of: datetime) -
     if source is None:
         return warehouse.read(PRICED_PRODUCTS, partitions=())
 
-    stamp, run_time = f"{as_of:%Y%m%d_%H%M%S}", times.moment(as_of)
+    stamp = f"{as_of:%Y%m%d_%H%M%S}"
     priced = price_products(products.where(F.col("file_key") == source), as_of)
-    report = priced.agg(F.count("*").alias("rows_processed")).withColumns(
-        {
-            "processed_at": run_time,
+    with warehouse.update() as update:
+        update.replace(PRICED_PRODUCTS, priced, partitions=[stamp])
+        facts = {
+            "processed_at": times.moment(as_of),
             "source_file": F.lit(source),
-            "output": F.lit(f"{PRICED_PRODUCTS.name}/{stamp}"),
+            "output": F.lit(update.written_folders(PRICED_PRODUCTS).get(stamp)),
             "status": F.lit("SUCCESS"),
         }
-    )
-    with warehouse.update() as update:
-        update.merge(PRICED_PRODUCTS, priced, [*_RUN_TIME], replacing=report)
-        update.merge(REPORTS, report, [*_RUN_TIME])
-    return warehouse.read(PRICED_PRODUCTS, [stamp]).where(F.col("processed_at") == run_time)
+        report = priced.agg(F.count("*").alias("rows_processed")).withColumns(facts)
+        update.replace(REPORTS, report, partitions=[stamp])
+    return warehouse.read(PRICED_PRODUCTS, [stamp])

@@ -22,7 +22,6 @@ from listingflow.operators.skew import split_oversized
 from listingflow.storage.scratch import materialise
 
 ROW_ORDER = ("run_id", "row_no")
-REQUIRED_FIELDS = ("title", "url")
 NO_LOCATION = "Unknown"
 # A title of this many characters or more is taken for a scraping error.
 TITLE_LIMIT = 200
@@ -57,7 +56,7 @@ def first_sightings(
     rows: DataFrame, order: Sequence[str] = ROW_ORDER, batch: Sequence[str] = ()
 ) -> DataFrame:
     """The first row of each address in each batch, among rows that have a title and an address."""
-    return first_per_key(rows.dropna(subset=REQUIRED_FIELDS), [*batch, "url"], order)
+    return first_per_key(rows.where(_is_complete()), [*batch, "url"], order)
 
 
 def flagged_sightings(
@@ -71,7 +70,7 @@ def flagged_sightings(
     if not batch:
         return _flag_by_join(first_sightings(rows, order), batch)
     ordinary, oversized = split_oversized(rows, batch)
-    firsts = first_within(ordinary.dropna(subset=REQUIRED_FIELDS), batch, ["url"], order)
+    firsts = first_within(ordinary.where(_is_complete()), batch, ["url"], order)
     flagged = _flag_by_window(firsts, batch)
     if oversized is None:
         return flagged
@@ -96,17 +95,26 @@ def clean(
 def rejected_rows(
     rows: DataFrame, order: Sequence[str] = ROW_ORDER, batch: Sequence[str] = ()
 ) -> DataFrame:
-    """The rows that :func:`clean` removes, each copy separately, with the ``reason``."""
-    firsts = first_sightings(rows, order, batch)
-    early_reason = F.expr("if(title IS NULL OR url IS NULL, 'missing_field', 'duplicate_url')")
-    passed_over = rows.exceptAll(firsts).withColumn("reason", early_reason)
-    invalid = with_models(firsts).select(*rows.columns, _defect().alias("reason"))
-    return passed_over.unionByName(invalid.dropna(subset="reason"))
+    """The rows that :func:`clean` removes, each copy separately, with the ``reason``.
+
+    Every copy gets an id of its own to be joined on. ``exceptAll`` would have one task emit all
+    copies of a row.
+    """
+    copies = materialise(rows.withColumn("copy_id", F.monotonically_increasing_id()))
+    firsts = with_models(first_sightings(copies, [*order, "copy_id"], batch))
+    verdicts = firsts.select("copy_id", F.lit(True).alias("is_first"), _defect().alias("defect"))
+    reason = (
+        F.when(~_is_complete(), "missing_field")
+        .when(F.isnull("is_first"), "duplicate_url")
+        .otherwise(F.col("defect"))
+    )
+    judged = copies.join(verdicts, "copy_id", "left").select(*rows.columns, reason.alias("reason"))
+    return judged.dropna(subset="reason")
 
 
 def step_counts(rows: DataFrame, order: Sequence[str], batch: Sequence[str]) -> DataFrame:
     """Per batch, how many rows each step of :func:`clean` removed, mended or flagged."""
-    is_complete = F.isnotnull("title") & F.isnotnull("url")
+    is_complete = _is_complete()
     early = rows.groupBy(*batch).agg(
         F.count("*").alias("initial_rows"),
         F.count_if(~is_complete).alias("incomplete_rows"),
@@ -146,6 +154,10 @@ def _flag(listings: DataFrame, low: str, high: str) -> DataFrame:
     return listings.withColumn("is_price_outlier", outside)
 
 
+def _is_complete() -> Column:
+    return F.isnotnull("title") & F.isnotnull("url")
+
+
 def _defect() -> Column:
     """Why a listing is invalid, or null. Testing the raw title first spares most rows a regex."""
     too_long = F.expr(f"length(title) >= {TITLE_LIMIT} AND length(title_clean) >= {TITLE_LIMIT}")

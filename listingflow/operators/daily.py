@@ -12,6 +12,9 @@ The functions below take the rows of :func:`assign_days`. Where these come strai
 pass the sightings as ``measured``, so that promoted listings are found without running the join.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,15 +32,20 @@ RUN_ORDER = ("started_at", "run_id")
 OUTCOMES = ("new", "updated", "unchanged")
 
 
-def differs(new: str, old: str) -> dict[str, str]:
-    """For each tracked field, the SQL test for a change. ``{}`` stands for the field's name."""
-    test = f"({new} IS NOT NULL AND {new} IS DISTINCT FROM {old})"
-    return {field: test.replace("{}", field) for field in TRACKED_FIELDS}
+def differs(new: str = "", old: str = "") -> dict[str, Column]:
+    """For each tracked field, whether it changed. A missing new value is never a change.
+
+    ``new`` and ``old`` are what stands before a field's name on each side, such as ``"stored."``.
+    """
+    return {
+        field: F.isnotnull(new + field) & ~F.equal_null(new + field, old + field)
+        for field in TRACKED_FIELDS
+    }
 
 
-def any_differs(new: str, old: str) -> Column:
+def any_differs(new: str = "", old: str = "") -> Column:
     """Whether any tracked field changed; see :func:`differs`."""
-    return F.expr(" OR ".join(differs(new, old).values()))
+    return reduce(or_, differs(new, old).values())
 
 
 def assign_days(sightings: DataFrame, runs: DataFrame) -> DataFrame:
@@ -55,7 +63,7 @@ def upsert(rows: DataFrame, measured: DataFrame | None = None) -> DataFrame:
         for field in TRACKED_FIELDS
     }
     scanned = _batches(rows, measured).after(**extremes)
-    overtaken = any_differs("least_{}", "{}") | any_differs("greatest_{}", "{}")
+    overtaken = any_differs(new="least_") | any_differs(new="greatest_")
     return scanned.where(~overtaken).first().drop(*extremes)
 
 
@@ -63,7 +71,7 @@ def upsert_keep_known(rows: DataFrame, measured: DataFrame | None = None) -> Dat
     """The daily tables when an update never replaces a known value by null."""
     batches = _batches(rows, measured)
     scanned = batches.before(earlier_run=nearest(F.col("run_id")), **_last_known())
-    writes = scanned.where(F.isnull("earlier_run") | any_differs("{}", "known_{}"))
+    writes = scanned.where(F.isnull("earlier_run") | any_differs(old="known_"))
     return writes.agg(
         *(
             F.max_by(name, F.when(F.isnotnull(name), _position())).alias(name)
@@ -107,13 +115,12 @@ def change_log(rows: DataFrame, measured: DataFrame | None = None) -> DataFrame:
     """One row per update, with the fields that it changed and those that it erased."""
     written = F.when(_outcome() != "unchanged", F.struct(*TRACKED_FIELDS))
     compared = _with_reach(rows, measured).before(stored=nearest(written)).rows
-    changed = {field: F.expr(test) for field, test in differs("{}", "stored.{}").items()}
     erased = {field: F.isnull(field) & F.isnotnull(f"stored.{field}") for field in TRACKED_FIELDS}
     return compared.where(_outcome() == "updated").select(
         "snapshot_day",
         "run_id",
         "url",
-        labels_that_apply(changed).alias("changed_fields"),
+        labels_that_apply(differs(old="stored.")).alias("changed_fields"),
         labels_that_apply(erased).alias("erased_fields"),
         F.col("stored.price").alias("old_price"),
         F.col("price").alias("new_price"),
@@ -174,7 +181,7 @@ def _with_reach(rows: DataFrame, measured: DataFrame | None) -> OrderedGroups:
     field that it lacks.
     """
     ahead = {f"next_{field}": F.isnotnull(field) for field in TRACKED_FIELDS}
-    ahead["next_conflict"] = any_differs("{}", "known_{}")
+    ahead["next_conflict"] = any_differs(old="known_")
     fills = (F.when(F.isnull(field), F.col(f"next_{field}")) for field in TRACKED_FIELDS)
     end = F.least("next_conflict", *fills)
     return (

@@ -71,7 +71,7 @@ def compare_with_previous(sightings: DataFrame, winners: DataFrame) -> DataFrame
     status = (
         F.when(F.isnull("old"), "added")
         .when(F.isnull("new"), "removed")
-        .when(any_differs("new.{}", "old.{}"), "changed")
+        .when(any_differs("new.", "old."), "changed")
         .otherwise("same")
     )
     compared = {"status": status, "old_price": F.col("old.price"), "new_price": F.col("new.price")}

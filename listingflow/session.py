@@ -6,15 +6,23 @@ from collections.abc import Mapping
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-# Results never depend on these settings; they only make the jobs faster.
+# Results never depend on these settings; they only make the jobs faster or leaner.
 RECOMMENDED_SETTINGS = {
+    # Split the joins and writes of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep stream state, which grows with the listings seen, off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Reuse generated code across the steps of a job and the restarts of a stream.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Pages and CSV text compress so well that even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -36,7 +36,7 @@ class DailyTables:
         warehouse, offered = update.warehouse, daily.assign_days(sightings, runs)
         journal = warehouse.read_beside(self.journal, offered)
         update.append(self.journal, without_keys(offered, journal, [*ROW_ID]))
-        fresh, days = update.written(self.journal), update.written_partitions(self.journal)
+        fresh, days = update.written(self.journal), update.written_folders(self.journal)
 
         rebuilt = self._build(with_keys(journal, fresh, daily.DAILY_KEY).unionByName(fresh))
         kept = without_keys(warehouse.read(self.table, days), fresh, daily.DAILY_KEY)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from listingflow.functions import times
 from listingflow.schemas import RUN_ID, ddl
-from listingflow.storage.scratch import checkpoint
 from listingflow.storage.table import Table
 from listingflow.storage.warehouse import Update
 
@@ -53,17 +52,12 @@ RUN_VERIFICATION = Table("reports/run_verification", RUN_ID | _VERIFICATION_REPO
 
 def replace_reports(update: Update, verified: DataFrame, as_of: datetime) -> None:
     """Store both reports of a job whose input is one batch, in place of the last ones."""
-    verified = _stamp(verified, as_of)
-    update.replace(QUALITY, verified.select("cleaning_report.*"))
-    update.replace(VERIFICATION, verified)
+    update.replace(VERIFICATION, verified.withColumn("verified_at", times.moment(as_of)))
+    update.replace(QUALITY, update.written(VERIFICATION).select("cleaning_report.*"))
 
 
 def append_run_reports(update: Update, verified: DataFrame, as_of: datetime) -> None:
     """Add both reports for each verified run."""
-    verified = _stamp(verified, as_of)
-    update.append(RUN_QUALITY, verified.select("run_id", "cleaning_report.*"))
-    update.append(RUN_VERIFICATION, verified)
-
-
-def _stamp(verified: DataFrame, as_of: datetime) -> DataFrame:
-    return checkpoint(verified.withColumn("verified_at", times.moment(as_of)))
+    update.append(RUN_VERIFICATION, verified.withColumn("verified_at", times.moment(as_of)))
+    stored = update.written(RUN_VERIFICATION)
+    update.append(RUN_QUALITY, stored.select("run_id", "cleaning_report.*"))

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from listingflow.functions import times
 from listingflow.schemas import Columns
-from listingflow.storage.formats import check_format
+from listingflow.storage.formats import check_format, write_files
 
 # Gives each row the label of its partition: short ASCII text that is safe as a folder name.
 Partitioner = Callable[[], Column]
 
 WHOLE_TABLE = "all"
+_PARTITION = "part"
 
 
 @dataclass(frozen=True)
@@ -34,8 +35,32 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The labels of the partitions that ``rows`` fall into: one short text per folder."""
-        label = self.partition() if self.partition else F.lit(WHOLE_TABLE)
-        return {row[0] for row in rows.select(label).distinct().collect()}
+        if self.partition is None:
+            return {WHOLE_TABLE}
+        return {row[0] for row in rows.select(self.partition()).distinct().collect()}
+
+    def write(self, rows: DataFrame, folder: str) -> None:
+        """Write the table's columns of ``rows``, with the declared types, to a new folder."""
+        typed = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items())
+        rows = rows.selectExpr(*typed)
+        if self.partition is None:
+            write_files(rows, folder, self.file_format)
+            return
+        rows = rows.withColumn(_PARTITION, self.partition())
+        if self.rebalance:
+            rows = rows.hint("rebalance", _PARTITION)
+        rows = rows.sortWithinPartitions(_PARTITION, *self.sort_by)
+        write_files(rows, folder, self.file_format, [_PARTITION])
+
+    def path_of(self, file: str) -> str:
+        """A data file's address from the folder of its write onwards."""
+        depth = 2 if self.partition is None else 3
+        return "/".join(file.split("/")[-depth:])
+
+
+def label_of(path: str) -> str:
+    """The label of the partition that a path, from the folder of its write onwards, lies in."""
+    return path.partition(f"/{_PARTITION}=")[2].partition("/")[0] or WHOLE_TABLE
 
 
 def by_day(column: str) -> Partitioner:

@@ -12,6 +12,7 @@ that was read before an update stays valid after it. One job at a time may updat
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -19,19 +20,21 @@ from contextlib import contextmanager
 from contextvars import copy_context
 from datetime import date
 from functools import reduce
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from listingflow.operators.keyed import with_keys, without_keys
 from listingflow.storage.folder import Folder
-from listingflow.storage.formats import read_files, write_files
+from listingflow.storage.formats import read_files
 from listingflow.storage.scratch import materialise, scratch_folder, temporary_tables
-from listingflow.storage.table import WHOLE_TABLE, Table
+from listingflow.storage.table import Table, label_of
+
+logger = logging.getLogger(__name__)
 
 _MANIFEST = "{:010d}.json"
-_PARTITION = "part"
 _CONCURRENT_WRITES = 8
 
 
@@ -46,28 +49,28 @@ class Warehouse:
         self._version = max((int(name) for name in names if name.isdigit()), default=0)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
+    def scratch(cls, spark: SparkSession) -> Self:
         """An empty warehouse in the shared scratch space."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def partitions(self, table: Table) -> list[str]:
         """The sorted labels of a table's stored partitions; none if it was never written."""
-        return sorted(self._manifest()["tables"].get(table.name, {}))
+        return sorted({label_of(path) for path in self._paths(table)})
 
     def days(self, table: Table, first: date = date.min, last: date = date.max) -> list[str]:
         """The stored partitions from one day to another, of a table partitioned by day."""
         return [day for day in self.partitions(table) if first <= date.fromisoformat(day) <= last]
 
     def folders(self, table: Table, partitions: Iterable[str] | None = None) -> list[str]:
-        """The folders that currently hold a table, or only the given partitions of it."""
-        stored = self._manifest()["tables"].get(table.name, {})
-        labels = sorted(stored if partitions is None else stored.keys() & set(partitions))
-        return [f"{self.folder}/{folder}" for label in labels for folder in stored[label]]
+        """The folders that currently hold a table, or only the given partitions of it.
+
+        Where a merge has replaced some files of a folder, its other files are named instead.
+        """
+        return self._addresses(table, self._paths(table, partitions))
 
     def read(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
         """A table as it stands now, or only the given partitions. An absent table is empty."""
-        folders = self.folders(table, partitions)
-        return read_files(self.spark, folders, table.file_format, table.columns)
+        return self._load(table, self._paths(table, partitions))
 
     def read_beside(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored rows of those partitions that ``rows`` fall into."""
@@ -86,9 +89,9 @@ class Warehouse:
 
         They can be removed whenever no job is running and no reader uses an older version.
         """
-        root = f"{self.folder}/{table.name}"
-        used = {folder.removeprefix(f"{root}/").partition("/")[0] for folder in self.folders(table)}
-        return [f"{root}/{name}" for name in Folder(self.spark, root).names() if name not in used]
+        used = {path.partition("/")[0] for path in self._paths(table)}
+        writes = Folder(self.spark, f"{self.folder}/{table.name}").names()
+        return self._addresses(table, [name for name in writes if name not in used])
 
     def last_batch(self, stream: str) -> int:
         """The number of the last micro-batch that a stream has published, or -1."""
@@ -108,11 +111,13 @@ class Warehouse:
             changes = update.changes()
         if not changes:
             return
-        for change in changes:
-            change.apply_to(manifest["tables"].setdefault(change.table, {}))
+        for name, change in changes.items():
+            kept = set(manifest["tables"].get(name, [])).difference(change.retired)
+            manifest["tables"][name] = sorted(kept.union(change.added))
         manifest["streams"].update(update.stream_batches)
         manifest["version"] += 1
         self._manifests.create_text(_MANIFEST.format(manifest["version"]), json.dumps(manifest))
+        logger.info("Published %s in %s.", ", ".join(changes), self.folder)
 
     def _manifest(self) -> dict:
         """The newest manifest. A stream writes thousands, so they are not listed each time."""
@@ -124,17 +129,23 @@ class Warehouse:
             return {"version": 0, "tables": {}, "streams": {}}
         return json.loads(self._manifests.read_text(_MANIFEST.format(version)))
 
+    def _paths(self, table: Table, partitions: Iterable[str] | None = None) -> list[str]:
+        """Manifests hold paths below the table's own folder, so a warehouse can be moved."""
+        paths = self._manifest()["tables"].get(table.name, [])
+        wanted = None if partitions is None else set(partitions)
+        return [path for path in paths if wanted is None or label_of(path) in wanted]
 
-class _Change(NamedTuple):
-    table: str
-    retired: Iterable[str]
-    written: dict[str, str]
+    def _addresses(self, table: Table, paths: Iterable[str]) -> list[str]:
+        return [f"{self.folder}/{table.name}/{path}" for path in paths]
 
-    def apply_to(self, partitions: dict[str, list[str]]) -> None:
-        for label in self.retired:
-            partitions.pop(label, None)
-        for label, folder in self.written.items():
-            partitions.setdefault(label, []).append(folder)
+    def _load(self, table: Table, paths: Iterable[str]) -> DataFrame:
+        addresses = self._addresses(table, paths)
+        return read_files(self.spark, addresses, table.file_format, table.columns)
+
+
+class _Change(NamedTuple):
+    retired: list[str]
+    added: list[str]
 
 
 class Update:
@@ -148,14 +159,14 @@ class Update:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
-        self._start(table, lambda: self._write(table, rows, retired=()))
+        self.replace(table, rows, partitions=())
 
     def replace(
         self, table: Table, rows: DataFrame, partitions: Iterable[str] | None = None
     ) -> None:
         """Add ``rows`` in place of the whole table, or of the given partitions only."""
-        retired = self.warehouse.partitions(table) if partitions is None else partitions
-        self._start(table, lambda: self._write(table, rows, retired))
+        retired = self.warehouse._paths(table, partitions)
+        self._start(table, lambda: _Change(retired, self._write(table, rows)))
 
     def merge(
         self, table: Table, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None
@@ -163,23 +174,25 @@ class Update:
         """Add ``rows`` in place of the stored rows that have their keys.
 
         If ``replacing`` is given, its keys say which stored rows go instead, and it must fall into
-        the partitions that hold them. Only partitions that lose a row are rewritten.
+        the partitions that hold them. Only the files that lose a row are rewritten.
         """
-        self._start(table, lambda: self._merge(table, rows, key, replacing))
+        if self.warehouse.partitions(table):
+            self._start(table, lambda: self._merge(table, rows, key, replacing))
+        else:
+            self.append(table, rows)
 
     def written(self, table: Table) -> DataFrame:
-        """Wait for this update's write to a table and read it back, to build on it for free."""
-        folders = self._pending[table.name].result().written.values()
-        paths = [f"{self.warehouse.folder}/{folder}" for folder in folders]
-        return read_files(self.warehouse.spark, paths, table.file_format, table.columns)
+        """Wait for the rows given to :meth:`append` or :meth:`replace`, and read them back."""
+        return self.warehouse._load(table, self._pending[table.name].result().added)
 
-    def written_partitions(self, table: Table) -> list[str]:
-        """Wait for this update's write to a table, and tell which partitions got rows."""
-        return list(self._pending[table.name].result().written)
+    def written_folders(self, table: Table) -> dict[str, str]:
+        """The folders behind :meth:`written`, by the label of their partition."""
+        paths = self._pending[table.name].result().added
+        return dict(zip(map(label_of, paths), self.warehouse._addresses(table, paths)))
 
-    def changes(self) -> list[_Change]:
+    def changes(self) -> dict[str, _Change]:
         """Wait for every write, raising the error of the first that failed."""
-        return [change.result() for change in self._pending.values()]
+        return {name: change.result() for name, change in self._pending.items()}
 
     def _start(self, table: Table, work: Callable[[], _Change]) -> None:
         if table.name in self._pending:
@@ -190,30 +203,24 @@ class Update:
     def _merge(
         self, table: Table, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None
     ) -> _Change:
-        if not self.warehouse.partitions(table):
-            return self._write(table, rows, retired=())
-        rows = rows.select(*table.columns)
+        warehouse, rows = self.warehouse, rows.select(*table.columns)
         if replacing is None:
             rows = replacing = materialise(rows)
-        nearby = self.warehouse.read_beside(table, replacing)
-        outdated = table.partitions_of(with_keys(nearby, replacing, key))
-        kept = without_keys(self.warehouse.read(table, outdated), replacing, key)
-        return self._write(table, kept.unionByName(rows), outdated)
-
-    def _write(self, table: Table, rows: DataFrame, retired: Iterable[str]) -> _Change:
-        folder = f"{table.name}/{uuid.uuid4().hex}"
-        path = f"{self.warehouse.folder}/{folder}"
-        typed = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items())
-        rows = rows.selectExpr(*typed)
+        nearby = warehouse.read_beside(table, replacing).withColumn("file", F.input_file_name())
+        holders = with_keys(nearby, replacing, key).select("file").distinct()
+        outdated = {table.path_of(row.file) for row in holders.collect()}
+        kept = without_keys(warehouse._load(table, outdated), replacing, key)
+
+        labels = {label_of(file) for file in outdated}
+        spared = set(map(table.path_of, warehouse.read(table, labels).inputFiles())) - outdated
+        written = self._write(table, kept.unionByName(rows))
+        return _Change(warehouse._paths(table, labels), [*spared, *written])
+
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+        name = uuid.uuid4().hex
+        [folder] = self.warehouse._addresses(table, [name])
+        table.write(rows, folder)
         if table.partition is None:
-            write_files(rows, path, table.file_format)
-            return _Change(table.name, retired, {WHOLE_TABLE: folder})
-
-        rows = rows.withColumn(_PARTITION, table.partition())
-        if table.rebalance:
-            rows = rows.hint("rebalance", _PARTITION)
-        rows = rows.sortWithinPartitions(_PARTITION, *table.sort_by)
-        write_files(rows, path, table.file_format, [_PARTITION])
-        names = (name.partition("=") for name in Folder(self.warehouse.spark, path).names())
-        written = {label: f"{folder}/{_PARTITION}={label}" for _, _, label in names if label}
-        return _Change(table.name, retired, written)
+            return [name]
+        entries = Folder(self.warehouse.spark, folder).names()
+        return [f"{name}/{entry}" for entry in entries if "=" in entry]

@@ -39,7 +39,7 @@ def count_hourly(sightings: DataFrame) -> StreamJob:
 def _add_to_counts(update: Update, rows: DataFrame) -> None:
     counted = update.warehouse.read_beside(COUNTED_ROWS, rows)
     update.append(COUNTED_ROWS, rows.distinct().join(counted, [*ROW_ID], "left_anti"))
-    fresh, days = update.written(COUNTED_ROWS), update.written_partitions(COUNTED_ROWS)
+    fresh, days = update.written(COUNTED_ROWS), update.written_folders(COUNTED_ROWS)
 
     parts = update.warehouse.read(COUNTS, days).unionByName(fresh.drop(*ROW_ID))
     totals = (F.sum(name).alias(name) for name in ("sightings", "with_price"))

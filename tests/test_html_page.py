@@ -3,8 +3,10 @@
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from listingflow.functions.html_page import Page, attribute, opening_tags
+from listingflow.operators.harvest import page_cards
 from tests.brute_force import tree
 
 many_examples = settings(max_examples=500, deadline=None, derandomize=True, database=None)
@@ -51,6 +53,12 @@ def test_attributes(attributes, href):
     assert attribute(attributes, "href") == href
 
 
+def test_broken_bytes_and_absurd_entities_fail_no_job(spark):
+    card = b'<a href="/marketplace/item/1"><span>\xff</span><b>&#' + b"9" * 5000 + b";</html>"
+    pages = spark.range(1).select(F.lit(card).cast("string").alias("html"))
+    assert [row.title for row in page_cards(pages).collect()] == ["\ufffd"]
+
+
 def test_deep_nesting_needs_no_recursion():
     page = Page("<div>" + "<b>" * 50_000 + "<span>deep")
     [span] = page.find("span")

@@ -180,6 +180,8 @@ def test_product_etl_keeps_one_output_per_run_time(spark, warehouse, odd_dir):
     assert warehouse.read(product_etl.PRICED_PRODUCTS).count() == 2 * rows > 0
     report = values(warehouse.read(product_etl.REPORTS), "source_file", "rows_processed", "status")
     assert report == [("sample_data_๒.csv", rows, "SUCCESS")] * 2
+    outputs = [output for (output,) in values(warehouse.read(product_etl.REPORTS), "output")]
+    assert outputs == warehouse.folders(product_etl.PRICED_PRODUCTS)
 
 
 def test_product_etl_without_a_snapshot_writes_nothing(spark, warehouse, empty_dir):

@@ -6,7 +6,7 @@ from statistics import mean, median, mode
 
 import pytest
 
-from listingflow.jobs import train_models
+from listingflow.jobs import score_models, train_models
 from listingflow.models import condition, fair_price, registry
 from listingflow.plans import models
 from listingflow.plans.cleaning import clean_listings
@@ -54,6 +54,22 @@ def test_grades_beat_the_commonest_and_the_stored_model_scores_others(
     assert others and {row["predicted_grade"] for row in rows + others} <= set(condition.GRADES)
 
 
+def test_the_scoring_jobs_use_the_stored_models_on_later_runs(spark, warehouse, tmp_path):
+    known = [sighting(1, item, description="boxed", condition="New") for item in ITEMS]
+    earlier = write_tables(tmp_path / "earlier", raw_listings=known)
+    unpriced = sighting(2, 99, price=None, description="boxed")
+    later = write_tables(tmp_path / "later", raw_listings=[unpriced])
+    with pytest.raises(FileNotFoundError, match="no model"):
+        score_models.score_conditions(spark, later, warehouse.folder)
+
+    train_models.train_fair_price(spark, earlier, warehouse.folder, AS_OF)
+    train_models.train_condition(spark, earlier, warehouse.folder)
+    prices = score_models.score_prices(spark, later, warehouse.folder, AS_OF)
+    grades = score_models.score_conditions(spark, later, warehouse.folder)
+    assert prices.collect() == [(url(99), None, pytest.approx(9000))]
+    assert grades.collect() == [(url(99), None, "New")]
+
+
 def test_held_out_rows_teach_the_models_nothing(spark, tmp_path):
     held_out = {"price": "฿50", "condition": "New"}
     rows = [

@@ -1,5 +1,6 @@
 """File formats, scratch space and all-or-nothing updates."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 from urllib.parse import urlparse
@@ -78,10 +79,26 @@ def test_a_merge_rewrites_only_partitions_that_lose_a_row(spark, filled):
     assert monday not in filled.folders(NOTES)
 
 
+@pytest.mark.parametrize("table", [replace(NOTES, rebalance=False), COPY], ids=["by day", "whole"])
+def test_a_merge_rewrites_only_the_files_that_lose_a_row(spark, tmp_path, table):
+    warehouse = Warehouse(spark, str(tmp_path / "my store"))
+    rows = notes(spark, *((MONDAY, key, "old") for key in range(4)))
+    with warehouse.update() as update:
+        update.append(table, rows.repartitionByRange(4, "key"))
+    files = set(warehouse.read(table).inputFiles())
+    for key in (1, 2):
+        with warehouse.update() as update:
+            update.merge(table, notes(spark, (MONDAY, key, "new")), ["key"])
+
+    assert [note for _, _, note in stored(warehouse, table)] == ["old", "new", "new", "old"]
+    assert len(files.intersection(warehouse.read(table).inputFiles())) == 2
+    assert warehouse.unused_folders(table) == []
+
+
 def test_replacing_some_partitions_keeps_and_extends_the_others(spark, filled):
     with filled.update() as update:
         update.replace(NOTES, notes(spark, (TUESDAY, 4, "d")), partitions=["20250303"])
-        assert update.written_partitions(NOTES) == ["20250304"]
+        assert list(update.written_folders(NOTES)) == ["20250304"]
     assert stored(filled) == [(TUESDAY, 3, "c"), (TUESDAY, 4, "d")]
 
 
