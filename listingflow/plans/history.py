@@ -103,9 +103,13 @@ WITH RECURSIVE sightings AS (FROM ({SIGHTINGS_SQL}) WHERE url IS NOT NULL), mark
     QUALIFY count(*) OVER (PARTITION BY mark) <= 20
 ), links AS MATERIALIZED (
     SELECT DISTINCT a.url AS source, b.url AS target FROM marks a JOIN marks b USING (mark)
-), reached AS (
-    SELECT DISTINCT url, url AS member FROM sightings
-    UNION SELECT url, target FROM reached JOIN links ON member = source
+), labels(url, group_url) USING KEY (url) AS (
+    SELECT DISTINCT url, url FROM sightings
+    UNION ALL
+    SELECT target, min(changed.group_url)
+    FROM labels changed JOIN links ON source = changed.url
+    JOIN recurring.labels held ON held.url = target
+    WHERE changed.group_url < held.group_url GROUP BY target
 )
-SELECT url, min(member) AS group_url, count(*) AS group_size FROM reached GROUP BY url
+SELECT url, group_url, count(*) OVER (PARTITION BY group_url) AS group_size FROM labels
 """
