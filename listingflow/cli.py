@@ -16,6 +16,7 @@ from listingflow.jobs import (
     detail_tracking,
     export_table,
     fetch_pages,
+    intake,
     listing_etl,
     multi_keyword,
     product_etl,
@@ -53,6 +54,8 @@ def save_query(
 
 
 JOBS: dict[str, Callable] = {
+    "pack-files": intake.pack_files,
+    "list-objects": intake.list_objects,
     "fetch-pages": fetch_pages.run,
     "listing-etl": listing_etl.run,
     "multi-keyword": multi_keyword.run,
@@ -89,6 +92,7 @@ OPTIONS = {
     "since": {"type": date.fromisoformat, "help": "leave out listings loaded before this day"},
     "retention_days": {"type": int, "help": "for how many days raw snapshots are kept"},
     "rule": {"choices": BY_RULE, "help": "what a later sighting does to a day's stored row"},
+    "pattern": {"help": "take only the files whose names match this, such as '*.csv'"},
     "table": {"help": "the name of the table in the database"},
     "file_format": {"choices": FILE_FORMATS, "help": "the format to write"},
     "formats": {"nargs": "+", "choices": FILE_FORMATS, "help": "the formats to write"},
@@ -107,7 +111,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = inspect.getdoc(job).partition("\n")[0].replace("``", "")
         command = commands.add_parser(name, help=summary, argument_default=argparse.SUPPRESS)
         command.add_argument("input", help="the folder to read")
-        command.add_argument("output", help="the folder to update, or a JDBC address to export to")
+        command.add_argument("output", help="where the result goes")
         parameters = inspect.signature(job).parameters
         for option in (option for option in OPTIONS if option in parameters):
             command.add_argument(f"--{option.replace('_', '-')}", **OPTIONS[option])

@@ -28,7 +28,10 @@ _ROW_BITS = 33
 
 
 class Running(NamedTuple):
-    """An aggregate of ``value``. ``combine`` joins its results over nearer and farther rows."""
+    """An aggregate of ``value``. ``combine`` joins its results over nearer and farther rows.
+
+    ``if_empty`` is its result over no rows, and ``needs_order`` says that it picks a row by place.
+    """
 
     value: Column
     aggregate: Callable[[Column], Column]

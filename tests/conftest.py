@@ -1,6 +1,8 @@
 """The Spark session and the data sets that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
@@ -9,7 +11,7 @@ from listingflow.operators.skew import GROUP_LIMIT_SETTING
 from listingflow.session import build_session
 from listingflow.storage.warehouse import Warehouse
 from tests import odd_tables
-from tests.support import session_settings, write_tables
+from tests.support import rows_of, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -55,6 +57,22 @@ def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="session")
+def result_of(spark, sample_dir, odd_dir, empty_dir):
+    """A query's rows for a ``data_dir``. Small jobs leave cores idle, so all three run at once."""
+
+    def run(query, folder):
+        return rows_of(query(spark, folder))
+
+    @cache
+    def run_on_all(query):
+        with ThreadPoolExecutor() as pool:
+            folders = (sample_dir, odd_dir, empty_dir)
+            return {folder: pool.submit(run, query, folder) for folder in folders}
+
+    return lambda query, folder: run_on_all(query)[folder].result()
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     """An empty output folder."""

@@ -244,6 +244,20 @@ def test_verification_names_missing_columns_and_wrong_types(spark):
     ]
 
 
+def test_loose_files_become_the_input_of_other_jobs(spark, warehouse, tmp_path):
+    store, tables = tmp_path / "store", str(tmp_path / "tables")
+    (store / "raw").mkdir(parents=True)
+    (store / "raw" / "marketplace_raw_20250101_090000.csv").write_text("title\n")
+    (store / "export.json").write_text('[\n  {"id": 1, "name": "ไม้", "value": 2}\n]')
+    cli.main(["pack-files", str(store), f"{tables}/json_exports.parquet", "--pattern", "*.json"])
+    cli.main(["list-objects", str(store), f"{tables}/store_objects.parquet"])
+
+    records = convert_records.run(spark, tables, warehouse.folder, ["csv"])
+    assert records.collect() == [("csv", "export.json", 1, 1, "ไม้", 2)]
+    verdicts = raw_retention.run(spark, tables, warehouse.folder, AS_OF)
+    assert values(verdicts, "bucket_name", "verdict") == [("store", "delete")]
+
+
 def test_the_command_line_saves_a_query_and_refuses_unknown_ones(spark, odd_dir, tmp_path):
     command = ["save-query", odd_dir, str(tmp_path / "top"), "--query"]
     cli.main([*command, "market.top_locations"])

@@ -36,8 +36,8 @@ QUERIES = (
 
 
 @pytest.mark.parametrize("query", QUERIES)
-def test_query_equals_brute_force(spark, data_dir, query):
-    assert_same_rows(query(spark, data_dir), getattr(brute_force, query.__name__)(data_dir))
+def test_query_equals_brute_force(result_of, data_dir, query):
+    assert_same_rows(result_of(query, data_dir), getattr(brute_force, query.__name__)(data_dir))
 
 
 @pytest.mark.usefixtures("tiny_slices")
