@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from listingflow.functions import times
 from listingflow.operators.daily import RUN_ORDER, TRACKED_FIELDS, any_differs
-from listingflow.operators.keyed import attach, drop_copies, first_per_key, last_per_key, with_keys
+from listingflow.operators.keyed import attach, drop_copies, last_per_key, with_keys
 from listingflow.schemas import LISTING, ROW_ID
 
 SNAPSHOT_KEY = ("schedule_id", "snapshot_hour")
@@ -41,8 +41,8 @@ def current_runs(winners: DataFrame, as_of: datetime) -> DataFrame:
 def compare_with_previous(sightings: DataFrame, winners: DataFrame) -> DataFrame:
     """Compare each winning run with its schedule's previous one, listing by listing.
 
-    Each listing is sent to the two comparisons that its snapshot takes part in, where it meets its
-    counterpart, if any. The window sees at most one row per schedule and calendar hour.
+    Each row is sent to the two comparisons that its snapshot takes part in, where a listing's first
+    rows of both sides meet. The window sees at most one row per schedule and calendar hour.
     """
     by_hour = Window.partitionBy("schedule_id").orderBy("snapshot_hour")
     neighbours = winners.select(
@@ -52,20 +52,21 @@ def compare_with_previous(sightings: DataFrame, winners: DataFrame) -> DataFrame
         F.col("snapshot_hour").alias("hour"),
         F.lead("snapshot_hour").over(by_hour).alias("hour_after"),
     )
-    listings = first_per_key(sightings.dropna(subset="url"), ["run_id", "url"], ["row_no"])
-    sides = attach(listings, neighbours, ["run_id"]).selectExpr(
+    sides = attach(sightings.dropna(subset="url"), neighbours, ["run_id"]).selectExpr(
         "schedule_id",
         "url",
+        "row_no",
         f"struct({', '.join(TRACKED_FIELDS)}) AS fields",
         "stack(2, true, hour, hour_before, false, hour_after, hour)"
         " AS (is_new, snapshot_hour, previous_hour)",
     )
+    is_new, row_no = F.col("is_new"), F.col("row_no")
     pairs = (
         sides.dropna(subset=["snapshot_hour", "previous_hour"])
         .groupBy(*SNAPSHOT_KEY, "previous_hour", "url")
         .agg(
-            F.expr("any_value(fields) FILTER (WHERE is_new) AS new"),
-            F.expr("any_value(fields) FILTER (WHERE NOT is_new) AS old"),
+            F.min_by("fields", F.when(is_new, row_no)).alias("new"),
+            F.min_by("fields", F.when(~is_new, row_no)).alias("old"),
         )
     )
     status = (

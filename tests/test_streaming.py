@@ -7,14 +7,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from listingflow.jobs import streams
+from listingflow.operators.ingest import to_typed
+from listingflow.sinks.daily import UPSERTED
 from listingflow.sinks.listing_table import LISTINGS
 from listingflow.sinks.raw_files import RECORDS
+from listingflow.sources.tables import watch_table
 from listingflow.storage.folder import Folder
 from listingflow.streaming.detail_matches import MATCHES
 from listingflow.streaming.first_seen import ANNOUNCEMENTS
 from listingflow.streaming.hourly_counts import COUNTS
 from listingflow.streaming.price_drops import ALERTS
-from tests.rows import result_html, search_page, sighting, url
+from listingflow.streaming.snapshots import daily_tables
+from tests.rows import result_html, run, search_page, sighting, url
 from tests.support import write_rows
 
 
@@ -25,8 +29,11 @@ class Landing:
         self.warehouse, self.folder, self.files = warehouse, folder, 0
 
     def add(self, table, *rows):
+        """A file gets its name only once it is whole, since a stream may be watching."""
         self.files += 1
-        write_rows(self.folder / f"{table}.parquet" / f"{self.files}.parquet", table, rows)
+        draft = self.folder / f"{table}.parquet" / "_draft"
+        write_rows(draft, table, rows)
+        draft.rename(draft.with_name(f"{self.files}.parquet"))
 
     def catch_up(self, name):
         streams.run(self.warehouse.spark, str(self.folder), self.warehouse.folder, name)
@@ -81,6 +88,22 @@ def test_counts_ignore_copies_and_survive_wild_clocks(landing):
     ]
 
 
+def test_a_running_stream_sees_runs_that_were_logged_after_it_started(spark, landing):
+    landing.add("scrape_runs")
+    landing.add("raw_listings")
+    sightings = watch_table(spark, str(landing.folder / "raw_listings.parquet"), "raw_listings")
+    job = daily_tables(to_typed(sightings), str(landing.folder))
+    stream = job.start(landing.warehouse.folder, every="1 second")
+    try:
+        for run_id, price in {2: "฿8,000", 1: "฿9,000"}.items():
+            landing.add("scrape_runs", run(run_id, f"2025-03-01 0{run_id}:00"))
+            landing.add("raw_listings", sighting(run_id, 7, price=price), sighting(run_id, run_id))
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert landing.values(UPSERTED.table, "row_no", "run_id") == [(1, 1), (2, 2), (7, 2)]
+
+
 def test_a_match_is_revised_when_an_earlier_page_arrives(landing):
     fetch = {"run_id": 1, "url": url(1), "html": "<html></html>"}
     landing.add("detail_pages", fetch | {"fetch_id": 7, "fetched_at": datetime(2025, 3, 2, 1)})
