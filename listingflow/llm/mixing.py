@@ -11,6 +11,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listingflow.llm.tables import unpack
 from listingflow.operators.keyed import attach
 from listingflow.storage.scratch import materialise
 
@@ -74,8 +75,7 @@ def mix_sources(
     copies = drawn.select("*", F.posexplode(passed).alias("count", "passed"))
     copy_no = F.col("count") * F.col("draws") + F.col("draw")
     key = _uniform(F.xxhash64(F.lit("order"), "identity", copy_no))
-    row = F.col("row").withField("copy_no", copy_no).withField("shuffle_key", key)
-    mixed = copies.select(row.alias("row")).select("row.*")
+    mixed = unpack(copies, {"copy_no": copy_no, "shuffle_key": key})
 
     # The keys are uniform, so the ranges of a global sort are known without sampling.
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,17 +1,37 @@
-"""Ready-made queries over the corpus tables: functions of ``(spark, data_dir)``."""
+"""Ready-made queries over the corpus tables: functions of ``(spark, data_dir)``.
+
+A constant ending in ``_SQL`` restates the query above it in DuckDB SQL. The tests compare the two.
+"""
 
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingflow.llm.jaccard import jaccard_join
+from listingflow.llm.language import identify_languages, train_languages
+from listingflow.llm.licences import scan_licences
 from listingflow.llm.mixing import mix_sources
+from listingflow.llm.neighbours import nearest_neighbours
 from listingflow.llm.packing import pack_documents
+from listingflow.llm.range_join import cosine_range_join
 from listingflow.llm.repeats import remove_repeats
+from listingflow.llm.subword_model import SubwordModel
 from listingflow.llm.tables import balanced, read_corpus_table
 from listingflow.llm.tokens import Encoder
+from listingflow.llm.toxicity import score_toxicity, train_toxicity
+
+
+def is_held_out() -> Column:
+    """Whether a row is in the third of the ids that no model learns from, and all are judged on."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1).alias("held_out")
+
+
+def toxicity_model(documents: DataFrame, data_dir: str) -> SubwordModel:
+    """The toxicity model of those ``documents`` that are labelled and not held out."""
+    labels = read_corpus_table(documents.sparkSession, data_dir, "labels")
+    return train_toxicity(documents, labels.where(~is_held_out()))
 
 
 def word_encoder(tokenizer_dir: str | None = None) -> Encoder:
@@ -26,6 +46,66 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
+NEAR_DUPLICATE_DOCUMENTS_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i:i + 4], ' ')
+    )) AS shingle
+    FROM worded WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), links AS (
+    SELECT one, other FROM (
+        SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
+        FROM shingles a JOIN shingles b USING (shingle) WHERE a.doc_id != b.doc_id GROUP BY ALL
+    ) JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * common >= 80 * (a.n_shingles + b.n_shingles - common)
+), reached(doc_id, root) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT other, root FROM reached JOIN links ON one = doc_id
+)
+SELECT doc_id, n_shingles, min(root) AS component_id,
+       (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model that has not seen the held-out labels."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    scored = score_toxicity(balanced(documents), toxicity_model(documents, data_dir))
+    return scored.select("doc_id", is_held_out(), "score", "predicted")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's group of near duplicates, at a cosine of 0.9, and whether it is kept."""
+    return cosine_range_join(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+NEAR_DUPLICATE_VECTORS_SQL = """
+WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+      AND len(list_filter(embedding, lambda x: x != 0)) > 0
+), links AS (
+    SELECT a.vec_id AS one, b.vec_id AS other FROM usable a JOIN usable b
+    ON a.vec_id != b.vec_id AND list_cosine_similarity(a.vector, b.vector) >= 0.9
+), reached(vec_id, root) AS (
+    SELECT vec_id, vec_id FROM embeddings
+    UNION SELECT other, root FROM reached JOIN links ON one = vec_id
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE one = vec_id) AS n_links,
+       min(root) AS component_id, vec_id = min(root) AS kept
+FROM reached GROUP BY vec_id
+"""
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus reweighted by the square root of each source's size, in random order."""
     return mix_sources(read_corpus_table(spark, data_dir, "documents"), F.sqrt)
@@ -51,5 +131,24 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and the sentences that say so."""
+    scanned = scan_licences(read_corpus_table(spark, data_dir, "documents"))
+    return scanned.select("doc_id", "licence", "licence_category", "licences", "sentence_ids")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The languages of each document, by a model that has not seen the held-out ones."""
+    documents = _documents(spark, data_dir)
+    identified = identify_languages(documents, train_languages(documents.where(~is_held_out())))
+    return identified.select("doc_id", is_held_out(), "lang_pred", "score", "languages")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings, for each whose id is divisible by 50."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return balanced(read_corpus_table(spark, data_dir, "documents"))

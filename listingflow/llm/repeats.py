@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from listingflow.llm.arrays import bounds_of, has_neighbour, opens_run, rows_of
 from listingflow.llm.shards import Shard, shards_of
 from listingflow.llm.suffix_array import MAX_BYTES, SuffixArray
-from listingflow.llm.tables import one_per_id, staged
+from listingflow.llm.tables import one_per_id, staged, unpack
 from listingflow.operators.keyed import attach
 from listingflow.session import ship_with_tasks
 from listingflow.storage.scratch import materialise
@@ -65,10 +65,7 @@ def remove_repeats(documents: DataFrame, length: int = 200, **tuning) -> DataFra
         "removed_spans": spans,
         "kept_bytes": _excerpts(starts, stops).cast("binary"),
     }
-    row = F.col("row")
-    for name, value in added.items():
-        row = row.withField(name, value)
-    return joined.select(row.alias("row")).select("row.*")
+    return unpack(joined, added)
 
 
 @staged

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingflow.operators.keyed import first_per_key
@@ -49,6 +49,17 @@ def one_per_id(rows: DataFrame, key: str, value: str) -> DataFrame:
     return first_per_key(keyed, [key], [F.desc(value)])
 
 
+def unpack(rows: DataFrame, added: dict[str, Column]) -> DataFrame:
+    """The fields of the struct ``row`` as columns, with ``added`` ones in place of their namesakes.
+
+    An operator carries its caller's columns in such a struct, where none clashes with its own.
+    """
+    row = F.col("row")
+    for name, value in added.items():
+        row = row.withField(name, value)
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def staged(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Run an operator of many steps at once, and keep nothing on disk but its result.
 
