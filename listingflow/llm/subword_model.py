@@ -91,6 +91,9 @@ def fit(
     scales = (evidence / evidence.max(initial=1e-9))[:, None] * _NEUTRAL_WORDS
     vectors, weights = np.zeros((len(subwords), dimensions)), random.normal(0, 1, (dimensions, 2))
     bias = np.log(np.bincount(labels, minlength=2) + 1.0)
+    if len(set(labels)) < 2:
+        return SubwordModel(subwords, vectors, weights, bias)
+
     moments = [(np.zeros_like(each), np.zeros_like(each)) for each in (vectors, weights, bias)]
     for epoch in range(1, epochs + 1):
         odds = np.diff(vectors * scales @ weights)[:, 0]
