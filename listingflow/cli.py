@@ -5,20 +5,25 @@ import importlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listingflow.functions.urls import Site
 from listingflow.jobs import (
     archive,
+    archive_retention,
     basic_scrape,
     convert_records,
+    crawl_backlog,
+    daily_csv,
     detail_tracking,
     export_table,
-    fetch_pages,
     intake,
     listing_etl,
+    listing_history,
     multi_keyword,
+    multi_site,
     product_etl,
     product_upload,
     publish_clean,
@@ -30,6 +35,7 @@ from listingflow.jobs import (
     table_load,
     train_models,
 )
+from listingflow.plans import cleaning, files, harvest, listing_table, quality
 from listingflow.session import build_session
 from listingflow.sinks.daily import BY_RULE
 from listingflow.storage.formats import FILE_FORMATS, write_files
@@ -56,20 +62,32 @@ def save_query(
 JOBS: dict[str, Callable] = {
     "pack-files": intake.pack_files,
     "list-objects": intake.list_objects,
-    "fetch-pages": fetch_pages.run,
+    "plan-searches": harvest.plan_searches,
+    "crawl-backlog": crawl_backlog.run,
+    "quarantine-pages": harvest.quarantine_pages,
     "listing-etl": listing_etl.run,
     "multi-keyword": multi_keyword.run,
+    "multi-site": multi_site.run,
     "detail-tracking": detail_tracking.run,
     "basic-scrape": basic_scrape.run,
     "archive-runs": archive.by_run,
     "archive-keywords": archive.by_keyword,
+    "archive-retention": archive_retention.run,
     "hourly-snapshots": snapshots.hourly,
     "daily-tables": snapshots.daily,
+    "daily-csv": daily_csv.run,
+    "listing-history": listing_history.run,
+    "conform-to-table": listing_table.conform_to_table,
     "table-load": table_load.run,
     "export-table": export_table.run,
     "clean-runs": publish_clean.run_by_run,
     "publish-clean": publish_clean.run,
     "verify-clean": publish_clean.verify,
+    "cleaning-rejects": cleaning.cleaning_rejects,
+    "quality-report": quality.quality_report,
+    "read-raw-files": files.read_raw_files,
+    "gate-raw-files": files.gate_raw_files,
+    "read-documents": files.read_document_items,
     "reprocess-raw-files": reprocess_raw_files.run,
     "raw-retention": raw_retention.run,
     "product-etl": product_etl.run,
@@ -89,7 +107,10 @@ OPTIONS = {
     "query": {"type": find_query, "required": True, "help": "such as market.top_models"},
     "as_of": {"type": datetime.fromisoformat, "help": "the time of the run (default: now)"},
     "until": {"type": datetime.fromisoformat, "help": "take only the runs started by this time"},
-    "since": {"type": date.fromisoformat, "help": "leave out listings loaded before this day"},
+    "site": {"type": Site.parse, "help": "HOST,LISTING_PATH,SEARCH_ADDRESS"},
+    "sites": {"type": Site.parse, "nargs": "+", "required": True, "help": "each as for --site"},
+    "retire": {"action": "store_true", "help": "hide the expired runs from all readers"},
+    "jdbc_url": {"help": "also upsert the rows into the database at this address"},
     "retention_days": {"type": int, "help": "for how many days raw snapshots are kept"},
     "rule": {"choices": BY_RULE, "help": "what a later sighting does to a day's stored row"},
     "pattern": {"help": "take only the files whose names match this, such as '*.csv'"},

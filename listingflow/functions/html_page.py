@@ -30,7 +30,7 @@ _ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|\w+;)")
 
 
 class Element:
-    """A tag, with its text and its descendants as ranges in the lists of its page."""
+    """A tag, with its text and its descendants as ranges in those of its page."""
 
     __slots__ = ("tag", "attributes", "parent", "text_from", "text_to", "inner_from", "inner_to")
 
@@ -41,6 +41,11 @@ class Element:
         self.text_from = self.text_to = text_from
         self.inner_from = self.inner_to = inner_from
 
+    @property
+    def is_leaf(self) -> bool:
+        """Whether the element is without child elements."""
+        return self.inner_from == self.inner_to
+
     def enclosing(self, tags: tuple[str, ...]) -> "Element | None":
         """The nearest ancestor with one of the tags."""
         ancestor = self.parent
@@ -50,13 +55,14 @@ class Element:
 
 
 class Page:
-    """A page's elements and text pieces in document order."""
+    """A page's elements in document order, and all its text."""
 
     def __init__(self, html: str):
         self.elements: list[Element] = []
-        self._pieces: list[str] = []
+        self._text_length = 0
         self._open_tags: list[str] = []
         self._innermost: Element | None = None
+        pieces = []
         # Text before the first tag belongs to no element.
         for _, is_closing, tag, attributes, text in batched(_MARKUP.split(html)[1:], 5):
             if is_closing:
@@ -64,9 +70,11 @@ class Page:
             elif tag:
                 self._open(tag.lower(), attributes)
             if text and (piece := _decode(text).strip(WHITE_SPACE)):
-                self._pieces.append(piece)
+                pieces.append(piece)
+                self._text_length += len(piece)
         while self._open_tags:
             self._close(self._open_tags[-1])
+        self.whole_text = "".join(pieces)
 
     def find(self, tag: str, inside: Element | None = None) -> list[Element]:
         """The elements with a tag, in the whole page or at any depth inside one element."""
@@ -75,10 +83,10 @@ class Page:
 
     def text(self, element: Element) -> str:
         """All text inside an element, each piece stripped, joined without separator."""
-        return "".join(self._pieces[element.text_from : element.text_to])
+        return self.whole_text[element.text_from : element.text_to]
 
     def _open(self, tag: str, attributes: str) -> None:
-        text_from, inner_from = len(self._pieces), len(self.elements) + 1
+        text_from, inner_from = self._text_length, len(self.elements) + 1
         element = Element(tag, attributes, self._innermost, text_from, inner_from)
         self.elements.append(element)
         if tag in _VOID_TAGS or (attributes.endswith("/") and _SELF_CLOSING.search(attributes)):
@@ -92,7 +100,7 @@ class Page:
             return
         while True:
             element = self._innermost
-            element.text_to, element.inner_to = len(self._pieces), len(self.elements)
+            element.text_to, element.inner_to = self._text_length, len(self.elements)
             self._innermost = element.parent
             if self._open_tags.pop() == tag:
                 return

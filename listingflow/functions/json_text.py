@@ -1,17 +1,44 @@
-"""Strict reading of JSON text through Spark's variant type."""
+"""Strict reading of JSON text into a declared layout.
 
-from pyspark.sql import Column
+Spark's variant parser reads nearly every text. It also refuses some valid ones: those that are very
+large or deeply nested, or that repeat a member. Only what it refuses is read again, in Python.
+"""
+
+import json
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
+
+from listingflow.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # The variant types that may be read as each Spark type.
 _ACCEPTED_KINDS = {"bigint": "^BIGINT", "string": "^STRING", "double": "^(BIGINT|DOUBLE|DECIMAL)"}
+_LONGEST_INTEGER = len(str(-(2**63)))
+
+
+def with_content(files: DataFrame, layout: str) -> DataFrame:
+    """Add ``content``: the ``body`` in ``layout``, a struct or array type of strings and numbers.
+
+    It is null unless all of the body is one JSON object or array, as the layout asks. Unknown
+    members are ignored, the last of repeated ones counts, and a part of the wrong type is null.
+    """
+    kind, body = T.DataType.fromDDL(layout), F.col("body")
+    fits = body.rlike(r"\A\s*\{" if isinstance(kind, T.StructType) else r"\A\s*\[")
+    parsed = files.withColumn("content", F.when(fits, _read_natively(body, kind)))
+    refused = F.when(fits & F.isnull("content"), F.make_valid_utf8(body))
+    return parsed.withColumn("content", F.coalesce("content", _read_in_python(refused, kind)))
 
 
-def parse_whole(body: Column) -> Column:
-    """The text as a variant, or null unless all of it is exactly one JSON value.
+def _read_natively(body: Column, kind: T.DataType) -> Column:
+    """``try_parse_json`` ignores whatever follows the first value.
 
-    ``try_parse_json`` ignores whatever follows the first value. The text is therefore parsed as
-    the head of an array whose second element, the text's own hash, must be reached.
+    The text is therefore parsed as the head of an array whose second element, the text's own hash,
+    must be reached.
     """
     seal = F.xxhash64(body)
     sealed = F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]"))
@@ -19,16 +46,56 @@ def parse_whole(body: Column) -> Column:
         F.array(F.try_parse_json(sealed)),
         lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == seal,
     )
-    return F.try_variant_get(F.get(intact, 0), "$[0]", "variant")
+    values = F.transform(intact, lambda pair: F.try_variant_get(pair, "$[0]", "variant"))
+    return F.get(F.transform(values, lambda value: _from_variant(value, kind)), 0)
+
+
+def _from_variant(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.ArrayType):
+        elements = F.try_variant_get(value, "$", "array<variant>")
+        return F.transform(elements, lambda element: _from_variant(element, kind.elementType))
+    if isinstance(kind, T.StructType):
+        members = ((F.try_variant_get(value, f"$.{each.name}", "variant"), each) for each in kind)
+        return F.struct(*(_from_variant(v, each.dataType).alias(each.name) for v, each in members))
+    name = kind.simpleString()
+    fits = F.schema_of_variant(value).rlike(_ACCEPTED_KINDS[name])
+    return F.when(fits, F.try_variant_get(value, "$", name))
+
+
+def _read_in_python(body: Column, kind: T.DataType) -> Column:
+    """Declared non-deterministic only to stop the optimiser from copying both readings."""
+    arrow_type = to_arrow_type(kind)
+
+    def read(bodies: pa.Array) -> pa.Array:
+        return pa.array([text and _parse(text, kind) for text in bodies.to_pylist()], arrow_type)
+
+    return F.arrow_udf(read, kind).asNondeterministic()(body)
+
+
+def _parse(text: str, kind: T.DataType) -> object:
+    try:
+        # NaN and Infinity are not JSON, and ``int`` refuses them.
+        return _from_python(json.loads(text, parse_int=_whole_number, parse_constant=int), kind)
+    except (ValueError, RecursionError):
+        return None
 
 
-def elements(value: Column, path: str) -> Column:
-    """The list at ``path`` as an array of variants; null if there is no list."""
-    return F.try_variant_get(value, path, "array<variant>")
+def _whole_number(digits: str) -> int | float:
+    fits = len(digits) <= _LONGEST_INTEGER and -(2**63) <= int(digits) < 2**63
+    return int(digits) if fits else float(digits)
 
 
-def leaf(value: Column, path: str, kind: str) -> Column:
-    """The leaf at ``path`` if it has the JSON type that ``kind`` asks for, else null."""
-    found = F.try_variant_get(value, path, "variant")
-    fits = F.schema_of_variant(found).rlike(_ACCEPTED_KINDS[kind])
-    return F.when(fits, F.try_variant_get(found, "$", kind))
+def _from_python(value: object, kind: T.DataType) -> object:
+    match kind, value:
+        case T.StructType(), _:
+            members = value if isinstance(value, dict) else {}
+            return {each.name: _from_python(members.get(each.name), each.dataType) for each in kind}
+        case T.ArrayType(), list():
+            return [_from_python(element, kind.elementType) for element in value]
+        case T.StringType(), str():
+            return value.encode(errors="replace").decode()
+        case T.LongType(), int() if not isinstance(value, bool):
+            return value
+        case T.DoubleType(), int() | float() if not isinstance(value, bool):
+            return float(value)
+    return None

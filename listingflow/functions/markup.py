@@ -4,6 +4,7 @@ Nesting is the one thing that Spark's expressions cannot recover from a page, so
 Python, over Arrow batches. What the elements mean is decided by native expressions afterwards.
 """
 
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Callable
 from functools import partial
@@ -15,7 +16,6 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from listingflow.functions.html_page import Element, Page, attribute, opening_tags
-from listingflow.functions.urls import LISTING_PATH
 from listingflow.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -24,62 +24,79 @@ ship_with_tasks(__name__)
 CARD_TAGS = ("div", "article")
 BLOCK_TAGS = ("div", "span", "p")
 
-_SPANS = "array<struct<text:string,leaf:boolean>>"
+# Nested spans hold the same text many times over. So the text of a page is returned once, and only
+# spans without child elements, which cannot overlap, repeat theirs as ``leaf``.
+_TEXT_AND_SPANS = "text:string,spans:array<struct<leaf:string,start:int,length:int>>"
 _LINKS = "array<struct<link_no:int,href:string,title:string,image_url:string>>"
 
 
-def listing_hrefs(html: Column) -> Column:
+def listing_hrefs(html: Column, listing_path: str) -> Column:
     """The targets of a page's listing links, in document order."""
-    return _per_page(_read_hrefs, "array<string>", html)
+    return _per_page(partial(_read_hrefs, listing_path=listing_path), "array<string>", html)
 
 
-def listing_cards(html: Column) -> Column:
-    """A page's cards, each with all its spans and the listing links that it directly encloses."""
-    return _per_page(_read_cards, f"array<struct<spans:{_SPANS},links:{_LINKS}>>", html)
+def listing_cards(html: Column, listing_path: str) -> Column:
+    """A page's text, spans and cards. A card has a slice of the spans, and its own listing links."""
+    cards = f"array<struct<first_span:int,span_count:int,links:{_LINKS}>>"
+    read = partial(_read_cards, listing_path=listing_path)
+    return _per_page(read, f"struct<{_TEXT_AND_SPANS},cards:{cards}>", html)
 
 
 def page_outline(html: Column, block_lengths: range) -> Column:
-    """A page's spans, its description meta tags, and its block texts of the given lengths."""
-    shape = f"struct<spans:{_SPANS},blocks:array<string>,meta:string,og:string>"
+    """A page's text and spans, its description meta tags, and its blocks of the given lengths."""
+    shape = f"struct<{_TEXT_AND_SPANS},blocks:array<string>,meta:string,og:string>"
     return _per_page(partial(_read_outline, block_lengths=block_lengths), shape, html)
 
 
-def link_titles(html: str) -> list[tuple[str, str | None]]:
-    """The target and title of each listing link of one page, for code that holds it in Python."""
-    links = sorted(link for _, card_links in _read_cards(html) for link in card_links)
-    return [(href, title) for _, href, title, _ in links]
+def span_text(page_text: Column, span: Column) -> Column:
+    """All text inside a span."""
+    return F.coalesce(span["leaf"], F.substring(page_text, span["start"], span["length"]))
 
 
-def _read_hrefs(html: str) -> list[str]:
+def _read_hrefs(html: str, listing_path: str) -> list[str]:
     hrefs = (attribute(attributes, "href") for attributes in opening_tags(html, "a"))
-    return [href for href in hrefs if href and LISTING_PATH in href]
+    return [href for href in hrefs if href and listing_path in href]
 
 
-def _read_cards(html: str) -> list[tuple]:
+def _read_cards(html: str, listing_path: str) -> tuple:
     page = Page(html)
     anchors = ((anchor, attribute(anchor.attributes, "href")) for anchor in page.find("a"))
-    links = ((anchor, href) for anchor, href in anchors if href and LISTING_PATH in href)
-    cards = defaultdict(list)
+    links = ((anchor, href) for anchor, href in anchors if href and listing_path in href)
+    links_of = defaultdict(list)
     for link_no, (anchor, href) in enumerate(links, start=1):
         spans, images = page.find("span", anchor), page.find("img", anchor)
         title = page.text(spans[0]) if spans else None
         image_url = attribute(images[0].attributes, "src") if images else None
-        cards[anchor.enclosing(CARD_TAGS)].append((link_no, href, title, image_url))
-    return [(_spans(page, card) if card else [], card_links) for card, card_links in cards.items()]
+        links_of[anchor.enclosing(CARD_TAGS)].append((link_no, href, title, image_url))
+
+    spans = [span for span in page.find("span") if span.is_leaf or _is_outermost(span)]
+    places, cards = [span.inner_from for span in spans], []
+    for card, card_links in links_of.items():
+        inner = (card.inner_from, card.inner_to) if card else (0, 0)
+        first, last = (bisect_right(places, place) for place in inner)
+        cards.append((first + 1, last - first, card_links))
+    return page.whole_text, _described(page, spans), cards
+
+
+def _is_outermost(span: Element) -> bool:
+    """Whether no span of the same card encloses this one, and so has all its words earlier."""
+    around = span.enclosing((*CARD_TAGS, "span"))
+    return around is None or around.tag != "span"
 
 
 def _read_outline(html: str, block_lengths: range) -> tuple:
     page = Page(html)
-    texts = (page.text(element) for element in page.elements if element.tag in BLOCK_TAGS)
-    blocks = list(dict.fromkeys(text for text in texts if len(text) in block_lengths))
+    blocks = (element for element in page.elements if element.tag in BLOCK_TAGS)
+    texts = (page.text(each) for each in blocks if each.text_to - each.text_from in block_lengths)
     metas = _meta(page, "name", "description"), _meta(page, "property", "og:description")
-    return _spans(page), blocks, *metas
+    return page.whole_text, _described(page, page.find("span")), [*dict.fromkeys(texts)], *metas
 
 
-def _spans(page: Page, inside: Element | None = None) -> list[tuple[str, bool]]:
-    """Each span's text, and whether it is without child elements."""
-    spans = page.find("span", inside)
-    return [(page.text(span), span.inner_from == span.inner_to) for span in spans]
+def _described(page: Page, spans: list[Element]) -> list[tuple[str | None, int, int]]:
+    return [
+        (page.text(span) if span.is_leaf else None, span.text_from + 1, span.text_to - span.text_from)
+        for span in spans
+    ]
 
 
 def _meta(page: Page, name: str, value: str) -> str | None:

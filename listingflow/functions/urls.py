@@ -1,13 +1,31 @@
-"""Addresses on the marketplace site."""
+"""Addresses on a marketplace site."""
+
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SITE_HOST = "market.example"
-SITE_URL = f"https://{SITE_HOST}"
-LISTING_PATH = "/marketplace/item/"
-SEARCH_URL = SITE_URL + "/marketplace/%s/search?query=%s&sortBy=creation_time_descend&radius=%s"
 
+@dataclass(frozen=True)
+class Site:
+    """A marketplace: its host, the path that marks a listing, and how search addresses begin."""
+
+    host: str
+    listing_path: str
+    search_address: str
+
+    @classmethod
+    def parse(cls, description: str) -> Self:
+        """The site that ``host,listing_path,search_address`` describes."""
+        host, listing_path, search_address = description.split(",", 2)
+        return cls(host, listing_path, search_address)
+
+
+DEFAULT_SITE = Site("market.example", "/marketplace/item/", "https://market.example/marketplace/")
+
+# What follows a site's search address: the place, the keyword and the radius.
+_SEARCH = "%s/search?query=%s&sortBy=creation_time_descend&radius=%s"
 # Where form encoding, which ``url_encode`` produces, differs from RFC 3986.
 _FORM_ENCODING_FIXES = {"+": "%20", "*": "%2A", "%7E": "~"}
 
@@ -17,15 +35,16 @@ def without_query(url: Column) -> Column:
     return F.substring_index(url, "?", 1)
 
 
-def canonical_url(href: Column) -> Column:
+def canonical_url(href: Column, site: Site = DEFAULT_SITE) -> Column:
     """A link target as an absolute address without tracking parameters."""
     path = without_query(href)
-    return F.when(path.startswith("/"), F.concat(F.lit(SITE_URL), path)).otherwise(path)
+    on_site = F.concat(F.lit(f"https://{site.host}"), path)
+    return F.when(path.startswith("/"), on_site).otherwise(path)
 
 
-def is_listing_url(url: Column) -> Column:
+def is_listing_url(url: Column, site: Site = DEFAULT_SITE) -> Column:
     """Whether the address points at a listing on the site; false for null."""
-    return F.coalesce(url.contains(SITE_HOST + LISTING_PATH), F.lit(False))
+    return F.coalesce(url.contains(site.host + site.listing_path), F.lit(False))
 
 
 def percent_encode(text: Column) -> Column:
@@ -36,6 +55,7 @@ def percent_encode(text: Column) -> Column:
     return encoded
 
 
-def search_url(place: Column, keyword: Column, radius_km: Column) -> Column:
+def search_url(place: Column, keyword: Column, radius_km: Column, site: Site) -> Column:
     """The address of the newest-first search for a keyword around a place."""
-    return F.format_string(SEARCH_URL, percent_encode(place), percent_encode(keyword), radius_km)
+    search = F.format_string(_SEARCH, percent_encode(place), percent_encode(keyword), radius_km)
+    return F.concat(F.lit(site.search_address), search)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listingflow.functions.urls import DEFAULT_SITE, Site
 from listingflow.operators.cleaning import with_amount
 from listingflow.operators.harvest import BASIC_RULES, harvest
 from listingflow.operators.keyed import with_keys
@@ -13,7 +14,9 @@ from listingflow.sources.tables import read_runs, read_table
 from listingflow.storage.warehouse import Warehouse
 
 
-def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def run(
+    spark: SparkSession, input_dir: str, output_dir: str, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """Store every logged run that has pages in place of its earlier rows.
 
     Returns the size, places and price range of each of these runs, from the stored rows.
@@ -22,7 +25,7 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     pages, logged = read_table(spark, input_dir, "search_pages"), read_runs(spark, input_dir)
     runs = with_keys(logged.select(*RUN), pages, ["run_id"])
     with warehouse.update() as update:
-        update.merge(HARVESTS, harvest(pages, logged, BASIC_RULES), ["run_id"], replacing=runs)
+        update.merge(HARVESTS, harvest(pages, logged, BASIC_RULES.on(site)), ["run_id"], runs)
     return _summarise(runs, warehouse.read_beside(HARVESTS, runs))
 
 

@@ -13,7 +13,7 @@ from listingflow.storage.scratch import materialise
 from listingflow.storage.table import Table
 from listingflow.storage.warehouse import Warehouse
 
-_RECORD = RECORD_ID | {name: kind for name, (_, kind) in json_files.RECORD_FIELDS.items()}
+_RECORD = RECORD_ID | {"record_id": "bigint", "record_name": "string", "record_value": "double"}
 
 
 def run(

@@ -5,19 +5,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.jobs.pending import pending_runs
+from listingflow.functions.urls import DEFAULT_SITE, Site
 from listingflow.operators import daily, quality
 from listingflow.operators.details import enrich
 from listingflow.operators.harvest import DETAIL_RULES, harvest
+from listingflow.operators.hourly import SNAPSHOT_KEY, place_runs
 from listingflow.operators.ingest import to_typed
-from listingflow.operators.keyed import first_per_key
+from listingflow.operators.keyed import first_per_key, with_keys
 from listingflow.operators.ordered import number_rows
 from listingflow.schemas import RUN
 from listingflow.sinks import hourly
 from listingflow.sinks.daily import UPSERTED
+from listingflow.sinks.ledger import FINISHED_RUNS, Work, claim_runs
+from listingflow.sources.tables import read_runs, read_table
 from listingflow.storage.scratch import materialise
-from listingflow.storage.table import Table
-from listingflow.storage.warehouse import Warehouse
+from listingflow.storage.table import Table, by_day
+from listingflow.storage.warehouse import Update, Warehouse
 
 _COUNTS = (
     "total_items",
@@ -32,33 +35,38 @@ REPORTS = Table(
     "reports/tracking",
     RUN | dict.fromkeys(_COUNTS, "bigint") | {"locations": "array<string>"},
     "json",
+    by_day("started_at"),
 )
 
 
 def run(
-    spark: SparkSession, input_dir: str, output_dir: str, until: datetime | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    until: datetime | None = None,
+    site: Site = DEFAULT_SITE,
 ) -> DataFrame:
-    """Process every run that has pages and no report yet, and return all daily tables.
+    """Process every run that has search or detail pages not processed yet; return the daily tables.
 
     Snapshots, daily tables and reports appear together, so a restart repeats no run.
     """
-    warehouse = Warehouse(spark, output_dir)
+    warehouse, runs = Warehouse(spark, output_dir), read_runs(spark, input_dir)
+    pages, details = (read_table(spark, input_dir, f"{kind}_pages") for kind in ("search", "detail"))
+    row_ids = pages.select("run_id", "page_id"), details.select("run_id", "fetch_id")
     with warehouse.update() as update:
-        if work := pending_runs(warehouse.read(REPORTS), input_dir, "search_pages", until):
-            pages = work.read("search_pages"), work.read("detail_pages")
-            batches = harvest_batches(*pages, work.runs)
-            hourly.merge(update, batches, work.runs, csv_copy=True)
-            journal = UPSERTED.merge(update, batches, work.runs)
-            update.append(REPORTS, report(work.runs, batches, journal))
+        if work := claim_runs(update, runs, *row_ids, until=until):
+            batches = harvest_batches(work.pick(pages), work.pick(details), work.runs, site)
+            _store(update, work, batches)
     return UPSERTED.read(warehouse)
 
 
-def harvest_batches(search_pages: DataFrame, detail_pages: DataFrame, runs: DataFrame) -> DataFrame:
+def harvest_batches(
+    search_pages: DataFrame, detail_pages: DataFrame, runs: DataFrame, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """Each run's typed rows with their details, one per address, numbered by ``row_no``."""
-    order = ["keyword", "item_no"]
-    distinct = first_per_key(harvest(search_pages, runs, DETAIL_RULES), ["run_id", "url"], order)
-    numbered = number_rows(distinct, ["run_id"], order, "row_no")
-    return materialise(to_typed(enrich(numbered, detail_pages)))
+    order, found = ["keyword", "item_no"], harvest(search_pages, runs, DETAIL_RULES.on(site))
+    numbered = number_rows(first_per_key(found, ["run_id", "url"], order), ["run_id"], order, "row_no")
+    return materialise(to_typed(enrich(numbered, detail_pages, site)))
 
 
 def report(runs: DataFrame, batches: DataFrame, journal: DataFrame) -> DataFrame:
@@ -69,3 +77,13 @@ def report(runs: DataFrame, batches: DataFrame, journal: DataFrame) -> DataFrame
     figures = runs.select(*RUN).join(found, "run_id", "left").join(outcomes, "run_id").fillna(0)
     listed = figures.withColumn("locations", F.coalesce("locations", F.array()))
     return listed.select(*REPORTS.columns)
+
+
+def _store(update: Update, work: Work, batches: DataFrame) -> None:
+    """A late or grown run changes the outcomes of its day's other runs, so all are reported anew."""
+    journal = UPSERTED.replace_runs(update, batches, work.runs)
+    finished = update.warehouse.read(FINISHED_RUNS).unionByName(update.written(FINISHED_RUNS))
+    days = REPORTS.partitions_of(work.runs)
+    runs = materialise(place_runs(finished.where(REPORTS.partition().isin(days))).distinct())
+    update.replace(REPORTS, report(runs, journal, journal), days)
+    hourly.rebuild(update, journal, with_keys(runs, place_runs(work.runs), SNAPSHOT_KEY))

@@ -1,26 +1,57 @@
-"""Export the stored listing table to a relational database."""
+"""Export what has changed in a stored listing table, for its copy in a relational database.
 
-from datetime import date
+The output folder keeps every export and the rows that the copy holds after them. An export reads
+only the table's files that were written since the last one, and compares their rows with the copy.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from listingflow.operators.keyed import with_keys
+from listingflow.operators.listing_table import TABLE_ROW
 from listingflow.sinks.database import DEFAULT_TABLE, JdbcDatabase, export_listings
 from listingflow.sinks.listing_table import LISTINGS
+from listingflow.storage.table import Table, by_bucket, by_name
 from listingflow.storage.warehouse import Warehouse
 
+_CHANGE = {"action": "string"} | TABLE_ROW
+EXPORTS = Table("exports", {"export": "string"} | _CHANGE, partition=by_name("export"))
+EXPORTED = Table("exported_listings", TABLE_ROW, partition=by_bucket("url"), sort_by=("url",))
+
+_LAST_VERSION = "exported_version"
+
 
 def run(
     spark: SparkSession,
     warehouse_dir: str,
-    jdbc_url: str,
+    output_dir: str,
+    jdbc_url: str | None = None,
     table: str = DEFAULT_TABLE,
-    since: date = date.min,
-) -> None:
-    """Upsert the listing table of an output folder into the database at a JDBC address."""
-    listings = loaded_since(Warehouse(spark, warehouse_dir), since)
-    export_listings(JdbcDatabase(spark, jdbc_url), listings, table)
+) -> DataFrame:
+    """Store and return the listings to insert or refresh since the last export.
+
+    With ``jdbc_url`` they are also upserted there before the export is recorded. So a stop at any
+    point loses no change: the next export has it again.
+    """
+    source, output = Warehouse(spark, warehouse_dir), Warehouse(spark, output_dir)
+    version = source.version()
+    with output.update() as update:
+        candidates = source.read_since(LISTINGS, output.counter(_LAST_VERSION))
+        copied = with_keys(output.read_beside(EXPORTED, candidates), candidates, ["url"])
+        changes = compare(candidates, copied).withColumn("export", F.lit(f"{version:010d}"))
+        update.append(EXPORTS, changes)
+        changes = update.written(EXPORTS).select(*_CHANGE)
+        update.merge(EXPORTED, changes, ["url"])
+        update.counters[_LAST_VERSION] = version
+        if jdbc_url:
+            export_listings(JdbcDatabase(spark, jdbc_url), changes, table)
+    return changes
 
 
-def loaded_since(warehouse: Warehouse, since: date) -> DataFrame:
-    """The listings first loaded on or after a day. Older ones have usually left the market."""
-    return warehouse.read(LISTINGS, warehouse.days(LISTINGS, first=since))
+def compare(current: DataFrame, copied: DataFrame) -> DataFrame:
+    """The current rows that the copy lacks or holds otherwise, with their ``action`` and its id."""
+    values = F.struct(*(name for name in TABLE_ROW if name != "id"))
+    held = copied.select("url", F.col("id").alias("held_id"), values.alias("held"))
+    changed = current.join(held, "url", "left").where(~values.eqNullSafe(F.col("held")))
+    action = F.when(F.isnull("held_id"), "insert").otherwise("refresh")
+    return changed.withColumns({"action": action, "id": F.coalesce("held_id", "id")}).select(*_CHANGE)

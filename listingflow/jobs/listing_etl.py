@@ -5,24 +5,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.jobs.pending import pending_runs
+from listingflow.functions.urls import DEFAULT_SITE, Site
 from listingflow.operators import quality
 from listingflow.operators.cleaning import clean
-from listingflow.operators.harvest import harvest, transfer_fault
+from listingflow.operators.harvest import MAIN_RULES, harvest, transfer_fault
 from listingflow.operators.ingest import to_typed
-from listingflow.operators.keyed import drop_copies, with_keys
-from listingflow.schemas import CLEAN_LISTING, RUN
+from listingflow.operators.keyed import drop_copies
 from listingflow.sinks import listing_table
-from listingflow.sinks.clean import published_tables
+from listingflow.sinks.clean import PROCESSED
+from listingflow.sinks.ledger import Work, claim_runs
 from listingflow.sinks.quarantine import UNUSABLE_PAGES
 from listingflow.sinks.raw import HARVESTS
-from listingflow.sinks.reports import append_run_reports
+from listingflow.sinks.reports import store_run_reports
+from listingflow.sources.tables import read_runs, read_table
 from listingflow.storage.scratch import materialise
-from listingflow.storage.table import by_day
 from listingflow.storage.warehouse import Update, Warehouse
 
-PROCESSED = published_tables("processed", RUN | CLEAN_LISTING, by_day("started_at"), ("run_id",))
-
 
 def run(
     spark: SparkSession,
@@ -30,33 +28,37 @@ def run(
     output_dir: str,
     as_of: datetime,
     until: datetime | None = None,
+    site: Site = DEFAULT_SITE,
 ) -> DataFrame:
-    """Process every run that has pages and is not finished yet, and return the listing table.
+    """Process every run that has pages not processed yet, and return the listing table.
 
     All outputs appear together with the ledger entries, so a restart neither loses nor repeats a
     run. A run without clean rows fails its verification report and does not stop the others.
     """
     warehouse = Warehouse(spark, output_dir)
+    pages, runs = read_table(spark, input_dir, "search_pages"), read_runs(spark, input_dir)
     with warehouse.update() as update:
-        ledger = warehouse.read(listing_table.LEDGER)
-        if work := pending_runs(ledger, input_dir, "search_pages", until):
-            _process(update, work.read("search_pages"), work.runs, as_of)
+        if work := claim_runs(update, runs, pages.select("run_id", "page_id"), until=until):
+            _process(update, work, work.pick(pages), as_of, site)
     return warehouse.read(listing_table.LISTINGS)
 
 
-def _process(update: Update, pages: DataFrame, runs: DataFrame, as_of: datetime) -> None:
-    unusable = pages.withColumn("reason", transfer_fault(F.col("html"))).dropna(subset="reason")
-    update.append(UNUSABLE_PAGES, with_keys(drop_copies(unusable, ["page_id"]), runs, ["run_id"]))
+def clean_harvest(raw: DataFrame, as_of: datetime, site: Site) -> DataFrame:
+    """Clean each run's harvest as a batch. Of a listing's rows, the least keyword's comes first."""
+    typed = to_typed(raw.withColumn("searched_for", F.col("keyword")))
+    return clean(typed, as_of, ["searched_for", "item_no"], ["run_id"], ["started_at"], site)
 
-    raw = materialise(harvest(pages, runs).select(*HARVESTS.columns))
-    update.append(HARVESTS, raw)
 
-    typed = to_typed(raw.withColumn("searched_for", F.col("keyword")))
-    cleaned = clean(typed, as_of, order=["searched_for", "item_no"], batch=["run_id"])
-    update.append(PROCESSED["parquet"], cleaned)
+def _process(update: Update, work: Work, pages: DataFrame, as_of: datetime, site: Site) -> None:
+    unusable = pages.withColumn("reason", transfer_fault(F.col("html"))).dropna(subset="reason")
+    work.store(update, UNUSABLE_PAGES, drop_copies(unusable, ["page_id"]))
+
+    raw = materialise(harvest(pages, work.runs, MAIN_RULES.on(site)).select(*HARVESTS.columns))
+    work.store(update, HARVESTS, raw)
+    work.store(update, PROCESSED["parquet"], clean_harvest(raw, as_of, site))
     cleaned = update.written(PROCESSED["parquet"])
-    update.append(PROCESSED["csv"], cleaned)
-    listing_table.load_runs(update, cleaned, runs)
+    work.store(update, PROCESSED["csv"], cleaned)
+    listing_table.load_runs(update, work, cleaned)
 
-    sizes = runs.select("run_id").join(quality.count_rows(raw, ["run_id"]), "run_id", "left")
-    append_run_reports(update, quality.verify(sizes.fillna(0), cleaned, ["run_id"]), as_of)
+    sizes = work.runs.select("run_id").join(quality.count_rows(raw, ["run_id"]), "run_id", "left")
+    store_run_reports(update, work, quality.verify(sizes.fillna(0), cleaned, ["run_id"]), as_of)

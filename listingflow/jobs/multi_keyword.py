@@ -5,17 +5,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.functions import times
-from listingflow.jobs.pending import pending_runs
+from listingflow.functions.urls import DEFAULT_SITE, Site
 from listingflow.operators import gate, searches
 from listingflow.operators.harvest import MULTI_KEYWORD_RULES, harvest
 from listingflow.operators.ingest import to_typed
-from listingflow.operators.inventory import RETENTION_DAYS, is_expired
+from listingflow.operators.inventory import RETENTION_DAYS
 from listingflow.operators.keyed import with_keys
 from listingflow.schemas import RUN, RUN_ID
-from listingflow.sinks.raw import HARVESTS, KEYWORD_HARVESTS, with_slug
+from listingflow.sinks import raw
+from listingflow.sinks.ledger import Work, claim_runs
+from listingflow.sources.tables import read_runs, read_table
 from listingflow.storage.scratch import materialise
-from listingflow.storage.table import Table
+from listingflow.storage.table import Table, by_day
 from listingflow.storage.warehouse import Update, Warehouse
 
 INVALID_SETTINGS = "invalid_config"
@@ -32,8 +33,9 @@ REPORTS = Table(
     "reports/multi_keyword",
     _SUMMARY | RUN | {"issues": "array<string>", "items_per_keyword": "map<string,bigint>"},
     "json",
+    by_day("started_at"),
 )
-EXPIRED_RUNS = Table("reports/expired_runs", RUN | {"partition": "string"}, "json")
+EXPIRING_FILES = Table("reports/expired_files", raw.EXPIRED_FILES.columns, "csv")
 
 
 def run(
@@ -43,36 +45,37 @@ def run(
     as_of: datetime,
     retention_days: int = RETENTION_DAYS,
     until: datetime | None = None,
+    site: Site = DEFAULT_SITE,
 ) -> DataFrame:
-    """Process every run that has pages and no report yet, and return the summary of all runs.
+    """Process every run that has pages not processed yet, and return the summary of all runs.
 
-    Raw snapshots past their retention are listed with their partition; nothing is deleted.
+    The raw files past their retention are listed. ``archive_retention`` retires them, after which
+    they may be deleted.
     """
     warehouse = Warehouse(spark, output_dir)
+    pages, runs = read_table(spark, input_dir, "search_pages"), read_runs(spark, input_dir)
     with warehouse.update() as update:
-        reports = warehouse.read(REPORTS)
-        if work := pending_runs(reports, input_dir, "search_pages", until):
-            reports = reports.unionByName(_process(update, work.read("search_pages"), work.runs))
-        started = F.col("started_at")
-        stored = reports.where(F.col("route") == gate.UPLOAD)
-        expired = stored.where(is_expired(started, as_of, retention_days))
-        update.replace(EXPIRED_RUNS, expired.withColumn("partition", times.day_stamp(started)))
+        if work := claim_runs(update, runs, pages.select("run_id", "page_id"), until=until):
+            _process(update, work, work.pick(pages), site)
+    with warehouse.update() as update:
+        days = raw.expired_days(warehouse, raw.HARVESTS, as_of, retention_days)
+        update.replace(EXPIRING_FILES, raw.list_files(warehouse, raw.HARVESTS, days))
     return warehouse.read(REPORTS).select(*_SUMMARY)
 
 
-def _process(update: Update, pages: DataFrame, runs: DataFrame) -> DataFrame:
-    checked = searches.check_settings(runs)
+def _process(update: Update, work: Work, pages: DataFrame, site: Site) -> None:
+    checked = searches.check_settings(work.runs)
     valid = checked.where("is_valid")
-    credited = materialise(searches.credit_keywords(harvest(pages, valid, MULTI_KEYWORD_RULES)))
+    found = harvest(pages, valid, MULTI_KEYWORD_RULES.on(site))
+    credited = materialise(searches.credit_keywords(found))
     merged = credited.where("is_kept")
     gated = gate.gate_runs(checked, to_typed(merged))
     reports = materialise(_report(gated, searches.keyword_yield(credited, valid)))
+    work.store(update, REPORTS, reports)
 
     batches = with_keys(merged, reports.where(F.col("route") == gate.UPLOAD), ["run_id"])
-    update.append(HARVESTS, batches)
-    update.append(KEYWORD_HARVESTS, with_slug(batches))
-    update.append(REPORTS, reports)
-    return reports
+    work.store(update, raw.HARVESTS, batches)
+    raw.store_indexed(update, raw.KEYWORD_HARVESTS, raw.with_slug(batches), work.runs)
 
 
 def _report(gated: DataFrame, yields: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.functions.json_text import elements
 from listingflow.schemas import FILE_ID, PRODUCT
 from listingflow.sinks.quarantine import INVALID_JSON
 from listingflow.sources import json_files
 from listingflow.sources.tables import read_table
+from listingflow.storage.formats import JSON_DOCUMENTS
 from listingflow.storage.table import Table, by_name
 from listingflow.storage.warehouse import Warehouse
 
@@ -15,7 +15,7 @@ RAW_AREA = "raw-data"
 PROCESSED_AREA = "processed-data"
 
 SNAPSHOTS = Table(RAW_AREA, PRODUCT, "csv", by_name("file_key"))
-DOCUMENTS = Table(PROCESSED_AREA, FILE_ID | {"content": "variant"}, "json")
+DOCUMENTS = Table(PROCESSED_AREA, FILE_ID | {"body": "string"}, JSON_DOCUMENTS)
 
 
 def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -33,8 +33,8 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
 def list_areas(warehouse: Warehouse) -> DataFrame:
     """Every stored snapshot and document with its number of rows or items."""
     rows = warehouse.read(SNAPSHOTS).groupBy("file_key").count()
-    items = F.array_size(elements(F.col("content"), json_files.ITEMS_PATH))
-    documents = warehouse.read(DOCUMENTS).select(
+    items = F.array_size("content.items")
+    documents = json_files.parse_documents(warehouse.read(DOCUMENTS)).select(
         F.lit(PROCESSED_AREA).alias("area"), "object_key", F.zeroifnull(items).alias("records")
     )
     return documents.union(rows.select(F.lit(RAW_AREA), "file_key", "count"))

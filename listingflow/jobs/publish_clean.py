@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listingflow.functions.urls import DEFAULT_SITE, Site
 from listingflow.operators import quality
 from listingflow.operators.cleaning import clean
 from listingflow.sinks.clean import CLEAN_RUNS, PUBLISHED, clean_runs, replace_copies
@@ -12,19 +13,23 @@ from listingflow.sources.tables import read_sightings
 from listingflow.storage.warehouse import Warehouse
 
 
-def run(spark: SparkSession, input_dir: str, output_dir: str, as_of: datetime) -> DataFrame:
+def run(
+    spark: SparkSession, input_dir: str, output_dir: str, as_of: datetime, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """Replace the Parquet and the CSV copy of the clean table together, and return the table."""
     warehouse = Warehouse(spark, output_dir)
     with warehouse.update() as update:
-        replace_copies(update, PUBLISHED, clean(read_sightings(spark, input_dir), as_of))
+        replace_copies(update, PUBLISHED, clean(read_sightings(spark, input_dir), as_of, site=site))
     return warehouse.read(PUBLISHED["parquet"])
 
 
-def run_by_run(spark: SparkSession, input_dir: str, output_dir: str, as_of: datetime) -> DataFrame:
+def run_by_run(
+    spark: SparkSession, input_dir: str, output_dir: str, as_of: datetime, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """Clean every run as a batch of its own in place of its earlier rows, and return all runs."""
     warehouse = Warehouse(spark, output_dir)
     with warehouse.update() as update:
-        clean_runs(update, read_sightings(spark, input_dir), as_of)
+        clean_runs(update, read_sightings(spark, input_dir), as_of, site)
     return warehouse.read(CLEAN_RUNS)
 
 

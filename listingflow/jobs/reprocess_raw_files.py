@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listingflow.functions.urls import DEFAULT_SITE, Site
 from listingflow.operators import quality
 from listingflow.operators.cleaning import clean
 from listingflow.schemas import CLEAN_LISTING, FILE_ID, RECORD_ID
@@ -25,6 +26,7 @@ def run(
     as_of: datetime,
     packed: bool = False,
     strict: bool = False,
+    site: Site = DEFAULT_SITE,
 ) -> DataFrame:
     """Clean all snapshots in ``raw_dir`` as one batch, replace the last output, and return it.
 
@@ -36,7 +38,8 @@ def run(
         lines = materialise(raw_csv.parse_files(read_raw_folder(spark, raw_dir, packed)))
         update.replace(BAD_RECORDS, raw_csv.bad_records(lines))
         records = raw_csv.good_records(lines)
-        cleaned = replace_copies(update, REPROCESSED, clean(records, as_of, [*RECORD_ID]))
+        cleaned = clean(records, as_of, [*RECORD_ID], site=site)
+        cleaned = replace_copies(update, REPROCESSED, cleaned)
         replace_reports(update, quality.verify(quality.count_rows(records), cleaned), as_of)
     if strict:
         quality.require_passed(warehouse.read(VERIFICATION))

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from listingflow.functions.urls import DEFAULT_SITE, Site
 from listingflow.models import condition, fair_price, registry
 from listingflow.operators.cleaning import clean
 from listingflow.sources.tables import read_sightings
@@ -18,13 +19,13 @@ GRADES = Table("grades", dict.fromkeys(["url", "stated_grade", "predicted_grade"
 
 
 def score_prices(
-    spark: SparkSession, input_dir: str, output_dir: str, as_of: datetime
+    spark: SparkSession, input_dir: str, output_dir: str, as_of: datetime, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """Store a fair price for every clean listing in place of the last ones, and return them."""
     warehouse = Warehouse(spark, output_dir)
     model = _require_model(warehouse, fair_price.REPORT)
     with warehouse.update() as update:
-        examples = fair_price.prepare(clean(read_sightings(spark, input_dir), as_of))
+        examples = fair_price.prepare(clean(read_sightings(spark, input_dir), as_of, site=site))
         update.replace(FAIR_PRICES, fair_price.score(model, examples))
     return warehouse.read(FAIR_PRICES)
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listingflow.functions.urls import DEFAULT_SITE, Site
 from listingflow.operators.ingest import to_typed
 from listingflow.sources.files import watch_raw_folder
 from listingflow.sources.tables import table_path, watch_table
@@ -16,20 +17,17 @@ from listingflow.streaming import (
 )
 from listingflow.streaming.runner import StreamJob
 
-_OVER_RAW_FILES = {"ingest-raw-files": raw_files.ingest, "clean-and-load": raw_files.clean_and_load}
-_OVER_SIGHTINGS = {
-    "first-seen": first_seen.announce,
-    "hourly-counts": hourly_counts.count_hourly,
-    "landing-counts": landing_counts.count_landings,
-    "price-drops": price_drops.alert_on_drops,
-}
-_OVER_LOGGED_SIGHTINGS = {
-    "hourly-snapshots": snapshots.hourly_snapshots,
-    "daily-tables": snapshots.daily_tables,
-}
-_OVER_PAGES = {"match-details": detail_matches.match_details}
-
-NAMES = (*_OVER_RAW_FILES, *_OVER_SIGHTINGS, *_OVER_LOGGED_SIGHTINGS, *_OVER_PAGES)
+NAMES = (
+    "ingest-raw-files",
+    "clean-and-load",
+    "first-seen",
+    "price-drops",
+    "hourly-counts",
+    "landing-counts",
+    "hourly-snapshots",
+    "daily-tables",
+    "match-details",
+)
 
 
 def run(
@@ -39,25 +37,40 @@ def run(
     name: str,
     every: str | None = None,
     packed: bool = False,
+    site: Site = DEFAULT_SITE,
 ) -> None:
     """Process the files that have landed since the stream last ran, or keep doing so.
 
     For the streams over raw files, ``input_dir`` is the folder of these files itself. For the
     others it holds the input tables as folders to which Parquet files are added.
     """
-    _build(spark, input_dir, name, packed).start(output_dir, every).awaitTermination()
+    _build(spark, input_dir, name, packed, site).start(output_dir, every).awaitTermination()
+
 
+def _build(spark: SparkSession, input_dir: str, name: str, packed: bool, site: Site) -> StreamJob:
+    def watch(table: str, bounded: bool = True) -> DataFrame:
+        return watch_table(spark, table_path(input_dir, table), table, bounded)
 
-def _build(spark: SparkSession, input_dir: str, name: str, packed: bool) -> StreamJob:
-    def watch(table: str) -> DataFrame:
-        return watch_table(spark, table_path(input_dir, table), table)
+    def sightings(bounded: bool = True) -> DataFrame:
+        return to_typed(watch("raw_listings", bounded))
 
-    if name in _OVER_RAW_FILES:
-        return _OVER_RAW_FILES[name](watch_raw_folder(spark, input_dir, packed))
-    if name in _OVER_SIGHTINGS:
-        return _OVER_SIGHTINGS[name](to_typed(watch("raw_listings")))
-    if name in _OVER_LOGGED_SIGHTINGS:
-        return _OVER_LOGGED_SIGHTINGS[name](to_typed(watch("raw_listings")), input_dir)
-    if name in _OVER_PAGES:
-        return _OVER_PAGES[name](watch("search_pages"), watch("detail_pages"))
+    match name:
+        case "ingest-raw-files":
+            return raw_files.ingest(watch_raw_folder(spark, input_dir, packed))
+        case "clean-and-load":
+            return raw_files.clean_and_load(watch_raw_folder(spark, input_dir, packed), site=site)
+        case "first-seen":
+            return first_seen.announce(sightings(bounded=False))
+        case "price-drops":
+            return price_drops.alert_on_drops(sightings(bounded=False))
+        case "hourly-counts":
+            return hourly_counts.count_hourly(sightings())
+        case "landing-counts":
+            return landing_counts.count_landings(sightings())
+        case "hourly-snapshots":
+            return snapshots.hourly_snapshots(sightings(), input_dir)
+        case "daily-tables":
+            return snapshots.daily_tables(sightings(), input_dir)
+        case "match-details":
+            return detail_matches.match_details(watch("search_pages"), watch("detail_pages"), site)
     raise ValueError(f"Unknown stream {name!r}; choose one of {NAMES}.")

@@ -1,15 +1,15 @@
-"""Load scraped runs into the keyed listing table, each exactly once."""
+"""Load scraped runs into the keyed listing table, however late or in how many pieces they land."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listingflow.jobs.pending import pending_runs
+from listingflow.functions.urls import DEFAULT_SITE, Site
 from listingflow.operators.cleaning import clean
-from listingflow.operators.ingest import to_typed
-from listingflow.schemas import CLEAN_LISTING, RUN
-from listingflow.sinks import listing_table
-from listingflow.storage.scratch import materialise
+from listingflow.schemas import ROW_ID, RUN
+from listingflow.sinks.ledger import claim_runs
+from listingflow.sinks.listing_table import BATCHES, LISTINGS, load_runs
+from listingflow.sources.tables import read_runs, read_sightings
 from listingflow.storage.warehouse import Warehouse
 
 
@@ -19,18 +19,29 @@ def run(
     output_dir: str,
     as_of: datetime,
     until: datetime | None = None,
+    site: Site = DEFAULT_SITE,
 ) -> DataFrame:
-    """Clean and load the logged runs that the ledger lacks, and return the table.
+    """Clean and load the logged runs that are new or have grown, and return the table.
 
     With ``until``, the load stops after the runs started by then, so that a long backfill can be
     done in stages. The next call goes on from the ledger.
     """
     warehouse = Warehouse(spark, output_dir)
+    load(warehouse, read_sightings(spark, input_dir), read_runs(spark, input_dir), as_of, until, site)
+    return warehouse.read(LISTINGS)
+
+
+def load(
+    warehouse: Warehouse,
+    sightings: DataFrame,
+    runs: DataFrame,
+    as_of: datetime,
+    until: datetime | None = None,
+    site: Site = DEFAULT_SITE,
+) -> None:
+    """Do the work of :func:`run` on ``sightings``, which has all rows so far of any run in it."""
     with warehouse.update() as update:
-        ledger = warehouse.read(listing_table.LEDGER)
-        if work := pending_runs(ledger, input_dir, "raw_listings", until):
-            runs = work.runs.select(*RUN)
-            cleaned = clean(to_typed(work.read("raw_listings")), as_of, ["row_no"], ["run_id"])
-            batches = materialise(cleaned.join(runs, "run_id").select(*RUN, *CLEAN_LISTING))
-            listing_table.load_runs(update, batches, runs)
-    return warehouse.read(listing_table.LISTINGS)
+        if work := claim_runs(update, runs, sightings.select(*ROW_ID), until=until):
+            cleaned = clean(work.pick(sightings), as_of, ["row_no"], ["run_id"], site=site)
+            work.store(update, BATCHES, cleaned.join(work.runs.select(*RUN), "run_id"))
+            load_runs(update, work, update.written(BATCHES))

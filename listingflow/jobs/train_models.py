@@ -5,6 +5,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listingflow.functions.urls import DEFAULT_SITE, Site
 from listingflow.models import condition, fair_price, registry
 from listingflow.operators.cleaning import clean
 from listingflow.sources.tables import read_sightings
@@ -13,10 +14,10 @@ from listingflow.storage.warehouse import Warehouse
 
 
 def train_fair_price(
-    spark: SparkSession, input_dir: str, output_dir: str, as_of: datetime
+    spark: SparkSession, input_dir: str, output_dir: str, as_of: datetime, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """Learn fair prices from the clean listings, and return one for each of them."""
-    examples = fair_price.prepare(clean(read_sightings(spark, input_dir), as_of))
+    examples = fair_price.prepare(clean(read_sightings(spark, input_dir), as_of, site=site))
     return _train_and_score(fair_price, examples, Warehouse(spark, output_dir))
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from listingflow.models import registry
 from listingflow.models.features import train_or_test, with_pairs, words
-from listingflow.operators.sketches import QUANTILE_ACCURACY
+# An estimated median's rank is off by at most one part in this many.
+QUANTILE_ACCURACY = 10_000
 
 REPORT = registry.report_table("fair_price", "test_error", "baseline_error")
 

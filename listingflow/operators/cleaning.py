@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from listingflow.functions import prices, text, times
 from listingflow.functions.phones import phone_model
-from listingflow.functions.urls import is_listing_url
+from listingflow.functions.urls import DEFAULT_SITE, Site, is_listing_url
 from listingflow.operators.keyed import attach, first_per_key, first_within
 from listingflow.operators.quantiles import quantiles
 from listingflow.operators.skew import split_oversized
+from listingflow.schemas import CARD_LISTING
 from listingflow.storage.scratch import materialise
 
 ROW_ORDER = ("run_id", "row_no")
@@ -77,17 +78,26 @@ def flagged_sightings(
     return flagged.unionByName(_flag_by_join(first_sightings(oversized, order, batch), batch))
 
 
-def standardise(listings: DataFrame) -> DataFrame:
+def standardise(listings: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Derive the remaining columns of listings with an amount, and drop those that are invalid."""
     derived = listings.transform(with_price_labels).transform(with_models).transform(with_places)
-    return derived.where(_defect().isNull())
+    return derived.where(_defect(site).isNull())
 
 
 def clean(
-    rows: DataFrame, as_of: datetime, order: Sequence[str] = ROW_ORDER, batch: Sequence[str] = ()
+    rows: DataFrame,
+    as_of: datetime,
+    order: Sequence[str] = ROW_ORDER,
+    batch: Sequence[str] = (),
+    carried: Sequence[str] = (),
+    site: Site = DEFAULT_SITE,
 ) -> DataFrame:
-    """Run every cleaning step. The result has the clean columns beside those of ``rows``."""
-    listings = standardise(flagged_sightings(rows, order, batch))
+    """Run every cleaning step. The result has the clean columns, and those named in the call.
+
+    Other columns are dropped first, because Spark cannot prune through an intermediate table.
+    """
+    needed = rows.select(*dict.fromkeys([*batch, *order, *carried, *CARD_LISTING]))
+    listings = standardise(flagged_sightings(needed, order, batch), site)
     age = times.periods_between(F.col("scraped_at"), times.moment(as_of), times.DAY)
     return listings.withColumn("days_since_scraped", age.cast("int"))
 
@@ -158,7 +168,7 @@ def _is_complete() -> Column:
     return F.isnotnull("title") & F.isnotnull("url")
 
 
-def _defect() -> Column:
+def _defect(site: Site = DEFAULT_SITE) -> Column:
     """Why a listing is invalid, or null. Testing the raw title first spares most rows a regex."""
     too_long = F.expr(f"length(title) >= {TITLE_LIMIT} AND length(title_clean) >= {TITLE_LIMIT}")
-    return F.when(~is_listing_url(F.col("url")), "invalid_url").when(too_long, "long_title")
+    return F.when(~is_listing_url(F.col("url"), site), "invalid_url").when(too_long, "long_title")

@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 
 from listingflow.functions.text import labels_that_apply
 from listingflow.operators.keyed import attach, last_per_key
-from listingflow.operators.ordered import OrderedGroups, greatest, least, nearest, running_total
+from listingflow.operators.ordered import (
+    OrderedGroups,
+    Running,
+    greatest,
+    least,
+    nearest,
+    running_total,
+)
 from listingflow.schemas import LISTING
 from listingflow.storage.scratch import checkpoint
 
@@ -48,6 +55,11 @@ def any_differs(new: str = "", old: str = "") -> Column:
     return reduce(or_, differs(new, old).values())
 
 
+def last_known() -> dict[str, Running]:
+    """For each tracked field, its nearest non-null value, under the name ``known_<field>``."""
+    return {f"known_{field}": nearest(F.col(field)) for field in TRACKED_FIELDS}
+
+
 def assign_days(sightings: DataFrame, runs: DataFrame) -> DataFrame:
     """The sightings that have an address and a logged run, with its start and ``snapshot_day``."""
     rows = sightings.dropna(subset="url").select("run_id", "row_no", *LISTING)
@@ -70,7 +82,7 @@ def upsert(rows: DataFrame, measured: DataFrame | None = None) -> DataFrame:
 def upsert_keep_known(rows: DataFrame, measured: DataFrame | None = None) -> DataFrame:
     """The daily tables when an update never replaces a known value by null."""
     batches = _batches(rows, measured)
-    scanned = batches.before(earlier_run=nearest(F.col("run_id")), **_last_known())
+    scanned = batches.before(earlier_run=nearest(F.col("run_id")), **last_known())
     writes = scanned.where(F.isnull("earlier_run") | any_differs(old="known_"))
     return writes.agg(
         *(
@@ -186,7 +198,7 @@ def _with_reach(rows: DataFrame, measured: DataFrame | None) -> OrderedGroups:
     end = F.least("next_conflict", *fills)
     return (
         _batches(rows.select(*DAILY_KEY, *RUN_ORDER, "row_no", *TRACKED_FIELDS), measured)
-        .before(**_last_known())
+        .before(**last_known())
         .after(**{name: nearest(F.when(test, _position())) for name, test in ahead.items()})
         .before(reach=greatest(F.struct(end.isNull().alias("endless"), end.alias("end"))))
     )
@@ -202,10 +214,6 @@ def _position() -> Column:
     return F.struct(*RUN_ORDER)
 
 
-def _last_known() -> dict:
-    return {f"known_{field}": nearest(F.col(field)) for field in TRACKED_FIELDS}
-
-
 def _with_last_seen(tables: DataFrame) -> DataFrame:
     """A plain window is safe here: a listing has at most one row per calendar day."""
     previous = F.lag("snapshot_day").over(Window.partitionBy("url").orderBy("snapshot_day"))

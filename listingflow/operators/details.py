@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from listingflow.functions import markup
 from listingflow.functions.text import contains_any, strip
-from listingflow.functions.urls import SITE_HOST
+from listingflow.functions.urls import DEFAULT_SITE, Site
 from listingflow.operators.harvest import usable_pages
 
 # The label before a stated condition, the phrases that name one in the page, and the words that
@@ -33,28 +33,28 @@ CONDITION_PHRASES = (
 PREVIEW_CONDITIONS = ("New", "Used", "ใหม่", "มือสอง")
 
 # A meta tag must be longer than this to be a description, and a block of body text must have one of
-# these lengths and none of the words that mark the site's own furniture.
+# these lengths, and neither the site's host nor a word that marks its own furniture.
 META_STUB_LENGTH = 20
 BODY_LENGTHS = range(51, 1000)
-FURNITURE_WORDS = (SITE_HOST, "marketplace", "message", "share")
+FURNITURE_WORDS = ("marketplace", "message", "share")
 # The length of the description column.
 DESCRIPTION_LENGTH = 500
 
 _DESCRIPTION_CANDIDATES = ("meta", "og", "blocks")
 
 
-def page_details(pages: DataFrame) -> DataFrame:
+def page_details(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Each complete page row with its condition and description, and the rule that found each."""
-    return _choose_description(_read_pages(pages))
+    return _choose_description(_read_pages(pages, site))
 
 
-def enrich(listings: DataFrame, pages: DataFrame) -> DataFrame:
+def enrich(listings: DataFrame, pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Add ``condition``, ``description`` and ``fetch_id`` from each listing's newest complete page.
 
     They are null unless the listing has ``fetch_details`` and such a page; no listing is lost.
     """
     found = F.struct("fetch_id", "condition", *_DESCRIPTION_CANDIDATES)
-    fetches = _read_pages(pages).groupBy("run_id", "url")
+    fetches = _read_pages(pages, site).groupBy("run_id", "url")
     newest = fetches.agg(F.max_by(found, F.struct("fetched_at", "fetch_id")).alias("page"))
     matched = listings.join(newest, ["run_id", "url"], "left")
     wanted = matched.withColumn("page", F.when(F.col("fetch_details"), F.col("page")))
@@ -62,10 +62,10 @@ def enrich(listings: DataFrame, pages: DataFrame) -> DataFrame:
     return described.select(*listings.columns, "condition", "description", "fetch_id")
 
 
-def _read_pages(pages: DataFrame) -> DataFrame:
+def _read_pages(pages: DataFrame, site: Site) -> DataFrame:
     """Replace ``html`` by the condition and the candidates for the description."""
     outline = markup.page_outline(F.col("html"), BODY_LENGTHS)
-    leaves = F.transform("spans", lambda span: F.when(span.leaf, F.lower(span.text)))
+    leaves = F.transform("spans", lambda span: F.lower(span.leaf))
     outlined = (
         usable_pages(pages)
         .withColumn("outline", outline)
@@ -75,9 +75,10 @@ def _read_pages(pages: DataFrame) -> DataFrame:
     )
     labels = F.transform("leaves", lambda text: text.contains(CONDITION_LABEL))
     best_phrase = _position(F.col("phrase_ranks"), F.array_min("phrase_ranks"))
+    after_label = F.try_element_at("spans", _position(labels, F.lit(True)) + 1)
     condition, found_by = _first_found(
-        label=F.try_element_at("spans.text", _position(labels, F.lit(True)) + 1),
-        keyword=F.try_element_at("spans.text", best_phrase),
+        label=markup.span_text(F.col("text"), after_label),
+        keyword=F.try_element_at("spans.leaf", best_phrase),
         meta=F.coalesce(*(F.when(F.col("og").contains(word), word) for word in PREVIEW_CONDITIONS)),
     )
     return outlined.select(
@@ -86,7 +87,7 @@ def _read_pages(pages: DataFrame) -> DataFrame:
         found_by.alias("condition_found_by"),
         _unless_stub("meta"),
         _unless_stub("og"),
-        F.filter("blocks", _is_prose).alias("blocks"),
+        F.filter("blocks", lambda text: _is_prose(text, site)).alias("blocks"),
     )
 
 
@@ -110,8 +111,8 @@ def _position(values: Column, wanted: Column) -> Column:
     return F.nullifzero(F.array_position(values, wanted)).cast("int")
 
 
-def _is_prose(text: Column) -> Column:
-    return ~text.startswith("฿") & ~contains_any(F.lower(text), FURNITURE_WORDS)
+def _is_prose(text: Column, site: Site) -> Column:
+    return ~text.startswith("฿") & ~contains_any(F.lower(text), [site.host.lower(), *FURNITURE_WORDS])
 
 
 def _first_found(**rules: Column) -> tuple[Column, Column]:

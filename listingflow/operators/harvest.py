@@ -3,15 +3,15 @@
 Pages are parsed where they are read; only the small rows found in them are shuffled.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingflow.functions import markup
 from listingflow.functions.text import capitalise, contains_any
-from listingflow.functions.urls import canonical_url
+from listingflow.functions.urls import DEFAULT_SITE, Site, canonical_url
 from listingflow.operators.ingest import spread
 from listingflow.operators.keyed import attach, drop_copies, first_per_key, first_within
 from listingflow.operators.ordered import number_rows
@@ -44,14 +44,21 @@ class CardRules:
     default_location: bool = True
     # Whether a card without a title uses up its address, so that later cards for it are ignored.
     untitled_cards_count: bool = True
+    # Where the pages come from.
+    site: Site = DEFAULT_SITE
+
+    def on(self, site: Site) -> Self:
+        """The same rules for the pages of another site."""
+        return replace(self, site=site)
 
     def is_price(self, span: Column) -> Column:
         """Whether a span states the price."""
-        return span.leaf & contains_any(span.text, self.currencies)
+        return contains_any(span["leaf"], self.currencies)
 
     def is_location(self, span: Column) -> Column:
-        """Whether a span states the location."""
-        return (span.leaf | self.nested_places) & contains_any(F.lower(span.text), self.places)
+        """Whether a span of the page's ``text`` states the location."""
+        text = markup.span_text(F.col("text"), span) if self.nested_places else span["leaf"]
+        return contains_any(F.lower(text), self.places)
 
 
 MAIN_RULES = CardRules(
@@ -73,20 +80,30 @@ def usable_pages(pages: DataFrame) -> DataFrame:
     return spread(pages).where(F.col("html").contains(PAGE_END))
 
 
-def page_links(pages: DataFrame) -> DataFrame:
+def page_links(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """One row per listing link of each page row, with ``link_no``, ``href`` and ``url``."""
-    found = usable_pages(pages).withColumn("hrefs", markup.listing_hrefs(F.col("html")))
+    hrefs = markup.listing_hrefs(F.col("html"), site.listing_path)
+    found = usable_pages(pages).withColumn("hrefs", hrefs)
     links = found.select("*", F.posexplode("hrefs").alias("link_no", "href")).drop("html", "hrefs")
-    return links.withColumns({"link_no": F.col("link_no") + 1, "url": canonical_url(F.col("href"))})
+    url = canonical_url(F.col("href"), site)
+    return links.withColumns({"link_no": F.col("link_no") + 1, "url": url})
 
 
 def page_cards(pages: DataFrame, rules: CardRules = MAIN_RULES) -> DataFrame:
     """The rows of :func:`page_links` with the title, price, location and picture of their card."""
-    found = usable_pages(pages).withColumn("cards", markup.listing_cards(F.col("html")))
-    fields = {"price": _first_span(rules.is_price), "location": _first_span(rules.is_location)}
-    cards = found.select("*", F.inline("cards")).withColumns(fields)
-    links = cards.select("*", F.inline("links")).drop("html", "cards", "spans", "links")
-    return links.withColumn("url", canonical_url(F.col("href")))
+    kept = [name for name in pages.columns if name != "html"]
+    page = markup.listing_cards(F.col("html"), rules.site.listing_path).alias("page")
+    tests = {"price": rules.is_price, "location": rules.is_location}
+    parsed = usable_pages(pages).select(*kept, page).select(*kept, "page.*")
+    judged = parsed.withColumns({name: F.transform("spans", test) for name, test in tests.items()})
+
+    def read_card(card: Column) -> Column:
+        fields = (_first_span(card, name).alias(name) for name in tests)
+        return F.struct(*fields, card["links"].alias("links"))
+
+    cards = judged.select(*kept, F.inline(F.transform("cards", read_card)))
+    links = cards.select("*", F.inline("links")).drop("links")
+    return links.withColumn("url", canonical_url(F.col("href"), rules.site))
 
 
 def harvest(pages: DataFrame, runs: DataFrame, rules: CardRules = MAIN_RULES) -> DataFrame:
@@ -94,8 +111,8 @@ def harvest(pages: DataFrame, runs: DataFrame, rules: CardRules = MAIN_RULES) ->
 
     Scroll views overlap, so only the first card of each address counts. Cards need a real title,
     and a search keeps as many as its run's ``max_items`` asks for. To spare later steps a join,
-    each listing also has its run's ``started_at`` and ``fetch_details``, and ``keyword_no``: the
-    first position of its keyword in the run's list, or null if it was not asked for.
+    each listing also has its ``scroll_no``, its run's ``started_at`` and ``fetch_details``, and
+    ``keyword_no``: the first position of its keyword in the run's list, or null if it is not there.
 
     The cards of an ordinary run are shuffled once, to a task that does all of this. Those of an
     oversized run stay spread over the cluster. Pages are parsed each time the result is read.
@@ -114,6 +131,7 @@ def harvest(pages: DataFrame, runs: DataFrame, rules: CardRules = MAIN_RULES) ->
     return listings.select(
         *RUN,
         "fetch_details",
+        "scroll_no",
         keyword_no.cast("int").alias("keyword_no"),
         F.col("item_no").cast("int"),
         *CARD_LISTING,
@@ -137,13 +155,15 @@ def transfer_fault(html: Column) -> Column:
     return empty.when(~html.contains(PAGE_END), "cut_off")
 
 
-def faulty_pages(search_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
+def faulty_pages(
+    search_pages: DataFrame, detail_pages: DataFrame, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """The pages to fetch again, with their ``reason`` and ``html``.
 
     ``recovered`` tells whether the same run also has a sound page for that keyword or listing.
     """
     html = F.col("html")
-    linkless = F.when(F.size(markup.listing_hrefs(html)) == 0, "no_listings")
+    linkless = F.when(F.size(markup.listing_hrefs(html, site.listing_path)) == 0, "no_listings")
     searches = spread(search_pages).select(
         F.lit("search").alias("page_kind"),
         F.col("page_id").alias("source_id"),
@@ -185,5 +205,8 @@ def _has_title() -> Column:
     return F.length("title") > BADGE_LENGTH
 
 
-def _first_span(matches: Callable[[Column], Column]) -> Column:
-    return F.get(F.filter("spans", matches), 0)["text"]
+def _first_span(card: Column, verdicts: str) -> Column:
+    """The text of the card's first span that has true in the page's list of ``verdicts``."""
+    in_card = F.array_position(F.slice(verdicts, card["first_span"], card["span_count"]), True)
+    span = F.get("spans", (F.nullifzero(in_card) + card["first_span"] - 2).cast("int"))
+    return markup.span_text(F.col("text"), span)

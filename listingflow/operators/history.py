@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from listingflow.functions import times
 from listingflow.functions.prices import percent
 from listingflow.operators.cleaning import with_amount
+from listingflow.operators.daily import RUN_ORDER, TRACKED_FIELDS, any_differs, last_known
 from listingflow.operators.keyed import first_per_key, last_per_key, top_per_key
-from listingflow.operators.ordered import OrderedGroups, nearest
+from listingflow.operators.ordered import OrderedGroups, nearest, total
 
 SCRAPE_ORDER = ("scraped_at", "run_id", "row_no")
 
@@ -46,6 +47,32 @@ def price_changes(sightings: DataFrame) -> DataFrame:
     )
 
 
+def versions(rows: DataFrame) -> DataFrame:
+    """Each listing's successive states, from sightings that have their run's ``started_at``.
+
+    A run's first sighting opens a version if a tracked field has a new non-null value, and else
+    confirms the current one. A field that it lacks keeps its value. A version is valid from its run's
+    start to the next version's, the last one without end.
+    """
+    opens = F.isnull("earlier_run") | any_differs(old="known_")
+    scanned = (
+        OrderedGroups.of(rows, ["url"], RUN_ORDER, ties=["row_no"])
+        .before(earlier_run=nearest(F.col("run_id")), **last_known())
+        .before(opened=total(opens.cast("int")))
+        .after(valid_to=nearest(F.when(opens, F.col("started_at"))))
+    )
+    fields = (F.coalesce(field, f"known_{field}").alias(field) for field in TRACKED_FIELDS)
+    opening = F.struct("run_id", F.col("started_at").alias("valid_from"), "valid_to", *fields)
+    version_no = (F.col("opened") + opens.cast("int")).cast("int").alias("version_no")
+    described = scanned.agg(
+        F.max(F.when(opens, opening)).alias("opening"),
+        F.count("*").alias("sightings"),
+        F.max("started_at").alias("last_seen"),
+        by=[version_no],
+    )
+    return described.select("url", "version_no", "opening.*", "sightings", "last_seen")
+
+
 def lifetimes(sightings: DataFrame) -> DataFrame:
     """Per address: when and how often it was seen, and its first, last and lowest price."""
     rows = with_amount(sightings.dropna(subset=["url", "scraped_at"]))

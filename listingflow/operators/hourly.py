@@ -14,10 +14,15 @@ SNAPSHOT_KEY = ("schedule_id", "snapshot_hour")
 SNAPSHOT_RUN = (*SNAPSHOT_KEY, *RUN_ORDER)
 
 
-def candidate_runs(sightings: DataFrame, runs: DataFrame) -> DataFrame:
-    """The logged runs that have rows, each with the snapshot that it competes for."""
+def place_runs(runs: DataFrame) -> DataFrame:
+    """Each run with the snapshot that it competes for."""
     placed = runs.withColumn("snapshot_hour", times.hour_start(F.col("started_at")))
-    return with_keys(placed.select(*SNAPSHOT_RUN), sightings, ["run_id"])
+    return placed.select(*SNAPSHOT_RUN)
+
+
+def candidate_runs(sightings: DataFrame, runs: DataFrame) -> DataFrame:
+    """:func:`place_runs` for the logged runs that have rows."""
+    return with_keys(place_runs(runs), sightings, ["run_id"])
 
 
 def winning_runs(candidates: DataFrame, *tie_breaks: str) -> DataFrame:

@@ -21,10 +21,10 @@ def to_typed(rows: DataFrame) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core an even share of a scan with few splits, ahead of costly parsing.
 
-    A large input has splits enough to even itself out, and is not shuffled. A stream's
-    micro-batches cannot be measured ahead and are taken to be small.
+    A large input has splits enough to even itself out, and is not shuffled. A stream cannot be
+    measured and is left alone; parse its micro-batches to have them spread.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if not rows.isStreaming and rows.rdd.getNumPartitions() > 2 * cores:
+    if rows.isStreaming or rows.rdd.getNumPartitions() > 2 * cores:
         return rows
     return rows.repartition(cores)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from listingflow.functions.text import labels_that_apply
 from listingflow.operators.keyed import hash_first
-from listingflow.operators.ordered import number_table
+from listingflow.operators.ordered import place_in_task
 from listingflow.schemas import CLEAN_LISTING
 
 # The widths of the table's text columns, and the type and exclusive limit of its price.
@@ -27,6 +27,10 @@ REFRESHED = ("price_numeric", "scraped_at")
 TYPED_LISTING = CLEAN_LISTING | {"price_numeric": PRICE_TYPE}
 TABLE_ROW = {"id": "bigint"} | TYPED_LISTING | {"created_at": "timestamp_ntz"}
 
+_FIXED = [name for name in CLEAN_LISTING if name not in ("url", *REFRESHED)]
+# Each task of a load hands out every so-manyth id, so that none has to wait for another's count.
+_ID_STRIDE = 1 << 20
+
 
 def check_limits(listings: DataFrame) -> DataFrame:
     """Add ``violations``, the sorted names of the columns beyond their limit, and ``accepted``."""
@@ -44,34 +48,51 @@ def require_unique_urls(listings: DataFrame) -> None:
         raise ValueError(f"url must be unique and not null, but {offender.url!r} breaks that.")
 
 
-def reduce_batches(accepted: DataFrame, order: Sequence[str]) -> DataFrame:
-    """One offer per address, with the effect of loading its sightings one after another.
+def as_offers(listings: DataFrame, first: Sequence[str], last: Sequence[str]) -> DataFrame:
+    """Each row as ``url``, ``id``, and the two ends of a listing: ``first`` and ``last``.
 
-    ``order`` is the time of a row's batch followed by the batch's key. The offer is the first row
-    with the refreshed values of the last; both are chosen before the shuffle.
+    ``first`` has the values that the earliest batch fixes, ``last`` those that the latest refreshes.
+    Each has the ``position`` of that batch, its ``time`` and ``key``, from the columns named.
     """
-    position = F.struct(*order)
-    fixed = F.struct(*order, *(name for name in CLEAN_LISTING if name not in ("url", *REFRESHED)))
-    ends = accepted.groupBy(*hash_first(["url"])).agg(
-        F.min_by(fixed, position).alias("first"),
-        F.max_by(F.struct(*REFRESHED), position).alias("last"),
-    )
-    offers = ends.select("url", "first.*", "last.*")
-    return offers.withColumn("price_numeric", F.col("price_numeric").cast(PRICE_TYPE))
 
+    def position(time: str, key: str) -> str:
+        return f"({time} AS time, {key} AS key) AS position"
+
+    return listings.withColumn("price_numeric", F.col("price_numeric").cast(PRICE_TYPE)).selectExpr(
+        "url",
+        "id" if "id" in listings.columns else "bigint(NULL) AS id",
+        f"({position(*first)}, {', '.join(_FIXED)}) AS first",
+        f"({position(*last)}, {', '.join(REFRESHED)}) AS last",
+    )
 
-def refresh(stored: DataFrame, offers: DataFrame) -> DataFrame:
-    """All stored rows, those with an offer having taken its price and scrape time, even a null."""
-    news = offers.select("url", F.struct(*REFRESHED).alias("offer"))
-    values = {
-        name: F.when(F.isnull("offer"), F.col(name)).otherwise(F.col("offer")[name])
-        for name in REFRESHED
-    }
-    return stored.join(news, "url", "left").withColumns(values).select(*TABLE_ROW)
 
+def combine_offers(offers: DataFrame) -> DataFrame:
+    """One offer per address, with the effect of loading all in order, whichever came first.
 
-def insert(offers: DataFrame, order: Sequence[str], last_id: int) -> DataFrame:
-    """Table rows for unknown addresses, with consecutive ids in load order after ``last_id``."""
-    numbered = number_table(offers, [*order, "url"], "id")
-    stamped = numbered.withColumns({"id": F.col("id") + last_id, "created_at": F.col(order[0])})
-    return stamped.select(*TABLE_ROW)
+    A stored row is the offer with an id. At its own position it yields to a batch that is loaded
+    again. An offer without ends only lends its id. Both ends are chosen before the shuffle.
+    """
+    is_stored, has_ends = F.isnotnull("id"), F.isnotnull("first")
+    combined = offers.groupBy(*hash_first(["url"])).agg(
+        F.max("id").alias("id"),
+        F.min_by("first", F.when(has_ends, F.struct("first.position", is_stored))).alias("first"),
+        F.max_by("last", F.when(has_ends, F.struct("last.position", ~is_stored))).alias("last"),
+    )
+    return combined.where(has_ends).select(*offers.columns)
+
+
+def as_table_rows(combined: DataFrame, last_id: int) -> DataFrame:
+    """Table rows with the positions of their ends. New ones get ids, with gaps, after ``last_id``."""
+    new_id = last_id + 1 + place_in_task() * _ID_STRIDE + F.spark_partition_id()
+    # In a fixed order, a task that is run again hands out the same ids.
+    numbered = combined.sortWithinPartitions(*hash_first(["url"])).withColumn("new_id", new_id)
+    return numbered.selectExpr(
+        "coalesce(id, new_id) AS id",
+        "url",
+        *(f"first.{name}" for name in _FIXED),
+        *(f"last.{name}" for name in REFRESHED),
+        "first.position.time AS created_at",
+        "first.position.key AS created_by",
+        "last.position.time AS refreshed_at",
+        "last.position.key AS refreshed_by",
+    )

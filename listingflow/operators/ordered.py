@@ -123,9 +123,9 @@ class OrderedGroups:
         firsts = self._finish(lambda part: part.withColumn("_place", place).where("_place = 1"))
         return firsts.drop("_place")
 
-    def agg(self, *aggregates: Column) -> DataFrame:
-        """One row per group, with its keys and the aggregates."""
-        return self._finish(lambda part: part.groupBy(*self.keys).agg(*aggregates))
+    def agg(self, *aggregates: Column, by: Sequence[Column] = ()) -> DataFrame:
+        """One row per group, or per value of ``by`` in it, with its keys and the aggregates."""
+        return self._finish(lambda part: part.groupBy(*self.keys, *by).agg(*aggregates))
 
     def _finish(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply a last step before the parts are united, while whole groups are still in place."""
@@ -182,19 +182,9 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     return running_total(rows, keys, order, F.lit(1), name)
 
 
-def number_table(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1 with a single distributed sort.
-
-    Every task numbers its own range. The one global window sees one row per task, and adds up the
-    sizes of the ranges before it.
-    """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    position = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1) + 1
-    numbered = materialise(ranges.withColumns({_SLICE: F.spark_partition_id(), name: position}))
-    earlier_rows = _windowed({"_offset": total(F.col("count"))}, [], [_SLICE], F.asc)
-    offsets = numbered.groupBy(_SLICE).count().withColumns(earlier_rows).drop("count")
-    shifted = numbered.join(F.broadcast(offsets), _SLICE)
-    return shifted.withColumn(name, F.col(name) + F.col("_offset")).drop(_SLICE, "_offset")
+def place_in_task() -> Column:
+    """The place of each row among those of its task, from 0."""
+    return F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
 
 
 def _windowed(

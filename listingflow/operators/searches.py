@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingflow.functions.text import labels_that_apply
-from listingflow.functions.urls import search_url
+from listingflow.functions.urls import DEFAULT_SITE, Site, search_url
 from listingflow.operators.harvest import SEARCH
 
 # The fewest and most listings that a run may ask for per keyword.
@@ -23,9 +23,9 @@ def check_settings(runs: DataFrame) -> DataFrame:
     return runs.withColumn("problems", problems).withColumn("is_valid", F.size("problems") == 0)
 
 
-def plan(runs: DataFrame) -> DataFrame:
+def plan(runs: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """One row per keyword of each valid run, with ``keyword_no`` and the ``search_url``."""
-    address = search_url(F.col("search_location"), F.col("keyword"), F.col("radius_km"))
+    address = search_url(F.col("search_location"), F.col("keyword"), F.col("radius_km"), site)
     return _list_keywords(check_settings(runs).where("is_valid")).withColumn("search_url", address)
 
 

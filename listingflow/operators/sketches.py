@@ -1,32 +1,45 @@
-"""One-pass estimates over all sightings, from sketches whose size does not grow with the data."""
+"""One-pass estimates over all sightings, from sketches whose size does not grow with the data.
 
+The sketches of all tasks would overwhelm one final task, so they are merged in two levels.
+"""
+
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.functions import times
 from listingflow.operators.cleaning import with_amount, with_models
+from listingflow.operators.keyed import attach
+from listingflow.storage.scratch import checkpoint
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+# A quantile sketch of this size misses a rank by less than 0.04 percent.
+QUANTILE_SKETCH_SIZE = 8192
 # A distinct count uses 2^16 registers, for a standard error of about 0.4 percent.
 DISTINCT_PRECISION = 16
-# A value's count is off by at most about one part in this many of all values.
-FREQUENT_COUNTERS = 10_000
+# The first level merges the sketches of so many tasks.
+TASKS_PER_MERGE = 256
 
 
 def price_bounds(sightings: DataFrame) -> DataFrame:
     """The estimated 1st, 50th and 99th price percentile per keyword, and overall under null."""
-    priced = with_amount(sightings).select("keyword", "price_numeric")
-    groups = priced.rollup("keyword").agg(
-        F.grouping("keyword").alias("overall"),
+    priced = with_amount(sightings).select("keyword", "price_numeric", _first_level())
+    parts = priced.groupBy("keyword", "part").agg(
         F.count("price_numeric").alias("price_count"),
-        F.percentile_approx("price_numeric", [0.01, 0.5, 0.99], QUANTILE_ACCURACY).alias("bounds"),
+        F.kll_sketch_agg_double("price_numeric", QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
+    groups = parts.where("price_count > 0").rollup("keyword")
+    merged = groups.agg(
+        F.grouping("keyword").alias("overall"),
+        F.sum("price_count").alias("price_count"),
+        F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
     )
-    return groups.where("price_count > 0 AND (keyword IS NOT NULL OR overall = 1)").selectExpr(
-        "keyword", "price_count", "bounds[0] AS p01", "bounds[1] AS p50", "bounds[2] AS p99"
+    bounds = (
+        F.kll_sketch_get_quantile_double("sketch", F.lit(percentile / 100)).alias(f"p{percentile:02}")
+        for percentile in (1, 50, 99)
     )
+    return merged.where("keyword IS NOT NULL OR overall = 1").select("keyword", "price_count", *bounds)
 
 
 def market_size(sightings: DataFrame) -> DataFrame:
@@ -51,18 +64,26 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
     """The values that make up at least ``share`` of a text column's non-null values.
 
     Counts are estimates, so the cut is made at three quarters of ``share`` in order to miss none.
+    A value that a first-level part does not list has less than a tenth of ``share`` there, and the
+    sketches err by less than another tenth.
     """
-    threshold = 0.75 * share
-    places = int(1 / threshold) + 2
+    places = math.ceil(10 / share)
     summaries = (
         F.expr(
             f"named_struct('total', count(`{name}`),"
-            f" 'top', approx_top_k(`{name}`, {places}, {max(FREQUENT_COUNTERS, 20 * places)}))"
+            f" 'top', approx_top_k(`{name}`, {places}, {2 * places})"
+            f" FILTER (WHERE `{name}` IS NOT NULL))"
         ).alias(name)
         for name in columns
     )
-    per_column = rows.agg(*summaries).unpivot([], list(columns), "column_name", "summary")
-    candidates = per_column.select("column_name", "summary.total", F.inline("summary.top"))
-    return candidates.where(f"item IS NOT NULL AND `count` >= total * {threshold}").selectExpr(
-        "column_name", "item AS frequent_value", "`count` AS est_rows"
-    )
+    parts = rows.select(*columns, _first_level()).groupBy("part").agg(*summaries)
+    parts = checkpoint(parts.unpivot([], list(columns), "column_name", "summary"))
+    totals = parts.groupBy("column_name").agg(F.sum("summary.total").alias("total"))
+    listed = parts.select("column_name", F.inline("summary.top")).groupBy("column_name", "item")
+    counted = attach(listed.agg(F.sum("count").alias("est_rows")), totals, ["column_name"])
+    frequent = counted.where(F.col("est_rows") >= 0.75 * share * F.col("total"))
+    return frequent.selectExpr("column_name", "item AS frequent_value", "est_rows")
+
+
+def _first_level() -> Column:
+    return F.floor(F.spark_partition_id() / TASKS_PER_MERGE).alias("part")

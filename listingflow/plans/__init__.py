@@ -1,7 +1,7 @@
 """Ready-made queries: functions of ``(spark, data_dir)`` that return a DataFrame.
 
 ``data_dir`` holds the input tables as ``<name>.parquet``. A query that stores its result writes to
-a fresh scratch folder; use ``listingflow.jobs`` or ``listingflow.sinks`` to choose the place.
+a fresh scratch folder. To choose the place, pass its ``output_dir`` or run its job.
 
 A constant ending in ``_SQL`` restates the query above it in DuckDB SQL. The tests compare the two.
 """

@@ -171,10 +171,12 @@ def clean_each_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 CLEAN_EACH_RUN_SQL = _cleaning_sql(batch="run_id")
 
 
-def cleaning_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_rejects(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every raw row that cleaning removes, stored with the rule that removed it."""
     rows = read_sightings(spark, data_dir).select(*ROW_ID, "url", "title")
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.at(spark, output_dir)
     with warehouse.update() as update:
         update.replace(REJECTS, cleaning.rejected_rows(rows))
     return warehouse.read(REJECTS)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.jobs import snapshots
+from listingflow.jobs import daily_csv, snapshots
 from listingflow.operators import daily
 from listingflow.operators.keyed import attach
 from listingflow.plans.cleaning import SIGHTINGS_SQL
@@ -63,6 +63,19 @@ def daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_UPSERT_SQL = f"SELECT {', '.join(DAILY_ROW)} FROM ({_stored_rows_sql()})"
 
 
+def publish_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily tables, published as one CSV per day and read back from there."""
+    stored = scratch_folder(spark, "daily")
+    snapshots.daily(spark, data_dir, stored)
+    return daily_csv.run(spark, stored, scratch_folder(spark, "daily-csv"))
+
+
+PUBLISH_DAILY_CSV_SQL = f"""
+SELECT strftime(snapshot_day, 'daily/marketplace_%Y%m%d.csv') AS object_key, * EXCLUDE (run_id)
+FROM ({DAILY_UPSERT_SQL})
+"""
+
+
 def daily_upsert_keep_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily tables when a missing value never erases a known one."""
     return snapshots.daily(spark, data_dir, scratch_folder(spark, "daily"), rule="keep-known")

@@ -1,42 +1,61 @@
 """Reading, gating and archiving CSV and JSON files."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingflow.functions import times
-from listingflow.jobs import archive, convert_records
+from listingflow.jobs import archive, archive_retention, convert_records
+from listingflow.plans import AS_OF
 from listingflow.plans.cleaning import SIGHTINGS_SQL
+from listingflow.schemas import FILE_ID
 from listingflow.sinks import raw_files
 from listingflow.sinks.quarantine import BAD_RECORDS, INVALID_JSON
+from listingflow.sinks.raw import RUN_SNAPSHOTS
 from listingflow.sources import json_files, raw_csv
 from listingflow.sources.tables import read_table
 from listingflow.storage.scratch import materialise, scratch_folder
+from listingflow.storage.table import Table
 from listingflow.storage.warehouse import Warehouse
 
+DOCUMENT_ITEMS = Table(
+    "document_items",
+    FILE_ID
+    | {"item_no": "int", "item_id": "bigint", "item_value": "string"}
+    | {"created_at": "timestamp_ntz", "source": "string", "version": "string"},
+)
+
 
-def read_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_raw_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The raw CSV snapshots of all layouts as one typed table. Bad records are set aside."""
     files = read_table(spark, data_dir, "raw_files").select("object_key", "body")
     lines = materialise(raw_csv.parse_files(files))
-    with Warehouse.scratch(spark).update() as update:
+    with Warehouse.at(spark, output_dir).update() as update:
         update.replace(BAD_RECORDS, raw_csv.bad_records(lines))
+        if output_dir:
+            update.replace(raw_files.RECORDS, raw_csv.good_records(lines))
     return raw_csv.good_records(lines)
 
 
-def gate_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_raw_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whether each raw file is stored, skipped or failed, and why. Passed records are stored."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.at(spark, output_dir)
     with warehouse.update() as update:
         raw_files.ingest_files(update, read_table(spark, data_dir, "raw_files"))
     return warehouse.read(raw_files.VERDICTS)
 
 
-def read_document_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_document_items(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """One row per item of the nested JSON documents. Invalid documents are set aside."""
     documents = json_files.parse_documents(read_table(spark, data_dir, "json_documents"))
-    with Warehouse.scratch(spark).update() as update:
+    warehouse = Warehouse.at(spark, output_dir)
+    with warehouse.update() as update:
         update.replace(INVALID_JSON, json_files.invalid_files(documents))
-    return json_files.document_items(documents)
+        update.replace(DOCUMENT_ITEMS, json_files.document_items(documents))
+    return warehouse.read(DOCUMENT_ITEMS)
 
 
 def convert_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +83,30 @@ GROUP BY run_id, started_at
 """
 
 
+def archive_retention_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Archive every run, retire the expired ones, and count each run's rows before and after."""
+    warehouse = Warehouse.scratch(spark)
+    stored = archive.by_run(spark, data_dir, warehouse.folder)
+    archive_retention.run(spark, warehouse.folder, warehouse.folder, as_of, retire=True)
+    before = stored.groupBy("run_id", "started_at").agg(F.count("*").alias("rows_before"))
+    after = warehouse.read(RUN_SNAPSHOTS).groupBy("run_id").agg(F.count("*").alias("rows_after"))
+    return before.join(after, "run_id", "left").selectExpr(
+        "run_id",
+        "date(started_at) AS snapshot_day",
+        "if(rows_after IS NULL, 'retired', 'kept') AS verdict",
+        "rows_before",
+        "zeroifnull(rows_after) AS rows_after",
+    )
+
+
+ARCHIVE_RETENTION_JOB_SQL = f"""
+SELECT run_id, started_at::DATE AS snapshot_day,
+       if(snapshot_day < TIMESTAMP '{AS_OF}' - INTERVAL 30 DAYS, 'retired', 'kept') AS verdict,
+       count(DISTINCT row_no) AS rows_before, if(verdict = 'kept', rows_before, 0) AS rows_after
+FROM raw_listings JOIN scrape_runs USING (run_id) GROUP BY run_id, started_at
+"""
+
+
 def write_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw rows as one CSV set per keyword, and count each as it is read back."""
     stored = archive.by_keyword(spark, data_dir, scratch_folder(spark, "archive"))

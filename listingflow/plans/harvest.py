@@ -2,20 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listingflow.functions.urls import DEFAULT_SITE, Site
 from listingflow.operators import details, harvest, searches
 from listingflow.operators.keyed import with_keys
 from listingflow.schemas import CARD_LISTING, LISTING
 from listingflow.sinks.quarantine import FAULTY_PAGES, INVALID_RUNS
+from listingflow.sinks.searches import PLANNED_SEARCHES
 from listingflow.sources.tables import read_runs, read_table
 from listingflow.storage.warehouse import Warehouse
 
 
-def plan_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_searches(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """The search addresses to fetch for every valid run. Invalid runs are set aside."""
-    runs = read_runs(spark, data_dir)
-    with Warehouse.scratch(spark).update() as update:
+    warehouse, runs = Warehouse.at(spark, output_dir), read_runs(spark, data_dir)
+    with warehouse.update() as update:
+        update.replace(PLANNED_SEARCHES, searches.plan(runs, site))
         update.replace(INVALID_RUNS, searches.check_settings(runs).where("NOT is_valid"))
-    return searches.plan(runs).select("run_id", "keyword_no", "keyword", "search_url", "max_items")
+    return warehouse.read(PLANNED_SEARCHES)
 
 
 PLAN_SEARCHES_SQL = """
@@ -90,12 +95,13 @@ def enrich_with_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched.select("run_id", "item_no", *LISTING, "fetch_id")
 
 
-def quarantine_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """The pages that cannot be harvested, stored with the reason so they can be fetched again."""
-    faulty = harvest.faulty_pages(
-        read_table(spark, data_dir, "search_pages"), read_table(spark, data_dir, "detail_pages")
-    )
-    warehouse = Warehouse.scratch(spark)
+    pages = (read_table(spark, data_dir, name) for name in ("search_pages", "detail_pages"))
+    faulty = harvest.faulty_pages(*pages, site)
+    warehouse = Warehouse.at(spark, output_dir)
     with warehouse.update() as update:
         update.replace(FAULTY_PAGES, faulty)
     return warehouse.read(FAULTY_PAGES).drop("html")

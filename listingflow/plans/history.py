@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listingflow.jobs import listing_history
 from listingflow.operators import history, overlap, relisting
 from listingflow.plans.cleaning import DERIVED_COLUMNS_SQL, SIGHTINGS_SQL, TYPED_LISTINGS_SQL
+from listingflow.plans.daily import DATED_SIGHTINGS_SQL
 from listingflow.schemas import LISTING, ROW_ID
 from listingflow.sources.tables import read_sightings
+from listingflow.storage.scratch import scratch_folder
 
 
 def latest_listing_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +25,36 @@ QUALIFY row_number() OVER (PARTITION BY url
 """
 
 
+def listing_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing's stored versions, each with the period in which it was valid."""
+    return listing_history.run(spark, data_dir, scratch_folder(spark, "listing-history"))
+
+
+LISTING_HISTORY_JOB_SQL = rf"""
+WITH batches AS (
+    FROM ({DATED_SIGHTINGS_SQL})
+    QUALIFY row_number() OVER (PARTITION BY run_id, url ORDER BY row_no) = 1
+), filled AS (
+    SELECT url, run_id, started_at,
+           last_value(COLUMNS('^(title|price|location|condition|description|image_url)$')
+                      IGNORE NULLS) OVER (PARTITION BY url ORDER BY started_at, run_id) AS '\0',
+           row_number() OVER (PARTITION BY url ORDER BY started_at, run_id) AS turn
+    FROM batches
+), openings AS (
+    SELECT *, [title, price, location, condition, description, image_url] AS state FROM filled
+    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY url ORDER BY turn)
+), spans AS (
+    SELECT opening.url, opening.turn, count(*) AS sightings, max(filled.started_at) AS last_seen
+    FROM filled ASOF JOIN openings opening ON filled.url = opening.url AND filled.turn >= opening.turn
+    GROUP BY ALL
+)
+SELECT url, row_number() OVER in_order::INT AS version_no, run_id, started_at AS valid_from,
+       lead(started_at) OVER in_order AS valid_to,
+       title, price, location, condition, description, image_url, sightings, last_seen
+FROM openings JOIN spans USING (url, turn) WINDOW in_order AS (PARTITION BY url ORDER BY turn)
+"""
+
+
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change in the asking price of a listing."""
     return history.price_changes(read_sightings(spark, data_dir))

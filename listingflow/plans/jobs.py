@@ -4,11 +4,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listingflow.functions.urls import Site
 from listingflow.jobs import (
     basic_scrape,
+    crawl_backlog,
     detail_tracking,
     listing_etl,
     multi_keyword,
+    multi_site,
     product_etl,
     product_upload,
     reprocess_raw_files,
@@ -17,6 +20,12 @@ from listingflow.plans import AS_OF
 from listingflow.sources.tables import table_path
 from listingflow.storage.scratch import scratch_folder
 
+# A mirror of the marketplace, and the advertising network that links into it.
+PARTNER_SITES = (
+    Site("mirror.example", "/marketplace/item/", "https://mirror.example/marketplace/"),
+    Site("ads.example", "/out/marketplace/item/", "https://ads.example/out/marketplace/"),
+)
+
 
 def listing_etl_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Harvest, archive, clean, load and verify every run; returns the keyed listing table."""
@@ -28,6 +37,16 @@ def multi_keyword_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     return multi_keyword.run(spark, data_dir, scratch_folder(spark, "multi-keyword"), as_of)
 
 
+def multi_site_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Plan, harvest and clean every run for each partner site; returns the clean rows."""
+    return multi_site.run(spark, data_dir, scratch_folder(spark, "sites"), as_of, PARTNER_SITES)
+
+
+def crawl_backlog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the addresses that are still to be fetched; returns the status of all that are wanted."""
+    return crawl_backlog.run(spark, data_dir, scratch_folder(spark, "crawl-backlog"))
+
+
 def detail_tracking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track listings and their details by hour and day; returns the daily tables."""
     return detail_tracking.run(spark, data_dir, scratch_folder(spark, "detail-tracking"))

@@ -5,15 +5,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.jobs import table_load
+from listingflow.functions import times
+from listingflow.jobs import export_table, table_load
 from listingflow.operators.listing_table import PRICE_TYPE, check_limits, require_unique_urls
 from listingflow.plans import AS_OF
 from listingflow.plans.cleaning import CLEAN_EACH_RUN_SQL, CLEAN_LISTINGS_SQL, clean_listings
-from listingflow.sinks.listing_table import LEDGER, STAGED, beyond_limits
-from listingflow.sources.tables import read_runs
+from listingflow.sinks.listing_table import STAGED, beyond_limits, read_ledger
+from listingflow.sources.tables import read_runs, read_sightings
 from listingflow.storage.scratch import materialise
 from listingflow.storage.warehouse import Warehouse
 
+# When the relational copy is taken to have been brought up to date last.
+LAST_EXPORT = datetime(2025, 4, 1)
+
 VIOLATIONS_SQL = """
 list_filter([if(length(keyword) > 100, 'keyword', NULL),
              if(length(location_clean) > 100, 'location_clean', NULL),
@@ -31,10 +35,12 @@ JOIN (SELECT run_id, started_at FROM scrape_runs) USING (run_id)
 """
 
 
-def conform_to_table(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def conform_to_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Check each clean listing against the table's limits; stage those that fit, keep the rest."""
     checked = materialise(check_limits(clean_listings(spark, data_dir, as_of)))
-    with Warehouse.scratch(spark).update() as update:
+    with Warehouse.at(spark, output_dir).update() as update:
         update.replace(STAGED, checked.where("accepted"))
         update.replace(beyond_limits({}), checked.where("NOT accepted"))
         require_unique_urls(checked)
@@ -54,13 +60,13 @@ def table_upsert(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
     return table_load.run(spark, data_dir, Warehouse.scratch(spark).folder, as_of)
 
 
-TABLE_UPSERT_SQL = f"""
+# Without ``id``, whose values depend on how the rows fall to the tasks.
+TABLE_VALUES_SQL = f"""
 WITH loaded AS (FROM ({LOAD_OFFERS_SQL}) WHERE accepted), lasts AS (
     SELECT url, price_numeric::DECIMAL(10, 2) AS last_price, scraped_at AS last_time FROM loaded
     QUALIFY turn = max(turn) OVER (PARTITION BY url)
 )
-SELECT row_number() OVER (ORDER BY started_at, run_id, url) AS id,
-       loaded.* EXCLUDE (run_id, accepted, started_at, turn)
+SELECT loaded.* EXCLUDE (run_id, accepted, started_at, turn)
                 REPLACE (last_price AS price_numeric, last_time AS scraped_at),
        started_at AS created_at
 FROM loaded JOIN lasts USING (url) WHERE turn = 1
@@ -73,7 +79,7 @@ def resume_table_load(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     warehouse = Warehouse.scratch(spark)
     table_load.run(spark, data_dir, warehouse.folder, as_of, until=halfway)
     table_load.run(spark, data_dir, warehouse.folder, as_of)
-    return warehouse.read(LEDGER)
+    return read_ledger(warehouse)
 
 
 RESUME_TABLE_LOAD_SQL = f"""
@@ -84,3 +90,23 @@ SELECT run_id, count(*) FILTER (accepted AND turn = 1) AS inserted,
 FROM scrape_runs run LEFT JOIN ({LOAD_OFFERS_SQL}) USING (run_id)
 WHERE run_id IN (SELECT run_id FROM raw_listings) GROUP BY run_id, run.started_at
 """
+
+
+def export_listing_table(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, last_export: datetime = LAST_EXPORT
+) -> DataFrame:
+    """The rows to insert and refresh in a copy of the table that was made at ``last_export``."""
+    sightings, runs = read_sightings(spark, data_dir), read_runs(spark, data_dir)
+    warehouse, exports = Warehouse.scratch(spark), Warehouse.scratch(spark)
+    for landed in (sightings.where(F.col("landed_at") < times.moment(last_export)), sightings):
+        table_load.load(warehouse, landed, runs, as_of)
+        changes = export_table.run(spark, warehouse.folder, exports.folder)
+    return changes
+
+
+EXPORTED_VALUES_SQL = f"""
+WITH landed AS (FROM raw_listings WHERE landed_at < TIMESTAMP '{LAST_EXPORT}'),
+     copied AS (WITH raw_listings AS (FROM landed) FROM ({TABLE_VALUES_SQL}))
+SELECT if(url IN (SELECT url FROM copied), 'refresh', 'insert') AS action, *
+FROM (FROM ({TABLE_VALUES_SQL}) EXCEPT FROM copied)
+"""

@@ -4,9 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listingflow.functions.urls import DEFAULT_SITE, Site
 from listingflow.jobs import detail_tracking, publish_clean
 from listingflow.operators import cleaning, daily, quality
 from listingflow.operators.keyed import with_keys
+from listingflow.operators.profile import SHOWN, run_profiles
 from listingflow.plans import AS_OF
 from listingflow.plans.cleaning import (
     CLEAN_EACH_RUN_SQL,
@@ -58,6 +60,38 @@ FROM ({SIGHTINGS_SQL}) GROUP BY run_id
 """
 
 
+def run_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run's missing values per raw column, price categories, top models and top places."""
+    rows = read_sightings(spark, data_dir).select(*ROW_ID, "url", "title", "price", "location")
+    firsts = cleaning.with_amount(cleaning.first_sightings(rows, ["row_no"], ["run_id"]))
+    cleaned = materialise(cleaning.standardise(firsts).select("run_id", *SHOWN))
+    return run_profiles(read_table(spark, data_dir, "raw_listings"), cleaned)
+
+
+RUN_PROFILE_SQL = f"""
+WITH cells AS (
+    UNPIVOT (SELECT run_id, coalesce(COLUMNS(* EXCLUDE (run_id, row_no, landed_at))::VARCHAR, '')
+             FROM raw_listings)
+    ON COLUMNS(* EXCLUDE (run_id)) INTO NAME item VALUE cell
+), labels AS (
+    UNPIVOT (SELECT run_id, price_category, phone_model, location_clean FROM ({CLEAN_EACH_RUN_SQL}))
+    ON price_category, phone_model, location_clean INTO NAME section VALUE item
+), counts AS (
+    SELECT run_id, 'missing' AS section, item,
+           count(*) FILTER (cell IN ('', 'N/A', 'null', 'None')) AS row_count, count(*) AS all_rows
+    FROM cells GROUP BY run_id, item
+    UNION ALL
+    SELECT run_id, section, item, count(*), sum(count(*)) OVER (PARTITION BY run_id, section)
+    FROM labels GROUP BY run_id, section, item
+)
+SELECT run_id, section, item,
+       row_number() OVER (PARTITION BY run_id, section ORDER BY row_count DESC, item)::INT AS place,
+       row_count, 100 * row_count / all_rows AS share_pct
+FROM counts
+QUALIFY place <= CASE section WHEN 'phone_model' THEN 10 WHEN 'location_clean' THEN 5 ELSE place END
+"""
+
+
 def schedule_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which recurring searches deliver nothing, or deliver too late for their day's table."""
     return quality.schedule_health(read_sightings(spark, data_dir), read_runs(spark, data_dir))
@@ -117,13 +151,16 @@ def tracking_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return detail_tracking.report(runs, batches, daily.assign_days(batches, runs))
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """The cleaning report of every run, written as JSON and read back."""
     sightings = read_sightings(spark, data_dir).select(*ROW_ID, "url", "title", "price", "location")
-    cleaned = cleaning.standardise(cleaning.flagged_sightings(sightings, ["row_no"], ["run_id"]))
+    flagged = cleaning.flagged_sightings(sightings, ["row_no"], ["run_id"])
+    cleaned = cleaning.standardise(flagged, site)
     cleaned = materialise(cleaned.select("run_id", *quality.DESCRIBED_COLUMNS))
     described = quality.describe(quality.count_rows(sightings, ["run_id"]), cleaned, ["run_id"])
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.at(spark, output_dir)
     with warehouse.update() as update:
         update.replace(RUN_QUALITY, described.select("run_id", "cleaning_report.*"))
     price_range = (f"price_range.{name} AS {name}_price" for name in quality.PRICE_RANGE)

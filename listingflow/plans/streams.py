@@ -70,7 +70,8 @@ def stream_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """One announcement per listing, made when it first arrived."""
     table = first_seen.ANNOUNCEMENTS
-    return _replay_sightings(spark, data_dir, first_seen.announce, *table.columns).read(table)
+    warehouse = _replay_sightings(spark, data_dir, first_seen.announce, *table.columns, bounded=False)
+    return warehouse.read(table)
 
 
 STREAM_FIRST_SEEN_SQL = f"""
@@ -111,9 +112,8 @@ FROM ({SIGHTINGS_SQL}) GROUP BY ALL
 
 def stream_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each time a listing arrived with a lower price than its last known one."""
-    fields = ("url", "scraped_at", "price")
-    warehouse = _replay_sightings(spark, data_dir, price_drops.alert_on_drops, *fields)
-    return warehouse.read(price_drops.ALERTS)
+    job, fields = price_drops.alert_on_drops, ("url", "scraped_at", "price")
+    return _replay_sightings(spark, data_dir, job, *fields, bounded=False).read(price_drops.ALERTS)
 
 
 STREAM_PRICE_DROPS_SQL = f"""
@@ -141,20 +141,22 @@ def _replay_files(spark: SparkSession, data_dir: str, job: _Job) -> Warehouse:
     return _replay(spark, job, raw_files=read_table(spark, data_dir, "raw_files"))
 
 
-def _replay_sightings(spark: SparkSession, data_dir: str, job: _Job, *fields: str) -> Warehouse:
+def _replay_sightings(
+    spark: SparkSession, data_dir: str, job: _Job, *fields: str, bounded: bool = True
+) -> Warehouse:
     """If the job reads only some ``fields`` of a listing, the others are not copied."""
     unread = LISTING.keys() - fields if fields else ()
     rows = read_table(spark, data_dir, "raw_listings").drop(*unread)
-    return _replay(spark, lambda raw: job(to_typed(raw)), raw_listings=rows)
+    return _replay(spark, lambda raw: job(to_typed(raw)), bounded, raw_listings=rows)
 
 
-def _replay(spark: SparkSession, job: _Job, **tables: DataFrame) -> Warehouse:
+def _replay(spark: SparkSession, job: _Job, bounded: bool = True, **tables: DataFrame) -> Warehouse:
     """Feed the tables to ``job``, one stream each, and return the warehouse that it filled."""
     warehouse = Warehouse.scratch(spark)
     with temporary_folder(spark) as landing:
         folders = {name: f"{landing}/{name}" for name in tables}
         deliveries = (deliver(tables[name], _ARRIVAL_TIMES[name], folders[name]) for name in tables)
         for _ in zip_longest(*deliveries):
-            streams = (watch_table(spark, folders[name], name) for name in tables)
+            streams = (watch_table(spark, folders[name], name, bounded) for name in tables)
             job(*streams).catch_up(warehouse.folder)
     return warehouse

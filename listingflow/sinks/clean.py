@@ -5,9 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listingflow.functions.urls import DEFAULT_SITE, Site
 from listingflow.operators.cleaning import clean
-from listingflow.schemas import CLEAN_LISTING, ROW_ID, RUN_ID, Columns
-from listingflow.storage.table import Partitioner, Table, by_bucket
+from listingflow.schemas import CLEAN_LISTING, ROW_ID, RUN, RUN_ID, Columns
+from listingflow.storage.table import Partitioner, Table, by_bucket, by_day
 from listingflow.storage.warehouse import Update, Warehouse
 
 
@@ -22,8 +23,9 @@ def published_tables(
 
 
 PUBLISHED = published_tables("clean", CLEAN_LISTING)
+PROCESSED = published_tables("processed", RUN | CLEAN_LISTING, by_day("started_at"), ("run_id",))
 CLEAN_RUNS = Table(
-    "clean_by_run", RUN_ID | CLEAN_LISTING, partition=by_bucket("run_id", 32), sort_by=("run_id",)
+    "clean_by_run", RUN_ID | CLEAN_LISTING, partition=by_bucket("run_id"), sort_by=("run_id",)
 )
 REJECTS = Table(
     "quarantine/cleaning", ROW_ID | {"url": "string", "title": "string", "reason": "string"}
@@ -38,13 +40,15 @@ def replace_copies(update: Update, tables: dict[str, Table], listings: DataFrame
     return stored
 
 
-def clean_runs(update: Update, sightings: DataFrame, as_of: datetime) -> None:
+def clean_runs(
+    update: Update, sightings: DataFrame, as_of: datetime, site: Site = DEFAULT_SITE
+) -> None:
     """Clean every run as a batch of its own, replacing what was stored for these runs only."""
-    cleaned = clean(sightings, as_of, order=["row_no"], batch=["run_id"])
+    cleaned = clean(sightings, as_of, order=["row_no"], batch=["run_id"], site=site)
     update.merge(CLEAN_RUNS, cleaned, ["run_id"], replacing=sightings)
 
 
-def read_clean_run(warehouse: Warehouse, run_id: int) -> DataFrame:
-    """One run's clean rows. Only its bucket is opened, and its sorted files skip the other runs."""
+def read_clean_run(warehouse: Warehouse, run_id: int, table: Table = CLEAN_RUNS) -> DataFrame:
+    """One run's rows. Only its bucket is opened, and its sorted files skip the other runs."""
     wanted = warehouse.spark.range(1).select(F.lit(run_id).cast("bigint").alias("run_id"))
-    return warehouse.read_beside(CLEAN_RUNS, wanted).where(F.col("run_id") == run_id)
+    return warehouse.read_beside(table, wanted).where(F.col("run_id") == run_id)

@@ -2,21 +2,27 @@
 
 What a day's table holds depends on the order of its runs, and runs land late, twice, or in pieces.
 So every accepted row is also kept in a journal, and a listing that gets new rows is rebuilt from
-its journal for that day. Days without new rows are not written.
+its journal for that day. The rebuilt row is appended as a new revision, and readers take the newest,
+so a merge writes no more rows than it was offered. Now and then a day's revisions are folded.
 """
 
-from collections.abc import Callable, Iterable
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from listingflow.operators import daily
-from listingflow.operators.keyed import with_keys, without_keys
+from listingflow.operators.keyed import last_per_key, without_keys
 from listingflow.schemas import LISTING, ROW_ID, RUN, RUN_ID, Columns
-from listingflow.storage.table import Table, by_day
+from listingflow.sinks.journal import extend_journal
+from listingflow.storage.table import Table, by_day, label_of
 from listingflow.storage.warehouse import Update, Warehouse
 
 DAILY_ROW = {"snapshot_day": "date"} | RUN_ID | LISTING
+# A day that lies in so many writes is folded into one by its next merge.
+WRITES_PER_DAY = 32
 
 
 class DailyTables:
@@ -28,33 +34,59 @@ class DailyTables:
         self._build = build
         self._columns = DAILY_ROW | (extra or {})
         day, origin = by_day("snapshot_day"), RUN | ROW_ID
-        self.table = Table(name, self._columns | origin, partition=day)
-        self.journal = Table(f"{name}_journal", DAILY_ROW | origin, partition=day, rebalance=False)
+        self.table = Table(name, self._columns | origin | {"revision": "bigint"}, partition=day)
+        self.journal = Table(f"{name}_journal", DAILY_ROW | origin, partition=day)
 
-    def merge(self, update: Update, sightings: DataFrame, runs: DataFrame) -> DataFrame:
-        """Merge the rows not seen before, and return the whole journal of the days offered."""
-        warehouse, offered = update.warehouse, daily.assign_days(sightings, runs)
-        journal = warehouse.read_beside(self.journal, offered)
-        update.append(self.journal, without_keys(offered, journal, [*ROW_ID]))
-        fresh, days = update.written(self.journal), update.written_folders(self.journal)
+    def merge(self, update: Update, sightings: DataFrame, runs: DataFrame) -> None:
+        """Merge the rows not seen before. Days without any are neither read nor written."""
+        offered = daily.assign_days(sightings, runs)
+        days, rows = extend_journal(update, self.journal, offered, daily.DAILY_KEY)
+        revised = self._revise(update, rows)
+        writes = self._writes(update.warehouse, days)
+        folded = [day for day in days if writes[day] >= WRITES_PER_DAY]
+        if folded:
+            kept = without_keys(self.current(update.warehouse, folded), rows, daily.DAILY_KEY)
+            revised = revised.unionByName(kept)
+        update.replace(self.table, revised, folded)
 
-        rebuilt = self._build(with_keys(journal, fresh, daily.DAILY_KEY).unionByName(fresh))
-        kept = without_keys(warehouse.read(self.table, days), fresh, daily.DAILY_KEY)
-        update.replace(self.table, kept.unionByName(rebuilt), days)
-        return journal.unionByName(fresh)
+    def replace_runs(self, update: Update, sightings: DataFrame, runs: DataFrame) -> DataFrame:
+        """Take ``sightings`` in place of all that ``runs`` had offered, and build their days anew.
+
+        Returns the whole journal of these days.
+        """
+        dated = runs.withColumn("snapshot_day", F.col("started_at").cast("date"))
+        days = self.journal.partitions_of(dated)
+        update.merge(self.journal, daily.assign_days(sightings, runs), ["run_id"], dated)
+        others = without_keys(update.warehouse.read(self.journal, days), runs, ["run_id"])
+        rows = others.unionByName(update.written(self.journal))
+        update.replace(self.table, self._revise(update, rows), days)
+        return rows
 
     def read(self, warehouse: Warehouse, days: Iterable[date] | None = None) -> DataFrame:
         """The tables of the given days, or of all days."""
         partitions = None if days is None else [f"{day:%Y%m%d}" for day in days]
-        return warehouse.read(self.table, partitions).select(*self._columns)
+        return self.current(warehouse, partitions).select(*self._columns)
+
+    def current(self, warehouse: Warehouse, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The newest revisions, each with its sighting. Days in one write need no shuffle."""
+        writes = self._writes(warehouse, partitions)
+        revised = {day for day, count in writes.items() if count > 1}
+        newest = last_per_key(warehouse.read(self.table, revised), daily.DAILY_KEY, ["revision"])
+        return warehouse.read(self.table, writes.keys() - revised).unionByName(newest)
 
     def repair(self, warehouse: Warehouse, late: DataFrame, runs: DataFrame) -> DataFrame:
         """Merge rows that arrived after their day was closed, and list the corrections."""
         days = self.table.partitions_of(daily.assign_days(late, runs))
-        closed = warehouse.read(self.table, days)
+        closed = self.current(warehouse, days)
         with warehouse.update() as update:
             self.merge(update, late, runs)
-        return daily.corrections(closed, warehouse.read(self.table, days))
+        return daily.corrections(closed, self.current(warehouse, days))
+
+    def _revise(self, update: Update, rows: DataFrame) -> DataFrame:
+        return self._build(rows).withColumn("revision", F.lit(update.warehouse.version()))
+
+    def _writes(self, warehouse: Warehouse, partitions: Iterable[str] | None) -> Counter[str]:
+        return Counter(map(label_of, warehouse.folders(self.table, partitions)))
 
 
 UPSERTED = DailyTables("daily", daily.upsert)

@@ -12,13 +12,14 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listingflow.operators.listing_table import REFRESHED, TABLE_ROW, TEXT_LIMITS
+from listingflow.operators.listing_table import TABLE_ROW, TEXT_LIMITS
 
 DEFAULT_TABLE = "marketplace_listings"
 ROWS_PER_INSERT = 1000
 
-# The Spark types that SQL spells differently, and the constraints of the table's two keys.
+# The Spark types that SQL spells differently, and the table's two keys with their constraints.
 _SQL_TYPES = {"string": "text", "timestamp_ntz": "timestamp"}
+_KEY_NAMES = ("id", "url")
 _KEYS = "PRIMARY KEY (id), UNIQUE (url), CHECK (url IS NOT NULL)"
 
 
@@ -59,7 +60,7 @@ class JdbcDatabase:
 
 
 def export_listings(database: Database, listings: DataFrame, table: str = DEFAULT_TABLE) -> None:
-    """Insert unknown listings and refresh known ones, creating ``table`` if it is absent.
+    """Insert unknown listings and bring known ones up to date, creating ``table`` if it is absent.
 
     A task that is run again may stage its rows twice, so the upsert takes distinct rows.
     """
@@ -68,7 +69,7 @@ def export_listings(database: Database, listings: DataFrame, table: str = DEFAUL
     staging = f"{table}_{uuid.uuid4().hex[:12]}"
     names = ", ".join(TABLE_ROW)
     columns = ", ".join(f"{name} {_sql_type(name)}" for name in TABLE_ROW)
-    refreshes = ", ".join(f"{name} = excluded.{name}" for name in REFRESHED)
+    refreshes = ", ".join(f"{name} = excluded.{name}" for name in TABLE_ROW if name not in _KEY_NAMES)
 
     database.execute(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, {_KEYS})")
     database.execute(f"CREATE TABLE {staging} ({columns})")

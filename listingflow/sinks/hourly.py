@@ -50,6 +50,17 @@ def merge(update: Update, sightings: DataFrame, runs: DataFrame, csv_copy: bool
         update.merge(CSV_COPY, current, hourly.SNAPSHOT_KEY)
 
 
+def rebuild(update: Update, sightings: DataFrame, runs: DataFrame) -> None:
+    """Replace some snapshots and their CSV copy, given all runs that compete for them and their rows.
+
+    Unlike :func:`merge`, this allows for a run whose rows have changed or gone.
+    """
+    snapshots, key = materialise(hourly.place_runs(runs)), hourly.SNAPSHOT_KEY
+    update.merge(INDEX, hourly.winning_runs(hourly.candidate_runs(sightings, runs)), key, snapshots)
+    update.merge(ROWS, hourly.snapshot_rows(sightings, update.written(INDEX)), key, snapshots)
+    update.merge(CSV_COPY, update.written(ROWS), key, snapshots)
+
+
 def read(
     warehouse: Warehouse, first: datetime = datetime.min, last: datetime = datetime.max
 ) -> DataFrame:

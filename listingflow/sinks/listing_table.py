@@ -1,45 +1,43 @@
-"""The stored listing table and the ledger of the runs loaded into it.
+"""The stored listing table, which is the same in whatever order its batches arrive.
 
-The table is partitioned by the day on which a listing was first loaded. Listings leave the market
-within weeks, so a load rewrites recent partitions and leaves the bulk of the history alone.
+Each stored row remembers the batch that created it and the one that last refreshed it. A late batch
+takes over the first values only if it is earlier than the one, and the price only if it is later
+than the other. The table lies in buckets by address. A load opens the buckets of its own addresses,
+and rewrites only the files that hold one.
 """
 
-from typing import NamedTuple
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listingflow.operators.keyed import with_keys, without_keys
 from listingflow.operators.listing_table import (
     TABLE_ROW,
     TYPED_LISTING,
+    as_offers,
+    as_table_rows,
     check_limits,
-    insert,
-    reduce_batches,
-    refresh,
+    combine_offers,
 )
 from listingflow.operators.ordered import running_total
 from listingflow.schemas import CLEAN_LISTING, FILE_ID, RUN_ID, Columns
+from listingflow.sinks.clean import PROCESSED
+from listingflow.sinks.ledger import FINISHED_RUNS, Work
 from listingflow.storage.scratch import materialise
-from listingflow.storage.table import Table, by_day
-from listingflow.storage.warehouse import Update
+from listingflow.storage.table import Table, by_bucket
+from listingflow.storage.warehouse import Update, Warehouse, files_of
 
-# The orders in which batches are loaded: the time of a batch, then its key.
+# The orders in which batches take effect: the time of a batch, then its key.
 BY_RUN = {"started_at": "timestamp_ntz"} | RUN_ID
 BY_FILE = {"landed_at": "timestamp_ntz"} | FILE_ID
 
-LISTINGS = Table("listings", TABLE_ROW, partition=by_day("created_at"), sort_by=("url",))
+LISTINGS = Table("listings", TABLE_ROW, partition=by_bucket("url"), sort_by=("url",))
 STAGED = Table("listings_staged", TYPED_LISTING)
-LEDGER = Table(
-    "listings_ledger",
-    RUN_ID | dict.fromkeys(["inserted", "updated", "rejected", "table_rows"], "bigint"),
-)
-
-
-class Load(NamedTuple):
-    """The offers that a load inserted, each with its batch, and the table's size before it."""
+# The clean rows of every run loaded.
+BATCHES = PROCESSED["parquet"]
 
-    inserted: DataFrame
-    rows_before: int
+_LAST_ID = "last_listing_id"
 
 
 def beyond_limits(order: Columns) -> Table:
@@ -48,43 +46,81 @@ def beyond_limits(order: Columns) -> Table:
     return Table("quarantine/beyond_limits", columns)
 
 
-def load_batches(update: Update, listings: DataFrame, order: Columns) -> Load:
-    """Upsert clean batches in the given order. Rows beyond the table's limits go to quarantine.
-
-    Only the keys of the stored table are scanned; its other columns are read just for the
-    partitions that hold a known address. ``listings`` is read twice.
-    """
-    warehouse = update.warehouse
-    checked = check_limits(listings)
-    update.append(beyond_limits(order), checked.where("NOT accepted"))
+def with_positions(order: Columns) -> Table:
+    """``LISTINGS`` as it is stored: with the batches that created and last refreshed each row."""
+    time, key = order.values()
+    positions = {"created_by": key, "refreshed_at": time, "refreshed_by": key}
+    return replace(LISTINGS, columns=TABLE_ROW | positions)
 
-    stored = warehouse.read(LISTINGS)
-    offers = reduce_batches(checked.where("accepted"), list(order))
-    offers = materialise(offers.join(stored.select("url", "created_at"), "url", "left"))
-    known, unknown = offers.dropna(subset="created_at"), offers.where("created_at IS NULL")
 
-    rows_before = stored.count() if warehouse.partitions(LISTINGS) else 0
-    days = LISTINGS.partitions_of(known) if rows_before else ()
-    refreshed = refresh(warehouse.read(LISTINGS, days), known)
-    update.replace(LISTINGS, refreshed.unionByName(insert(unknown, list(order), rows_before)), days)
-    return Load(unknown, rows_before)
+def load_files(update: Update, listings: DataFrame) -> None:
+    """Upsert the clean rows of files. ``listings`` is read several times."""
+    update.append(beyond_limits(BY_FILE), check_limits(listings).where("NOT accepted"))
+    _upsert(update, _accepted(listings), BY_FILE)
 
 
-def load_runs(update: Update, listings: DataFrame, runs: DataFrame) -> None:
-    """Upsert the clean rows of ``runs`` and enter these runs in the ledger.
+def load_runs(update: Update, work: Work, listings: DataFrame) -> None:
+    """Upsert the clean rows of some runs, which this update has stored in ``BATCHES``.
 
-    Both changes are part of one update, so a run is in the ledger exactly if it is in the table.
+    A run that has grown may no longer offer a listing, because another of its rows now comes first.
+    Only such a listing is rebuilt from all stored batches, and it goes if none offers it.
     """
-    load = load_batches(update, listings, BY_RUN)
-    offered = check_limits(listings).groupBy("run_id")
+    work.store(update, beyond_limits(BY_RUN), check_limits(listings).where("NOT accepted"))
+    warehouse, offered = update.warehouse, _accepted(listings)
+    if work.grown is not None:
+        earlier = with_keys(warehouse.read_beside(BATCHES, work.grown), work.grown, ["run_id"])
+        withdrawn = without_keys(_accepted(earlier), offered, ["run_id", "url"])
+        withdrawn = materialise(withdrawn.select("url"))
+        if not withdrawn.isEmpty():
+            others = without_keys(warehouse.read(BATCHES), work.grown, ["run_id"])
+            history = _accepted(with_keys(others, withdrawn, ["url"]))
+            _upsert(update, offered.unionByName(history), BY_RUN, rebuilt=withdrawn)
+            return
+    _upsert(update, offered, BY_RUN)
+
+
+def read_ledger(warehouse: Warehouse) -> DataFrame:
+    """Per run loaded: the rows it inserted, updated and had rejected, and the table's size then.
+
+    A late run changes these figures for the runs after it, so they are derived and not stored.
+    """
+    offered = check_limits(warehouse.read(BATCHES)).groupBy("run_id")
     verdicts = offered.agg(
         F.count_if("accepted").alias("loaded"), F.count_if(~F.col("accepted")).alias("rejected")
     )
-    inserts = load.inserted.groupBy("run_id").agg(F.count("*").alias("inserted"))
-    counts = runs.select(*BY_RUN).join(verdicts, "run_id", "left").join(inserts, "run_id", "left")
-    entries = running_total(counts.fillna(0), [], list(BY_RUN), F.col("inserted"), "added")
-    totals = {
-        "updated": F.col("loaded") - F.col("inserted"),
-        "table_rows": F.col("added") + load.rows_before,
-    }
-    update.append(LEDGER, entries.withColumns(totals))
+    creators = warehouse.read(with_positions(BY_RUN)).groupBy(F.col("created_by").alias("run_id"))
+    inserts = creators.agg(F.count("*").alias("inserted"))
+    runs = warehouse.read(FINISHED_RUNS).select(*BY_RUN).distinct()
+    counts = runs.join(verdicts, "run_id", "left").join(inserts, "run_id", "left").fillna(0)
+    totals = running_total(counts, [], list(BY_RUN), F.col("inserted"), "table_rows")
+    return totals.selectExpr(
+        "run_id", "inserted", "loaded - inserted AS updated", "rejected", "table_rows"
+    )
+
+
+def _accepted(listings: DataFrame) -> DataFrame:
+    return check_limits(listings).where("accepted").select(*listings.columns)
+
+
+def _upsert(
+    update: Update, accepted: DataFrame, order: Columns, rebuilt: DataFrame | None = None
+) -> None:
+    """For the addresses in ``rebuilt``, ``accepted`` has all batches, and only the ids are kept."""
+    warehouse, table = update.warehouse, with_positions(order)
+    offers, last_id = as_offers(accepted, order, order), warehouse.counter(_LAST_ID)
+    if not warehouse.partitions(table):
+        update.append(table, as_table_rows(combine_offers(offers), last_id))
+    else:
+        urls = accepted.select("url") if rebuilt is None else accepted.select("url").union(rebuilt)
+        urls = materialise(urls.distinct())
+        nearby = warehouse.read_beside(table, urls).select("url", table.file_of_row())
+        files = files_of(with_keys(nearby, urls, ["url"]))
+        known = with_keys(warehouse.read_files(table, files), urls, ["url"])
+        stored = as_offers(known, ["created_at", "created_by"], ["refreshed_at", "refreshed_by"])
+        if rebuilt is not None:
+            ids = with_keys(stored, rebuilt, ["url"]).select("url", "id")
+            stored = without_keys(stored, rebuilt, ["url"]).unionByName(ids, allowMissingColumns=True)
+        rows = as_table_rows(combine_offers(offers.unionByName(stored)), last_id)
+        update.merge(table, rows, ["url"], urls, files)
+    newest = update.written(table).agg(F.max("id")).first()[0]
+    update.counters[_LAST_ID] = max(last_id, newest or 0)

@@ -1,28 +1,30 @@
 """The raw layer: scraped rows as CSV, by run and by keyword.
 
-Runs are far too many and too small to get a file each, so the runs of a day share files, sorted by
-run, and every row names its run.
+Runs are far too many and too small to get a file each, so they share files, sorted by run, and
+every row names its run. CSV cannot be searched, so a Parquet index says which files hold which run.
 """
 
-from datetime import date
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.operators.keyed import attach, drop_copies, with_keys, without_keys
-from listingflow.schemas import CARD_LISTING, LISTING, ROW_ID, RUN
+from listingflow.schemas import CARD_LISTING, LISTING, ROW_ID, RUN, RUN_ID
+from listingflow.storage.formats import read_files
 from listingflow.storage.scratch import materialise
 from listingflow.storage.table import Table, by_day, by_name
-from listingflow.storage.warehouse import Update, Warehouse
+from listingflow.storage.warehouse import Update, Warehouse, files_of
 
 _SLUG = {"keyword_slug": "string"}
+_BY_SLUG = by_name("keyword_slug")
 _HARVEST = RUN | {"item_no": "int"} | CARD_LISTING
 _HARVEST_ORDER = ("run_id", "keyword", "item_no")
 
 # Rows that scrapers delivered.
 RUN_SNAPSHOTS = Table("raw_runs", RUN | ROW_ID | LISTING, "csv", by_day("started_at"), (*ROW_ID,))
 KEYWORD_SETS = Table(
-    "raw_by_keyword", _SLUG | ROW_ID | LISTING, "csv", by_name("keyword_slug"), (*ROW_ID,)
+    "raw_by_keyword", _SLUG | ROW_ID | LISTING, "csv", sort_by=(*ROW_ID,), subfolder=_BY_SLUG
 )
 UNKNOWN_RUN_ROWS = Table("quarantine/unknown_run", ROW_ID | LISTING)
 NO_KEYWORD_ROWS = Table("quarantine/no_keyword", ROW_ID | LISTING)
@@ -30,25 +32,35 @@ NO_KEYWORD_ROWS = Table("quarantine/no_keyword", ROW_ID | LISTING)
 # Rows that a job harvested from pages.
 HARVESTS = Table("harvests", _HARVEST, "csv", by_day("started_at"), _HARVEST_ORDER)
 KEYWORD_HARVESTS = Table(
-    "harvests_by_keyword", _SLUG | _HARVEST, "csv", by_name("keyword_slug"), _HARVEST_ORDER
+    "harvests_by_keyword", _SLUG | _HARVEST, "csv", sort_by=_HARVEST_ORDER, subfolder=_BY_SLUG
 )
 
+EXPIRED_FILES = Table("expired_files", {"address": "string", "size_bytes": "bigint"}, "csv")
+
+
+def store_indexed(update: Update, table: Table, rows: DataFrame, runs: DataFrame) -> None:
+    """Store ``rows`` in place of all that a table holds of ``runs``, and index the new files."""
+    warehouse, index = update.warehouse, _index_of(table)
+    entries = with_keys(warehouse.read(index), runs, ["run_id"])
+    files = files_of(entries) if warehouse.partitions(index) else ()
+    update.merge(table, rows, ["run_id"], runs, files)
+    update.append(index, update.new_files(table).select("run_id", table.file_of_row()).distinct())
+
 
 def store_runs(update: Update, sightings: DataFrame, runs: DataFrame) -> None:
     """Archive each logged run in place of its earlier snapshot, and set other runs aside."""
     rows = sightings.select(*ROW_ID, *LISTING)
-    logged = attach(drop_copies(rows, [*ROW_ID]), runs.select(*RUN), ["run_id"])
-    update.merge(RUN_SNAPSHOTS, logged, ["run_id"])
     unknown = materialise(without_keys(rows.select("run_id").distinct(), runs, ["run_id"]))
     update.merge(UNKNOWN_RUN_ROWS, with_keys(rows, unknown, ["run_id"]), ["run_id"], replacing=rows)
+    logged = attach(drop_copies(rows, [*ROW_ID]), runs.select(*RUN), ["run_id"])
+    store_indexed(update, RUN_SNAPSHOTS, logged, with_keys(runs, rows, ["run_id"]))
 
 
-def read_run(
-    warehouse: Warehouse, run_id: int, day: date | None = None, table: Table = RUN_SNAPSHOTS
-) -> DataFrame:
-    """One run's snapshot. Given the day on which it started, only that day's files are read."""
-    partitions = None if day is None else [f"{day:%Y%m%d}"]
-    return warehouse.read(table, partitions).where(F.col("run_id") == run_id)
+def read_run(warehouse: Warehouse, run_id: int, table: Table = RUN_SNAPSHOTS) -> DataFrame:
+    """One run's rows in an indexed table. Only the files that hold them are opened."""
+    is_wanted = F.col("run_id") == run_id
+    files = files_of(warehouse.read(_index_of(table)).where(is_wanted))
+    return warehouse.read_files(table, files).where(is_wanted)
 
 
 def with_slug(rows: DataFrame) -> DataFrame:
@@ -59,13 +71,34 @@ def with_slug(rows: DataFrame) -> DataFrame:
 def store_by_keyword(update: Update, sightings: DataFrame) -> None:
     """Store one set of rows per keyword slug, and set rows without a keyword aside.
 
-    A run that is offered again replaces its earlier rows.
+    A run that is offered again replaces its earlier rows, under whatever keywords they were.
     """
-    update.merge(KEYWORD_SETS, with_slug(sightings.dropna(subset="keyword")), ["run_id"])
     update.merge(NO_KEYWORD_ROWS, sightings.where("keyword IS NULL"), ["run_id"], sightings)
+    store_indexed(update, KEYWORD_SETS, with_slug(sightings.dropna(subset="keyword")), sightings)
 
 
 def read_keyword(warehouse: Warehouse, slug: str, table: Table = KEYWORD_SETS) -> DataFrame:
     """The rows stored under one keyword slug. Only that slug's files are read."""
     wanted = warehouse.spark.range(1).select(F.lit(slug).alias("keyword_slug"))
-    return warehouse.read_beside(table, wanted).where(F.col("keyword_slug") == slug)
+    label = wanted.select(_BY_SLUG()).first()[0]
+    return warehouse.read_subfolder(table, label).where(F.col("keyword_slug") == slug)
+
+
+def expired_days(warehouse: Warehouse, table: Table, as_of: datetime, days: int) -> list[str]:
+    """The stored days of a table that began more than so many ``days`` before ``as_of``."""
+    if days < 0:
+        raise ValueError(f"The retention period must not be negative, but is {days} days.")
+    return warehouse.days(table, last=(as_of - timedelta(days=days, microseconds=1)).date())
+
+
+def list_files(warehouse: Warehouse, table: Table, days: list[str]) -> DataFrame:
+    """The full ``address`` and ``size_bytes`` of the files that hold some days. None is read."""
+    folders = warehouse.folders(table, days)
+    if not folders:
+        return read_files(warehouse.spark, [], "csv", EXPIRED_FILES.columns)
+    files = warehouse.spark.read.format("binaryFile").load(folders)
+    return files.selectExpr("path AS address", "length AS size_bytes")
+
+
+def _index_of(table: Table) -> Table:
+    return Table(f"{table.name}_index", RUN_ID | {"file": "string"}, sort_by=("run_id",))

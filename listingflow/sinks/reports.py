@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from listingflow.functions import times
 from listingflow.schemas import RUN_ID, ddl
+from listingflow.sinks.ledger import Work
 from listingflow.storage.table import Table
 from listingflow.storage.warehouse import Update
 
@@ -56,8 +57,8 @@ def replace_reports(update: Update, verified: DataFrame, as_of: datetime) -> Non
     update.replace(QUALITY, update.written(VERIFICATION).select("cleaning_report.*"))
 
 
-def append_run_reports(update: Update, verified: DataFrame, as_of: datetime) -> None:
-    """Add both reports for each verified run."""
-    update.append(RUN_VERIFICATION, verified.withColumn("verified_at", times.moment(as_of)))
+def store_run_reports(update: Update, work: Work, verified: DataFrame, as_of: datetime) -> None:
+    """Store both reports for each verified run."""
+    work.store(update, RUN_VERIFICATION, verified.withColumn("verified_at", times.moment(as_of)))
     stored = update.written(RUN_VERIFICATION)
-    update.append(RUN_QUALITY, stored.select("run_id", "cleaning_report.*"))
+    work.store(update, RUN_QUALITY, stored.select("run_id", "cleaning_report.*"))

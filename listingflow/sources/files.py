@@ -3,24 +3,43 @@
 Everything that parses files takes rows of ``object_key``, ``landed_at`` and ``body``. The readers
 here make such rows from loose files. Millions of small files are better kept packed in a Parquet
 table of the same columns, which needs no listing and is read in large splits.
+
+Spark's own file sources pass over empty files and names that begin with ``_`` or ``.``. So folders
+are listed and read by tasks, through PyArrow's file systems: local disk, HDFS, S3, GCS or Azure.
 """
 
+import os
 import re
+from collections.abc import Iterator
+from fnmatch import fnmatchcase
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingflow.schemas import INPUT_TABLES, ddl
-from listingflow.sources.tables import ANY_AGE, watch_table
+from listingflow.session import ship_with_tasks
+from listingflow.sources.tables import stream_options, watch_table
 from listingflow.storage.folder import Folder
+from listingflow.storage.scratch import materialise
+
+ship_with_tasks(__name__)
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRY = "object_key string, is_folder boolean, size_bytes bigint, modified_at timestamp"
+# A task hands on the files that it has read once they fill so many bytes.
+_BATCH_BYTES = 32 << 20
 
 
 def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The non-empty files below ``folder`` whose names match a glob pattern."""
-    files = spark.read.format("binaryFile").options(**_search(pattern)).load(folder)
-    return _as_file_rows(files, folder)
+    """All files below ``folder`` whose names match a glob pattern."""
+    files = _list_files(spark, folder, pattern).select("object_key", "modified_at")
+    dealt = files.repartition(4 * spark.sparkContext.defaultParallelism, "object_key")
+    columns = "object_key string, modified_at timestamp_ntz, body string"
+    read = dealt.mapInArrow(partial(_read_bodies, folder=_absolute(folder)), columns)
+    return read.withColumnRenamed("modified_at", "landed_at")
 
 
 def read_raw_folder(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
@@ -31,36 +50,71 @@ def read_raw_folder(spark: SparkSession, folder: str, packed: bool = False) -> D
 
 
 def watch_raw_folder(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
-    """A stream of the raw CSV snapshots that land in a folder, loose or packed in Parquet."""
+    """A stream of the raw CSV snapshots that land in a folder, loose or packed in Parquet.
+
+    A loose file that is empty has no rows to give, and a leading ``_`` or ``.`` marks one that is
+    still being written. To have those gated too, pack the files.
+    """
     if packed:
         return watch_table(spark, folder, "raw_files")
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    return _as_file_rows(reader.options(**_search("*.csv"), **ANY_AGE).load(folder), folder)
-
-
-def list_objects(spark: SparkSession, folder: str, bucket_name: str) -> DataFrame:
-    """The non-empty files below ``folder`` as a ``store_objects`` table. No content is read."""
-    files = spark.read.format("binaryFile").options(**_search("*")).load(folder)
-    return files.select(
-        F.lit(bucket_name).alias("bucket_name"),
-        _object_key(spark, folder),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-    )
-
-
-def _search(pattern: str) -> dict[str, str]:
-    return {"recursiveFileLookup": "true", "pathGlobFilter": pattern}
-
-
-def _as_file_rows(files: DataFrame, folder: str) -> DataFrame:
+    search = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv", **stream_options(spark)}
+    files = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**search).load(folder)
+    root = re.escape(Folder(spark, folder).address())
     return files.select(
-        _object_key(files.sparkSession, folder),
+        F.regexp_replace("path", f"^{root}/?", "").alias("object_key"),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
     )
 
 
-def _object_key(spark: SparkSession, folder: str) -> Column:
-    root = re.escape(Folder(spark, folder).address())
-    return F.regexp_replace("path", f"^{root}/?", "").alias("object_key")
+def list_objects(spark: SparkSession, folder: str, bucket_name: str) -> DataFrame:
+    """All files below ``folder`` as a ``store_objects`` table. No content is read."""
+    return _list_files(spark, folder, "*").select(F.lit(bucket_name).alias("bucket_name"), "*")
+
+
+def _absolute(folder: str) -> str:
+    """The folder as every task can open it. Hadoop's S3 schemes are one to PyArrow."""
+    return re.sub(r"^s3[an]:", "s3:", folder) if ":/" in folder else os.path.abspath(folder)
+
+
+def _list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """Walk down level by level, with the folders of each level shared among the tasks."""
+    list_level = partial(_list_entries, folder=_absolute(folder), pattern=pattern)
+    folders, levels = spark.range(1).selectExpr("'' AS object_key"), []
+    while not folders.isEmpty():
+        dealt = folders.repartition(spark.sparkContext.defaultParallelism, "object_key")
+        entries = materialise(dealt.mapInArrow(list_level, _ENTRY))
+        levels.append(entries.where("NOT is_folder"))
+        folders = entries.where("is_folder").selectExpr("object_key || '/' AS object_key")
+    files = reduce(DataFrame.union, levels)
+    return files.select("object_key", "size_bytes", F.col("modified_at").cast("timestamp_ntz"))
+
+
+def _list_entries(
+    batches: Iterator[pa.RecordBatch], folder: str, pattern: str
+) -> Iterator[pa.RecordBatch]:
+    store, root = fs.FileSystem.from_uri(folder)
+    types = [pa.string(), pa.bool_(), pa.int64(), pa.timestamp("us", "UTC")]
+    for prefix in (key for batch in batches for key in batch["object_key"].to_pylist()):
+        entries = [
+            (prefix + entry.base_name, not entry.is_file, entry.size, entry.mtime)
+            for entry in store.get_file_info(fs.FileSelector(f"{root}/{prefix}"))
+            if entry.type == fs.FileType.Directory
+            or (entry.is_file and fnmatchcase(entry.base_name, pattern))
+        ]
+        if entries:
+            columns = list(map(pa.array, zip(*entries), types))
+            yield pa.record_batch(columns, ["object_key", "is_folder", "size_bytes", "modified_at"])
+
+
+def _read_bodies(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    store, root = fs.FileSystem.from_uri(folder)
+    for files in batches:
+        bodies, size = [], 0
+        for read, key in enumerate(files["object_key"].to_pylist(), start=1):
+            with store.open_input_stream(f"{root}/{key}", compression=None) as file:
+                bodies.append(file.read().decode(errors="replace"))
+            size += len(bodies[-1])
+            if size >= _BATCH_BYTES or read == len(files):
+                yield files[read - len(bodies) : read].append_column("body", pa.array(bodies))
+                bodies, size = [], 0

@@ -3,32 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listingflow.functions.json_text import elements, leaf, parse_whole
+from listingflow.functions.json_text import with_content
 from listingflow.functions.times import parse_time
 
-# The declared layouts: each output column with its path and type.
-METADATA_FIELDS = {
-    "created_at": ("$.metadata.created_at", "string"),
-    "source": ("$.metadata.source", "string"),
-    "version": ("$.metadata.version", "string"),
-}
-ITEM_FIELDS = {"item_id": ("$.id", "bigint"), "item_value": ("$.value", "string")}
-RECORD_FIELDS = {
-    "record_id": ("$.id", "bigint"),
-    "record_name": ("$.name", "string"),
-    "record_value": ("$.value", "double"),
-}
-ITEMS_PATH = "$.items"
+DOCUMENT_LAYOUT = (
+    "struct<metadata:struct<created_at:string,source:string,version:string>,"
+    "items:array<struct<id:bigint,value:string>>>"
+)
+RECORDS_LAYOUT = "array<struct<id:bigint,name:string,value:double>>"
 
 
 def parse_documents(files: DataFrame) -> DataFrame:
-    """Add ``content``: the body as a variant if it is one valid JSON object, else null."""
-    return _parse(files, opening="{")
+    """Add ``content``: the body's known members if it is one valid JSON object, else null."""
+    return with_content(files, DOCUMENT_LAYOUT)
 
 
 def parse_record_files(files: DataFrame) -> DataFrame:
-    """Add ``content``: the body as a variant if it is one valid JSON array, else null."""
-    return _parse(files, opening="[")
+    """Add ``content``: the body's records if it is one valid JSON array, else null."""
+    return with_content(files, RECORDS_LAYOUT)
 
 
 def invalid_files(parsed: DataFrame) -> DataFrame:
@@ -39,35 +31,26 @@ def invalid_files(parsed: DataFrame) -> DataFrame:
 
 def document_items(documents: DataFrame) -> DataFrame:
     """One row per item of each parsed document, carrying the document's metadata."""
-    lists = documents.select(
+    lists = documents.select("object_key", "content.metadata.*", "content.items")
+    dated = lists.withColumn("created_at", parse_time(F.col("created_at")))
+    return dated.select("*", F.posexplode("items").alias("position", "item")).selectExpr(
         "object_key",
-        *_leaves("content", METADATA_FIELDS),
-        elements(F.col("content"), ITEMS_PATH).alias("elements"),
-    ).withColumn("created_at", parse_time(F.col("created_at")))
-    return _explode(lists, "item_no").select(
-        "object_key", "item_no", *_leaves("element", ITEM_FIELDS), *METADATA_FIELDS
+        "position + 1 AS item_no",
+        "item.id AS item_id",
+        "item.value AS item_value",
+        "created_at",
+        "source",
+        "version",
     )
 
 
 def file_records(record_files: DataFrame) -> DataFrame:
     """One row per record of each parsed file. A field of the wrong type, or no text, is null."""
-    lists = record_files.select("object_key", elements(F.col("content"), "$").alias("elements"))
-    records = _explode(lists, "record_no").select(
-        "object_key", "record_no", *_leaves("element", RECORD_FIELDS)
+    records = record_files.select("object_key", F.posexplode("content").alias("position", "record"))
+    return records.selectExpr(
+        "object_key",
+        "position + 1 AS record_no",
+        "record.id AS record_id",
+        "nullif(record.name, '') AS record_name",
+        "record.value AS record_value",
     )
-    return records.withColumn("record_name", F.expr("nullif(record_name, '')"))
-
-
-def _parse(files: DataFrame, opening: str) -> DataFrame:
-    body = F.col("body")
-    return files.withColumn("content", F.when(body.rlike(rf"\A\s*\{opening}"), parse_whole(body)))
-
-
-def _leaves(column: str, fields: dict[str, tuple[str, str]]) -> list:
-    return [leaf(F.col(column), path, kind).alias(name) for name, (path, kind) in fields.items()]
-
-
-def _explode(lists: DataFrame, number: str) -> DataFrame:
-    """The outer form keeps Spark from adding a size filter that would parse each file again."""
-    exploded = lists.select("*", F.posexplode_outer("elements").alias("position", "element"))
-    return exploded.where("position IS NOT NULL").withColumn(number, F.col("position") + 1)

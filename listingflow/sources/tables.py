@@ -7,8 +7,9 @@ from listingflow.schemas import INPUT_TABLES, ddl
 from listingflow.storage.folder import Folder
 from listingflow.storage.formats import read_files
 
-# By default a file stream skips files that are a week older than the newest one it has seen.
-ANY_AGE = {"maxFileAge": "36500d"}
+# Session setting: about how many bytes of files a stream takes into one micro-batch.
+BATCH_BYTES_SETTING = "spark.listingflow.maxBatchBytes"
+BATCH_BYTES_PER_CORE = 512 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,9 +29,23 @@ def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFr
     return read_files(spark, [], "parquet", INPUT_TABLES[name])
 
 
-def watch_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A stream of the Parquet files of an input table as they land in ``folder``."""
-    return spark.readStream.schema(ddl(INPUT_TABLES[name])).options(**ANY_AGE).parquet(folder)
+def stream_options(spark: SparkSession, bounded: bool = True) -> dict[str, str]:
+    """Options under which a file stream skips no file for its age, and takes a backlog in parts."""
+    options = {"maxFileAge": "36500d"}
+    if bounded:
+        default = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        options["maxBytesPerTrigger"] = spark.conf.get(BATCH_BYTES_SETTING, str(default))
+    return options
+
+
+def watch_table(spark: SparkSession, folder: str, name: str, bounded: bool = True) -> DataFrame:
+    """A stream of the Parquet files of an input table as they land in ``folder``.
+
+    Files that landed together may hold their rows in any order. So a stream whose result depends on
+    the order of arrival must not be ``bounded``: it takes all that has landed as one micro-batch.
+    """
+    reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
+    return reader.options(**stream_options(spark, bounded)).parquet(folder)
 
 
 def read_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,13 @@ class Folder:
         entries = self._files.listStatus(self._path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def move_to(self, path: str) -> None:
+        """Give the folder a path that is not taken. Raises ``OSError`` if that fails."""
+        target = self._hadoop_path(path)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._path, target):
+            raise OSError(f"Cannot move {self.address()} to {path}.")
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._hadoop_path(self._path, name))

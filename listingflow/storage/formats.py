@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from listingflow.schemas import Columns, ddl
 
@@ -31,29 +32,55 @@ _READ_OPTIONS = {
 }
 FILE_FORMATS = tuple(_WRITE_OPTIONS)
 
+# JSON lines for rows of ``object_key`` and a ``body`` of valid JSON. The body stands in its line as
+# it was written, under "content", so no number is rounded and no repeated member is lost.
+JSON_DOCUMENTS = "json-documents"
+TABLE_FORMATS = (*FILE_FORMATS, JSON_DOCUMENTS)
+_CONTENT = ',"content":'
 
-def check_format(file_format: str) -> None:
+
+def check_format(file_format: str, supported: Sequence[str] = FILE_FORMATS) -> None:
     """Raise ``ValueError`` for a format that is not supported."""
-    if file_format not in FILE_FORMATS:
-        raise ValueError(f"Unknown file format {file_format!r}; choose one of {FILE_FORMATS}.")
+    if file_format not in supported:
+        raise ValueError(f"Unknown file format {file_format!r}; choose one of {supported}.")
 
 
 def write_files(
     rows: DataFrame, folder: str, file_format: str, partition_by: Sequence[str] = ()
 ) -> None:
     """Write ``rows`` to a folder that must not exist yet."""
+    if file_format == JSON_DOCUMENTS:
+        opening = F.rtrim(F.to_json(F.struct("object_key")), F.lit("}"))
+        # In valid JSON a line break can only be white space.
+        line = F.concat(opening, F.lit(_CONTENT), F.translate("body", "\r\n", "  "), F.lit("}"))
+        rows.select(line, *partition_by).write.partitionBy(*partition_by).text(folder)
+        return
     check_format(file_format)
     writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
     writer.partitionBy(*partition_by).save(folder)
 
 
 def read_files(
-    spark: SparkSession, folders: Sequence[str], file_format: str, columns: Columns
+    spark: SparkSession,
+    folders: Sequence[str],
+    file_format: str,
+    columns: Columns,
+    nested: bool = False,
 ) -> DataFrame:
-    """Read folders made by :func:`write_files`. No folders give an empty table."""
-    check_format(file_format)
-    reader = spark.read.format(file_format).options(**_READ_OPTIONS[file_format])
+    """Read folders made by :func:`write_files`. No folders give an empty table.
+
+    With ``nested``, their subfolders are read too, without taking the names for a column.
+    """
+    check_format(file_format, TABLE_FORMATS)
     if not folders:
         nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
         return spark.range(0).selectExpr(*nulls).limit(0)
+    reader = spark.read.option("recursiveFileLookup", nested)
+    if file_format == JSON_DOCUMENTS:
+        halves = reader.text(list(folders)).select(F.split("value", _CONTENT, 2).alias("halves"))
+        return halves.selectExpr(
+            "get_json_object(halves[0] || '}', '$.object_key') AS object_key",
+            "left(halves[1], length(halves[1]) - 1) AS body",
+        )
+    reader = reader.format(file_format).options(**_READ_OPTIONS[file_format])
     return reader.schema(ddl(columns)).load(list(folders))

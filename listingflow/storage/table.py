@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from listingflow.functions import times
 from listingflow.schemas import Columns
-from listingflow.storage.formats import check_format, write_files
+from listingflow.storage.formats import TABLE_FORMATS, check_format, write_files
 
 # Gives each row the label of its partition: short ASCII text that is safe as a folder name.
 Partitioner = Callable[[], Column]
 
 WHOLE_TABLE = "all"
 _PARTITION = "part"
+_SUBFOLDER = "set"
 
 
 @dataclass(frozen=True)
@@ -29,9 +30,11 @@ class Table:
     # Shuffle before writing, so that a small partition gets one file and a large one is shared
     # among many tasks. Rows that already arrive grouped by partition can do without.
     rebalance: bool = True
+    # Divides each write into folders that no manifest names, so that there may be any number.
+    subfolder: Partitioner | None = None
 
     def __post_init__(self):
-        check_format(self.file_format)
+        check_format(self.file_format, TABLE_FORMATS)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The labels of the partitions that ``rows`` fall into: one short text per folder."""
@@ -43,19 +46,30 @@ class Table:
         """Write the table's columns of ``rows``, with the declared types, to a new folder."""
         typed = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items())
         rows = rows.selectExpr(*typed)
-        if self.partition is None:
-            write_files(rows, folder, self.file_format)
-            return
-        rows = rows.withColumn(_PARTITION, self.partition())
-        if self.rebalance:
-            rows = rows.hint("rebalance", _PARTITION)
-        rows = rows.sortWithinPartitions(_PARTITION, *self.sort_by)
-        write_files(rows, folder, self.file_format, [_PARTITION])
+        levels = self._levels()
+        rows = rows.withColumns({name: label() for name, label in levels.items()})
+        if levels and self.rebalance:
+            rows = rows.hint("rebalance", *levels)
+        if levels or self.sort_by:
+            rows = rows.sortWithinPartitions(*levels, *self.sort_by)
+        write_files(rows, folder, self.file_format, list(levels))
 
     def path_of(self, file: str) -> str:
         """A data file's address from the folder of its write onwards."""
-        depth = 2 if self.partition is None else 3
-        return "/".join(file.split("/")[-depth:])
+        return "/".join(file.split("/")[-len(self._levels()) - 2 :])
+
+    def file_of_row(self) -> Column:
+        """:meth:`path_of` the file that a row is being read from."""
+        return F.substring_index(F.input_file_name(), "/", -len(self._levels()) - 2).alias("file")
+
+    def _levels(self) -> dict[str, Partitioner]:
+        levels = {_PARTITION: self.partition, _SUBFOLDER: self.subfolder}
+        return {name: label for name, label in levels.items() if label}
+
+
+def subfolder_named(label: str) -> str:
+    """The name of the subfolder with a label."""
+    return f"{_SUBFOLDER}={label}"
 
 
 def label_of(path: str) -> str:
@@ -78,7 +92,7 @@ def by_second(column: str) -> Partitioner:
     return lambda: times.second_stamp(F.col(column))
 
 
-def by_bucket(column: str, buckets: int) -> Partitioner:
+def by_bucket(column: str, buckets: int = 32) -> Partitioner:
     """A fixed number of partitions, for keys that are too many to get a folder each."""
     return lambda: F.pmod(F.xxhash64(column), F.lit(buckets)).cast("string")
 

@@ -20,6 +20,7 @@ from contextlib import contextmanager
 from contextvars import copy_context
 from datetime import date
 from functools import reduce
+from pathlib import PurePosixPath
 from typing import NamedTuple, Self
 
 from pyspark import inheritable_thread_target
@@ -29,8 +30,8 @@ from pyspark.sql import functions as F
 from listingflow.operators.keyed import with_keys, without_keys
 from listingflow.storage.folder import Folder
 from listingflow.storage.formats import read_files
-from listingflow.storage.scratch import materialise, scratch_folder, temporary_tables
-from listingflow.storage.table import Table, label_of
+from listingflow.storage.scratch import scratch_folder, temporary_tables
+from listingflow.storage.table import Table, label_of, subfolder_named
 
 logger = logging.getLogger(__name__)
 
@@ -53,6 +54,19 @@ class Warehouse:
         """An empty warehouse in the shared scratch space."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str | None) -> Self:
+        """The warehouse in ``folder``, or without one an empty one in the scratch space."""
+        return cls(spark, folder) if folder else cls.scratch(spark)
+
+    def version(self) -> int:
+        """How many updates have been published."""
+        return self._manifest()["version"]
+
+    def counter(self, name: str) -> int:
+        """A number that a job publishes together with its tables; 0 if it never has."""
+        return self._manifest()["counters"].get(name, 0)
+
     def partitions(self, table: Table) -> list[str]:
         """The sorted labels of a table's stored partitions; none if it was never written."""
         return sorted({label_of(path) for path in self._paths(table)})
@@ -76,6 +90,23 @@ class Warehouse:
         """The stored rows of those partitions that ``rows`` fall into."""
         return self.read(table, table.partitions_of(rows) if self.partitions(table) else ())
 
+    def read_files(self, table: Table, files: Iterable[str]) -> DataFrame:
+        """The rows in those of ``files``, as :meth:`Table.path_of` names them, that are in use."""
+        paths = set(self._paths(table))
+        return self._load(table, [file for file in files if _lies_in(file, paths)])
+
+    def read_subfolder(self, table: Table, label: str) -> DataFrame:
+        """The rows in the subfolders with one label. No other subfolder is listed."""
+        name, paths = subfolder_named(label), self._paths(table)
+        files = [path for path in paths if PurePosixPath(path).parent.name == name]
+        folders = [f"{path}/{name}" for path in paths if not PurePosixPath(path).suffix]
+        return self._load(table, files + [f for f in folders if self._folder(table, f).exists()])
+
+    def read_since(self, table: Table, version: int) -> DataFrame:
+        """The rows in the files that were added after a version. All changed rows are among them."""
+        earlier = set(self._manifest(version)["tables"].get(table.name, []))
+        return self._load(table, [p for p in self._paths(table) if not _lies_in(p, earlier)])
+
     def read_copies(self, tables: Iterable[Table]) -> DataFrame:
         """The copies of a table in several formats, each row with its ``file_format`` in front."""
         copies = (
@@ -84,14 +115,20 @@ class Warehouse:
         )
         return reduce(DataFrame.unionByName, copies)
 
-    def unused_folders(self, table: Table) -> list[str]:
-        """The writes of a table that were wholly replaced or never published.
+    def unused_paths(self, table: Table) -> list[str]:
+        """The writes, partitions and files of a table that were retired or never published.
 
         They can be removed whenever no job is running and no reader uses an older version.
         """
-        used = {path.partition("/")[0] for path in self._paths(table)}
-        writes = Folder(self.spark, f"{self.folder}/{table.name}").names()
-        return self._addresses(table, [name for name in writes if name not in used])
+        used = set(self._paths(table))
+        partly_used = {str(parent) for path in used for parent in PurePosixPath(path).parents}
+        entries = (
+            str(PurePosixPath(parent, name))
+            for parent in partly_used | {"."}
+            for name in self._folder(table, parent).names()
+            if not name.startswith("_")
+        )
+        return self._addresses(table, sorted(set(entries) - used - partly_used))
 
     def last_batch(self, stream: str) -> int:
         """The number of the last micro-batch that a stream has published, or -1."""
@@ -113,21 +150,22 @@ class Warehouse:
             return
         for name, change in changes.items():
             kept = set(manifest["tables"].get(name, [])).difference(change.retired)
-            manifest["tables"][name] = sorted(kept.union(change.added))
+            manifest["tables"][name] = sorted(kept.union(change.written, change.moved, change.spared))
         manifest["streams"].update(update.stream_batches)
+        manifest["counters"].update(update.counters)
         manifest["version"] += 1
         self._manifests.create_text(_MANIFEST.format(manifest["version"]), json.dumps(manifest))
         logger.info("Published %s in %s.", ", ".join(changes), self.folder)
 
-    def _manifest(self) -> dict:
-        """The newest manifest. A stream writes thousands, so they are not listed each time."""
-        version = self._version
-        while self._manifests.holds(_MANIFEST.format(version + 1)):
-            version += 1
-        self._version = version
-        if version == 0:
-            return {"version": 0, "tables": {}, "streams": {}}
-        return json.loads(self._manifests.read_text(_MANIFEST.format(version)))
+    def _manifest(self, version: int | None = None) -> dict:
+        """A manifest, by default the newest. A stream writes thousands, so they are not listed."""
+        if version is None:
+            version = self._version
+            while self._manifests.holds(_MANIFEST.format(version + 1)):
+                version += 1
+            self._version = version
+        stored = json.loads(self._manifests.read_text(_MANIFEST.format(version))) if version else {}
+        return {"version": 0, "tables": {}, "streams": {}, "counters": {}} | stored
 
     def _paths(self, table: Table, partitions: Iterable[str] | None = None) -> list[str]:
         """Manifests hold paths below the table's own folder, so a warehouse can be moved."""
@@ -138,14 +176,30 @@ class Warehouse:
     def _addresses(self, table: Table, paths: Iterable[str]) -> list[str]:
         return [f"{self.folder}/{table.name}/{path}" for path in paths]
 
+    def _folder(self, table: Table, path: str) -> Folder:
+        return Folder(self.spark, *self._addresses(table, [path]))
+
     def _load(self, table: Table, paths: Iterable[str]) -> DataFrame:
-        addresses = self._addresses(table, paths)
-        return read_files(self.spark, addresses, table.file_format, table.columns)
+        addresses, nested = self._addresses(table, paths), table.subfolder is not None
+        return read_files(self.spark, addresses, table.file_format, table.columns, nested)
+
+
+def files_of(rows: DataFrame) -> set[str]:
+    """The distinct values in the column that :meth:`Table.file_of_row` gives."""
+    return {row.file for row in rows.select("file").distinct().collect()}
+
+
+def _lies_in(path: str, paths: set[str]) -> bool:
+    return path in paths or any(str(parent) in paths for parent in PurePosixPath(path).parents)
 
 
 class _Change(NamedTuple):
-    retired: list[str]
-    added: list[str]
+    """The paths that go, and those with the new rows, with rows moved, and of files left alone."""
+
+    retired: Sequence[str] = ()
+    written: Sequence[str] = ()
+    moved: Sequence[str] = ()
+    spared: Sequence[str] = ()
 
 
 class Update:
@@ -154,6 +208,7 @@ class Update:
     def __init__(self, warehouse: Warehouse, pool: ThreadPoolExecutor):
         self.warehouse = warehouse
         self.stream_batches: dict[str, int] = {}
+        self.counters: dict[str, int] = {}
         self._pool = pool
         self._pending: dict[str, Future[_Change]] = {}
 
@@ -168,26 +223,40 @@ class Update:
         retired = self.warehouse._paths(table, partitions)
         self._start(table, lambda: _Change(retired, self._write(table, rows)))
 
+    def retire(self, table: Table, partitions: Iterable[str]) -> None:
+        """Take partitions out of a table. Their files stay on disk, but no reader sees them."""
+        retired = self.warehouse._paths(table, partitions)
+        self._start(table, lambda: _Change(retired))
+
     def merge(
-        self, table: Table, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        key: Sequence[str],
+        replacing: DataFrame | None = None,
+        files: Iterable[str] | None = None,
     ) -> None:
         """Add ``rows`` in place of the stored rows that have their keys.
 
         If ``replacing`` is given, its keys say which stored rows go instead, and it must fall into
-        the partitions that hold them. Only the files that lose a row are rewritten.
+        the partitions that hold them. These are searched for the files that lose a row, unless the
+        caller names those ``files``. Only they are rewritten, and apart from the new rows, so that
+        rows which change often come to lie in small files of their own.
         """
-        if self.warehouse.partitions(table):
-            self._start(table, lambda: self._merge(table, rows, key, replacing))
-        else:
-            self.append(table, rows)
+        self._start(table, lambda: self._merge(table, rows, key, replacing, files))
 
     def written(self, table: Table) -> DataFrame:
-        """Wait for the rows given to :meth:`append` or :meth:`replace`, and read them back."""
-        return self.warehouse._load(table, self._pending[table.name].result().added)
+        """Wait for the rows that were given for a table, and read them back."""
+        return self.warehouse._load(table, self._pending[table.name].result().written)
+
+    def new_files(self, table: Table) -> DataFrame:
+        """The rows of :meth:`written`, and those that a merge has moved to new files."""
+        change = self._pending[table.name].result()
+        return self.warehouse._load(table, [*change.written, *change.moved])
 
     def written_folders(self, table: Table) -> dict[str, str]:
         """The folders behind :meth:`written`, by the label of their partition."""
-        paths = self._pending[table.name].result().added
+        paths = self._pending[table.name].result().written
         return dict(zip(map(label_of, paths), self.warehouse._addresses(table, paths)))
 
     def changes(self) -> dict[str, _Change]:
@@ -201,20 +270,31 @@ class Update:
         self._pending[table.name] = self._pool.submit(copy_context().run, in_job_group)
 
     def _merge(
-        self, table: Table, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None
+        self,
+        table: Table,
+        rows: DataFrame,
+        key: Sequence[str],
+        replacing: DataFrame | None,
+        files: Iterable[str] | None,
     ) -> _Change:
-        warehouse, rows = self.warehouse, rows.select(*table.columns)
+        warehouse, written = self.warehouse, self._write(table, rows)
+        paths = set(warehouse._paths(table))
+        if not paths:
+            return _Change(written=written)
         if replacing is None:
-            rows = replacing = materialise(rows)
-        nearby = warehouse.read_beside(table, replacing).withColumn("file", F.input_file_name())
-        holders = with_keys(nearby, replacing, key).select("file").distinct()
-        outdated = {table.path_of(row.file) for row in holders.collect()}
-        kept = without_keys(warehouse._load(table, outdated), replacing, key)
-
-        labels = {label_of(file) for file in outdated}
-        spared = set(map(table.path_of, warehouse.read(table, labels).inputFiles())) - outdated
-        written = self._write(table, kept.unionByName(rows))
-        return _Change(warehouse._paths(table, labels), [*spared, *written])
+            replacing = warehouse._load(table, written)
+        if files is None:
+            nearby = warehouse.read_beside(table, replacing).select(*key, table.file_of_row())
+            files = files_of(with_keys(nearby, replacing, key))
+        outdated = {file for file in files if _lies_in(file, paths)}
+        if not outdated:
+            return _Change(written=written)
+
+        holders = outdated | {str(up) for file in outdated for up in PurePosixPath(file).parents}
+        retired = sorted(paths & holders)
+        spared = set(map(table.path_of, warehouse._load(table, retired).inputFiles())) - outdated
+        moved = self._write(table, without_keys(warehouse._load(table, outdated), replacing, key))
+        return _Change(retired, written, moved, sorted(spared))
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         name = uuid.uuid4().hex

@@ -2,18 +2,19 @@
 
 Spark's stream-stream outer join emits an unmatched link only after a watermark has passed it, and
 drops whatever arrives later. Here a link is stored at once and revised whenever either side gets
-news for it.
+news for it. Both sides lie in buckets by run, and a micro-batch opens only those of its own runs.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listingflow.functions.urls import DEFAULT_SITE, Site
 from listingflow.operators.details import page_details
 from listingflow.operators.harvest import page_links
 from listingflow.operators.keyed import attach, last_per_key, with_keys
 from listingflow.schemas import DETAILS, RUN_ID
 from listingflow.storage.scratch import materialise
-from listingflow.storage.table import Table, by_day
+from listingflow.storage.table import Table, by_bucket
 from listingflow.storage.warehouse import Update
 from listingflow.streaming.runner import StreamJob
 
@@ -23,41 +24,37 @@ MATCH_WINDOW = "INTERVAL 1 HOUR"
 _LINK = RUN_ID | {"url": "string"}
 _FETCH = {"fetch_id": "bigint"} | DETAILS
 
-MATCHES = Table(
-    "detail_matches",
-    _LINK | {"first_seen": "timestamp_ntz"} | _FETCH,
-    partition=by_day("first_seen"),
-    sort_by=("run_id",),
-)
-FETCHES = Table("detail_fetches", _LINK | {"fetched_at": "timestamp_ntz"} | _FETCH)
+_BY_RUN = {"partition": by_bucket("run_id"), "sort_by": ("run_id",)}
+MATCHES = Table("detail_matches", _LINK | {"first_seen": "timestamp_ntz"} | _FETCH, **_BY_RUN)
+FETCHES = Table("detail_fetches", _LINK | {"fetched_at": "timestamp_ntz"} | _FETCH, **_BY_RUN)
 
 
-def match_details(search_pages: DataFrame, detail_pages: DataFrame) -> StreamJob:
+def match_details(
+    search_pages: DataFrame, detail_pages: DataFrame, site: Site = DEFAULT_SITE
+) -> StreamJob:
     """Keep one row per run and link, with the newest complete page fetched within the window."""
-    links = page_links(search_pages).select(*_LINK, "fetched_at")
-    fetches = page_details(detail_pages).select(*FETCHES.columns)
-    return StreamJob("match_details", fetches.unionByName(links, allowMissingColumns=True), _match)
 
-
-def _match(update: Update, batch: DataFrame) -> None:
-    news = materialise(batch)
-    first_run, last_run = news.agg(F.min("run_id"), F.max("run_id")).first()
-
-    def stored(table: Table) -> DataFrame:
-        """Where run ids grow with time, their range lets Parquet skip the runs long over."""
-        recent = update.warehouse.read(table).where(F.col("run_id").between(first_run, last_run))
-        return with_keys(recent, news, [*_LINK])
-
-    new_links = news.where("fetch_id IS NULL").selectExpr(*_LINK, "fetched_at AS first_seen")
-    new_fetches = news.where("fetch_id IS NOT NULL")
-    update.append(FETCHES, new_fetches)
-
-    outdated = materialise(stored(MATCHES).select(*new_links.columns))
-    links = outdated.union(new_links).groupBy(*_LINK).agg(F.min("first_seen").alias("first_seen"))
-    candidates = attach(stored(FETCHES).unionByName(new_fetches), links, [*_LINK])
+    def match(update: Update, pages: DataFrame) -> None:
+        searched = pages.where("fetch_id IS NULL").select("run_id", "fetched_at", "html")
+        fetched = pages.where("fetch_id IS NOT NULL").select(*detail_pages.columns)
+        update.append(FETCHES, page_details(fetched, site))
+        links = page_links(searched, site).selectExpr(*_LINK, "fetched_at AS first_seen")
+        _revise(update, materialise(links), update.written(FETCHES))
+
+    pages = detail_pages.unionByName(search_pages, allowMissingColumns=True)
+    return StreamJob("match_details", pages, match)
+
+
+def _revise(update: Update, new_links: DataFrame, new_fetches: DataFrame) -> None:
+    news = materialise(new_links.select(*_LINK).union(new_fetches.select(*_LINK)).distinct())
+    buckets = MATCHES.partitions_of(news)
+    matches, fetches = (
+        with_keys(update.warehouse.read(table, buckets), news, [*_LINK])
+        for table in (MATCHES, FETCHES)
+    )
+    sightings = matches.select(*new_links.columns).union(new_links)
+    links = sightings.groupBy(*_LINK).agg(F.min("first_seen").alias("first_seen"))
+    candidates = attach(fetches.unionByName(new_fetches), links, [*_LINK])
     timely = candidates.where(f"fetched_at BETWEEN first_seen AND first_seen + {MATCH_WINDOW}")
     best = last_per_key(timely, [*_LINK], ["fetched_at", "fetch_id"]).select(*_LINK, *_FETCH)
-
-    days = MATCHES.partitions_of(outdated)
-    others = update.warehouse.read(MATCHES, days).join(outdated, [*_LINK], "left_anti")
-    update.replace(MATCHES, others.unionByName(links.join(best, [*_LINK], "left")), days)
+    update.merge(MATCHES, links.join(best, [*_LINK], "left"), [*_LINK], replacing=news)

@@ -4,37 +4,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.functions import times
-from listingflow.operators.keyed import last_per_key
-from listingflow.storage.table import Table
+from listingflow.storage.scratch import materialise
+from listingflow.storage.table import Table, by_day
 from listingflow.storage.warehouse import Update
 from listingflow.streaming.runner import StreamJob
 
+_COUNTS = ("sightings", "incomplete", "undated")
+
 LANDINGS = Table(
     "landing_counts",
-    {"landed_hour": "timestamp_ntz"}
-    | dict.fromkeys(["sightings", "incomplete", "undated"], "bigint"),
+    {"landed_hour": "timestamp_ntz"} | dict.fromkeys(_COUNTS, "bigint"),
+    partition=by_day("landed_hour"),
 )
 
 
-def count_landings(sightings: DataFrame, disorder: str = "1 day") -> StreamJob:
+def count_landings(sightings: DataFrame) -> StreamJob:
     """Count all rows per hour of landing, and those that lack a key field or a scrape time.
 
-    The store's own clock sets the landing time, so unlike the scrape time it can carry a watermark
-    and the state stays small. ``disorder`` is how far behind the newest file another may appear.
-    Watermarks need a zoned time, so the wall-clock time is read as UTC for them.
+    Each micro-batch is added to the stored counts of its days. There is no watermark, so a row is
+    counted however far out of order it appears.
     """
-    timed = sightings.withColumn("landed", F.expr("timestamp(landed_at || 'Z')"))
-    hours = timed.withWatermark("landed", disorder).groupBy(F.window("landed", "1 hour"))
+    return StreamJob("landing_counts", sightings, _add_to_counts)
+
+
+def _add_to_counts(update: Update, batch: DataFrame) -> None:
+    hours = batch.groupBy(times.hour_start(F.col("landed_at")).alias("landed_hour"))
     counts = hours.agg(
-        times.hour_start(F.min("landed_at")).alias("landed_hour"),
         F.count("*").alias("sightings"),
         F.expr("count_if(title IS NULL OR url IS NULL) AS incomplete"),
         F.expr("count_if(scraped_at IS NULL) AS undated"),
     )
-    return StreamJob("landing_counts", counts, _replace_hours, output_mode="update")
-
-
-def _replace_hours(update: Update, counts: DataFrame) -> None:
-    """An hour's count only grows, so its greatest is its newest."""
-    versions = update.warehouse.read(LANDINGS).unionByName(counts.select(*LANDINGS.columns))
-    update.replace(LANDINGS, last_per_key(versions, ["landed_hour"], ["sightings"]))
+    counts = materialise(counts)
+    days = LANDINGS.partitions_of(counts)
+    parts = update.warehouse.read(LANDINGS, days).unionByName(counts).groupBy("landed_hour")
+    update.replace(LANDINGS, parts.agg(*(F.sum(name).alias(name) for name in _COUNTS)), days)

@@ -8,7 +8,7 @@ from listingflow.operators.keyed import first_per_key, with_keys
 from listingflow.operators.ordered import OrderedGroups, greatest, nearest
 from listingflow.schemas import ROW_ID
 from listingflow.storage.scratch import materialise
-from listingflow.storage.table import Table, by_day
+from listingflow.storage.table import Table, by_bucket
 from listingflow.storage.warehouse import Update
 from listingflow.streaming.first_seen import ARRIVAL_ORDER
 from listingflow.streaming.runner import StreamJob
@@ -17,7 +17,7 @@ _SIGHTING = {"url": "string", "scraped_at": "timestamp_ntz"}
 
 ALERTS = Table("price_drops", ROW_ID | _SIGHTING | {"old_price": "double", "new_price": "double"})
 KNOWN_PRICES = Table(
-    "known_prices", _SIGHTING | {"price_numeric": "double"}, partition=by_day("scraped_at")
+    "known_prices", _SIGHTING | {"price_numeric": "double"}, partition=by_bucket("url")
 )
 
 
@@ -25,8 +25,9 @@ def alert_on_drops(sightings: DataFrame) -> StreamJob:
     """Append an alert for every accepted sighting that is cheaper than the one accepted before.
 
     A sighting is accepted if it was scraped later than all that arrived before it. Known prices
-    are kept in a table: per-key stream state would hand all sightings of a promoted listing to one
-    task, whereas the running maximum used here can be computed in slices.
+    are kept in a table, of which a micro-batch opens the buckets of its own addresses. Per-key
+    stream state would hand all sightings of a promoted listing to one task, whereas the running
+    maximum used here can be computed in slices.
     """
     rows = with_amount(sightings).select(*ARRIVAL_ORDER, *KNOWN_PRICES.columns)
     return StreamJob("price_drops", rows, _track_prices)
@@ -34,13 +35,11 @@ def alert_on_drops(sightings: DataFrame) -> StreamJob:
 
 def _track_prices(update: Update, batch: DataFrame) -> None:
     rows = materialise(batch.dropna())
-    known = materialise(with_keys(update.warehouse.read(KNOWN_PRICES), rows, ["url"]))
+    known = materialise(with_keys(update.warehouse.read_beside(KNOWN_PRICES, rows), rows, ["url"]))
     # A known price has no arrival columns, and nulls sort first, so it opens its listing's series.
     series = rows.unionByName(known, allowMissingColumns=True)
     newest = first_per_key(series, ["url"], [F.desc("scraped_at"), *ARRIVAL_ORDER])
-    days = KNOWN_PRICES.partitions_of(known)
-    others = update.warehouse.read(KNOWN_PRICES, days).join(known, "url", "left_anti")
-    update.replace(KNOWN_PRICES, others.unionByName(newest.drop(*ARRIVAL_ORDER)), days)
+    update.merge(KNOWN_PRICES, newest.dropna(subset="landed_at"), ["url"])
 
     is_accepted = F.expr("latest_before IS NULL OR scraped_at > latest_before")
     scanned = (

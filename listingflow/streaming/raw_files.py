@@ -4,9 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from listingflow.functions.urls import DEFAULT_SITE, Site
 from listingflow.operators.cleaning import clean
 from listingflow.schemas import CLEAN_LISTING
-from listingflow.sinks.listing_table import BY_FILE, load_batches
+from listingflow.sinks.listing_table import BY_FILE, load_files
 from listingflow.sinks.quarantine import BAD_RECORDS
 from listingflow.sinks.raw_files import ingest_files
 from listingflow.sources import raw_csv
@@ -20,7 +21,9 @@ def ingest(files: DataFrame) -> StreamJob:
     return StreamJob("ingest_raw_files", files, ingest_files)
 
 
-def clean_and_load(files: DataFrame, as_of: datetime | None = None) -> StreamJob:
+def clean_and_load(
+    files: DataFrame, as_of: datetime | None = None, site: Site = DEFAULT_SITE
+) -> StreamJob:
     """Clean each file that lands as a batch of its own, and upsert it into the listing table.
 
     Ages are counted up to ``as_of``, or without one up to the time of each micro-batch.
@@ -29,8 +32,8 @@ def clean_and_load(files: DataFrame, as_of: datetime | None = None) -> StreamJob
     def load(update: Update, batch: DataFrame) -> None:
         lines = materialise(raw_csv.parse_files(batch))
         update.append(BAD_RECORDS, raw_csv.bad_records(lines))
-        records = raw_csv.good_records(lines)
-        cleaned = clean(records, as_of or datetime.now(), ["record_no"], batch=["object_key"])
-        load_batches(update, materialise(cleaned.select(*BY_FILE, *CLEAN_LISTING)), BY_FILE)
+        records, now = raw_csv.good_records(lines), as_of or datetime.now()
+        cleaned = clean(records, now, ["record_no"], ["object_key"], ["landed_at"], site)
+        load_files(update, materialise(cleaned.select(*BY_FILE, *CLEAN_LISTING)))
 
     return StreamJob("clean_and_load", files, load)

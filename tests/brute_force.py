@@ -13,12 +13,14 @@ from decimal import Decimal
 from functools import cache
 from html.parser import HTMLParser
 from operator import itemgetter
+from urllib.parse import quote
 
 import numpy as np
 
 from tests.support import load_table
 
 AS_OF = datetime(2025, 4, 15, 12)
+SITE = ("market.example", "/marketplace/item/")
 MISSING = (None, "", "N/A", "null", "None")
 SPACES = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in "\x1c\x1d\x1e\x1f")
 CARD_COLUMNS = (
@@ -99,14 +101,14 @@ def typed(row):
 # Cleaning and loading
 
 
-def clean(rows, *kept):
+def clean(rows, *kept, site=SITE):
     rows = firsts((row for row in rows if None not in (row["title"], row["url"])), "url")
     amounts = [read_amount(row["price"]) for row in rows]
     low, high = np.quantile([a for a in amounts if a is not None] or [0], [0.01, 0.99])
     categories = ["Budget (<5K)", "Mid-Range (5K-15K)", "Premium (15K-30K)", "Luxury (>30K)"]
     for row, amount in zip(rows, amounts):
         title = re.sub(f"[{SPACES}]+", " ", row["title"].strip(SPACES))
-        if "market.example/marketplace/item/" not in row["url"] or len(title) >= 200:
+        if "".join(site) not in row["url"] or len(title) >= 200:
             continue
         band = amount is not None and sum(amount >= edge for edge in (5000, 15000, 30000))
         yield pick(row, *CARD_COLUMNS, *kept) | {
@@ -131,8 +133,7 @@ def load(batches):
             wide = max(len(row[n] or "") for n in ("location_clean", "keyword", "search_location"))
             amount = row["price_numeric"]
             if narrow <= 50 and wide <= 100 and (amount or 0) < 1e8:
-                as_new = row | {"id": len(table) + 1, "created_at": time}
-                stored = table.setdefault(row["url"], as_new)
+                stored = table.setdefault(row["url"], row | {"created_at": time})
                 stored["price_numeric"] = None if amount is None else Decimal(f"{amount:.2f}")
                 stored["scraped_at"] = row["scraped_at"]
     return list(table.values())
@@ -207,9 +208,9 @@ def complete_pages(data_dir, table):
     return [page for page in distinct if "</html>" in (page["html"] or "")]
 
 
-def cards(page, flow="main"):
-    anchors = tree(page["html"]).find("a")
-    links = [a for a in anchors if "/marketplace/item/" in a.attributes.get("href", "")]
+def cards(page, flow="main", site=SITE):
+    (host, path), anchors = site, tree(page["html"]).find("a")
+    links = [a for a in anchors if path in a.attributes.get("href", "")]
     for link_no, link in enumerate(links, 1):
         card = link.parent
         while card and card.tag not in ("div", "article"):
@@ -221,7 +222,7 @@ def cards(page, flow="main"):
         yield page | {
             "link_no": link_no,
             "href": href,
-            "url": ("https://market.example" if href[0] == "/" else "") + href.partition("?")[0],
+            "url": (f"https://{host}" if href[0] == "/" else "") + href.partition("?")[0],
             "title": first(span.text for span in link.find("span")),
             "price": first(s.text for s in spans if s.is_leaf and re.search(currency, s.text)),
             "location": first(t for t in places if any(w in t.lower() for w in PLACES[flow])),
@@ -229,8 +230,9 @@ def cards(page, flow="main"):
         }
 
 
-def all_cards(data_dir, flow="main"):
-    return [card for page in complete_pages(data_dir, "search_pages") for card in cards(page, flow)]
+def all_cards(data_dir, flow="main", site=SITE):
+    pages = complete_pages(data_dir, "search_pages")
+    return [card for page in pages for card in cards(page, flow, site)]
 
 
 def meta(html, attribute, value):
@@ -273,9 +275,10 @@ def harvest_cards(data_dir):
     return [pick(card, "page_id", "link_no", *CARD_COLUMNS[:5]) for card in all_cards(data_dir)]
 
 
-def harvest_listings(data_dir, flow="main"):
+def harvest_listings(data_dir, flow="main", site=SITE, kept=()):
     runs, listings = runs_by_id(data_dir), []
-    ordered = sorted(all_cards(data_dir, flow), key=itemgetter("scroll_no", "page_id", "link_no"))
+    in_order = itemgetter("scroll_no", "page_id", "link_no")
+    ordered = sorted(all_cards(data_dir, flow, site), key=in_order)
     for (run_id, _), found in sorted(group(ordered, "run_id", "keyword").items()):
         if run := runs.get(run_id):
             found = found if flow == "basic" else firsts(found, "url")
@@ -285,7 +288,7 @@ def harvest_listings(data_dir, flow="main"):
                 if flow != "main" and row["location"] is None:
                     place = run["search_location"]
                     row["location"] = place[:1].upper() + place[1:].lower()
-                listings.append(pick(row, "run_id", "item_no", *CARD_COLUMNS))
+                listings.append(pick(row, "run_id", "item_no", *CARD_COLUMNS, *kept))
     return listings
 
 
@@ -445,6 +448,51 @@ def listing_etl_job(data_dir):
     return load((run["started_at"], clean(batches[run["run_id"]])) for run in runs)
 
 
+def multi_site_job(data_dir):
+    rows = []
+    for site in [("mirror.example", SITE[1]), ("ads.example", "/out/marketplace/item/")]:
+        for batch in group(map(typed, harvest_listings(data_dir, site=site)), "run_id").values():
+            rows += ({"site_host": site[0]} | row for row in clean(batch, "run_id", site=site))
+    return rows
+
+
+def crawl_backlog_job(data_dir):
+    def report(run, kind, url, pages, status):
+        status = status or ("failed" if pages else "never_fetched")
+        pending = status in ("unfinished", "failed", "never_fetched")
+        named = {"run_id": run["run_id"], "page_kind": kind, "url": url, "status": status}
+        return named | {"page_count": len(pages), "pending": pending}
+
+    def usable(pages):
+        return [page for page in pages if "</html>" in (page["html"] or "")]
+
+    searched = group(firsts(load_table(data_dir, "search_pages"), "page_id"), "run_id", "keyword")
+    fetched = group(firsts(load_table(data_dir, "detail_pages"), "fetch_id"), "run_id", "url")
+    found, rows = group(harvest_listings(data_dir, kept=["scroll_no"]), "run_id", "keyword"), []
+    for run_id, run in runs_by_id(data_dir).items():
+        keywords = set(run["keywords"] or []) - {None} if 1 <= run["max_items"] <= 200 else ()
+        for keyword in keywords:
+            pages, listings = searched[run_id, keyword], found[run_id, keyword]
+            fruitful = {row["scroll_no"] for row in listings}
+            yields = "".join("-+"[n in fruitful] for n in sorted(group(usable(pages), "scroll_no")))
+            tests = {
+                "full": len(listings) == run["max_items"],
+                "exhausted": "-----" in yields,
+                "scroll_limit": len(yields) >= 100,
+                "unfinished": yields,
+            }
+            url = (
+                f"https://market.example/marketplace/{quote(run['search_location'], '')}/search"
+                f"?query={quote(keyword, '')}&sortBy=creation_time_descend&radius={run['radius_km']}"
+            )
+            rows.append(report(run, "search", url, pages, first(filter(tests.get, tests))))
+        wanted = {row["url"] for keyword in keywords for row in found[run_id, keyword]}
+        for url in wanted if run["fetch_details"] else ():
+            pages = fetched[run_id, url]
+            rows.append(report(run, "detail", url, pages, usable(pages) and "fetched"))
+    return rows
+
+
 def track(data_dir):
     """The daily tables and the run reports after taking the runs one by one."""
     batches = group(map(typed, enrich_with_details(data_dir)), "run_id")

@@ -276,6 +276,9 @@ DOCUMENTS = [
     '{"items": [{"id": 1}]}{"items": []}',
     '{"items": [{"id": 1}]}, 5]',
     '[{"items": [{"id": 1}]}]',
+    '{"x": 1, "x": 2, "items": [{"id": 1, "id": 2, "value": "repeated members"}, {"id": true}]}',
+    '{"items": [{"id": 3}], "wide": 123456789012345678901234567890123456789012345, "far": 1e400}',
+    '{"x": 1, "x": NaN, "items": [{"id": 4}]}',
     '{"items": {"id": 1}}',
     '{"items": null}',
     '{"items": []}',
@@ -288,6 +291,8 @@ EXPORTS = [
     '[{"id": 9223372036854775808, "name": "null", "value": 1e300}, {"id": -9223372036854775808}]',
     '[{"value": 123456789012345678901234567890}, {"value": 0.30000000000000004}, {"value": "NaN"}]',
     '[null, 5, [], {}, {"ID": 1, "other": [1]}]',
+    '[{"x": 1, "x": 2, "id": 5, "name": "n", "value": 3}, {"id": 9223372036854775808}, 7]',
+    '[{"value": 123456789012345678901234567890123456789012345}, {"id": 6, "far": 1e400}]',
     '[{"id": 1}, {"id": 2',
     '[{"id": 1}] trailing',
     '{"id": 1}',

@@ -65,6 +65,20 @@ def rows_of(result: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in result.collect()]
 
 
+def without_ids(listings: DataFrame | list[dict]) -> list[dict]:
+    """Rows without their ``id``, having checked that any ids are unique and not null."""
+    rows = rows_of(listings) if isinstance(listings, DataFrame) else listings
+    ids = [row["id"] for row in rows if "id" in row]
+    assert len(ids) == len(set(ids) - {None})
+    return [{name: value for name, value in row.items() if name != "id"} for row in rows]
+
+
+def values(rows: DataFrame | list[dict], *columns: str) -> list[tuple]:
+    """Some columns of a result, sorted."""
+    rows = rows_of(rows) if isinstance(rows, DataFrame) else rows
+    return sorted(tuple(row[name] for name in columns) for row in rows)
+
+
 def run_sql(sql: str, data_dir: str) -> list[dict]:
     """The result of DuckDB SQL over the input tables."""
     with duckdb.connect() as database:

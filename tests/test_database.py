@@ -1,15 +1,13 @@
 """The database export, with an in-process DuckDB running its statements."""
 
-from datetime import date, datetime
+from datetime import datetime
 from decimal import Decimal
 
 import duckdb
 import pytest
 
-from listingflow.jobs.export_table import loaded_since
 from listingflow.operators.listing_table import TABLE_ROW
 from listingflow.sinks.database import DEFAULT_TABLE, JdbcDatabase, export_listings
-from listingflow.sinks.listing_table import LISTINGS
 from tests.rows import url
 from tests.support import frame
 
@@ -42,14 +40,14 @@ def listings(spark, *rows):
     return frame(spark, TABLE_ROW | {"price_numeric": "double"}, rows)
 
 
-def test_an_export_inserts_new_listings_and_refreshes_only_price_and_time(spark, database):
+def test_an_export_inserts_new_listings_and_brings_known_ones_up_to_date(spark, database):
     export_listings(database, listings(spark, {"id": 1, "title": "old", "price_numeric": 9000}))
     seen_again = {"id": 1, "title": "new", "scraped_at": datetime(2025, 3, 2)}
     export_listings(database, listings(spark, seen_again, {"id": 2, "price_numeric": 820.5}))
 
     stored = f"SELECT id, title, price_numeric, scraped_at FROM {DEFAULT_TABLE} ORDER BY id"
     assert database.query(stored) == [
-        (1, "old", None, datetime(2025, 3, 2)),
+        (1, "new", None, datetime(2025, 3, 2)),
         (2, None, Decimal("820.50"), None),
     ]
     assert database.query("SHOW TABLES") == [(DEFAULT_TABLE,)]
@@ -71,10 +69,3 @@ def test_a_connection_does_not_show_its_credentials():
     # The address and the password are made up for the test; nothing connects to them.
     connection = JdbcDatabase(None, "jdbc:postgresql://db/x?password=made-up", {"user": "made-up"})
     assert "made-up" not in repr(connection)
-
-
-def test_older_listings_can_be_left_out(spark, warehouse):
-    rows = listings(spark, {"id": 1}, {"id": 2, "created_at": datetime(2025, 3, 2, 23)})
-    with warehouse.update() as update:
-        update.append(LISTINGS, rows)
-    assert [row.id for row in loaded_since(warehouse, date(2025, 3, 2)).collect()] == [2]

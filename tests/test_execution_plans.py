@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from listingflow.jobs import snapshots
+from listingflow.operators import cleaning as cleaning_steps
 from listingflow.operators.keyed import attach
 from listingflow.operators.ordered import OrderedGroups, nearest
 from listingflow.plans import cleaning, daily, harvest, history, inventory
@@ -60,6 +61,16 @@ def test_only_the_columns_in_use_are_read(spark, small_dir, plan_of, query, colu
     assert columns_read(plan_of(query(spark, small_dir))) == columns
 
 
+def test_cleaning_neither_reads_nor_stores_what_it_does_not_return(
+    spark, small_dir, plan_of, monkeypatch
+):
+    stored = []
+    monkeypatch.setattr(cleaning_steps, "materialise", lambda rows: stored.append(rows) or rows)
+    cleaning.clean_listings(spark, small_dir)
+    [rows] = stored
+    assert not {"description", "condition", "landed_at"} & {*rows.columns, *columns_read(plan_of(rows))}
+
+
 def test_the_raw_folder_is_picked_in_the_scan(spark, small_dir, plan_of):
     plan = plan_of(inventory.raw_retention_job(spark, small_dir))
     assert "StringStartsWith(object_key,raw/)" in plan

@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from listingflow.functions import markup
 from listingflow.functions.html_page import Page, attribute, opening_tags
 from listingflow.operators.harvest import page_cards
 from tests.brute_force import tree
@@ -63,3 +64,11 @@ def test_deep_nesting_needs_no_recursion():
     page = Page("<div>" + "<b>" * 50_000 + "<span>deep")
     [span] = page.find("span")
     assert page.text(span.enclosing(("div",))) == "deep"
+
+
+def test_unclosed_spans_give_output_in_proportion_to_the_page(spark):
+    html = '<html><div><a href="/marketplace/item/1"></a>' + "<span>abcdef" * 17_000 + "Bangkok</html>"
+    pages = spark.createDataFrame([(html,)], "html string")
+    readings = markup.listing_cards(F.col("html"), "/item/"), markup.page_outline("html", range(9))
+    assert max(pages.select([F.length(F.to_json(each)) for each in readings]).first()) < 4 * len(html)
+    assert page_cards(pages).first().location == "abcdef" * 17_000 + "Bangkok"

@@ -4,6 +4,7 @@ import csv
 import inspect
 import json
 from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,7 +17,6 @@ from listingflow.jobs import (
     detail_tracking,
     listing_etl,
     multi_keyword,
-    pending,
     product_etl,
     product_upload,
     publish_clean,
@@ -25,12 +25,22 @@ from listingflow.jobs import (
     table_load,
 )
 from listingflow.operators import quality
-from listingflow.plans.listing_table import TABLE_UPSERT_SQL
+from listingflow.plans.listing_table import TABLE_VALUES_SQL
 from listingflow.plans.market import TOP_LOCATIONS_SQL
-from listingflow.sinks import hourly, listing_table, quarantine, raw, reports
+from listingflow.sinks import hourly, ledger, listing_table, quarantine, raw, reports
+from listingflow.sources.tables import read_runs, read_table
 from listingflow.storage.folder import Folder
 from tests.rows import AS_OF, result_html, run, search_page, sighting, url
-from tests.support import assert_same_rows, frame, rows_of, run_sql, write_tables
+from tests.support import (
+    assert_same_rows,
+    frame,
+    load_table,
+    rows_of,
+    run_sql,
+    values,
+    without_ids,
+    write_tables,
+)
 
 RUNS = [
     run(1, "2025-03-01 09:00"),
@@ -83,22 +93,17 @@ def run_with_restarts(spark, warehouse, inputs, monkeypatch):
     return run_job
 
 
-def values(rows, *columns):
-    rows = rows if isinstance(rows, list) else rows_of(rows)
-    return sorted(tuple(row[name] for name in columns) for row in rows)
-
-
 def data_files(warehouse, table):
     return [file for folder in warehouse.folders(table) for file in Path(folder).glob("part-*")]
 
 
 def test_listing_etl_stores_every_layer_once(warehouse, run_with_restarts):
     table = run_with_restarts(listing_etl, AS_OF)
-    assert values(table, "id", "url", "price", "price_numeric") == [
-        (1, url(1), "฿9,000", 9000),
-        (2, url(2), "฿9,000", 9000),
-        (3, url(3), "฿9,000", 8000),
-        (4, url(4), "฿8,000", 8000),
+    assert values(without_ids(table), "url", "price", "price_numeric") == [
+        (url(1), "฿9,000", 9000),
+        (url(2), "฿9,000", 9000),
+        (url(3), "฿9,000", 8000),
+        (url(4), "฿8,000", 8000),
     ]
     for stored in (raw.HARVESTS, *listing_etl.PROCESSED.values()):
         assert warehouse.read(stored).count() == 8
@@ -124,8 +129,8 @@ def test_multi_keyword_stores_only_passed_batches_and_lists_old_ones(warehouse,
     assert raw.read_keyword(warehouse, "iphone_13", raw.KEYWORD_HARVESTS).count() == 6
     report = warehouse.read(multi_keyword.REPORTS).where("run_id = 2").first()
     assert (report.issues, report.items_per_keyword) == (["too_few"], {"iphone 13": 2})
-    expired = warehouse.read(multi_keyword.EXPIRED_RUNS)
-    assert values(expired, "run_id", "partition") == [(1, "20250301")]
+    [old_file, _] = sorted(data_files(warehouse, raw.HARVESTS), key=lambda file: file.parent.name)
+    assert values(warehouse.read(multi_keyword.EXPIRING_FILES), "address") == [(f"file:{old_file}",)]
 
 
 def test_detail_tracking_reports_each_run_once(warehouse, run_with_restarts):
@@ -148,28 +153,28 @@ def test_basic_scrape_replaces_its_own_output(warehouse, run_with_restarts):
     assert warehouse.read(raw.HARVESTS).count() == 8
 
 
-def test_a_load_in_stages_equals_one_load_ids_included(spark, warehouse, odd_dir):
+@pytest.mark.parametrize("broadcast_runs", [0, 100])
+def test_a_load_in_stages_equals_one_load(spark, warehouse, odd_dir, monkeypatch, broadcast_runs):
+    monkeypatch.setattr(ledger, "BROADCAST_RUNS", broadcast_runs)
     for until in (datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 10), None):
         table = table_load.run(spark, odd_dir, warehouse.folder, AS_OF, until)
-    assert_same_rows(table, run_sql(TABLE_UPSERT_SQL, odd_dir))
-    folders = warehouse.folders(listing_table.LISTINGS)
+    assert_same_rows(without_ids(table), run_sql(TABLE_VALUES_SQL, odd_dir))
+    version = warehouse.version()
     table_load.run(spark, odd_dir, warehouse.folder, AS_OF)
-    assert warehouse.folders(listing_table.LISTINGS) == folders
+    assert warehouse.version() == version
 
 
-def test_finished_and_later_runs_are_not_read(spark, inputs):
-    finished = frame(spark, {"run_id": "bigint"}, [(2,)])
-    work = pending.pending_runs(finished, inputs[1], "search_pages", until=datetime(2025, 4, 1))
-    assert values(work.read("search_pages"), "run_id") == [(1,), (3,)]
-
-
-def test_a_backfill_too_large_to_broadcast_still_skips_finished_runs(
-    spark, warehouse, odd_dir, monkeypatch
-):
-    monkeypatch.setattr(pending, "BROADCAST_RUNS", 0)
-    for until in (datetime(2025, 3, 10), None):
-        table = table_load.run(spark, odd_dir, warehouse.folder, AS_OF, until)
-    assert_same_rows(table, run_sql(TABLE_UPSERT_SQL, odd_dir))
+@pytest.mark.parametrize("broadcast_runs", [0, 100])
+def test_finished_and_later_runs_are_not_read(spark, warehouse, inputs, monkeypatch, broadcast_runs):
+    monkeypatch.setattr(ledger, "BROADCAST_RUNS", broadcast_runs)
+    picked = []
+    for folder in inputs:
+        runs, pages = read_runs(spark, folder), read_table(spark, folder, "search_pages")
+        with warehouse.update() as update:
+            ids = pages.select("run_id", "page_id")
+            work = ledger.claim_runs(update, runs, ids, until=datetime(2025, 4, 1))
+            picked.append(values(work.pick(pages), "run_id"))
+    assert picked == [[(1,)], [(2,), (3,)]]
 
 
 def test_product_etl_keeps_one_output_per_run_time(spark, warehouse, odd_dir):
@@ -195,7 +200,13 @@ def test_uploading_twice_lists_the_same_and_keeps_documents_nested(spark, wareho
     text = "".join(file.read_text() for file in data_files(warehouse, product_upload.DOCUMENTS))
     document = next(json.loads(line) for line in text.splitlines() if "ไม้" in line)
     assert document["content"]["items"][0] == {"id": 1, "value": 'café "ไม้"\n🙂'}
-    assert warehouse.read(quarantine.INVALID_JSON).count() == 15
+    assert warehouse.read(quarantine.INVALID_JSON).count() == 16
+
+    exactly = {"parse_float": Decimal, "object_pairs_hook": list}
+    sources = dict(values(load_table(odd_dir, "json_documents"), "object_key", "body"))
+    for line in text.splitlines():
+        (_, key), (_, content) = json.loads(line, **exactly)
+        assert content == json.loads(sources[key], **exactly)
 
 
 def test_conversion_refuses_an_unknown_format(spark, warehouse, odd_dir):

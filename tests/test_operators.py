@@ -100,7 +100,7 @@ def test_more_oversized_groups_than_can_be_listed_lose_no_row(spark):
 @pytest.mark.usefixtures("either_path")
 def test_a_table_is_numbered_in_order_without_gaps(spark):
     rows = spark.range(0, 1000, 1, 5).selectExpr("id * 377 % 1000 AS turn")
-    numbered = ordered.number_table(rows, ["turn"], "number")
+    numbered = ordered.number_rows(rows, [], ["turn"], "number")
     assert sorted(map(tuple, numbered.collect())) == [(turn, turn + 1) for turn in range(1000)]
 
 

@@ -6,7 +6,7 @@ from listingflow.operators.harvest import CARDS_PER_PAGE
 from listingflow.operators.skew import GROUP_LIMIT_SETTING
 from listingflow.plans import files, harvest, jobs, quality, streams
 from tests import brute_force
-from tests.support import assert_same_rows, session_settings
+from tests.support import assert_same_rows, session_settings, without_ids
 
 QUERIES = (
     harvest.harvest_links,
@@ -25,6 +25,8 @@ QUERIES = (
     files.convert_record_files,
     jobs.listing_etl_job,
     jobs.multi_keyword_job,
+    jobs.multi_site_job,
+    jobs.crawl_backlog_job,
     jobs.detail_tracking_job,
     jobs.basic_scrape_job,
     jobs.reprocess_raw_files_job,
@@ -37,7 +39,8 @@ QUERIES = (
 
 @pytest.mark.parametrize("query", QUERIES)
 def test_query_equals_brute_force(result_of, data_dir, query):
-    assert_same_rows(result_of(query, data_dir), getattr(brute_force, query.__name__)(data_dir))
+    expected = getattr(brute_force, query.__name__)(data_dir)
+    assert_same_rows(without_ids(result_of(query, data_dir)), expected)
 
 
 @pytest.mark.usefixtures("tiny_slices")

@@ -85,7 +85,7 @@ def test_a_finished_run_and_other_days_are_not_written_again(warehouse, offer, r
     first_day, second_day = warehouse.folders(UPSERTED.table)
     offer(UPSERTED.merge, [sighting(5, 1), sighting(2, 1, price="฿8,000")], runs)
 
-    assert first_day not in warehouse.folders(UPSERTED.table)
+    assert first_day in warehouse.folders(UPSERTED.table)
     assert warehouse.folders(UPSERTED.table, ["20250302"]) == [second_day]
     first_table = UPSERTED.read(warehouse, [date(2025, 3, 1)])
     assert values(first_table, "run_id", "price") == [(2, "฿8,000")]
@@ -94,7 +94,7 @@ def test_a_finished_run_and_other_days_are_not_written_again(warehouse, offer, r
 def test_archiving_a_run_again_replaces_that_run_only(warehouse, offer, runs):
     offer(raw.store_runs, [sighting(1, 1), sighting(1, 2), sighting(4, 1), sighting(9, 1)], runs)
     offer(raw.store_runs, [sighting(1, 3)], runs)
-    assert values(raw.read_run(warehouse, 1, date(2025, 3, 1)), "row_no") == [(3,)]
+    assert values(raw.read_run(warehouse, 1), "row_no") == [(3,)]
     assert values(raw.read_run(warehouse, 4), "row_no") == [(1,)]
     assert values(warehouse.read(raw.UNKNOWN_RUN_ROWS), "run_id") == [(9,)]
 
@@ -109,6 +109,16 @@ def test_keyword_sets_are_found_by_slug_and_written_twice_alike(warehouse, offer
     assert values(warehouse.read(raw.NO_KEYWORD_ROWS), "row_no") == [(4,)]
 
 
+def test_a_run_offered_under_a_corrected_keyword_leaves_the_old_one(warehouse, offer):
+    rows = [sighting(1, 1, keyword="ipone"), sighting(2, 1, keyword="ipone"), sighting(3, 1)]
+    offer(raw.store_by_keyword, rows)
+    for keyword in ("iphoen", "iphone 13"):
+        offer(raw.store_by_keyword, [sighting(1, 1, keyword=keyword)])
+    assert values(warehouse.read(raw.KEYWORD_SETS), "run_id") == [(1,), (2,), (3,)]
+    assert values(raw.read_keyword(warehouse, "iphone_13"), "run_id") == [(1,), (3,)]
+    assert len(raw.read_keyword(warehouse, "ipone").inputFiles()) == 1
+
+
 def test_cleaning_a_run_again_replaces_that_run_only(warehouse, offer):
     offer(clean.clean_runs, [sighting(run_id, 1) for run_id in (1, 2, 3)], AS_OF)
     offer(clean.clean_runs, [sighting(1, 1, price="฿5"), sighting(2, 1, title=None)], AS_OF)

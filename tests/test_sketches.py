@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import pytest
 
+from listingflow.operators import sketches
 from listingflow.operators.sketches import frequent_values
 from listingflow.plans import market
 from listingflow.plans.cleaning import DERIVED_COLUMNS_SQL
@@ -59,7 +60,15 @@ def test_frequent_values_are_all_found_and_none_is_rare(spark, data_dir, sightin
             assert abs(estimate - counts[value]) <= total / 200
 
 
-def test_a_frequent_value_stands_out_from_more_values_than_the_sketch_holds(spark):
+def test_price_bounds_hold_when_many_full_sketches_are_merged(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "TASKS_PER_MERGE", 3)
+    rows = spark.range(0, 1_000_000, 1, 12).selectExpr("NULL AS keyword", "string(id) AS price")
+    [row] = sketches.price_bounds(rows).collect()
+    assert row[1:] == pytest.approx((1_000_000, 10_000, 500_000, 990_000), abs=1000)
+
+
+def test_a_frequent_value_stands_out_from_more_values_than_the_sketch_holds(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "TASKS_PER_MERGE", 2)
     rows = spark.range(2_000_000).selectExpr(
         "CASE WHEN id % 400 = 0 THEN 'common' WHEN id % 4 = 0 THEN string(id) END AS value"
     )

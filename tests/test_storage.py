@@ -92,7 +92,9 @@ def test_a_merge_rewrites_only_the_files_that_lose_a_row(spark, tmp_path, table)
 
     assert [note for _, _, note in stored(warehouse, table)] == ["old", "new", "new", "old"]
     assert len(files.intersection(warehouse.read(table).inputFiles())) == 2
-    assert warehouse.unused_folders(table) == []
+    retired = files.difference(warehouse.read(table).inputFiles())
+    unused = [path for path in warehouse.unused_paths(table) if path.endswith(".parquet")]
+    assert set(map(table.path_of, unused)) == set(map(table.path_of, retired))
 
 
 def test_replacing_some_partitions_keeps_and_extends_the_others(spark, filled):
@@ -124,7 +126,7 @@ def test_a_failed_write_publishes_none_of_the_changes(spark, filled):
         update.append(COPY, rows.withColumn("note", F.raise_error("disk full").cast("string")))
     assert stored(filled) == before
     assert stored(filled, COPY) == []
-    assert len(filled.unused_folders(NOTES)) == 1
+    assert len(filled.unused_paths(NOTES)) == 2
 
 
 def test_an_earlier_read_survives_a_replacement(spark, filled):
@@ -173,8 +175,16 @@ def test_loose_files_are_read_and_listed_by_relative_key(spark, tmp_path):
     (folder / "raw").mkdir(parents=True)
     (folder / "raw" / "a 100%.csv").write_bytes("\ufeffไม้\r\n".encode() + b"\xff")
     (folder / "b.json").write_text("{}")
-    [file] = read_folder(spark, str(folder), "*.csv").collect()
+    (folder / "empty.csv").touch()
+    (folder / "_draft.csv").write_text("x")
+    draft, empty, file = sorted(read_folder(spark, str(folder), "*.csv").collect())
+    assert (draft.body, empty.body) == ("x", "")
     assert (file.object_key, file.body) == ("raw/a 100%.csv", "\ufeffไม้\r\n\ufffd")
     assert isinstance(file.landed_at, datetime)
     listed = list_objects(spark, str(folder), "bucket").select("object_key", "size_bytes")
-    assert sorted(listed.collect()) == [("b.json", 2), ("raw/a 100%.csv", 15)]
+    assert sorted(listed.collect()) == [
+        ("_draft.csv", 1),
+        ("b.json", 2),
+        ("empty.csv", 0),
+        ("raw/a 100%.csv", 15),
+    ]

@@ -8,18 +8,20 @@ from pyspark.errors import StreamingQueryException
 
 from listingflow.jobs import streams
 from listingflow.operators.ingest import to_typed
+from listingflow.sinks import hourly
 from listingflow.sinks.daily import UPSERTED
 from listingflow.sinks.listing_table import LISTINGS
 from listingflow.sinks.raw_files import RECORDS
-from listingflow.sources.tables import watch_table
+from listingflow.sources.tables import BATCH_BYTES_SETTING, watch_table
 from listingflow.storage.folder import Folder
 from listingflow.streaming.detail_matches import MATCHES
 from listingflow.streaming.first_seen import ANNOUNCEMENTS
 from listingflow.streaming.hourly_counts import COUNTS
+from listingflow.streaming.landing_counts import LANDINGS
 from listingflow.streaming.price_drops import ALERTS
 from listingflow.streaming.snapshots import daily_tables
 from tests.rows import result_html, run, search_page, sighting, url
-from tests.support import write_rows
+from tests.support import session_settings, values, write_rows
 
 
 class Landing:
@@ -48,16 +50,35 @@ def landing(warehouse, tmp_path):
     return Landing(warehouse, tmp_path / "input")
 
 
-@pytest.mark.parametrize("stops_after_publishing", [False, True])
+def land_run(landing, name, run_id, items, price):
+    """Let a run arrive in the form that a stream watches for."""
+    if name in ("ingest-raw-files", "clean-and-load"):
+        records = "".join(f"iPhone 13,{price},{url(item)},k\n" for item in items)
+        (landing.folder / f"{run_id}.csv").write_text(f"title,price,url,keyword\n{records}")
+        return
+    time = f"2025-03-0{run_id} 09:00:00"
+    landing.add("scrape_runs", run(run_id, time))
+    landing.add("raw_listings", *(sighting(run_id, n, price=price, scraped_at=time) for n in items))
+    landing.add("search_pages", search_page(run_id, result_html(*items)))
+    landing.add("detail_pages")
+
+
 @pytest.mark.parametrize(
     ("name", "table", "column", "expected"),
     [
-        ("first-seen", ANNOUNCEMENTS, "run_id", [(1,), (2,)]),
-        ("price-drops", ALERTS, "new_price", [(8000,)]),
+        ("ingest-raw-files", RECORDS, "record_no", [1, 1, 2, 2, 3, 3]),
+        ("clean-and-load", LISTINGS, "price_numeric", [8000, 8000, 8000, 9000, 9000]),
+        ("first-seen", ANNOUNCEMENTS, "run_id", [1, 1, 1, 2, 2]),
+        ("price-drops", ALERTS, "new_price", [8000]),
+        ("hourly-counts", COUNTS, "sightings", [3, 3]),
+        ("landing-counts", LANDINGS, "sightings", [6]),
+        ("hourly-snapshots", hourly.ROWS, "run_id", [1, 1, 1, 2, 2, 2]),
+        ("daily-tables", UPSERTED.table, "run_id", [1, 1, 1, 2, 2, 2]),
+        ("match-details", MATCHES, "run_id", [1, 1, 1, 2, 2, 2]),
     ],
 )
-def test_a_stop_in_mid_batch_loses_and_doubles_nothing(
-    landing, monkeypatch, stops_after_publishing, name, table, column, expected
+def test_stops_before_and_after_publishing_lose_and_double_nothing(
+    landing, monkeypatch, name, table, column, expected
 ):
     publish = Folder.create_text
 
@@ -66,15 +87,24 @@ def test_a_stop_in_mid_batch_loses_and_doubles_nothing(
             publish(*arguments)
         raise InterruptedError
 
-    landing.add("raw_listings", sighting(1, 1))
+    land_run(landing, name, 1, [1, 2, 3], "฿9000")
     landing.catch_up(name)
-    cheaper = sighting(2, 1, price="฿8,000", scraped_at="2025-03-02 09:00:00")
-    landing.add("raw_listings", cheaper, sighting(2, 2))
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Folder, "create_text", stop)
-        landing.catch_up(name)
+    land_run(landing, name, 2, [3, 4, 5], "฿8000")
+    for stops_after_publishing in (False, True):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(Folder, "create_text", stop)
+            landing.catch_up(name)
     landing.catch_up(name)
-    assert landing.values(table, column) == expected
+    assert [value for (value,) in landing.values(table, column)] == expected
+
+
+def test_a_backlog_is_taken_in_parts_and_rows_far_out_of_order_are_counted(spark, landing):
+    for day in (4, 30, 1, 4):
+        landing.add("raw_listings", sighting(day, 1, landed_at=datetime(2025, 3, day)))
+    with session_settings(spark, {BATCH_BYTES_SETTING: 1}):
+        landing.catch_up("landing-counts")
+    assert landing.warehouse.last_batch("landing_counts") == 3
+    assert [count for _, count in landing.values(LANDINGS, "landed_hour", "sightings")] == [1, 2, 1]
 
 
 def test_counts_ignore_copies_and_survive_wild_clocks(landing):
@@ -101,7 +131,8 @@ def test_a_running_stream_sees_runs_that_were_logged_after_it_started(spark, lan
             stream.processAllAvailable()
     finally:
         stream.stop()
-    assert landing.values(UPSERTED.table, "row_no", "run_id") == [(1, 1), (2, 2), (7, 2)]
+    newest = UPSERTED.current(landing.warehouse)
+    assert values(newest, "row_no", "run_id") == [(1, 1), (2, 2), (7, 2)]
 
 
 def test_a_match_is_revised_when_an_earlier_page_arrives(landing):
