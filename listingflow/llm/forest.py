@@ -32,7 +32,7 @@ class Forest:
     def walk(self, query: np.ndarray) -> Iterator[int]:
         """All ``leaves`` by number, the most promising for a unit vector first.
 
-        A node's priority is the sum of the squared distances to the splits crossed on the way to it.
+        A node's priority is the sum of the squared distances to the splits crossed to reach it.
         """
         projections, first_leaf = (self._axes @ query).tolist(), 2**self._depth
         queue = [(0.0, tree, 1) for tree in range(len(projections))]
@@ -51,7 +51,7 @@ class Forest:
         return np.flatnonzero(np.bincount(opened.ravel()))
 
     def leaves_until_found(self, query: np.ndarray, rows: np.ndarray) -> list[int]:
-        """How many leaves a walk has opened when it finds the first, the second, ... of ``rows``."""
+        """For each of ``rows``, in the order found, how many leaves a walk has opened by then."""
         missing, counts = set(rows.tolist()), []
         for count, leaf in enumerate(self.walk(query), start=1):
             if not missing:

@@ -79,13 +79,15 @@ def train_languages(documents: DataFrame) -> LanguageModel:
     return LanguageModel(table["lang"].to_pylist(), np.log(shares))
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel, penalty: float = 12) -> DataFrame:
+def identify_languages(
+    documents: DataFrame, model: LanguageModel, penalty: float = 12
+) -> DataFrame:
     """Add what the whole ``text`` of each row, and nothing else, says about its languages.
 
     ``languages`` maps the admitted languages to their shares of the words. ``lang_pred`` has the
     greatest share, or comes first by name in a tie. ``score`` is that share times the probability
     that no other single language fits the text better. These replace any columns of their names.
-    A further language must add ``penalty`` plus half the log of the word count to the log likelihood.
+    A further language must raise the log likelihood by ``penalty`` plus half the log word count.
 
     A null text, one without a letter, and any text under a model of no languages get ``und``, a
     score of 0 and no languages.
@@ -97,7 +99,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, penalty: floa
         return pa.concat_arrays(found)
 
     result = F.arrow_udf(identify, _RESULT)(F.make_valid_utf8("text"))
-    return documents.withColumns({name: result[name] for name in ("lang_pred", "score", "languages")})
+    added = {name: result[name] for name in ("lang_pred", "score", "languages")}
+    return documents.withColumns(added)
 
 
 def _slots(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -61,7 +61,7 @@ SENTENCES = {
     "GnuNoWarranty": r"in the hope that it will be useful but without any warranty",
     "GnuDetails": r"see the gnu (?:\w+ )?general public license for more details",
     "GnuCopy": r"you should have received a copy of the gnu",
-    "MplGrant": rf"(?:{_GRANT}|subject to the terms of the) (?:mozilla public license|mpl){_VERSION}2",
+    "MplGrant": rf"(?:{_GRANT}|to the terms of the) (?:mozilla public license|mpl){_VERSION}2",
     "ApacheGrant": rf"{_GRANT} apache(?: software)?(?: license)?{_VERSION}2\b",
     "ApacheCopy": r"you may obtain a copy of the license at",
     "ApacheAsIs": r"distributed under the license is distributed on an as is basis",

@@ -27,7 +27,7 @@ _BROADCAST_SOURCES = 10_000
 
 
 def repetition_rates(documents: DataFrame, weights: Weights, scale: float = 1.0) -> DataFrame:
-    """Per ``source``: its ``size``, its target ``share`` of the mix, and the ``rate`` that gives it.
+    """Per ``source``: its ``size``, its target ``share`` of the mix, and the ``rate`` for that.
 
     A document's size is its characters plus one. The mix is ``scale`` times as large as the corpus.
     """

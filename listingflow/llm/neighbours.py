@@ -44,13 +44,13 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The ``k`` nearest ``vectors`` found for each of ``queries``, other than the one with its id.
 
-    Both have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the
-    exact cosine as ``score``. Equal scores go to the smaller id. With ``k`` or fewer vectors, a
+    Both have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
+    the exact cosine as ``score``. Equal scores go to the smaller id. With ``k`` or fewer vectors, a
     query gets them all.
 
     A vector that is null, empty or zero, or has a null or non-finite component, takes no part, nor
     does a row without an id. Rows that share an id are the greatest of their vectors. Short vectors
-    are padded with zeros, and other columns are ignored. If either table is empty, so is the result.
+    are padded with zeros, and other columns are ignored. An empty table gives no rows.
     """
     if k < 1:
         raise ValueError("k must be positive.")
@@ -109,7 +109,8 @@ def _search(rows: pa.Table, k: int, settings: SearchSettings) -> pa.Table:
     if len(shard.ids) and len(queries.ids):
         # A leaf is at least half full, so that even one leaf has k candidates.
         leaf_size = max(settings.leaf_size, 2 * k + 2)
-        forest = Forest(shard.matrix / shard.lengths[:, None], settings.trees, leaf_size, settings.seed)
+        directions = shard.matrix / shard.lengths[:, None]
+        forest = Forest(directions, settings.trees, leaf_size, settings.seed)
         leaves = _leaves_to_open(forest, shard, queries, k, settings)
         for query_id, query, length in zip(queries.ids, queries.matrix, queries.lengths):
             candidates = forest.candidates(query / length, leaves)

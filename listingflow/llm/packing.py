@@ -1,6 +1,6 @@
 """Pack documents into training sequences of equal length and similar attention cost.
 
-With attention masked at document borders, a piece of n tokens costs n + n * n * ``attention_weight``.
+With attention masked at document borders, n tokens cost n + n * n * ``attention_weight``.
 The longest pieces are placed first, each in the cheapest sequence that still has room, so that no
 device of a training step waits long for another.
 
@@ -53,7 +53,7 @@ def pack_documents(
     """
     if capacity < 1 or pool_sequences < 1 or attention_weight < 0:
         raise ValueError("Sizes must be positive, and attention_weight must not be negative.")
-    texts = documents.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
+    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text")
     # In a fixed order, a task that is run again builds the same sequences.
     ordered = texts.sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "text")
     pack = partial(_pack, encoder, capacity, attention_weight, pool_sequences * capacity)
@@ -63,7 +63,8 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """One row per sequence: its unpadded ``token_ids``, and the ``lengths`` that mask attention."""
     listed = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids")))
-    sequences = pieces.groupBy("sequence_id").agg(listed.alias("pieces"), F.sum("cost").alias("cost"))
+    cost = F.sum("cost").alias("cost")
+    sequences = pieces.groupBy("sequence_id").agg(listed.alias("pieces"), cost)
     ids = F.aggregate("pieces.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return sequences.select(
         "sequence_id",
@@ -77,7 +78,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 def balance(
     lengths: list[int], capacity: int, attention_weight: float
 ) -> Iterator[tuple[int, int, int, int, int]]:
-    """Place documents in as few sequences as hold them: (sequence, offset, document, start, length).
+    """Place documents in the fewest sequences: (sequence, offset, document, start, length).
 
     If no sequence has room for a piece, it fills the emptiest, and its rest waits for its turn.
     """

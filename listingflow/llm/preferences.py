@@ -31,12 +31,13 @@ class ChatTemplate:
         return F.array_join(F.transform(turns, whole), "")
 
     def mask(self, turns: Column) -> Column:
-        """The ranges of characters in :meth:`render` that the trained role says, its ends included."""
+        """The ranges of :meth:`render` that the trained role says, each with its end of turn."""
 
         def advance(done: Column, turn: Column) -> Column:
             start = done["length"] + F.length(self._header(turn))
             stop = start + F.length(self._body(turn))
-            longer = F.array_append(done["spans"], F.struct(start.alias("start"), stop.alias("stop")))
+            span = F.struct(start.alias("start"), stop.alias("stop"))
+            longer = F.array_append(done["spans"], span)
             spans = F.when(turn["role"] == self.trained_role, longer).otherwise(done["spans"])
             return F.struct((stop + len(self.after_turn)).alias("length"), spans.alias("spans"))
 
@@ -111,6 +112,7 @@ def _said(turn: Column) -> Column:
 
 def _parts_after_fork(compared: DataFrame) -> DataFrame:
     """The parts that follow the first in which a pair differs. They share nothing any more."""
-    forks = compared.where("first_difference > 0").groupBy("conv_id").agg(F.min("part").alias("fork"))
+    differing = compared.where("first_difference > 0")
+    forks = differing.groupBy("conv_id").agg(F.min("part").alias("fork"))
     later = compared.where("part > 0").select("conv_id", "part").join(forks, "conv_id")
     return later.selectExpr("conv_id", "part", "part > fork AS after_fork")

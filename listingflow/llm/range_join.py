@@ -44,7 +44,7 @@ _ROWS_AT_ONCE = 512
 def cosine_range_join(
     vectors: DataFrame, threshold: float = 0.9, block_size: int = 8192
 ) -> DataFrame:
-    """Link the rows whose ``embedding`` has a cosine of at least ``threshold``, in double precision.
+    """Link the rows whose ``embedding`` has a cosine, in doubles, of at least ``threshold``.
 
     Returns per ``vec_id``: ``n_links`` (the other vectors linked directly), ``component_id`` (the
     least id reachable by links) and whether it is that least one and so ``kept``. A task joins
@@ -63,7 +63,8 @@ def cosine_range_join(
     count, width = classes.selectExpr("count(*)", "coalesce(max(size(embedding)), 0)").first()
 
     radius = math.sqrt(2 - 2 * threshold) + _SLACK
-    pivots = _choose_pivots(classes, min(math.ceil(2 * count / block_size), MAX_PIVOTS), width, radius)
+    cells = min(math.ceil(2 * count / block_size), MAX_PIVOTS)
+    pivots = _choose_pivots(classes, cells, width, radius)
     place = partial(_place, pivots=pivots, radius=radius)
     columns = f"{classes.schema.toDDL()}, home bigint, visits array<bigint>"
     placed = materialise(classes.mapInArrow(place, columns))
@@ -87,7 +88,7 @@ def _distances(cosines: np.ndarray) -> np.ndarray:
 
 
 def _choose_pivots(classes: DataFrame, count: int, width: int, radius: float) -> np.ndarray:
-    """At most ``count`` vectors, picked by hash. Pivots within the radius would separate nothing."""
+    """At most ``count`` vectors, picked by hash. Two within the radius would separate nothing."""
     sample = classes.orderBy(F.xxhash64("leader"), "leader").limit(count).toArrow()
     candidates = directions_of(sample["embedding"], width)
     close = _distances(candidates @ candidates.T) <= radius
@@ -145,7 +146,8 @@ class _Block:
         lengths = np.linalg.norm(vectors, axis=1)
         distances = _distances(vectors @ pivot / lengths)
         order = np.argsort(distances)
-        self.vectors, self.lengths, self.distances = vectors[order], lengths[order], distances[order]
+        self.vectors, self.lengths = vectors[order], lengths[order]
+        self.distances = distances[order]
         self.leaders = Leaders(rows["leader"].to_numpy(), rows["copies"].to_numpy()).take(order)
         self.at_home = (rows["home"].to_numpy() == rows["cell"].to_numpy())[order]
 

@@ -39,7 +39,7 @@ _SEGMENT_TYPES = {"data": "binary", "anchor": "int64", "shard": "int64", "unsett
 
 
 def remove_repeats(documents: DataFrame, length: int = 200, **tuning) -> DataFrame:
-    """Remove every byte that is covered by a string of ``length`` bytes which also starts elsewhere.
+    """Remove every byte covered by a string of ``length`` bytes that also starts elsewhere.
 
     All occurrences go, overlapping ones and those within one document too. ``text`` becomes what
     remains, without the characters that a cut went through. Three columns are added, replacing any
@@ -69,7 +69,9 @@ def remove_repeats(documents: DataFrame, length: int = 200, **tuning) -> DataFra
 
 
 @staged
-def repeated_spans(documents: DataFrame, length: int = 200, shard_bytes: int = 1 << 18) -> DataFrame:
+def repeated_spans(
+    documents: DataFrame, length: int = 200, shard_bytes: int = 1 << 18
+) -> DataFrame:
     """Per ``doc_id`` with repeats, the sorted maximal ``spans`` of bytes that they cover.
 
     ``shard_bytes`` is the size of a suffix array. It never changes the result.
@@ -164,7 +166,8 @@ def _search_shards(
         firsts, singles = bounds_of(first), bounds_of(first & ~repeated)
         needed = firsts[stops] > firsts[starts]
         anchors, starts, stops = anchors[needed], starts[needed], stops[needed]
-        notes = {"shard": np.full(len(starts), number), "unsettled": singles[stops] > singles[starts]}
+        unsettled = singles[stops] > singles[starts]
+        notes = {"shard": np.full(len(starts), number), "unsettled": unsettled}
         yield pa.record_batch(_cut_segments(shard, anchors, starts, stops) | notes)
 
 
@@ -218,7 +221,8 @@ def _anchor_anew(
 ) -> Iterator[pa.RecordBatch]:
     for shard in shards_of(rows_of(batches), length, shard_bytes):
         anchors, starts, stops, _ = shard.segments(_anchor_lengths(length)[1])
-        origins, unsettled = (np.array(notes)[shard.piece_at(starts)] for notes in zip(*shard.notes))
+        pieces = shard.piece_at(starts)
+        origins, unsettled = (np.array(notes)[pieces] for notes in zip(*shard.notes))
         notes = {"shard": origins, "unsettled": unsettled}
         yield pa.record_batch(_cut_segments(shard, anchors, starts, stops) | notes)
 
@@ -263,7 +267,7 @@ def _count_windows(segments: DataFrame, length: int) -> DataFrame:
 
 
 def _without_text(documents: DataFrame) -> Column:
-    """A whole row as a struct, in which only the difference of a null text and any other is left."""
+    """A whole row as a struct, with its text emptied. A null text stays null."""
     return F.struct(documents["*"]).withField("text", F.substring("text", 1, 0))
 
 

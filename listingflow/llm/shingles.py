@@ -132,8 +132,8 @@ def _answer(packets: pa.Table) -> pa.Table:
     bounds = run_bounds(senders)
     packed = [postings[start:stop].tobytes() for start, stop in zip(bounds, bounds[1:])]
     place = asked.schema.get_field_index("postings")
-    field = asked.field(place)
-    answers = asked.take(senders[bounds[:-1]]).set_column(place, field, pa.array(packed, field.type))
+    field, answered = asked.field(place), asked.take(senders[bounds[:-1]])
+    answers = answered.set_column(place, field, pa.array(packed, field.type))
     return pa.concat_tables([packets.filter(packets["roster"].is_valid()), answers])
 
 

@@ -17,7 +17,7 @@ _SEARCHED_AT_ONCE = 1 << 15
 
 
 class SuffixArray:
-    """``order`` lists the positions of a text by the ``depth`` bytes from each, then by position."""
+    """``order`` lists the positions of a text, sorted by the ``depth`` bytes from each."""
 
     def __init__(self, text: bytes, depth: int):
         if not 0 < len(text) <= MAX_BYTES:

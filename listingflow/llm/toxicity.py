@@ -54,7 +54,8 @@ def train_toxicity(
         table = bagged.toArrow().sort_by("doc_id")
 
     texts = owners_of(pc.list_value_length(table["subwords"]).to_numpy())
-    bags = Bags(texts, *(pc.list_flatten(table[name]).to_numpy() for name in ("subwords", "shares")))
+    entries = (pc.list_flatten(table[name]).to_numpy() for name in ("subwords", "shares"))
+    bags = Bags(texts, *entries)
     return fit(subwords, evidence, bags, table["toxic"].to_numpy())
 
 
@@ -70,7 +71,9 @@ def score_toxicity(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def drop_toxic(documents: DataFrame, model: SubwordModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: SubwordModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The documents that :func:`score_toxicity` scores below ``threshold``, unchanged."""
     return documents.where(_score(model) < threshold)
 
@@ -95,7 +98,8 @@ def _telling_subwords(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.n
     counted = examples.mapInArrow(_count, "subword bigint, toxic bigint, clean bigint")
     counts = counted.groupBy("subword").sum("toxic", "clean").toDF("subword", "toxic", "clean")
     sizes = examples.selectExpr(
-        "1 + sum(toxic * length(text)) AS all_toxic", "1 + sum((1 - toxic) * length(text)) all_clean"
+        "1 + sum(toxic * length(text)) AS all_toxic",
+        "1 + sum((1 - toxic) * length(text)) AS all_clean",
     )
     rated = attach(counts.where("toxic > 0"), sizes, []).selectExpr(
         "subword",

@@ -26,7 +26,8 @@ def test_the_query_equals_its_sql(spark, sample_dir):
 
 def test_odd_texts_chains_and_the_exact_threshold(spark):
     words, long = prose(1, 400).split(), prose(2, 200_000)
-    texts = [None, None, "", " \t\n", "one", "ONE ", "one two", "one\x0btwo", "one\xa0two", "É", "é"]
+    texts = [None, None, "", " \t\n", "one", "ONE ", "É", "é"]
+    texts += ["one two", "one\x0btwo", "one\xa0two"]
     texts += ["a b c d", "a b c d e", "x " * 500, "x x x x x", "x x x x", long, f"{long} end"]
     # 8 of 10 shingles reach the threshold and 7 of 9 do not.
     texts += [prose(3, 12), prose(3, 14), prose(4, 11), prose(4, 13)]

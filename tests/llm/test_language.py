@@ -10,7 +10,7 @@ from listingflow.llm.language import identify_languages, train_languages
 from tests.llm.support import documents, stored, table, with_clashes
 
 # Three languages that are made up for the test, by their syllables.
-SYLLABLES = {"ka": ["ka", "ri", "to", "mu"], "sh": ["sch", "ung", "ei", "ö"], "th": ["กา", "ไม", "เล"]}
+SYLLABLES = {"ka": ["ka", "ri", "to"], "sh": ["sch", "ung", "ei", "ö"], "th": ["กา", "ไม", "เล"]}
 LABELLED = "lang string, text string"
 
 

@@ -48,7 +48,7 @@ STATED = {
 }
 
 
-def test_the_query_finds_the_licence_lines_natively_and_without_a_shuffle(spark, sample_dir, capsys):
+def test_the_query_finds_the_licence_lines_without_python_or_shuffle(spark, sample_dir, capsys):
     texts = stored(sample_dir, "documents", "doc_id", "text")
     scanned = queries.document_licences(spark, sample_dir)
     expected = {n: {STATED[line] for line in STATED if line in text} for n, text in texts.items()}

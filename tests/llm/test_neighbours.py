@@ -57,7 +57,8 @@ def test_on_clustered_vectors_a_walk_finds_the_neighbours_in_a_few_leaves():
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(5, [1.0, 0.0]), (5, [1.0, 0.0]), (9, [2.0]), (7, [4.0, 0.0]), (1, [0.0, 1.0])]
-    unusable = [(None, [1.0]), *enumerate([None, [], [0.0], [1.0, None], [math.nan], [math.inf]], 10)]
+    broken = [None, [], [0.0], [1.0, None], [math.nan], [math.inf]]
+    unusable = [(None, [1.0]), *enumerate(broken, 10)]
     rows = with_clashes(embeddings(spark, usable + unusable), "shard", "score", "rank")
     found = nearest_neighbours(rows, rows.where("vec_id = 5 OR vec_id >= 10")).collect()
     assert sorted(found) == [(5, 1, 7, 1.0), (5, 2, 9, 1.0), (5, 3, 1, 0.0)]

@@ -65,7 +65,8 @@ def test_the_query_holds_every_id_once_with_hardly_any_padding(spark, sample_dir
         ids = np.array(ids_of(texts[doc_id]), ID_TYPE)
         assert {piece.doc_tokens for piece in own} == {len(ids), own[-1].start + own[-1].length}
         assert all(p.ids_crc32 == zlib.crc32(ids[p.start :][: p.length].tobytes()) for p in own)
-    sizes = [own[-1].offset + own[-1].length for own in chained(pieces, "sequence_id", "offset").values()]
+    sequences = chained(pieces, "sequence_id", "offset").values()
+    sizes = [own[-1].offset + own[-1].length for own in sequences]
     assert max(sizes) == 2048 and np.mean(sizes) > 0.99 * 2048
 
 
@@ -83,8 +84,8 @@ def test_a_piece_is_cut_only_if_no_sequence_has_room():
 
 
 def test_odd_rows_come_back_from_their_sequences(spark):
-    rows = [(1, None), (2, ""), (3, " twice"), (3, " twice"), (None, "no id"), (4, prose(1, 20_000))]
-    rows += [(doc_id, prose(doc_id, 9)) for doc_id in range(5, 60)]
+    rows = [(1, None), (2, ""), (3, " twice"), (3, " twice"), (None, "no id")]
+    rows += [(4, prose(1, 20_000)), *((doc_id, prose(doc_id, 9)) for doc_id in range(5, 60))]
     encoder = Encoder(tokenizer_file("byte_bpe_50k.json"), end_id=1)
     odd = with_clashes(documents(spark, rows), "start", "length")
     packed = pack_documents(odd, encoder, capacity=64, pool_sequences=4)

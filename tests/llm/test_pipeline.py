@@ -24,7 +24,7 @@ def test_every_stage_takes_effect_and_spares_clean_and_odd_documents(spark, tmp_
     quoting = {400: f"{prose(400, 90)}<{prose(999, 60)}", 401: f"{prose(999, 60)}>{prose(401, 90)}"}
     texts = clean | toxic | copies | quoting | {402: prose(999, 60)}
     sources = ["hot", "hot", "other", None]
-    rows = [(n, text, None, sources[n % 4], text and len(text) or None) for n, text in texts.items()]
+    rows = [(n, text, None, sources[n % 4], len(text or "") or None) for n, text in texts.items()]
     labels = [(n, 1, int(n in toxic)) for n in [*range(60), *range(200, 220)]]
     folder = write_corpus(spark, tmp_path, documents=[*rows, rows[5]], labels=labels)
 

@@ -40,7 +40,7 @@ def test_odd_vectors_and_rows(spark):
     def at_cosine(cosine):
         return [cosine, math.sqrt(1 - cosine**2)]
 
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf]] * 2
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf], [-math.inf]] * 2
     usable = [(1, [1.0]), (1, [1.0]), (1, [-1.0]), (2, [1e200, 0.0]), (None, [1.0])]
     usable += [(3, at_cosine(0.9 + 1e-12)), (4, [0.9 - 1e-12, 0.0, at_cosine(0.9)[1]])]
     rows = with_clashes(embeddings(spark, [*usable, *enumerate(unusable, 10)]), "cell", "leader")

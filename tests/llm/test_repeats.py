@@ -49,7 +49,8 @@ def test_odd_texts_and_repeats_of_exactly_the_length(spark):
     passage, other, long = prose(1, 40), prose(2, 60), prose(3, 90_000)
     texts = [None, "", "short", "short", "a" * 200, "b" * 201, "xyz" * 67, "uvw" * 68, "\0" * 300]
     texts += [f"({passage[:200]})", f"[{passage[:200]}]", f"<{other[:199]}>", f"{{{other[:199]}}}"]
-    texts += [other[200:350], other[350:], other[250:450], "é" * 400_000, long, long[262_000:262_300]]
+    texts += [other[200:350], other[350:], other[250:450]]
+    texts += ["é" * 400_000, long, long[262_000:262_300]]
     texts = dict(enumerate(texts, start=-2))
     assert removed(spark, texts) == plain.remove_repeats(texts)
 
@@ -69,9 +70,9 @@ def test_tiny_shards_and_crowded_anchors_change_nothing(spark, length, shard_byt
 
 
 def test_text_stays_valid_and_other_columns_and_odd_ids_are_kept(spark):
-    # The repeat begins with the last byte of "é" and "©", and ends with the first two of "ก" and "ข".
+    # The repeat runs from the last byte of "é" and "©" to the first two of "ก" and "ข".
     cut = [(1, "oné-middle-กs"), (2, "tw©-middle-ขt")]
-    whole = [(3, None), (4, "twice the same row"), (4, "twice the same row"), (None, "-middle-" * 3)]
+    whole = [(3, None), (4, "the same row"), (4, "the same row"), (None, "-middle-" * 3)]
     rows = with_clashes(documents(spark, cut + whole), "data", "spans", "n_bytes")
     result = remove_repeats(rows, length=8).collect()
     texts = [(row.doc_id, row.text) for row in result]

@@ -28,7 +28,8 @@ def model(spark):
 def test_held_out_documents_are_judged_well(spark, sample_dir):
     labels = stored(sample_dir, "labels", "doc_id", "toxic")
     scores = queries.toxicity_scores(spark, sample_dir).collect()
-    assert sorted(row.doc_id for row in scores) == sorted(stored(sample_dir, "documents", "doc_id", "lang"))
+    everyone = stored(sample_dir, "documents", "doc_id", "lang")
+    assert sorted(row.doc_id for row in scores) == sorted(everyone)
     for row in scores:
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.7)
