@@ -36,7 +36,7 @@ def listing_hrefs(html: Column, listing_path: str) -> Column:
 
 
 def listing_cards(html: Column, listing_path: str) -> Column:
-    """A page's text, spans and cards. A card has a slice of the spans, and its own listing links."""
+    """A page's text, spans and cards. A card has a slice of the spans, and its listing links."""
     cards = f"array<struct<first_span:int,span_count:int,links:{_LINKS}>>"
     read = partial(_read_cards, listing_path=listing_path)
     return _per_page(read, f"struct<{_TEXT_AND_SPANS},cards:{cards}>", html)
@@ -93,10 +93,8 @@ def _read_outline(html: str, block_lengths: range) -> tuple:
 
 
 def _described(page: Page, spans: list[Element]) -> list[tuple[str | None, int, int]]:
-    return [
-        (page.text(span) if span.is_leaf else None, span.text_from + 1, span.text_to - span.text_from)
-        for span in spans
-    ]
+    texts = (page.text(span) if span.is_leaf else None for span in spans)
+    return [(text, s.text_from + 1, s.text_to - s.text_from) for text, s in zip(texts, spans)]
 
 
 def _meta(page: Page, name: str, value: str) -> str | None:

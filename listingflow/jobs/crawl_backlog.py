@@ -11,7 +11,9 @@ from listingflow.storage.scratch import materialise
 from listingflow.storage.warehouse import Warehouse
 
 
-def run(spark: SparkSession, input_dir: str, output_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
+def run(
+    spark: SparkSession, input_dir: str, output_dir: str, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """Replace the list of pending addresses, and return the status of every address wanted.
 
     The page tables need not exist yet: before the first crawl, every planned search is pending.

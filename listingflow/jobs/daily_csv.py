@@ -23,7 +23,9 @@ SUPERSEDED = "superseded"
 _NAME = r"marketplace_(\d{8})\.csv"
 
 
-def run(spark: SparkSession, warehouse_dir: str, output_dir: str, rule: str = "upsert") -> DataFrame:
+def run(
+    spark: SparkSession, warehouse_dir: str, output_dir: str, rule: str = "upsert"
+) -> DataFrame:
     """Publish the days that have changed since they were last published, and return all days.
 
     All are written in one pass and then moved into place one by one, so a published day is always

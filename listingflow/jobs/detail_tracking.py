@@ -51,7 +51,8 @@ def run(
     Snapshots, daily tables and reports appear together, so a restart repeats no run.
     """
     warehouse, runs = Warehouse(spark, output_dir), read_runs(spark, input_dir)
-    pages, details = (read_table(spark, input_dir, f"{kind}_pages") for kind in ("search", "detail"))
+    pages = read_table(spark, input_dir, "search_pages")
+    details = read_table(spark, input_dir, "detail_pages")
     row_ids = pages.select("run_id", "page_id"), details.select("run_id", "fetch_id")
     with warehouse.update() as update:
         if work := claim_runs(update, runs, *row_ids, until=until):
@@ -65,7 +66,8 @@ def harvest_batches(
 ) -> DataFrame:
     """Each run's typed rows with their details, one per address, numbered by ``row_no``."""
     order, found = ["keyword", "item_no"], harvest(search_pages, runs, DETAIL_RULES.on(site))
-    numbered = number_rows(first_per_key(found, ["run_id", "url"], order), ["run_id"], order, "row_no")
+    distinct = first_per_key(found, ["run_id", "url"], order)
+    numbered = number_rows(distinct, ["run_id"], order, "row_no")
     return materialise(to_typed(enrich(numbered, detail_pages, site)))
 
 
@@ -80,7 +82,7 @@ def report(runs: DataFrame, batches: DataFrame, journal: DataFrame) -> DataFrame
 
 
 def _store(update: Update, work: Work, batches: DataFrame) -> None:
-    """A late or grown run changes the outcomes of its day's other runs, so all are reported anew."""
+    """A late or grown run changes the outcomes of its day's other runs, so all get new reports."""
     journal = UPSERTED.replace_runs(update, batches, work.runs)
     finished = update.warehouse.read(FINISHED_RUNS).unionByName(update.written(FINISHED_RUNS))
     days = REPORTS.partitions_of(work.runs)

@@ -54,4 +54,5 @@ def compare(current: DataFrame, copied: DataFrame) -> DataFrame:
     held = copied.select("url", F.col("id").alias("held_id"), values.alias("held"))
     changed = current.join(held, "url", "left").where(~values.eqNullSafe(F.col("held")))
     action = F.when(F.isnull("held_id"), "insert").otherwise("refresh")
-    return changed.withColumns({"action": action, "id": F.coalesce("held_id", "id")}).select(*_CHANGE)
+    marked = changed.withColumns({"action": action, "id": F.coalesce("held_id", "id")})
+    return marked.select(*_CHANGE)

@@ -21,7 +21,7 @@ from listingflow.sources.tables import read_runs, read_table
 from listingflow.storage.table import by_bucket
 from listingflow.storage.warehouse import Warehouse
 
-RAW_RUNS = replace(HARVESTS, name="raw_by_run", file_format="parquet", partition=by_bucket("run_id"))
+RAW_RUNS = replace(CLEAN_RUNS, name="raw_by_run", columns=HARVESTS.columns)
 
 
 def run(

@@ -27,7 +27,8 @@ def run(
     done in stages. The next call goes on from the ledger.
     """
     warehouse = Warehouse(spark, output_dir)
-    load(warehouse, read_sightings(spark, input_dir), read_runs(spark, input_dir), as_of, until, site)
+    sightings, runs = read_sightings(spark, input_dir), read_runs(spark, input_dir)
+    load(warehouse, sightings, runs, as_of, until, site)
     return warehouse.read(LISTINGS)
 
 

@@ -14,7 +14,7 @@ PENDING = ("unfinished", "failed", "never_fetched")
 
 
 def search_status(planned: DataFrame, pages: DataFrame, listings: DataFrame) -> DataFrame:
-    """Per planned search, why it is finished or pending. ``listings`` is the harvest of ``pages``."""
+    """Per planned search, why it is finished or pending. ``listings`` come from ``pages``."""
     scroll = [*SEARCH, "scroll_no"]
     yields = listings.groupBy(*scroll).agg(F.count("*").alias("items"))
     scrolls = _count_pages(pages, scroll, "page_id").join(yields, scroll, "left")

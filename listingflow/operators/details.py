@@ -112,7 +112,8 @@ def _position(values: Column, wanted: Column) -> Column:
 
 
 def _is_prose(text: Column, site: Site) -> Column:
-    return ~text.startswith("฿") & ~contains_any(F.lower(text), [site.host.lower(), *FURNITURE_WORDS])
+    furniture = [site.host.lower(), *FURNITURE_WORDS]
+    return ~text.startswith("฿") & ~contains_any(F.lower(text), furniture)
 
 
 def _first_found(**rules: Column) -> tuple[Column, Column]:

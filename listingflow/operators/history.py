@@ -51,8 +51,8 @@ def versions(rows: DataFrame) -> DataFrame:
     """Each listing's successive states, from sightings that have their run's ``started_at``.
 
     A run's first sighting opens a version if a tracked field has a new non-null value, and else
-    confirms the current one. A field that it lacks keeps its value. A version is valid from its run's
-    start to the next version's, the last one without end.
+    confirms the current one. A field that it lacks keeps its value. A version is valid from its
+    run's start to the next version's, the last one without end.
     """
     opens = F.isnull("earlier_run") | any_differs(old="known_")
     scanned = (

@@ -51,7 +51,7 @@ def require_unique_urls(listings: DataFrame) -> None:
 def as_offers(listings: DataFrame, first: Sequence[str], last: Sequence[str]) -> DataFrame:
     """Each row as ``url``, ``id``, and the two ends of a listing: ``first`` and ``last``.
 
-    ``first`` has the values that the earliest batch fixes, ``last`` those that the latest refreshes.
+    ``first`` has the values that the earliest batch fixes, ``last`` those the latest refreshes.
     Each has the ``position`` of that batch, its ``time`` and ``key``, from the columns named.
     """
 
@@ -82,7 +82,7 @@ def combine_offers(offers: DataFrame) -> DataFrame:
 
 
 def as_table_rows(combined: DataFrame, last_id: int) -> DataFrame:
-    """Table rows with the positions of their ends. New ones get ids, with gaps, after ``last_id``."""
+    """Table rows with the positions of their ends. New ones get sparse ids after ``last_id``."""
     new_id = last_id + 1 + place_in_task() * _ID_STRIDE + F.spark_partition_id()
     # In a fixed order, a task that is run again hands out the same ids.
     numbered = combined.sortWithinPartitions(*hash_first(["url"])).withColumn("new_id", new_id)

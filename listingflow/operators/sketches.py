@@ -36,10 +36,11 @@ def price_bounds(sightings: DataFrame) -> DataFrame:
         F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
     )
     bounds = (
-        F.kll_sketch_get_quantile_double("sketch", F.lit(percentile / 100)).alias(f"p{percentile:02}")
-        for percentile in (1, 50, 99)
+        F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100)).alias(f"p{percent:02}")
+        for percent in (1, 50, 99)
     )
-    return merged.where("keyword IS NOT NULL OR overall = 1").select("keyword", "price_count", *bounds)
+    named = merged.where("keyword IS NOT NULL OR overall = 1")
+    return named.select("keyword", "price_count", *bounds)
 
 
 def market_size(sightings: DataFrame) -> DataFrame:

@@ -45,7 +45,8 @@ WITH batches AS (
     QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY url ORDER BY turn)
 ), spans AS (
     SELECT opening.url, opening.turn, count(*) AS sightings, max(filled.started_at) AS last_seen
-    FROM filled ASOF JOIN openings opening ON filled.url = opening.url AND filled.turn >= opening.turn
+    FROM filled ASOF JOIN openings opening
+      ON filled.url = opening.url AND filled.turn >= opening.turn
     GROUP BY ALL
 )
 SELECT url, row_number() OVER in_order::INT AS version_no, run_id, started_at AS valid_from,

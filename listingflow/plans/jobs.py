@@ -43,7 +43,7 @@ def multi_site_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 
 
 def crawl_backlog_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the addresses that are still to be fetched; returns the status of all that are wanted."""
+    """Store the addresses still to be fetched; returns the status of all that are wanted."""
     return crawl_backlog.run(spark, data_dir, scratch_folder(spark, "crawl-backlog"))
 
 

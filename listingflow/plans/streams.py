@@ -69,9 +69,8 @@ def stream_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """One announcement per listing, made when it first arrived."""
-    table = first_seen.ANNOUNCEMENTS
-    warehouse = _replay_sightings(spark, data_dir, first_seen.announce, *table.columns, bounded=False)
-    return warehouse.read(table)
+    job, table = first_seen.announce, first_seen.ANNOUNCEMENTS
+    return _replay_sightings(spark, data_dir, job, *table.columns, bounded=False).read(table)
 
 
 STREAM_FIRST_SEEN_SQL = f"""

@@ -2,12 +2,12 @@
 
 What a day's table holds depends on the order of its runs, and runs land late, twice, or in pieces.
 So every accepted row is also kept in a journal, and a listing that gets new rows is rebuilt from
-its journal for that day. The rebuilt row is appended as a new revision, and readers take the newest,
-so a merge writes no more rows than it was offered. Now and then a day's revisions are folded.
+its journal for that day. The rebuilt row is appended as a revision, and readers take the newest, so
+a merge writes no more rows than it was offered. Now and then a day's revisions are folded.
 """
 
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame

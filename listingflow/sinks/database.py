@@ -69,7 +69,8 @@ def export_listings(database: Database, listings: DataFrame, table: str = DEFAUL
     staging = f"{table}_{uuid.uuid4().hex[:12]}"
     names = ", ".join(TABLE_ROW)
     columns = ", ".join(f"{name} {_sql_type(name)}" for name in TABLE_ROW)
-    refreshes = ", ".join(f"{name} = excluded.{name}" for name in TABLE_ROW if name not in _KEY_NAMES)
+    changeable = (name for name in TABLE_ROW if name not in _KEY_NAMES)
+    refreshes = ", ".join(f"{name} = excluded.{name}" for name in changeable)
 
     database.execute(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, {_KEYS})")
     database.execute(f"CREATE TABLE {staging} ({columns})")

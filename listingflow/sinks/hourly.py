@@ -51,7 +51,7 @@ def merge(update: Update, sightings: DataFrame, runs: DataFrame, csv_copy: bool
 
 
 def rebuild(update: Update, sightings: DataFrame, runs: DataFrame) -> None:
-    """Replace some snapshots and their CSV copy, given all runs that compete for them and their rows.
+    """Replace some snapshots and their CSV copy, given all their competing runs with their rows.
 
     Unlike :func:`merge`, this allows for a run whose rows have changed or gone.
     """

@@ -19,8 +19,10 @@ class Entries(NamedTuple):
     rows: DataFrame
 
 
-def extend_journal(update: Update, journal: Table, offered: DataFrame, key: Sequence[str]) -> Entries:
-    """Append the sightings that the journal lacks. Only their partitions are read, and only once."""
+def extend_journal(
+    update: Update, journal: Table, offered: DataFrame, key: Sequence[str]
+) -> Entries:
+    """Append the sightings that the journal lacks. Only their partitions are read, once."""
     if not update.warehouse.partitions(journal):
         update.append(journal, offered)
         return Entries(list(update.written_folders(journal)), update.written(journal))

@@ -54,9 +54,9 @@ def claim_runs(
 ) -> Work | None:
     """Enter the logged runs with unprocessed input in the ledger, and return them if there are any.
 
-    The entries appear only with the rest of ``update``. Each of ``row_ids`` has ``run_id`` and the id
-    of a row in one input table; a run is due once it has a row in the first. With ``until``, only
-    the runs started by then are taken.
+    The entries appear only with the rest of ``update``. Each of ``row_ids`` has ``run_id`` and the
+    id of a row in one input table; a run is due once it has a row in the first. With ``until``,
+    only the runs started by then are taken.
     """
     counts = (
         ids.distinct().groupBy("run_id").count().withColumn("is_due", F.lit(ids is row_ids[0]))

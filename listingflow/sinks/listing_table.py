@@ -119,7 +119,8 @@ def _upsert(
         stored = as_offers(known, ["created_at", "created_by"], ["refreshed_at", "refreshed_by"])
         if rebuilt is not None:
             ids = with_keys(stored, rebuilt, ["url"]).select("url", "id")
-            stored = without_keys(stored, rebuilt, ["url"]).unionByName(ids, allowMissingColumns=True)
+            trusted = without_keys(stored, rebuilt, ["url"])
+            stored = trusted.unionByName(ids, allowMissingColumns=True)
         rows = as_table_rows(combine_offers(offers.unionByName(stored)), last_id)
         update.merge(table, rows, ["url"], urls, files)
     newest = update.written(table).agg(F.max("id")).first()[0]

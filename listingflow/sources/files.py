@@ -58,7 +58,8 @@ def watch_raw_folder(spark: SparkSession, folder: str, packed: bool = False) ->
     if packed:
         return watch_table(spark, folder, "raw_files")
     search = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv", **stream_options(spark)}
-    files = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**search).load(folder)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    files = reader.options(**search).load(folder)
     root = re.escape(Folder(spark, folder).address())
     return files.select(
         F.regexp_replace("path", f"^{root}/?", "").alias("object_key"),

@@ -25,7 +25,6 @@ from typing import NamedTuple, Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from listingflow.operators.keyed import with_keys, without_keys
 from listingflow.storage.folder import Folder
@@ -103,7 +102,7 @@ class Warehouse:
         return self._load(table, files + [f for f in folders if self._folder(table, f).exists()])
 
     def read_since(self, table: Table, version: int) -> DataFrame:
-        """The rows in the files that were added after a version. All changed rows are among them."""
+        """The rows in the files added after a version. All changed rows are among them."""
         earlier = set(self._manifest(version)["tables"].get(table.name, []))
         return self._load(table, [p for p in self._paths(table) if not _lies_in(p, earlier)])
 
@@ -150,7 +149,8 @@ class Warehouse:
             return
         for name, change in changes.items():
             kept = set(manifest["tables"].get(name, [])).difference(change.retired)
-            manifest["tables"][name] = sorted(kept.union(change.written, change.moved, change.spared))
+            kept.update(change.written, change.moved, change.spared)
+            manifest["tables"][name] = sorted(kept)
         manifest["streams"].update(update.stream_batches)
         manifest["counters"].update(update.counters)
         manifest["version"] += 1

@@ -483,7 +483,8 @@ def crawl_backlog_job(data_dir):
             }
             url = (
                 f"https://market.example/marketplace/{quote(run['search_location'], '')}/search"
-                f"?query={quote(keyword, '')}&sortBy=creation_time_descend&radius={run['radius_km']}"
+                f"?query={quote(keyword, '')}&sortBy=creation_time_descend"
+                f"&radius={run['radius_km']}"
             )
             rows.append(report(run, "search", url, pages, first(filter(tests.get, tests))))
         wanted = {row["url"] for keyword in keywords for row in found[run_id, keyword]}

@@ -68,7 +68,8 @@ def test_cleaning_neither_reads_nor_stores_what_it_does_not_return(
     monkeypatch.setattr(cleaning_steps, "materialise", lambda rows: stored.append(rows) or rows)
     cleaning.clean_listings(spark, small_dir)
     [rows] = stored
-    assert not {"description", "condition", "landed_at"} & {*rows.columns, *columns_read(plan_of(rows))}
+    touched = {*rows.columns, *columns_read(plan_of(rows))}
+    assert touched.isdisjoint({"description", "condition", "landed_at"})
 
 
 def test_the_raw_folder_is_picked_in_the_scan(spark, small_dir, plan_of):

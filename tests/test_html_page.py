@@ -67,8 +67,10 @@ def test_deep_nesting_needs_no_recursion():
 
 
 def test_unclosed_spans_give_output_in_proportion_to_the_page(spark):
-    html = '<html><div><a href="/marketplace/item/1"></a>' + "<span>abcdef" * 17_000 + "Bangkok</html>"
+    card = '<html><div><a href="/marketplace/item/1"></a>'
+    html = card + "<span>abcdef" * 17_000 + "Bangkok</html>"
     pages = spark.createDataFrame([(html,)], "html string")
     readings = markup.listing_cards(F.col("html"), "/item/"), markup.page_outline("html", range(9))
-    assert max(pages.select([F.length(F.to_json(each)) for each in readings]).first()) < 4 * len(html)
+    sizes = pages.select([F.length(F.to_json(each)) for each in readings]).first()
+    assert max(sizes) < 4 * len(html)
     assert page_cards(pages).first().location == "abcdef" * 17_000 + "Bangkok"

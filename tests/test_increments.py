@@ -1,4 +1,4 @@
-"""Input that lands late or in pieces gives what one start gives, at the cost of the new part only."""
+"""Input that lands late or in pieces gives what one start gives, at the cost of the new part."""
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
@@ -37,7 +37,11 @@ HISTORY = [sighting(day, 20 * day + n) for day in range(1, 11) for n in range(30
 @pytest.fixture
 def folder_with(tmp_path_factory):
     """An input folder with some sightings and the run log."""
-    return lambda rows: write_tables(tmp_path_factory.mktemp("in"), scrape_runs=RUNS, raw_listings=rows)
+
+    def write(rows):
+        return write_tables(tmp_path_factory.mktemp("in"), scrape_runs=RUNS, raw_listings=rows)
+
+    return write
 
 
 @pytest.fixture
@@ -116,7 +120,7 @@ def test_pages_in_pieces_with_details_last_equal_one_start(
         assert_same_rows(warehouse.read(table), at_once.read(table))
 
 
-def test_one_more_run_opens_two_buckets_and_rewrites_one_file(spark, warehouse, folder_with, opened):
+def test_a_new_run_opens_two_buckets_and_rewrites_one_file(spark, warehouse, folder_with, opened):
     table_load.run(spark, folder_with(HISTORY), warehouse.folder, AS_OF)
     stored, before = set(warehouse.folders(LISTINGS)), files(warehouse, LISTINGS)
     batches = set(warehouse.folders(PROCESSED["parquet"]))
@@ -183,5 +187,6 @@ def test_the_history_takes_late_rows_and_answers_for_any_time(spark, warehouse,
     before, time = files(warehouse, listing_history.VERSIONS), datetime(2025, 3, 10)
     listing_history.run(spark, odd_dir, warehouse.folder)
     assert files(warehouse, listing_history.VERSIONS) == before
-    valid = [row for row in expected if row["valid_from"] <= time < (row["valid_to"] or datetime.max)]
+    begun = (row for row in expected if row["valid_from"] <= time)
+    valid = [row for row in begun if time < (row["valid_to"] or datetime.max)]
     assert_same_rows(listing_history.valid_at(warehouse, time), valid)

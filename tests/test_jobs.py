@@ -130,7 +130,8 @@ def test_multi_keyword_stores_only_passed_batches_and_lists_old_ones(warehouse,
     report = warehouse.read(multi_keyword.REPORTS).where("run_id = 2").first()
     assert (report.issues, report.items_per_keyword) == (["too_few"], {"iphone 13": 2})
     [old_file, _] = sorted(data_files(warehouse, raw.HARVESTS), key=lambda file: file.parent.name)
-    assert values(warehouse.read(multi_keyword.EXPIRING_FILES), "address") == [(f"file:{old_file}",)]
+    expiring = warehouse.read(multi_keyword.EXPIRING_FILES)
+    assert values(expiring, "address") == [(f"file:{old_file}",)]
 
 
 def test_detail_tracking_reports_each_run_once(warehouse, run_with_restarts):
@@ -165,7 +166,9 @@ def test_a_load_in_stages_equals_one_load(spark, warehouse, odd_dir, monkeypatch
 
 
 @pytest.mark.parametrize("broadcast_runs", [0, 100])
-def test_finished_and_later_runs_are_not_read(spark, warehouse, inputs, monkeypatch, broadcast_runs):
+def test_finished_and_later_runs_are_not_read(
+    spark, warehouse, inputs, monkeypatch, broadcast_runs
+):
     monkeypatch.setattr(ledger, "BROADCAST_RUNS", broadcast_runs)
     picked = []
     for folder in inputs:

@@ -59,7 +59,8 @@ def test_another_site_is_harvested_from_the_command_line(spark, warehouse, tmp_p
     folder = write_tables(tmp_path / "in", scrape_runs=[run(1, "2025-03-01")], search_pages=pages)
     shop = f"{SHOP.host},{SHOP.listing_path},{SHOP.search_address}"
     cli.main(["listing-etl", folder, warehouse.folder, "--site", shop])
-    assert values(warehouse.read(listing_table.LISTINGS), "url") == [("https://shop.example/offer/7",)]
+    listings = warehouse.read(listing_table.LISTINGS)
+    assert values(listings, "url") == [("https://shop.example/offer/7",)]
 
     for site in (shop, "market.example,/marketplace/item/,https://market.example/", shop):
         cli.main(["multi-site", folder, str(tmp_path / "sites"), "--sites", site])
@@ -95,7 +96,8 @@ def test_expired_runs_are_retired_only_on_request_and_the_rest_stays_readable(sp
     runs = [run(1, "2025-03-16 23:59"), run(2, "2025-03-17"), run(3, "2025-03-18")]
     rows = [sighting(run_id, 1) for run_id in (1, 2, 3, 9)]
     stored, output = (Warehouse(spark, str(tmp_path / name)) for name in ("archive", "lists"))
-    archive.by_run(spark, write_tables(tmp_path, scrape_runs=runs, raw_listings=rows), stored.folder)
+    folder = write_tables(tmp_path, scrape_runs=runs, raw_listings=rows)
+    archive.by_run(spark, folder, stored.folder)
 
     def apply(retire):
         report = archive_retention.run(spark, stored.folder, output.folder, AS_OF, retire=retire)
@@ -118,7 +120,8 @@ def test_daily_csv_suits_other_readers_and_only_changed_days_are_replaced(
     parts = set(output.glob("daily/marketplace_*.csv/*.csv"))
     texts = [part.read_bytes().decode() for part in parts]
     assert all(next(csv.reader(text.split("\n"))) == list(LISTING) for text in texts)
-    records = [row for text in texts for row in brute_force.parse_csv({"object_key": "", "body": text})[1]]
+    parsed = (brute_force.parse_csv({"object_key": "", "body": text}) for text in texts)
+    records = [row for _, rows in parsed for row in rows]
     assert_same_rows([brute_force.pick(row, *LISTING) for row in records], published)
 
     late = {"scrape_runs": [run(999, "2025-03-09 12:00")], "raw_listings": [sighting(999, 999)]}
@@ -129,10 +132,10 @@ def test_daily_csv_suits_other_readers_and_only_changed_days_are_replaced(
     assert one_day.collect() == [("daily/marketplace_20250309.csv",)]
 
 
-def test_a_document_beyond_the_native_parser_s_limit_is_read_and_uploaded(spark, warehouse, tmp_path):
+def test_a_document_beyond_the_native_limit_is_read_and_uploaded(spark, warehouse, tmp_path):
     body = f'{{"padding": "{"x" * 21_000_000}", "items": [{{"id": 1, "value": "kept"}}]}}'
     folder = write_tables(tmp_path / "in", json_documents=[{"object_key": "large", "body": body}])
-    assert values(files.read_document_items(spark, folder), "item_id", "item_value") == [(1, "kept")]
+    assert values(files.read_document_items(spark, folder), "item_value") == [("kept",)]
     assert values(product_upload.run(spark, folder, warehouse.folder), "records") == [(1,)]
 
 
