@@ -18,7 +18,6 @@ from listingflow.sinks.clean import CLEAN_RUNS
 from listingflow.sinks.raw import HARVESTS
 from listingflow.sinks.searches import PLANNED_SEARCHES
 from listingflow.sources.tables import read_runs, read_table
-from listingflow.storage.table import by_bucket
 from listingflow.storage.warehouse import Warehouse
 
 RAW_RUNS = replace(CLEAN_RUNS, name="raw_by_run", columns=HARVESTS.columns)

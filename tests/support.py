@@ -80,10 +80,10 @@ def values(rows: DataFrame | list[dict], *columns: str) -> list[tuple]:
 
 
 def run_sql(sql: str, data_dir: str) -> list[dict]:
-    """The result of DuckDB SQL over the input tables."""
+    """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as database:
-        for name in INPUT_TABLES:
-            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for file in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
         result = database.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
