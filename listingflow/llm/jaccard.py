@@ -175,6 +175,8 @@ def _meetings(groups: DataFrame, percent: int) -> DataFrame:
     )
     matches = probes.alias("a").join(probes.alias("b"), may_link)
     pairs = matches.selectExpr("a.group_id", "b.group_id AS other_group_id").distinct()
+    # A pair is a few bytes but much work, so adaptive execution must not merge them into one task.
+    pairs = pairs.repartition(groups.sparkSession.sparkContext.defaultParallelism, *pairs.columns)
     renamed = [f"{name} AS other_{name}" for name in _Group._fields]
     inner = groups.where("size(ids) > 1").selectExpr("*", *renamed)
     outer = pairs.join(groups, "group_id").join(groups.selectExpr(*renamed), "other_group_id")
