@@ -80,7 +80,7 @@ def fit(
     labels: np.ndarray,
     dimensions: int = 8,
     epochs: int = 400,
-    sparsity: float = 0.01,
+    sparsity: float = 0.003,
 ) -> SubwordModel:
     """Train embeddings and softmax together by Adam, on the cross-entropy of all examples.
 
