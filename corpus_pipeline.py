@@ -19,7 +19,7 @@ from listingflow.llm.mixing import mix_sources
 from listingflow.llm.packing import pack_documents
 from listingflow.llm.queries import toxicity_model, word_encoder
 from listingflow.llm.repeats import remove_repeats
-from listingflow.llm.tables import CORPUS_TABLES, balanced, read_corpus_table
+from listingflow.llm.tables import CORPUS_TABLES, balanced, read_corpus_table, staged
 from listingflow.llm.toxicity import drop_toxic
 from listingflow.session import build_session
 from listingflow.storage.scratch import materialise
@@ -68,11 +68,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in a folder, and return the packed pieces."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    return _apply_stages(read_corpus_table(spark, sf_dir, "documents"), sf_dir)
+
+
+@staged
+def _apply_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
     *earlier, (_, last_stage) = STAGES
     for _, stage in earlier:
-        docs = materialise(stage(spark, docs, sf_dir))
-    return last_stage(spark, docs, sf_dir)
+        docs = materialise(stage(docs.sparkSession, docs, sf_dir))
+    return last_stage(docs.sparkSession, docs, sf_dir)
 
 
 if __name__ == "__main__":
