@@ -10,7 +10,7 @@
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -34,6 +34,7 @@ _SHARDS_PER_MERGE = 8
 _SHARDS_PER_ANCHOR = 8
 
 _SPANS = "doc_id bigint, start bigint, stop bigint"
+_STRETCHES = "doc_id bigint, start bigint, data binary, anchor bigint"
 _SEGMENTS = f"{_SPANS}, data binary, anchor bigint, shard bigint, unsettled boolean"
 _SEGMENT_TYPES = {"data": "binary", "anchor": "int64", "shard": "int64", "unsettled": "bool"}
 
@@ -50,20 +51,15 @@ def remove_repeats(documents: DataFrame, length: int = 200, **tuning) -> DataFra
     id pass unchanged. Rows that share an id are one document, not copies of each other, and all
     lose the spans found in the greatest of their texts. No documents give no rows.
     """
-    data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    rows = documents.select("doc_id", data.alias("data"), _without_text(documents).alias("row"))
-    joined = rows.join(repeated_spans(documents, length, **tuning), "doc_id", "left")
-
-    size = F.length("data").cast("bigint")
-    spans = F.coalesce("spans", F.array())
-    starts, stops = F.array_prepend(spans["stop"], 0), F.array_append(spans["start"], size)
-    whole_starts = F.transform(starts, lambda start: _character_edge(start, +1))
-    whole_stops = F.transform(stops, lambda stop: _character_edge(stop, -1))
+    rows = documents.select(F.struct("*").alias("row"))
+    spans = repeated_spans(documents, length, **tuning)
+    joined = rows.join(spans, F.col("row.doc_id") == F.col("doc_id"), "left")
+    data = F.coalesce(F.col("row.text").cast("binary"), F.lit(b""))
     added = {
-        "text": F.concat("row.text", _excerpts(whole_starts, whole_stops)),
-        "n_bytes": size,
-        "removed_spans": spans,
-        "kept_bytes": _excerpts(starts, stops).cast("binary"),
+        "text": F.coalesce(_remainder(data, _whole_characters).cast("string"), "row.text"),
+        "n_bytes": F.length(data).cast("bigint"),
+        "removed_spans": F.coalesce("spans", F.array()),
+        "kept_bytes": F.coalesce(_remainder(data, bytes), data),
     }
     return unpack(joined, added)
 
@@ -119,12 +115,19 @@ def _suspect_stretches(pieces: DataFrame, length: int, shard_bytes: int) -> Data
     stretches = _unite(suspects, length - 1, F.min("anchor").alias("anchor"))
     listed = F.collect_list(F.struct("start", "stop", "anchor")).alias("stretches")
     joined = pieces.drop("start").join(stretches.groupBy("doc_id").agg(listed), "doc_id")
+    return joined.mapInArrow(_cut_stretches, _STRETCHES)
 
-    def cut(stretch: Column) -> Column:
-        data = _excerpt(stretch["start"], stretch["stop"]).alias("data")
-        return F.struct(stretch["start"].alias("start"), data, stretch["anchor"].alias("anchor"))
 
-    return joined.select("doc_id", F.inline(F.transform("stretches", cut)))
+def _cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        starts, _, anchors = batch["stretches"].flatten().flatten()
+        data = [
+            text[stretch["start"] : stretch["stop"]]
+            for text, stretches in zip(batch["data"].to_pylist(), batch["stretches"].to_pylist())
+            for stretch in stretches
+        ]
+        ids = batch["doc_id"].take(batch["stretches"].value_parent_indices())
+        yield pa.record_batch({"doc_id": ids, "start": starts, "data": data, "anchor": anchors})
 
 
 def _find_anchors(
@@ -266,24 +269,20 @@ def _count_windows(segments: DataFrame, length: int) -> DataFrame:
     return found.selectExpr("doc_id", "start", f"start + {length} AS stop")
 
 
-def _without_text(documents: DataFrame) -> Column:
-    """A whole row as a struct, with its text emptied. A null text stays null."""
-    return F.struct(documents["*"]).withField("text", F.substring("text", 1, 0))
-
+def _remainder(data: Column, trim: Callable[[bytes], bytes]) -> Column:
+    """The trimmed parts of ``data`` outside its ``spans``. A text without spans is not sent."""
 
-def _excerpt(start: Column, stop: Column) -> Column:
-    return F.substring("data", (start + 1).cast("int"), (stop - start).cast("int"))
+    def between(text: bytes, spans: list[dict]) -> bytes:
+        starts = [0, *(span["stop"] for span in spans)]
+        stops = [*(span["start"] for span in spans), len(text)]
+        return b"".join(trim(text[start:stop]) for start, stop in zip(starts, stops))
 
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), spans.to_pylist())
+        return pa.array([own and between(text, own) for text, own in pairs], pa.binary())
 
-def _excerpts(starts: Column, stops: Column) -> Column:
-    parts = F.zip_with(starts, stops, lambda start, stop: _excerpt(start, stop).cast("string"))
-    return F.array_join(parts, "")
+    return F.arrow_udf(cut, "binary")(F.when(F.isnotnull("spans"), data), "spans")
 
 
-def _character_edge(position: Column, direction: int) -> Column:
-    """The nearest position in one direction that is not inside a UTF-8 character."""
-    edge = position + 3 * direction
-    for distance in (2, 1, 0):
-        place = position + distance * direction
-        edge = F.when(_excerpt(place, place + 1).between(b"\x80", b"\xbf"), edge).otherwise(place)
-    return edge
+def _whole_characters(part: bytes) -> bytes:
+    return part.decode(errors="ignore").encode()
