@@ -25,6 +25,7 @@ def spread(rows: DataFrame) -> DataFrame:
     measured and is left alone; parse its micro-batches to have them spread.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() > 2 * cores:
+    # Counting the splits would run any join that lies before, so many files settle it first.
+    if rows.isStreaming or len(rows.inputFiles()) > 16 * cores:
         return rows
-    return rows.repartition(cores)
+    return rows if rows.rdd.getNumPartitions() > 2 * cores else rows.repartition(cores)
