@@ -278,7 +278,7 @@ DOCUMENTS = [
     '[{"items": [{"id": 1}]}]',
     '{"x": 1, "x": 2, "items": [{"id": 1, "id": 2, "value": "repeated members"}, {"id": true}]}',
     '{"items": [{"id": 3}], "wide": 123456789012345678901234567890123456789012345, "far": 1e400}',
-    '{"x": 1, "x": NaN, "items": [{"id": 4}]}',
+    '{"x": 1, "x": 2, "items": [{"id": 4}]} trailing',
     '{"items": {"id": 1}}',
     '{"items": null}',
     '{"items": []}',
@@ -293,6 +293,7 @@ EXPORTS = [
     '[null, 5, [], {}, {"ID": 1, "other": [1]}]',
     '[{"x": 1, "x": 2, "id": 5, "name": "n", "value": 3}, {"id": 9223372036854775808}, 7]',
     '[{"value": 123456789012345678901234567890123456789012345}, {"id": 6, "far": 1e400}]',
+    '[{"x": 1, "x": NaN, "id": 4}]',
     '[{"id": 1}, {"id": 2',
     '[{"id": 1}] trailing',
     '{"id": 1}',
