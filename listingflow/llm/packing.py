@@ -28,6 +28,8 @@ ship_with_tasks(__name__)
 # of tokens. This is their ratio for a width of 1024.
 ATTENTION_WEIGHT = 1 / (12 * 1024)
 
+# The more text is encoded at once, the more of its words are repeats.
+_ENCODED_BYTES = 32 << 20
 _PIECES = (
     "doc_id bigint, row_id bigint, start bigint, length bigint, doc_tokens bigint,"
     " sequence_id bigint, offset bigint, cost double, token_ids binary"
@@ -150,7 +152,7 @@ def _pools(
 ) -> Iterator[list[tuple[int | None, bytes]]]:
     pool, size = [], 0
     for rows in batches:
-        for step in steps(rows["text"]):
+        for step in steps(rows["text"], _ENCODED_BYTES):
             encoded = encoder.encode(rows["text"][step])
             for doc_id, ids in zip(rows["doc_id"][step].to_pylist(), encoded):
                 pool.append((doc_id, ids))

@@ -19,7 +19,7 @@ from listingflow.llm.range_join import cosine_range_join
 from listingflow.llm.repeats import remove_repeats
 from listingflow.llm.subword_model import SubwordModel
 from listingflow.llm.tables import balanced, read_corpus_table
-from listingflow.llm.tokens import Encoder
+from listingflow.llm.tokens import WordEncoder
 from listingflow.llm.toxicity import score_toxicity, train_toxicity
 
 
@@ -34,10 +34,10 @@ def toxicity_model(documents: DataFrame, data_dir: str) -> SubwordModel:
     return train_toxicity(documents, labels.where(~is_held_out()))
 
 
-def word_encoder(tokenizer_dir: str | None = None) -> Encoder:
+def word_encoder(tokenizer_dir: str | None = None) -> WordEncoder:
     """The 49k word tokenizer, from ``TOKENIZER_DIR`` by default, ending documents with id 1."""
     folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
-    return Encoder(folder / "word_bpe_49k.json", end_id=1, by_word=True)
+    return WordEncoder(folder / "word_bpe_49k.json", end_id=1)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

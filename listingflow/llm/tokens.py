@@ -1,5 +1,6 @@
 """Token ids of texts, by a file of the ``tokenizers`` library."""
 
+from collections.abc import Iterator
 from itertools import batched, chain
 from pathlib import Path
 
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from listingflow.llm.arrays import bounds_of, lists_of
+from listingflow.llm.arrays import lists_of, slices
 from listingflow.llm.words import split_words
 from listingflow.session import ship_with_tasks
 
@@ -17,52 +18,63 @@ ship_with_tasks(__name__)
 # Ids are stored as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 700_000
+# A word of Latin-1 letters, and the punctuation after it.
+_PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<stops>[.,;:!?]*)$"
+_MARK = "~"
 _WORDS_PER_CALL = 256
+_WORDS_PER_LOOKUP = 1 << 18
 
 
 class Encoder:
-    """Turns texts into ids, each followed by ``end_id``. The file travels with the tasks.
+    """Turns texts into ids, each followed by ``end_id``. The file travels with the tasks."""
 
-    Set ``by_word`` for a tokenizer that drops ASCII white space and never looks across it. Each
-    distinct word is then encoded once per task, which gives the same ids several times faster.
-    """
-
-    def __init__(self, tokenizer_file: str | Path, end_id: int, by_word: bool = False):
+    def __init__(self, tokenizer_file: str | Path, end_id: int):
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self._end = np.array([end_id], ID_TYPE).tobytes()
-        self._by_word = by_word
         self._tokenizer: Tokenizer | None = None
-        self._known: dict[str, bytes] = {}
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The packed ids of each text. A null text counts as empty."""
         if self._tokenizer is None:
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-        encoded = self._encode_words(texts) if self._by_word else self._encode_whole(texts)
-        return [ids + self._end for ids in encoded]
-
-    def _encode_whole(self, texts: pa.Array) -> list[bytes]:
-        encode = self._tokenizer.encode
-        encodings = (encode(text or "", add_special_tokens=False) for text in texts.to_pylist())
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-
-    def _encode_words(self, texts: pa.Array) -> list[bytes]:
-        words, known = split_words(texts), self._known
-        spellings = words.vocabulary.to_numpy(zero_copy_only=False)
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        new = [word for word in spellings if word not in known]
-        encoded = map(self._encode_each, batched(new, _WORDS_PER_CALL))
-        known.update(zip(new, chain.from_iterable(encoded)))
-        ids = pa.array([known[word] for word in spellings], pa.binary()).take(words.codes)
-        return pc.binary_join(lists_of(ids, words.per_text), b"").to_pylist()
+        return (ids + self._end for ids in self._encode_texts(texts.fill_null("")))
+
+    def _encode_texts(self, texts: pa.Array) -> Iterator[bytes]:
+        return (self._ids(text.as_py()).tobytes() for text in texts)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
+
+
+class WordEncoder(Encoder):
+    """For a tokenizer that ignores case, drops white space and parts letters from punctuation.
+
+    It encodes each distinct word of its texts once, which gives the same ids several times faster.
+    """
+
+    def _encode_texts(self, texts: pa.Array) -> Iterator[bytes]:
+        words = split_words(texts)
+        letters, stops = pc.extract_regex(words.vocabulary, _PLAIN_WORD).flatten()
+        heads, tails = pc.coalesce(pc.ascii_lower(letters), words.vocabulary), stops.fill_null("")
+        ids = pc.binary_join_element_wise(self._encode_words(heads), self._encode_words(tails), b"")
+        codes = lists_of(words.codes, words.per_text)
+        for some in slices(words.per_text, _WORDS_PER_LOOKUP):
+            by_text = lists_of(ids.take(codes[some].flatten()), words.per_text[some])
+            yield from pc.binary_join(by_text, b"").to_pylist()
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        coded = words.dictionary_encode()
+        calls = batched(coded.dictionary.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        ids = pa.array(chain.from_iterable(map(self._encode_each, calls)), pa.binary())
+        return ids.take(coded.indices)
 
     def _encode_each(self, words: tuple[str, ...]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        bounds = (bounds_of(counts) * ID_TYPE.itemsize).tolist()
-        return [ids[start:stop] for start, stop in zip(bounds, bounds[1:])]
+        """Encode words as one text with a mark after each, unless one has the mark's id itself."""
+        ids = self._ids(f" {_MARK} ".join([*words, ""]))
+        marks = (np.flatnonzero(ids == ids[-1:]) * ID_TYPE.itemsize).tolist()
+        if len(marks) != len(words) or len(self._ids(_MARK)) != 1:
+            return [self._ids(word).tobytes() for word in words]
+        packed, starts = ids.tobytes(), [0, *(mark + ID_TYPE.itemsize for mark in marks)]
+        return [packed[start:mark] for start, mark in zip(starts, marks)]
