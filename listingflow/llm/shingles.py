@@ -41,7 +41,7 @@ ship_with_tasks(__name__)
 # A bucket takes the shingles of so many bytes of text: about two million postings.
 BUCKET_BYTES = 12 << 20
 
-_PACKETS = "bucket bigint, batch bigint, postings binary, roster binary"
+_PACKETS = "bucket int, batch bigint, postings binary, roster binary"
 _POSTING = np.dtype([("shingle", np.uint64), ("place", np.uint16)])
 _ROSTER = np.dtype([("doc_id", np.int64), ("n_shingles", np.int64)])
 # The place in a posting that wants no answer.
@@ -55,10 +55,13 @@ def shingle_profiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
     and ``shared`` is empty, for a document that shares less than ``percent`` of its shingles.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    send = partial(_send, width=width, buckets=max(1, math.ceil(size / BUCKET_BYTES)))
+    buckets = max(1, math.ceil(size / BUCKET_BYTES))
+    send = partial(_send, width=width, buckets=buckets)
     # In a fixed order, a task that is run again forms the same batches.
     packets = texts.sortWithinPartitions("doc_id").mapInArrow(send, _PACKETS)
-    answers = packets.groupBy("bucket").applyInArrow(_answer, _PACKETS)
+    tasks = min(buckets, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    in_turn = packets.repartitionById(tasks, "bucket")
+    answers = in_turn.groupBy("bucket").applyInArrow(_answer, _PACKETS)
 
     def profile(packets: pa.Table) -> pa.Table:
         return _profile(packets, percent)
@@ -108,13 +111,13 @@ def _packets(ids: np.ndarray, postings: np.ndarray, buckets: int) -> pa.RecordBa
 
     homes = (questions["shingle"] >> 32) * np.uint64(buckets) >> 32
     bounds = run_bounds(homes)
-    packed = [questions[start:stop].tobytes() for start, stop in zip(bounds, bounds[1:])]
+    packed = [_pack(questions[start:stop]) for start, stop in zip(bounds, bounds[1:])]
     any_bucket = xxhash.xxh3_64_intdigest(ids[:1].tobytes()) % buckets
     return pa.record_batch(
         {
-            "bucket": [any_bucket, *homes[bounds[:-1]].tolist()],
+            "bucket": np.array([any_bucket, *homes[bounds[:-1]].tolist()], np.int32),
             "batch": np.full(len(bounds), ids[0]),
-            "postings": [np.compress(known, postings).tobytes(), *packed],
+            "postings": [_pack(np.compress(known, postings)), *packed],
             "roster": [roster.tobytes(), *[None] * len(packed)],
         }
     )
@@ -130,7 +133,7 @@ def _answer(packets: pa.Table) -> pa.Table:
     postings, senders = np.compress(wanted, postings), senders[wanted]
 
     bounds = run_bounds(senders)
-    packed = [postings[start:stop].tobytes() for start, stop in zip(bounds, bounds[1:])]
+    packed = [_pack(postings[start:stop]) for start, stop in zip(bounds, bounds[1:])]
     place = asked.schema.get_field_index("postings")
     field, answered = asked.field(place), asked.take(senders[bounds[:-1]])
     answers = answered.set_column(place, field, pa.array(packed, field.type))
@@ -160,8 +163,14 @@ def _profile(packets: pa.Table, percent: int) -> pa.Table:
     )
 
 
+def _pack(postings: np.ndarray) -> bytes:
+    """All first bytes, then all second ones, and so on. Those that sorting aligns then compress."""
+    return np.frombuffer(postings, np.uint8).reshape(-1, _POSTING.itemsize).T.tobytes()
+
+
 def _unpack(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """All postings of some packets, and the row that each came in."""
     packed = packets["postings"].to_pylist()
-    lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // _POSTING.itemsize
-    return np.frombuffer(b"".join(packed), _POSTING), owners_of(lengths)
+    planes = [np.frombuffer(each, np.uint8).reshape(_POSTING.itemsize, -1) for each in packed]
+    postings = np.frombuffer(b"".join(each.T.tobytes() for each in planes), _POSTING)
+    return postings, owners_of([each.shape[1] for each in planes])
