@@ -21,6 +21,7 @@ from listingflow.llm.subword_model import SubwordModel
 from listingflow.llm.tables import balanced, read_corpus_table
 from listingflow.llm.tokens import WordEncoder
 from listingflow.llm.toxicity import score_toxicity, train_toxicity
+from listingflow.sources.tables import table_path
 
 
 def is_held_out() -> Column:
@@ -85,7 +86,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's group of near duplicates, at a cosine of 0.9, and whether it is kept."""
-    return cosine_range_join(read_corpus_table(spark, data_dir, "embeddings"))
+    return cosine_range_join(_embeddings(spark, data_dir))
 
 
 NEAR_DUPLICATE_VECTORS_SQL = """
@@ -146,9 +147,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest of all embeddings, for each whose id is divisible by 50."""
-    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = _embeddings(spark, data_dir)
     return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return balanced(read_corpus_table(spark, data_dir, "documents"))
+
+
+def _embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read in the precision that they are stored in, single or double."""
+    return spark.read.parquet(table_path(data_dir, "embeddings"))

@@ -20,7 +20,6 @@ CORPUS_TABLES = {
         "n_chars": "bigint",
     },
     "labels": {"doc_id": "bigint", "quality": "int", "toxic": "int"},
-    "embeddings": {"vec_id": "bigint", "embedding": "array<float>", "label": "int"},
     "conversations": {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"},
 }
 
