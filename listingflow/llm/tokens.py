@@ -1,7 +1,7 @@
 """Token ids of texts, by a file of the ``tokenizers`` library."""
 
-from collections.abc import Iterator
-from itertools import batched, chain
+import struct
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -18,10 +18,8 @@ ship_with_tasks(__name__)
 # Ids are stored as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
-# A word of Latin-1 letters, and the punctuation after it.
-_PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<stops>[.,;:!?]*)$"
-_MARK = "~"
-_WORDS_PER_CALL = 256
+_LATIN_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
+_PLAIN_WORD = f"^(?P<letters>[{_LATIN_LETTERS}]+)(?P<rest>|[[:punct:]].*)$"
 _WORDS_PER_LOOKUP = 1 << 18
 
 
@@ -30,7 +28,7 @@ class Encoder:
 
     def __init__(self, tokenizer_file: str | Path, end_id: int):
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        self._end = np.array([end_id], ID_TYPE).tobytes()
+        self._end = _packed([end_id])
         self._tokenizer: Tokenizer | None = None
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
@@ -42,39 +40,50 @@ class Encoder:
         return (ids + self._end for ids in self._encode_texts(texts.fill_null("")))
 
     def _encode_texts(self, texts: pa.Array) -> Iterator[bytes]:
-        return (self._ids(text.as_py()).tobytes() for text in texts)
+        return (self._encode_text(text.as_py()) for text in texts)
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
+    def _encode_text(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 class WordEncoder(Encoder):
     """For a tokenizer that ignores case, drops white space and parts letters from punctuation.
 
-    It encodes each distinct word of its texts once, which gives the same ids several times faster.
+    It encodes each distinct word of its texts once, and hands a run of Latin letters straight to
+    the tokenizer's model. That gives the same ids several times faster.
     """
 
     def _encode_texts(self, texts: pa.Array) -> Iterator[bytes]:
         words = split_words(texts)
-        letters, stops = pc.extract_regex(words.vocabulary, _PLAIN_WORD).flatten()
-        heads, tails = pc.coalesce(pc.ascii_lower(letters), words.vocabulary), stops.fill_null("")
-        ids = pc.binary_join_element_wise(self._encode_words(heads), self._encode_words(tails), b"")
+        ids = self._encode_vocabulary(words.vocabulary)
         codes = lists_of(words.codes, words.per_text)
         for some in slices(words.per_text, _WORDS_PER_LOOKUP):
             by_text = lists_of(ids.take(codes[some].flatten()), words.per_text[some])
             yield from pc.binary_join(by_text, b"").to_pylist()
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        coded = words.dictionary_encode()
-        calls = batched(coded.dictionary.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
-        ids = pa.array(chain.from_iterable(map(self._encode_each, calls)), pa.binary())
-        return ids.take(coded.indices)
-
-    def _encode_each(self, words: tuple[str, ...]) -> list[bytes]:
-        """Encode words as one text with a mark after each, unless one has the mark's id itself."""
-        ids = self._ids(f" {_MARK} ".join([*words, ""]))
-        marks = (np.flatnonzero(ids == ids[-1:]) * ID_TYPE.itemsize).tolist()
-        if len(marks) != len(words) or len(self._ids(_MARK)) != 1:
-            return [self._ids(word).tobytes() for word in words]
-        packed, starts = ids.tobytes(), [0, *(mark + ID_TYPE.itemsize for mark in marks)]
-        return [packed[start:mark] for start, mark in zip(starts, marks)]
+    def _encode_vocabulary(self, vocabulary: pa.Array) -> pa.Array:
+        spelling = [self._spell(chr(point)) for point in range(256)]
+        tokenize = self._tokenizer.model.tokenize
+
+        def encode_letters(letters: str) -> bytes:
+            return _packed([token.id for token in tokenize(letters.translate(spelling))])
+
+        letters, rest = pc.extract_regex(vocabulary, _PLAIN_WORD).flatten()
+        heads = _once_each(encode_letters, pc.ascii_lower(letters.fill_null("")))
+        tails = _once_each(self._encode_text, pc.coalesce(rest, vocabulary))
+        return pc.binary_join_element_wise(heads, tails, b"")
+
+    def _spell(self, character: str) -> str:
+        """A character as the model gets it."""
+        normal = self._tokenizer.normalizer.normalize_str(character)
+        return "".join(piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+
+
+def _once_each(encode: Callable[[str], bytes], words: pa.Array) -> pa.Array:
+    coded = words.dictionary_encode()
+    ids = map(encode, coded.dictionary.to_numpy(zero_copy_only=False))
+    return pa.array(ids, pa.binary()).take(coded.indices)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)

@@ -18,7 +18,7 @@ from listingflow.llm.packing import assemble_sequences, balance, pack_documents
 from listingflow.llm.tokens import ID_TYPE, Encoder
 from tests.llm.support import documents, plan_of, prose, stored, with_clashes
 
-AWKWARD = [*"J~.,!ßÉ", "\u030c", "<|ENDOFTEXT|>"]
+AWKWARD = [*"J_.,!ßÉµªÿ", "\u030c", "<|ENDOFTEXT|>"]
 AWKWARD += [*" \t\n\x0b\x1c\x85\xa0'sAΣİ=7é🙂\0", "́", "̸", "'re", "<|endoftext|>", "word"]
 
 
