@@ -38,8 +38,8 @@ from listingflow.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A bucket takes the shingles of so many bytes of text: about two million postings.
-BUCKET_BYTES = 12 << 20
+# A bucket takes the shingles of so many bytes of text: about a million postings.
+BUCKET_BYTES = 6 << 20
 
 _PACKETS = "bucket int, batch bigint, postings binary, roster binary"
 _POSTING = np.dtype([("shingle", np.uint64), ("place", np.uint16)])
@@ -111,33 +111,31 @@ def _packets(ids: np.ndarray, postings: np.ndarray, buckets: int) -> pa.RecordBa
 
     homes = (questions["shingle"] >> 32) * np.uint64(buckets) >> 32
     bounds = run_bounds(homes)
-    packed = [_pack(questions[start:stop]) for start, stop in zip(bounds, bounds[1:])]
     any_bucket = xxhash.xxh3_64_intdigest(ids[:1].tobytes()) % buckets
+    sent = np.concatenate([np.compress(known, postings), questions])
     return pa.record_batch(
         {
-            "bucket": np.array([any_bucket, *homes[bounds[:-1]].tolist()], np.int32),
+            "bucket": np.append(any_bucket, homes[bounds[:-1]]).astype(np.int32),
             "batch": np.full(len(bounds), ids[0]),
-            "postings": [_pack(np.compress(known, postings)), *packed],
-            "roster": [roster.tobytes(), *[None] * len(packed)],
+            "postings": _pack(sent, np.append(known.sum(), np.diff(bounds))),
+            "roster": [roster.tobytes(), *[None] * (len(bounds) - 1)],
         }
     )
 
 
 def _answer(packets: pa.Table) -> pa.Table:
     """Cut the packets of a bucket down to the shingles that it got twice. Rosters just pass."""
-    asked = packets.filter(packets["roster"].is_null())
-    postings, senders = _unpack(asked)
-    ordered = np.sort(postings["shingle"])
-    repeated, _ = locate(postings["shingle"], ordered[~opens_run(ordered)])
-    wanted = repeated & (postings["place"] != _NOBODY)
-    postings, senders = np.compress(wanted, postings), senders[wanted]
+    postings, senders = _unpack(packets)
+    is_roster = packets["roster"].is_valid().to_numpy()
+    passing = is_roster[senders]
+    asked = np.sort(postings["shingle"][~passing])
+    repeated, _ = locate(postings["shingle"], asked[~opens_run(asked)])
+    wanted = passing | (repeated & (postings["place"] != _NOBODY))
 
-    bounds = run_bounds(senders)
-    packed = [_pack(postings[start:stop]) for start, stop in zip(bounds, bounds[1:])]
-    place = asked.schema.get_field_index("postings")
-    field, answered = asked.field(place), asked.take(senders[bounds[:-1]])
-    answers = answered.set_column(place, field, pa.array(packed, field.type))
-    return pa.concat_tables([packets.filter(packets["roster"].is_valid()), answers])
+    lengths = np.bincount(senders[wanted], minlength=len(packets))
+    packed = _pack(np.compress(wanted, postings), lengths)
+    answers = packets.set_column(packets.schema.get_field_index("postings"), "postings", packed)
+    return answers.filter(is_roster | (lengths > 0))
 
 
 def _profile(packets: pa.Table, percent: int) -> pa.Table:
@@ -163,14 +161,33 @@ def _profile(packets: pa.Table, percent: int) -> pa.Table:
     )
 
 
-def _pack(postings: np.ndarray) -> bytes:
-    """All first bytes, then all second ones, and so on. Those that sorting aligns then compress."""
-    return np.frombuffer(postings, np.uint8).reshape(-1, _POSTING.itemsize).T.tobytes()
+def _pack(postings: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Packets of so many postings each."""
+    by_posting = np.frombuffer(postings, np.uint8).reshape(-1, _POSTING.itemsize)
+    data = np.empty(by_posting.size, np.uint8)
+    for byte, places in enumerate(_layout(lengths)):
+        data[places] = by_posting[:, byte]
+    offsets = (bounds_of(lengths) * _POSTING.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
 
 
 def _unpack(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """All postings of some packets, and the row that each came in."""
-    packed = packets["postings"].to_pylist()
-    planes = [np.frombuffer(each, np.uint8).reshape(_POSTING.itemsize, -1) for each in packed]
-    postings = np.frombuffer(b"".join(each.T.tobytes() for each in planes), _POSTING)
-    return postings, owners_of([each.shape[1] for each in planes])
+    lengths = pc.binary_length(packets["postings"]).to_numpy() // _POSTING.itemsize
+    data = np.frombuffer(b"".join(packets["postings"].to_numpy()), np.uint8)
+    by_posting = np.stack([data[places] for places in _layout(lengths)], axis=1)
+    return by_posting.view(_POSTING)[:, 0], owners_of(lengths)
+
+
+def _layout(lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """Where each byte of the postings lies in packets of these lengths.
+
+    A packet has all first bytes, then all second ones, and so on. Those that sorting makes alike
+    then compress in the shuffle.
+    """
+    places = ranges(bounds_of(lengths)[:-1] * _POSTING.itemsize, lengths)
+    strides = np.repeat(lengths, lengths)
+    for _ in range(_POSTING.itemsize):
+        yield places
+        places += strides
