@@ -42,7 +42,7 @@ def run(
         update.append(EXPORTS, changes)
         changes = update.written(EXPORTS).select(*_CHANGE)
         update.merge(EXPORTED, changes, ["url"])
-        update.counters[_LAST_VERSION] = version
+        update.counters[_LAST_VERSION] = lambda: version
         if jdbc_url:
             export_listings(JdbcDatabase(spark, jdbc_url), changes, table)
     return changes

@@ -22,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Pages and CSV text compress so well that even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # A few months of day folders are listed sooner than a job to list them is started.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

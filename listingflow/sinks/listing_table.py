@@ -123,5 +123,5 @@ def _upsert(
             stored = trusted.unionByName(ids, allowMissingColumns=True)
         rows = as_table_rows(combine_offers(offers.unionByName(stored)), last_id)
         update.merge(table, rows, ["url"], urls, files)
-    newest = update.written(table).agg(F.max("id")).first()[0]
-    update.counters[_LAST_ID] = max(last_id, newest or 0)
+    newest = F.greatest(F.max("id"), F.lit(last_id))
+    update.counters[_LAST_ID] = lambda: update.written(table).agg(newest).first()[0]

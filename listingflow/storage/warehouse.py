@@ -145,6 +145,7 @@ class Warehouse:
             update = Update(self, pool)
             yield update
             changes = update.changes()
+            counters = {name: value() for name, value in update.counters.items()}
         if not changes:
             return
         for name, change in changes.items():
@@ -152,7 +153,7 @@ class Warehouse:
             kept.update(change.written, change.moved, change.spared)
             manifest["tables"][name] = sorted(kept)
         manifest["streams"].update(update.stream_batches)
-        manifest["counters"].update(update.counters)
+        manifest["counters"].update(counters)
         manifest["version"] += 1
         self._manifests.create_text(_MANIFEST.format(manifest["version"]), json.dumps(manifest))
         logger.info("Published %s in %s.", ", ".join(changes), self.folder)
@@ -208,7 +209,8 @@ class Update:
     def __init__(self, warehouse: Warehouse, pool: ThreadPoolExecutor):
         self.warehouse = warehouse
         self.stream_batches: dict[str, int] = {}
-        self.counters: dict[str, int] = {}
+        # How to get the new value of each counter, once all tables are written.
+        self.counters: dict[str, Callable[[], int]] = {}
         self._pool = pool
         self._pending: dict[str, Future[_Change]] = {}
 
