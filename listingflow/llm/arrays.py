@@ -85,10 +85,17 @@ def lists_of(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(bounds_of(lengths), pa.int32()), values)
 
 
+def release_memory() -> None:
+    """Give freed memory back. A worker outlives its task, and would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of Arrow batches, with lists of numbers as NumPy views."""
     for batch in batches:
         yield from zip(*map(_values_of, batch.columns))
+    release_memory()
 
 
 def _values_of(column: pa.Array) -> Iterable:

@@ -28,13 +28,16 @@ from listingflow.llm.links import (
     with_components,
 )
 from listingflow.llm.shingles import shingle_profiles
-from listingflow.llm.tables import one_per_id, staged
+from listingflow.llm.tables import one_per_id, staged, use_small_batches
 from listingflow.operators.keyed import attach
 from listingflow.session import ship_with_tasks
 from listingflow.storage.scratch import materialise
 
 ship_with_tasks(__name__)
 
+# So many ids, some tens of megabytes, may be sent to every executor to spare the texts a shuffle.
+BROADCAST_IDS = 500_000
+
 # A group is closed before its members times its tokens exceed this.
 _GROUP_CELLS = 1 << 22
 _GROUPS_PER_BATCH = 256
@@ -88,6 +91,7 @@ def jaccard_join(
     """
     if width < 1 or group_size < 1 or not 0 < percent <= 100:
         raise ValueError("width and group_size must be positive, and percent from 1 to 100.")
+    use_small_batches(documents.sparkSession)
     texts = one_per_id(documents, "doc_id", "text")
     profiles = materialise(shingle_profiles(texts, width, percent))
     eligible = profiles.where("signature IS NOT NULL")
@@ -112,7 +116,10 @@ def jaccard_join(
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Keep the least ``doc_id`` of each component of :func:`jaccard_join`, and rows without id."""
-    surplus = jaccard_join(documents, width, percent).where("doc_id != component_id")
+    linked = jaccard_join(documents, width, percent)
+    surplus = linked.where("doc_id != component_id").select("doc_id")
+    if surplus.count() <= BROADCAST_IDS:
+        surplus = F.broadcast(surplus)
     return documents.join(surplus, documents["doc_id"] == surplus["doc_id"], "left_anti")
 
 

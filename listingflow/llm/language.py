@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.llm.arrays import bounds_of, run_bounds
+from listingflow.llm.tables import use_small_batches
 from listingflow.llm.words import STEP_BYTES, character_ngrams, split_words, steps
 from listingflow.session import ship_with_tasks
 
@@ -62,6 +63,7 @@ def train_languages(documents: DataFrame) -> LanguageModel:
 
     A repeated row counts each time. Raises ``ValueError`` for over ``MAX_LANGUAGES`` languages.
     """
+    use_small_batches(documents.sparkSession)
     labelled = documents.where("lang IS NOT NULL")
     if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"A model holds at most {MAX_LANGUAGES} languages.")
@@ -92,6 +94,7 @@ def identify_languages(
     A null text, one without a letter, and any text under a model of no languages get ``und``, a
     score of 0 and no languages.
     """
+    use_small_batches(documents.sparkSession)
     step_bytes = 4 * STEP_BYTES // max(len(model.languages), 4)
 
     def identify(texts: pa.Array) -> pa.Array:

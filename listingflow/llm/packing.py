@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listingflow.llm.tables import use_small_batches
 from listingflow.llm.tokens import ID_TYPE, Encoder
 from listingflow.llm.words import steps
 from listingflow.session import ship_with_tasks
@@ -55,6 +56,7 @@ def pack_documents(
     """
     if capacity < 1 or pool_sequences < 1 or attention_weight < 0:
         raise ValueError("Sizes must be positive, and attention_weight must not be negative.")
+    use_small_batches(documents.sparkSession)
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text")
     # In a fixed order, a task that is run again builds the same sequences.
     ordered = texts.sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "text")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from listingflow.llm.arrays import bounds_of, has_neighbour, opens_run, rows_of
 from listingflow.llm.shards import Shard, shards_of
 from listingflow.llm.suffix_array import MAX_BYTES, SuffixArray
-from listingflow.llm.tables import one_per_id, staged, unpack
+from listingflow.llm.tables import one_per_id, staged, unpack, use_small_batches
 from listingflow.operators.keyed import attach
 from listingflow.session import ship_with_tasks
 from listingflow.storage.scratch import materialise
@@ -75,6 +75,7 @@ def repeated_spans(
     if not 4 <= 2 * length <= shard_bytes <= MAX_BYTES:
         raise ValueError(f"Choose 4 <= 2 * length <= shard_bytes <= {MAX_BYTES}.")
     sizes = {"length": length, "shard_bytes": shard_bytes}
+    use_small_batches(documents.sparkSession)
     texts = one_per_id(documents, "doc_id", "text").where(F.octet_length("text") >= length)
     pieces = texts.selectExpr("doc_id", "0L AS start", "CAST(text AS binary) AS data")
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from listingflow.llm.arrays import lists_of, owners_of
 from listingflow.llm.subword_model import Bags, SubwordModel, bags_of, count_subwords, fit
+from listingflow.llm.tables import use_small_batches
 from listingflow.llm.words import steps
 from listingflow.operators.keyed import attach, first_per_key
 from listingflow.session import ship_with_tasks
@@ -41,6 +42,7 @@ def train_toxicity(
     greatest label and text. Without examples of both classes, all texts get one score: the share
     of toxic examples, counting one more of each class.
     """
+    use_small_batches(documents.sparkSession)
     valid = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     verdicts = valid.groupBy("doc_id").agg(F.max("toxic").cast("bigint").alias("toxic"))
     chosen = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
@@ -67,6 +69,7 @@ def score_toxicity(
     They replace any columns of these names. Every row is scored from its whole ``text`` and nothing
     else. A null or empty text scores like any text without a known subword.
     """
+    use_small_batches(documents.sparkSession)
     scored = documents.withColumn("score", _score(model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
@@ -75,6 +78,7 @@ def drop_toxic(
     documents: DataFrame, model: SubwordModel, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The documents that :func:`score_toxicity` scores below ``threshold``, unchanged."""
+    use_small_batches(documents.sparkSession)
     return documents.where(_score(model) < threshold)
 
 

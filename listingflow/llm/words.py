@@ -11,7 +11,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from listingflow.llm.arrays import bounds_of, chain_hashes, owners_of, run_bounds, slices
+from listingflow.llm.arrays import (
+    bounds_of,
+    chain_hashes,
+    owners_of,
+    release_memory,
+    run_bounds,
+    slices,
+)
 from listingflow.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -40,7 +47,8 @@ class Words(NamedTuple):
 def steps(texts: pa.Array, limit: int = STEP_BYTES) -> Iterator[slice]:
     """Consecutive whole texts of about ``limit`` bytes."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
-    return slices(sizes + _ROW_BYTES, limit)
+    yield from slices(sizes + _ROW_BYTES, limit)
+    release_memory()
 
 
 def split_words(texts: pa.Array) -> Words:

@@ -2,11 +2,22 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
+from listingflow.llm import jaccard
 from listingflow.llm.tables import CORPUS_TABLES, read_corpus_table
 from listingflow.schemas import ddl
 from listingflow.storage.scratch import materialise
-from tests.llm.support import prose, table, with_clashes
+from tests.llm.support import plan_of, prose, table, with_clashes
+from tests.support import session_settings
+
+
+@pytest.fixture(params=[0, jaccard.BROADCAST_IDS], ids=["shuffled", "broadcast"])
+def either_join(request, spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BROADCAST_IDS", request.param)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
 
 
 def write_corpus(spark, folder, **rows):
@@ -16,6 +27,7 @@ def write_corpus(spark, folder, **rows):
     return str(folder)
 
 
+@pytest.mark.usefixtures("either_join")
 def test_every_stage_takes_effect_and_spares_clean_and_odd_documents(spark, tmp_path):
     clean = {n: prose(n, 60) for n in range(100)} | {100: None, 101: "", 102: prose(102, 50_000)}
     # The insults are made up for the test.
@@ -44,5 +56,11 @@ def test_every_stage_takes_effect_and_spares_clean_and_odd_documents(spark, tmp_
     assert packed == Counter(row.doc_id for row in after["source_mixing"])
 
 
+def test_each_text_is_cut_by_one_python_step(spark, capsys):
+    docs = table(spark, ddl(CORPUS_TABLES["documents"]), [(1, "ab" * 150, None, None, None)])
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert plan_of(cut, capsys).count("ArrowEvalPython") == 1 and cut.collect() == []
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path)).collect() == []
