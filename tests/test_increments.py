@@ -130,7 +130,8 @@ def test_a_new_run_opens_two_buckets_and_rewrites_one_file(spark, warehouse, fol
 
     assert len(stored.intersection(opened)) == 2 and not batches.intersection(opened)
     [retired] = before - files(warehouse, LISTINGS)
-    assert warehouse.unused_paths(LISTINGS) == [f"{warehouse.folder}/{LISTINGS.name}/{retired}"]
+    emptied = Path(warehouse.folder, LISTINGS.name, retired).parent
+    assert warehouse.unused_paths(LISTINGS) == [str(emptied)]
 
 
 def test_one_more_run_opens_its_own_day_and_appends_to_it(
