@@ -37,7 +37,9 @@ def filter_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what is repeated over 200 bytes, and drop the documents that lose all their text."""
-    left = remove_repeats(_own_columns(docs)).where("size(removed_spans) = 0 OR text != ''")
+    # A test of the new text would have it cut twice, by two Python workers in each task.
+    all_gone = F.expr("exists(removed_spans, span -> span.stop - span.start = n_bytes)")
+    left = remove_repeats(_own_columns(docs)).where(~all_gone)
     n_chars = F.expr("if(size(removed_spans) = 0, n_chars, length(text))")
     return _own_columns(left.withColumn("n_chars", n_chars))
 
