@@ -3,15 +3,20 @@
 A word's vector is the sum of the vectors of its character n-grams, a text's vector is the mean over
 its words, and a linear softmax reads that. So a misspelling that was never seen still has most of
 the vectors of the word that it imitates.
+
+Every n-gram is hashed to one of a fixed number of buckets, and has that bucket's vector. So the
+model's size is bounded, and no n-gram can crowd out another.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from listingflow.llm.arrays import bounds_of, locate, owners_of, ranges
-from listingflow.llm.words import character_ngrams, split_words
+from listingflow.llm.arrays import bounds_of, owners_of, ranges, run_bounds
+from listingflow.llm.words import character_ngrams, split_words, steps
 from listingflow.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -19,7 +24,11 @@ ship_with_tasks(__name__)
 SUBWORD_SIZES = range(3, 8)
 # Every text is averaged together with so many neutral words, lest one word decide a short text.
 _NEUTRAL_WORDS = 100
-_FILTER_BITS = 20
+_BUCKET_BITS = 21
+# Every subword is credited with this part of its standard error, so that each can be learnt.
+_BENEFIT_OF_DOUBT = 0.02
+# Every so many epochs, the vectors that rest at zero are all tested for whether they should move.
+_SWEEP_EPOCHS = 20
 
 
 class Bags(NamedTuple):
@@ -30,35 +39,79 @@ class Bags(NamedTuple):
     share: np.ndarray
 
 
+class Examples(NamedTuple):
+    """The ``count`` of each ``word`` of a ``vocabulary`` in each ``text``, and their labels."""
+
+    labels: np.ndarray
+    vocabulary: pa.Array
+    text: np.ndarray
+    word: np.ndarray
+    count: np.ndarray
+
+
 class SubwordModel(NamedTuple):
-    """Sorted n-gram hashes, a row of ``embeddings`` for each, and the softmax layer."""
+    """Sorted n-gram buckets, a row of ``embeddings`` for each, and the softmax layer.
+
+    A bucket that no example reached still has its initial vector of zeros, and is not listed.
+    """
 
     subwords: np.ndarray
     embeddings: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
 
+    def folded(self) -> "SubwordModel":
+        """A model of one dimension that gives the same probabilities, and is cheaper to send."""
+        odds = self.embeddings @ np.diff(self.weights)
+        heard = np.flatnonzero(odds)
+        return SubwordModel(self.subwords[heard], odds[heard], np.array([[0.0, 1.0]]), self.bias)
+
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability of class 1 for each whole text.
 
         The layer is linear, so it is applied to the embeddings before they are averaged.
         """
         words = split_words(texts)
-        codes, subwords = _subwords_of(words.vocabulary, self.subwords)
-        odds = np.diff(self.embeddings @ self.weights)[:, 0]
-        of_words = np.bincount(codes, odds[subwords], len(words.vocabulary))
+        odds = np.einsum("sd,d->s", self.embeddings, np.diff(self.weights)[:, 0])
+        of_buckets = np.append(odds, 0)[_places_of(self.subwords)]
+        of_words = np.zeros(len(words.vocabulary))
+        for codes, buckets in _buckets_of(words.vocabulary):
+            of_words += np.bincount(codes, of_buckets[buckets], len(of_words))
         sums = np.bincount(owners_of(words.per_text), of_words[words.codes], len(texts))
         return _class_one(sums / (words.per_text + _NEUTRAL_WORDS) + np.diff(self.bias))
 
 
-def count_subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram hashes of some texts and their counts, a word counting once per text."""
-    words = split_words(texts)
-    holders = np.bincount(words.bags()[1], minlength=len(words.vocabulary))
-    ngrams = character_ngrams(words.vocabulary, SUBWORD_SIZES, str.isalnum)
-    codes, hashes = map(np.concatenate, zip(*ngrams))
-    hashes, places = np.unique(hashes, return_inverse=True)
-    return hashes, np.bincount(places, holders[codes]).astype(np.int64)
+class _Shares(NamedTuple):
+    """:class:`Bags` as two factors: the words of each text, and the ``holders`` of each subword."""
+
+    word: np.ndarray
+    share: np.ndarray
+    per_text: np.ndarray
+    holders: np.ndarray
+    per_subword: np.ndarray
+    n_words: int
+
+    def of(self, subwords: np.ndarray) -> "_Shares":
+        sizes = self.per_subword[subwords]
+        holders = self.holders[ranges(bounds_of(self.per_subword)[subwords], sizes)]
+        is_holder = np.zeros(self.n_words, bool)
+        is_holder[holders] = True
+        used = np.flatnonzero(is_holder[self.word])
+        per_text = np.diff(np.searchsorted(used, bounds_of(self.per_text)))
+        return _Shares(self.word[used], self.share[used], per_text, holders, sizes, self.n_words)
+
+    def by_text(self, of_subwords: np.ndarray) -> np.ndarray:
+        values = of_subwords.astype(np.float32).repeat(self.per_subword)
+        return _run_sums(self._by_word(self.holders, values)[self.word] * self.share, self.per_text)
+
+    def by_subword(self, of_texts: np.ndarray) -> np.ndarray:
+        values = of_texts.astype(np.float32).repeat(self.per_text) * self.share
+        return _run_sums(self._by_word(self.word, values)[self.holders], self.per_subword)
+
+    def _by_word(self, words: np.ndarray, values: np.ndarray) -> np.ndarray:
+        sums = np.zeros(self.n_words, np.float32)
+        np.add.at(sums, words, values)
+        return sums
 
 
 def bags_of(texts: pa.Array, known: np.ndarray) -> Bags:
@@ -74,59 +127,121 @@ def bags_of(texts: pa.Array, known: np.ndarray) -> Bags:
 
 
 def fit(
-    subwords: np.ndarray,
-    evidence: np.ndarray,
-    bags: Bags,
-    labels: np.ndarray,
-    dimensions: int = 8,
-    epochs: int = 400,
-    sparsity: float = 0.003,
+    examples: Examples, dimensions: int = 8, epochs: int = 400, sparsity: float = 0.003
 ) -> SubwordModel:
     """Train embeddings and softmax together by Adam, on the cross-entropy of all examples.
 
     A penalty on the length of each embedding silences the subwords that are not needed. It is the
-    lighter, the more ``evidence`` there is that a subword tells the classes apart.
+    lighter, the more evidence there is that a subword marks class 1. A vector rests at zero while
+    the penalty outweighs its gradient, so the epochs between two sweeps need only visit the others.
     """
+    labels = examples.labels
+    subwords, shares = _shares_of(examples)
+    evidence = _evidence(examples, shares)
     random = np.random.default_rng(0)
-    scales = (evidence / evidence.max(initial=1e-9))[:, None] * _NEUTRAL_WORDS
-    vectors, weights = np.zeros((len(subwords), dimensions)), random.normal(0, 1, (dimensions, 2))
+    scales = evidence / evidence.max(initial=1e-9) * _NEUTRAL_WORDS
+    weights = random.normal(0, 1, (dimensions, 2))
     bias = np.log(np.bincount(labels, minlength=2) + 1.0)
+    # The vectors, and Adam's two moments of them.
+    table = np.zeros((3, len(subwords), dimensions), np.float32)
     if len(set(labels)) < 2:
-        return SubwordModel(subwords, vectors, weights, bias)
-
-    moments = [(np.zeros_like(each), np.zeros_like(each)) for each in (vectors, weights, bias)]
-    for epoch in range(1, epochs + 1):
-        odds = np.diff(vectors * scales @ weights)[:, 0]
-        means = np.bincount(bags.text, bags.share * odds[bags.subword], len(labels))
-        errors = _class_one(means + np.diff(bias)) - labels
-        blame = np.bincount(bags.subword, bags.share * errors[bags.text], len(subwords))
-        by_class = blame[:, None] * scales * [-1, 1]
-        directions = vectors / (np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-3)
-        gradients = (
-            by_class @ weights.T + sparsity * directions,
-            vectors.T @ by_class + sparsity * weights,
-            errors.sum() * np.array([-1, 1]),
-        )
-        rate = 0.05 * (1 - epoch / epochs)
-        for value, gradient, (mean, square) in zip((vectors, weights, bias), gradients, moments):
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
-            value -= rate * mean / (1 - 0.9**epoch) / np.sqrt(square / (1 - 0.99**epoch) + 1e-12)
-    return SubwordModel(subwords, vectors * scales, weights, bias)
+        return SubwordModel(subwords, table[0], weights, bias)
+
+    layer = [(each, np.zeros_like(each), np.zeros_like(each)) for each in (weights, bias)]
+    prior = bias[1] - bias[0]
+    errors = _class_one(prior) - labels
+    for first in range(1, epochs + 1, _SWEEP_EPOCHS):
+        pulls = np.abs(shares.by_subword(errors)) * scales * np.linalg.norm(np.diff(weights))
+        moving = np.flatnonzero((pulls > sparsity) | (_dots(table[0], table[0]) > 0))
+        own, own_scales, state = shares.of(moving), scales[moving], table.take(moving, axis=1)
+        vectors = state[0]
+        for epoch in range(first, min(first + _SWEEP_EPOCHS, epochs + 1)):
+            contrast = np.diff(weights)[:, 0]
+            odds = np.einsum("sd,d->s", vectors, contrast) * own_scales
+            errors = _class_one(own.by_text(odds) + np.diff(bias)) - labels
+            blame = own.by_subword(errors) * own_scales
+            directions = vectors / (np.sqrt(_dots(vectors, vectors))[:, None] + 1e-3)
+            gradients = (
+                (blame[:, None] * contrast).astype(np.float32) + sparsity * directions,
+                np.einsum("sd,s->d", vectors, blame)[:, None] * [-1, 1] + sparsity * weights,
+                errors.sum() * np.array([-1, 1]),
+            )
+            rate = 0.05 * (1 - epoch / epochs) / (1 - 0.9**epoch)
+            for (value, mean, square), gradient in zip((state, *layer), gradients):
+                mean += 0.1 * (gradient - mean)
+                square += 0.01 * (gradient**2 - square)
+                value -= rate * mean / np.sqrt(square / (1 - 0.99**epoch) + 1e-12)
+            # A text without a known subword is never likelier in class 1 than the examples are.
+            bias[1] = min(bias[1], bias[0] + prior)
+            held = np.abs(blame) * np.linalg.norm(contrast) <= sparsity
+            state[:2, held & (_dots(vectors, directions) <= 0)] = 0
+        table[:, moving] = state
+    return SubwordModel(subwords, table[0] * scales[:, None], weights, bias)
+
+
+def _shares_of(examples: Examples) -> tuple[np.ndarray, _Shares]:
+    """The sorted buckets of all n-grams of the examples, and their shares in the texts."""
+    labels, vocabulary, text, word, count = examples
+    pairs = [np.empty(0, np.int64)]
+    pairs += [buckets << 32 | codes for codes, buckets in _buckets_of(vocabulary)]
+    pairs = np.concatenate(pairs)
+    pairs.sort()
+    bounds = run_bounds(pairs >> 32)
+    subwords = (pairs[bounds[:-1]] >> 32).astype(np.uint64)
+    share = (count / (np.bincount(text, count)[text] + _NEUTRAL_WORDS)).astype(np.float32)
+    holders, per_text = pairs & 0xFFFFFFFF, np.bincount(text, minlength=len(labels))
+    return subwords, _Shares(word, share, per_text, holders, np.diff(bounds), len(vocabulary))
+
+
+def _evidence(examples: Examples, shares: _Shares) -> np.ndarray:
+    """The log ratio of each subword's rates in class 1 and 0, less two standard errors.
+
+    A word counts once per text. The benefit of the doubt keeps all evidence above zero.
+    """
+    labels, vocabulary, text, word, count = examples
+    characters = count * (pc.utf8_length(vocabulary).to_numpy()[word] + 1.0)
+    sizes = 1 + np.bincount(labels[text], characters, 2)
+    found = [shares._replace(share=1.0).by_subword(labels == label) + 0.5 for label in (0, 1)]
+    ratios = np.log(found[1] / sizes[1]) - np.log(found[0] / sizes[0])
+    doubt = np.sqrt(1 / found[0] + 1 / found[1])
+    return np.maximum(ratios - 2 * doubt, 0) + _BENEFIT_OF_DOUBT * doubt
+
+
+def _buckets_of(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each occurrence of an n-gram in a word, in parts: the word's code and the n-gram's bucket."""
+    for step in steps(vocabulary):
+        for codes, hashes in character_ngrams(vocabulary[step], SUBWORD_SIZES, str.isalnum):
+            yield codes + step.start, (hashes >> 64 - _BUCKET_BITS).view(np.int64)
+
+
+def _places_of(known: np.ndarray) -> np.ndarray:
+    """For every bucket, its place among the ``known`` ones, or -1."""
+    if known.max(initial=0) >> _BUCKET_BITS:
+        raise ValueError("This model lists n-gram hashes and not buckets. Train it anew.")
+    places = np.full(1 << _BUCKET_BITS, -1, np.int32)
+    places[known] = np.arange(len(known))
+    return places
 
 
 def _subwords_of(vocabulary: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each occurrence of a known n-gram in a word: the word's code and the n-gram's place."""
-    may_be_known = np.zeros(1 << _FILTER_BITS, bool)
-    may_be_known[known >> 64 - _FILTER_BITS] = True
-    pairs = []
-    for codes, hashes in character_ngrams(vocabulary, SUBWORD_SIZES, str.isalnum):
-        likely = np.flatnonzero(may_be_known[(hashes >> 64 - _FILTER_BITS).view(np.int64)])
-        found, places = locate(hashes[likely], known)
-        pairs.append((codes[likely[found]], places))
+    """Each n-gram of a word that has a ``known`` bucket: the word's code and the bucket's place."""
+    place_of, pairs = _places_of(known), [(np.empty(0, np.int64),) * 2]
+    for codes, buckets in _buckets_of(vocabulary):
+        places = place_of[buckets]
+        pairs.append((codes[places >= 0], places[places >= 0]))
     return tuple(map(np.concatenate, zip(*pairs)))
 
 
+def _run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    sums = np.zeros(len(lengths))
+    sums[lengths > 0] = np.add.reduceat(values, bounds_of(lengths)[:-1][lengths > 0])
+    return sums
+
+
+def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("sd,sd->s", left, right)
+
+
 def _class_one(odds: np.ndarray) -> np.ndarray:
     """The softmax of two logits, from their difference."""
     return 0.5 + 0.5 * np.tanh(odds / 2)

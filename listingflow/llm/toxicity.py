@@ -1,64 +1,52 @@
 """Learn from labelled documents which texts are toxic, and score a corpus.
 
-Spark counts the subwords of the examples and reduces each example to the telling ones. Only these
-small bags are collected, to train the model of ``subword_model``. Scoring shuffles nothing.
+Spark picks the examples and reduces each to its distinct words. Only these are collected, to train
+the model of ``subword_model`` on all their n-grams. Scoring shuffles nothing.
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingflow.llm.arrays import lists_of, owners_of
-from listingflow.llm.subword_model import Bags, SubwordModel, bags_of, count_subwords, fit
-from listingflow.llm.tables import use_small_batches
-from listingflow.llm.words import steps
-from listingflow.operators.keyed import attach, first_per_key
+from listingflow.llm.subword_model import Examples, SubwordModel, fit
+from listingflow.llm.tables import one_per_id, use_small_batches
+from listingflow.llm.words import split_words, steps
 from listingflow.session import ship_with_tasks
-from listingflow.storage.scratch import materialise, temporary_tables
 
 ship_with_tasks(__name__)
 
 THRESHOLD = 0.7
 
-# Counting holds all n-grams of a step at once, so its steps are short.
-_COUNTED_BYTES = 1 << 20
-
 
 def train_toxicity(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_subwords: int = 2048
+    documents: DataFrame, labels: DataFrame, max_examples: int = 10_000
 ) -> SubwordModel:
     """Fit a model to the ``text`` of the documents that ``labels`` marks ``toxic`` 1 or 0.
 
-    The examples are the ``max_examples`` labelled ids with the least hashes. The model keeps the
-    ``max_subwords`` n-grams that are most surely commoner in toxic texts. Both bound what is
-    broadcast and collected.
+    Equal texts are one example, with their least id and greatest label. Of these, the
+    ``max_examples`` whose ids have the least hashes are learnt from, each with all its n-grams.
 
     Labels without an id, or other than 0 and 1, are ignored. A repeated id counts once, with its
     greatest label and text. Without examples of both classes, all texts get one score: the share
     of toxic examples, counting one more of each class.
     """
     use_small_batches(documents.sparkSession)
-    valid = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-    verdicts = valid.groupBy("doc_id").agg(F.max("toxic").cast("bigint").alias("toxic"))
-    chosen = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    labelled = documents.select("doc_id", _valid_text()).join(F.broadcast(chosen), "doc_id")
-
-    with temporary_tables(documents.sparkSession):
-        examples = materialise(first_per_key(labelled, ["doc_id"], [F.desc("text")]))
-        subwords, evidence = _telling_subwords(examples, max_subwords)
-        columns = "doc_id bigint, toxic bigint, subwords array<int>, shares array<float>"
-        bagged = examples.mapInArrow(partial(_bag, subwords=subwords), columns)
-        table = bagged.toArrow().sort_by("doc_id")
-
-    texts = owners_of(pc.list_value_length(table["subwords"]).to_numpy())
-    entries = (pc.list_flatten(table[name]).to_numpy() for name in ("subwords", "shares"))
-    bags = Bags(texts, *entries)
-    return fit(subwords, evidence, bags, table["toxic"].to_numpy())
+    valid = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "toxic")
+    texts = one_per_id(documents.select("doc_id", _valid_text()), "doc_id", "text")
+    # Copies are found by their digests, so that no text is shuffled for it.
+    digests = texts.select("doc_id", F.sha2("text", 256).alias("digest")).join(valid, "doc_id")
+    verdicts = digests.groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"), F.max("toxic").cast("bigint").alias("toxic")
+    )
+    chosen = verdicts.drop("digest").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    columns = "doc_id bigint, toxic bigint, words array<string>, counts array<int>"
+    bagged = texts.join(F.broadcast(chosen), "doc_id").mapInArrow(_bag, columns)
+    return fit(_examples_of(bagged.toArrow().sort_by("doc_id")))
 
 
 def score_toxicity(
@@ -70,7 +58,7 @@ def score_toxicity(
     else. A null or empty text scores like any text without a known subword.
     """
     use_small_batches(documents.sparkSession)
-    scored = documents.withColumn("score", _score(model))
+    scored = documents.withColumn("score", _score(documents.sparkSession, model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -79,64 +67,47 @@ def drop_toxic(
 ) -> DataFrame:
     """The documents that :func:`score_toxicity` scores below ``threshold``, unchanged."""
     use_small_batches(documents.sparkSession)
-    return documents.where(_score(model) < threshold)
+    return documents.where(_score(documents.sparkSession, model) < threshold)
 
 
 def _valid_text() -> Column:
     return F.make_valid_utf8("text").alias("text")
 
 
-def _score(model: SubwordModel) -> Column:
+def _score(spark: SparkSession, model: SubwordModel) -> Column:
+    shared = spark.sparkContext.broadcast(tuple(model.folded()))
+
     def score(texts: pa.Array) -> pa.Array:
-        scores = [model.probabilities(texts[step]) for step in steps(texts)]
+        folded = SubwordModel(*shared.value)
+        scores = [folded.probabilities(texts[step]) for step in steps(texts)]
         return pa.array(np.concatenate([np.empty(0), *scores]))
 
     return F.arrow_udf(score, "double")(_valid_text())
 
 
-def _telling_subwords(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the subwords with the most evidence, and that evidence.
-
-    It is the log ratio of a subword's rates in the two classes, less two standard errors.
-    """
-    counted = examples.mapInArrow(_count, "subword bigint, toxic bigint, clean bigint")
-    counts = counted.groupBy("subword").sum("toxic", "clean").toDF("subword", "toxic", "clean")
-    sizes = examples.selectExpr(
-        "1 + sum(toxic * length(text)) AS all_toxic",
-        "1 + sum((1 - toxic) * length(text)) AS all_clean",
-    )
-    rated = attach(counts.where("toxic > 0"), sizes, []).selectExpr(
-        "subword",
-        "ln((toxic + 0.5D) / all_toxic) - ln((clean + 0.5D) / all_clean)"
-        " - 2 * sqrt(1 / (toxic + 0.5D) + 1 / (clean + 0.5D)) AS evidence",
-    )
-    best = rated.where("evidence > 0").orderBy(F.desc("evidence"), "subword").limit(limit).toArrow()
-    subwords = best["subword"].to_numpy().view(np.uint64)
-    order = np.argsort(subwords)
-    return subwords[order], best["evidence"].to_numpy()[order]
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in batches:
-        for label in (0, 1):
-            texts = rows["text"].filter(pc.equal(rows["toxic"], label))
-            for step in steps(texts, _COUNTED_BYTES):
-                hashes, counts = count_subwords(texts[step])
-                columns = [hashes.view(np.int64), counts * label, counts * (1 - label)]
-                yield pa.record_batch(columns, ["subword", "toxic", "clean"])
-
-
-def _bag(batches: Iterator[pa.RecordBatch], subwords: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _bag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for step in steps(batch["text"]):
             rows = batch[step]
-            bags = bags_of(rows["text"], subwords)
-            sizes = np.bincount(bags.text, minlength=len(rows))
+            words = split_words(rows["text"])
+            text, code, count = words.bags()
+            sizes = np.bincount(text, minlength=len(rows))
             yield pa.record_batch(
                 {
-                    "doc_id": rows["doc_id"].cast(pa.int64()),
+                    "doc_id": rows["doc_id"],
                     "toxic": rows["toxic"],
-                    "subwords": lists_of(bags.subword.astype(np.int32), sizes),
-                    "shares": lists_of(bags.share.astype(np.float32), sizes),
+                    "words": lists_of(words.vocabulary.take(code), sizes),
+                    "counts": lists_of(count.astype(np.int32), sizes),
                 }
             )
+
+
+def _examples_of(bags: pa.Table) -> Examples:
+    """Words are put in sorted order, so that the model does not depend on how rows were batched."""
+    words, counts = (pc.list_flatten(bags[name]) for name in ("words", "counts"))
+    vocabulary = words.unique().sort()
+    text = owners_of(pc.list_value_length(bags["words"]).to_numpy())
+    word = pc.index_in(words, vocabulary).to_numpy().astype(np.int64)
+    order = np.argsort(text << 32 | word)
+    labels = bags["toxic"].to_numpy()
+    return Examples(labels, vocabulary, text, word[order], counts.to_numpy()[order])

@@ -1,5 +1,7 @@
 """The toxicity model generalises to held-out documents and to misspellings."""
 
+import random
+import string
 import zlib
 
 import numpy as np
@@ -40,6 +42,40 @@ def test_held_out_documents_are_judged_well(spark, sample_dir):
     assert np.mean(toxic) > 0.7 and np.mean(clean) < 0.02
 
 
+@pytest.mark.parametrize("ending", ["", " copy{}"], ids=["exact", "near"])
+def test_a_toxic_group_of_copies_crowds_out_no_other_insult(spark, ending):
+    texts = {n: f"{prose(n, 40)} {INSULTS if n % 4 == 0 else ''}" for n in range(300)}
+    copies = {n: prose(1000, 1500) + ending.format(n) for n in range(300, 400)}
+    labels = [(n, int(n % 4 == 0)) for n in range(200)] + [(n, 1) for n in copies]
+    rows = documents(spark, texts | copies)
+    scored = score_toxicity(rows, train_toxicity(rows, table(spark, LABELS, labels)))
+    predicted = dict(scored.select("doc_id", "predicted").collect())
+    assert [n for n in range(200, 300) if predicted[n]] == list(range(200, 300, 4))
+
+
+def test_equal_texts_are_one_example_and_take_one_place_in_the_sample(spark):
+    def train(copies):
+        texts = {n: prose(n, 40) for n in range(7)} | dict.fromkeys(range(7, 7 + copies), INSULTS)
+        labels = table(spark, LABELS, [(n, int(n >= 7)) for n in texts])
+        return train_toxicity(documents(spark, texts), labels, max_examples=8)
+
+    for once, often in zip(train(1), train(100)):
+        np.testing.assert_array_equal(once, often)
+
+
+def test_every_insult_of_a_large_vocabulary_is_learnt(spark):
+    # Each toxic text has one of 300 made-up insults, which have over 9,000 n-grams between them.
+    chance = random.Random(0)
+    insults = ["".join(chance.choices(string.ascii_lowercase, k=10)) for _ in range(300)]
+    toxic = {n: f"{insults[n % 300]} {'!' * (n // 300)}" for n in range(3000)}
+    clean = {-n: f"{'good and very dear ' * 9} friend {n}" for n in range(1, 3001)}
+    labels = [(n, 1) for n in toxic] + [(n, 0) for n in clean]
+    rows = documents(spark, toxic | clean)
+    model = train_toxicity(rows, table(spark, LABELS, labels))
+    neutral, *scores = model.probabilities(pa.array(["", *insults]))
+    assert min(scores) > neutral
+
+
 def test_unseen_misspellings_are_caught_and_odd_texts_are_not(spark, model):
     misspelt = f"{prose(900, 30)} GROBNACKEL, snivvelwort! grobnackles snivelw0rt"
     late = f"{prose(901, 100_000)} {f'{INSULTS} ' * 2000}"
@@ -56,6 +92,7 @@ def test_a_score_is_the_softmax_of_the_averaged_embeddings(model):
     bags = bags_of(texts, model.subwords)
     odds = np.exp(bags.share @ model.embeddings[bags.subword] @ model.weights + model.bias)
     assert model.probabilities(texts) == pytest.approx(odds[1] / odds.sum())
+    assert model.folded().probabilities(texts) == pytest.approx(odds[1] / odds.sum())
 
 
 @pytest.mark.parametrize(("labelled", "expected"), [(0, 1 / 2), (50, 1 / 10)])
