@@ -1,6 +1,6 @@
 """Recognise licences by their sentences (German, Manabe and Inoue, 2010), in Spark SQL alone.
 
-A text is split into sentences. Those that sound legal are normalised and mapped to identifiers.
+A text is split into sentences. Those that are known or sound legal are mapped to identifiers.
 Ordered rules then rewrite the sequence of identifiers, each using up the sentences that it matches.
 So the clauses of a licence must stand in their order, and a mere mention of one grants nothing.
 """
@@ -29,9 +29,12 @@ class Rule(NamedTuple):
     sentences: str
 
 
-# A sentence sounds legal if it has one of these. Every known sentence does.
+# A sentence sounds legal if it has one of these.
 _LEGAL_WORDS = ("licen", "copyright", "reserved", "permission", "warrant", "distribut", "domain")
 _LEGAL_WORDS += ("commons", "cc0", "cc by", "cc-by", "gpl", "advertising")
+# Every other known sentence has one of these. They are everyday words, so a sentence that has only
+# them is legal only if it is a known one. Each is a single word, which no line break can part.
+_CUE_WORDS = ("under", "terms", "software", "gnu")
 
 _SENTENCE_END = "|".join(
     [
@@ -150,14 +153,18 @@ def scan_licences(documents: DataFrame) -> DataFrame:
     return unpack(matched, added)
 
 
-def _sounds_legal(text: Column) -> Column:
-    return reduce(or_, map(text.contains, _LEGAL_WORDS))
+def _has_any(text: Column, words: tuple[str, ...]) -> Column:
+    return reduce(or_, map(text.contains, words))
+
+
+def _may_be_legal(text: Column) -> Column:
+    return _has_any(text, _LEGAL_WORDS + _CUE_WORDS)
 
 
 def _sentence_ids(lowered: Column) -> Column:
-    legal = F.filter(F.split(lowered, _SENTENCE_END), _sounds_legal)
-    ids = F.transform(F.transform(legal, _normalise), _identify)
-    return F.when(_sounds_legal(lowered), ids).otherwise(F.array())
+    candidates = F.filter(F.split(lowered, _SENTENCE_END), _may_be_legal)
+    ids = F.array_compact(F.transform(F.transform(candidates, _normalise), _identify))
+    return F.when(_may_be_legal(lowered), ids).otherwise(F.array())
 
 
 def _normalise(sentence: Column) -> Column:
@@ -168,7 +175,7 @@ def _normalise(sentence: Column) -> Column:
 
 def _identify(sentence: Column) -> Column:
     known = (F.when(sentence.rlike(pattern), name) for name, pattern in SENTENCES.items())
-    return F.coalesce(*known, F.lit(UNKNOWN))
+    return F.coalesce(*known, F.when(_has_any(sentence, _LEGAL_WORDS), UNKNOWN))
 
 
 def _apply_rules(ids: Column) -> Column:

@@ -1,7 +1,9 @@
 """Licences are recognised by their sentences, in order. The holders named are made up."""
 
+import pytest
+
 from listingflow.llm import queries
-from listingflow.llm.licences import scan_licences
+from listingflow.llm.licences import SENTENCES, scan_licences
 from tests.llm.support import documents, plan_of, prose, stored, with_clashes
 
 BSD_HEAD = """/* Copyright (c) 2001 Example Ltd
@@ -46,6 +48,45 @@ STATED = {
     "Released under the MIT License.": "MIT",
     "All rights reserved.": "All-Rights-Reserved",
 }
+SHORTEST = {
+    "Denial": "Not released under",
+    "AgplGrant": "Released under AGPL",
+    "LgplGrant": "Released under LGPL",
+    "Gpl2Grant": "Released under GPL 2",
+    "Gpl3Grant": "Released under GPL 3",
+    "GplGrant": "Released under GPL",
+    "GnuNoWarranty": "In the hope that it will be useful, but without any warranty",
+    "GnuDetails": "See the GNU General Public License for more details",
+    "GnuCopy": "You should have received a copy of the GNU",
+    "MplGrant": "Subject to the terms of the MPL 2",
+    "ApacheGrant": "Available under Apache 2.0",
+    "ApacheCopy": "You may obtain a copy of the License at",
+    "ApacheAsIs": "Distributed under the License is distributed on an AS IS basis",
+    "MitGrant": "Released under MIT",
+    "MitPermission": "Permission is hereby granted, free of charge, to any person obtaining a copy",
+    "MitNotice": "Copyright notice and this permission notice shall be included in all copies",
+    "IscGrant": "Modify it under ISC",
+    "IscPermission": "Permission to use, copy, modify, and distribute this software for any",
+    "Bsd2Grant": "Available under the simplified BSD",
+    "Bsd3Grant": "Published under the BSD 3-Clause",
+    "BsdPermission": "Redistribution and use in source and binary forms, with or without",
+    "BsdSource": "Redistributions of source code must retain the",
+    "BsdBinary": "Redistributions in binary form must reproduce the",
+    "BsdAdvertising": "All advertising materials mentioning features or use of this software",
+    "BsdNoEndorsement": "Be used to endorse or promote products derived from this software",
+    "AsIs": "Software is provided as is",
+    "CcByNcNdGrant": "Released under CC BY-NC-ND",
+    "CcByNcSaGrant": "Released under CC BY-NC-SA",
+    "CcByNcGrant": "Released under CC BY-NC",
+    "CcByNdGrant": "Released under CC BY-ND",
+    "CcBySaGrant": "Released under CC BY-SA",
+    "CcByGrant": "Released under CC BY",
+    "Cc0Grant": "Released under CC0",
+    "Unencumbered": "Free and unencumbered software released into the public domain",
+    "Dedication": "Placed in the public domain",
+    "Reserved": "All rights reserved",
+    "Copyright": "Copyright 2020",
+}
 
 
 def test_the_query_finds_the_licence_lines_without_python_or_shuffle(spark, sample_dir, capsys):
@@ -62,6 +103,21 @@ def test_notices_are_told_apart_by_their_sentences_and_their_order(spark):
     assert {row.text: row.licences for row in scanned} == NOTICES
 
 
+@pytest.mark.parametrize("gap", [" ", "\n * "])
+def test_every_known_sentence_is_found_on_its_own(spark, gap):
+    texts = [f"{SHORTEST[name].replace(' ', gap)}." for name in SENTENCES]
+    scanned = dict(zip(SENTENCES, scan_licences(documents(spark, enumerate(texts))).collect()))
+    assert [row.sentence_ids for row in scanned.values()] == [[name] for name in SENTENCES]
+    granted = [scanned[name].licence for name in ("MitGrant", "ApacheGrant", "Bsd3Grant")]
+    assert granted == ["MIT", "Apache-2.0", "BSD-3-Clause"]
+
+
+def test_everyday_words_alone_make_no_sentence_legal(spark):
+    text = "It was published under a pen name. The software is provided on a disc. A gnu's terms."
+    scanned = scan_licences(documents(spark, {1: text})).first()
+    assert (scanned.sentence_ids, scanned.licence_category) == ([], "none")
+
+
 def test_odd_rows_are_kept_and_the_strictest_licence_is_named(spark):
     both = f"Released under the MIT License.\n{prose(1, 200_000)}\nLicensed under the GPLv3"
     texts = [(1, None), (2, ""), (2, ""), (None, "Ask for a licence."), (3, both)]
