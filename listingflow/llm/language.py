@@ -3,6 +3,9 @@
 Each word is taken to come from one language, with the likelihood of its character n-grams there.
 Expectation-maximisation estimates the share of each language in a document. The languages are then
 admitted in the order of their shares, as long as each raises the likelihood by more than a penalty.
+
+Where blanks do not part the words, as in Chinese, Japanese and Thai, pieces of a word's length take
+their place. So the evidence for a language grows with the amount of its text in any script.
 """
 
 from collections import defaultdict
@@ -15,9 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listingflow.llm.arrays import bounds_of, run_bounds
+from listingflow.llm.arrays import bounds_of, ranges, run_bounds
 from listingflow.llm.tables import use_small_batches
-from listingflow.llm.words import STEP_BYTES, character_ngrams, split_words, steps
+from listingflow.llm.words import STEP_BYTES, Words, character_ngrams, split_words, steps
 from listingflow.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -32,6 +35,10 @@ _NGRAM_SIZES = range(1, 5)
 _SMOOTHING = 0.01
 # No word is less likely in one language than this part of its likelihood in the best.
 _WORD_FLOOR = 1e-4
+# A run between blanks is several words if it is too long for one, or in a script without blanks.
+_LONGEST_WORD = 30
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+_PIECE_LENGTH = 6
 _ITERATIONS = 8
 _RESULT = "lang_pred string, score double, languages map<string,double>"
 
@@ -106,6 +113,21 @@ def identify_languages(
     return documents.withColumns(added)
 
 
+def _split_units(texts: pa.Array) -> Words:
+    """The words of the texts, with each run of several words cut into pieces. Nothing is lost."""
+    words = split_words(texts)
+    runs = words.vocabulary
+    too_long = pc.greater(pc.utf8_length(runs), _LONGEST_WORD)
+    several = pc.or_(too_long, pc.match_substring_regex(runs, _UNSPACED))
+    if not several.true_count:
+        return words
+    cut = pc.replace_substring_regex(runs.filter(several), f".{{{_PIECE_LENGTH}}}", r"\0 ")
+    pieces = split_words(pc.replace_with_mask(runs, several, cut))
+    sizes = pieces.per_text[words.codes]
+    codes = pieces.codes[ranges(bounds_of(pieces.per_text)[words.codes], sizes)]
+    return Words(pieces.vocabulary, codes, np.diff(bounds_of(sizes)[bounds_of(words.per_text)]))
+
+
 def _slots(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for codes, hashes in character_ngrams(vocabulary, _NGRAM_SIZES, str.isalpha):
         yield codes, (hashes >> 64 - _SLOT_BITS).view(np.int64)
@@ -118,7 +140,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for language in rows["lang"].unique():
             texts, total = rows["text"].filter(pc.equal(rows["lang"], language)), totals[language]
             for step in steps(texts):
-                words = split_words(texts[step])
+                words = _split_units(texts[step])
                 occurrences = np.bincount(words.codes).astype(float)
                 for codes, slots in _slots(words.vocabulary):
                     total += np.bincount(slots, occurrences[codes], len(total))
@@ -150,7 +172,7 @@ def _identify(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.Struc
 
 def _weigh_words(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, _Evidence]:
     """The texts that have a letter, and the evidence of their words that have one."""
-    words = split_words(texts)
+    words = _split_units(texts)
     logs = np.zeros((len(model.languages), len(words.vocabulary)))
     has_letter = np.zeros(len(words.vocabulary), bool)
     for codes, slots in _slots(words.vocabulary):

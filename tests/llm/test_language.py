@@ -49,6 +49,21 @@ def test_mixtures_get_their_shares_and_a_stray_word_admits_no_language(spark, mo
         assert row.score == pytest.approx(max(shares.values()), abs=0.01)
 
 
+def test_text_without_blanks_weighs_as_much_as_its_length(spark, model):
+    texts = [
+        f"{speak('ka', 2)} {speak('th', 500).replace(' ', '')}",
+        f"{speak('th', 70).replace(' ', '')} {speak('sh', 30)}",
+        f"{speak('sh', 20)} {speak('ka', 80).replace(' ', '')}",
+        f"{speak('ka', 40)} " + f"{speak('th', 3).replace(' ', '')} " * 20,
+        None,
+    ]
+    found = identify_languages(documents(spark, enumerate(texts)), model).collect()
+    assert [row.lang_pred for row in found] == ["th", "th", "ka", "th", "und"]
+    expected = [{"th": 1}, {"th": 0.7, "sh": 0.3}, {"ka": 0.8, "sh": 0.2}, {"th": 0.6, "ka": 0.4}]
+    for row, shares in zip(found, expected):
+        assert row.languages == pytest.approx(shares, abs=0.01)
+
+
 def test_texts_without_letters_are_undetermined_and_unknown_letters_are_a_tie(spark, model):
     texts = [(1, None), (2, ""), (3, "12 + ½ = _ 🙂"), (3, "12 + ½ = _ 🙂"), (None, "жжж")]
     rows = with_clashes(documents(spark, texts), "score", "lang")
