@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
 from functools import partial, reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -31,6 +32,8 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 _ENTRY = "object_key string, is_folder boolean, size_bytes bigint, modified_at timestamp"
 # A task hands on the files that it has read once they fill so many bytes.
 _BATCH_BYTES = 32 << 20
+# A task hands on a folder's listing in parts of so many entries.
+_BATCH_ENTRIES = 10_000
 
 
 def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -97,17 +100,34 @@ def _list_entries(
     store, root = fs.FileSystem.from_uri(folder)
     types = [pa.string(), pa.bool_(), pa.int64(), pa.timestamp("us", "UTC")]
     for prefix in (key for batch in batches for key in batch["object_key"].to_pylist()):
-        entries = [
-            (prefix + entry.base_name, not entry.is_file, entry.size, entry.mtime)
-            for entry in store.get_file_info(fs.FileSelector(f"{root}/{prefix}"))
-            if entry.type == fs.FileType.Directory
-            or (entry.is_file and fnmatchcase(entry.base_name, pattern))
-        ]
-        if entries:
-            columns = list(map(pa.array, zip(*entries), types))
+        entries = (
+            (prefix + name, is_folder, size, modified_at)
+            for name, is_folder, size, modified_at in _scan(store, f"{root}/{prefix}")
+            if is_folder or fnmatchcase(name, pattern)
+        )
+        for part in batched(entries, _BATCH_ENTRIES):
+            columns = list(map(pa.array, zip(*part), types))
             yield pa.record_batch(columns, ["object_key", "is_folder", "size_bytes", "modified_at"])
 
 
+def _scan(store: fs.FileSystem, path: str) -> Iterator[tuple]:
+    """A folder's files and folders. A disk is streamed; PyArrow lists other stores only whole."""
+    if not isinstance(store, fs.LocalFileSystem):
+        for entry in store.get_file_info(fs.FileSelector(path)):
+            if entry.is_file or entry.type == fs.FileType.Directory:
+                yield entry.base_name, not entry.is_file, entry.size, entry.mtime
+        return
+    with os.scandir(path) as entries:
+        for entry in entries:
+            try:
+                status = entry.stat()
+            except FileNotFoundError:
+                # A dangling link, or a file that was renamed since it was listed.
+                continue
+            if entry.is_file() or entry.is_dir():
+                yield entry.name, entry.is_dir(), status.st_size, status.st_mtime_ns // 1000
+
+
 def _read_bodies(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     store, root = fs.FileSystem.from_uri(folder)
     for files in batches:

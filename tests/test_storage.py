@@ -5,13 +5,14 @@ from datetime import date, datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from listingflow.sources.files import list_objects, read_folder
+from listingflow.sources.files import _list_entries, list_objects, read_folder
 from listingflow.storage.formats import FILE_FORMATS, read_files, write_files
 from listingflow.storage.scratch import materialise, scratch_folder
 from listingflow.storage.table import Table, by_day, by_name
@@ -188,3 +189,12 @@ def test_loose_files_are_read_and_listed_by_relative_key(spark, tmp_path):
         ("empty.csv", 0),
         ("raw/a 100%.csv", 15),
     ]
+
+
+def test_a_large_flat_folder_is_listed_whole_in_bounded_batches(tmp_path):
+    names = {f"{n}.csv" for n in range(10_001)}
+    for name in names:
+        (tmp_path / name).touch()
+    batches = list(_list_entries([pa.record_batch({"object_key": [""]})], str(tmp_path), "*"))
+    assert [len(batch) for batch in batches] == [10_000, 1]
+    assert set(pa.Table.from_batches(batches)["object_key"].to_pylist()) == names
