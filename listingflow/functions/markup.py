@@ -6,7 +6,7 @@ Python, over Arrow batches. What the elements mean is decided by native expressi
 
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -29,6 +29,10 @@ BLOCK_TAGS = ("div", "span", "p")
 _TEXT_AND_SPANS = "text:string,spans:array<struct<leaf:string,start:int,length:int>>"
 _LINKS = "array<struct<link_no:int,href:string,title:string,image_url:string>>"
 
+# As Python objects, pages and what is found in them take many times their size. So a task reads
+# about this many characters at a time, however many pages Spark hands over at once.
+_STEP_LENGTH = 1 << 20
+
 
 def listing_hrefs(html: Column, listing_path: str) -> Column:
     """The targets of a page's listing links, in document order."""
@@ -113,8 +117,22 @@ def _per_page(read: Callable[[str], object], shape: str, html: Column) -> Column
     spark_type = DataType.fromDDL(shape)
     arrow_type = to_arrow_type(spark_type)
 
-    def read_pages(pages: pa.Array) -> pa.Array:
-        found = [None if page is None else read(page) for page in pages.to_pylist()]
-        return pa.array(found, arrow_type)
+    def read_pages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for pages in _steps(batch):
+                yield pa.array([None if page is None else read(page) for page in pages], arrow_type)
 
     return F.arrow_udf(read_pages, spark_type).asNondeterministic()(F.make_valid_utf8(html))
+
+
+def _steps(batch: pa.Array) -> Iterator[list[str | None]]:
+    """Consecutive whole pages of about ``_STEP_LENGTH`` characters."""
+    pages, length = [], 0
+    for page in batch:
+        pages.append(page.as_py())
+        length += len(pages[-1] or "")
+        if length >= _STEP_LENGTH:
+            yield pages
+            pages, length = [], 0
+    if pages:
+        yield pages

@@ -28,9 +28,9 @@ from listingflow.llm.links import (
     with_components,
 )
 from listingflow.llm.shingles import shingle_profiles
-from listingflow.llm.tables import one_per_id, staged, use_small_batches
+from listingflow.llm.tables import one_per_id, staged
 from listingflow.operators.keyed import attach
-from listingflow.session import ship_with_tasks
+from listingflow.session import ship_with_tasks, use_small_batches
 from listingflow.storage.scratch import materialise
 
 ship_with_tasks(__name__)

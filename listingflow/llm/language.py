@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.llm.arrays import bounds_of, ranges, run_bounds
-from listingflow.llm.tables import use_small_batches
 from listingflow.llm.words import STEP_BYTES, Words, character_ngrams, split_words, steps
-from listingflow.session import ship_with_tasks
+from listingflow.session import ship_with_tasks, use_small_batches
 
 ship_with_tasks(__name__)
 

@@ -18,10 +18,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listingflow.llm.tables import use_small_batches
 from listingflow.llm.tokens import ID_TYPE, Encoder
 from listingflow.llm.words import steps
-from listingflow.session import ship_with_tasks
+from listingflow.session import ship_with_tasks, use_small_batches
 
 ship_with_tasks(__name__)
 

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from listingflow.llm.arrays import bounds_of, has_neighbour, opens_run, rows_of
 from listingflow.llm.shards import Shard, shards_of
 from listingflow.llm.suffix_array import MAX_BYTES, SuffixArray
-from listingflow.llm.tables import one_per_id, staged, unpack, use_small_batches
+from listingflow.llm.tables import one_per_id, staged, unpack
 from listingflow.operators.keyed import attach
-from listingflow.session import ship_with_tasks
+from listingflow.session import ship_with_tasks, use_small_batches
 from listingflow.storage.scratch import materialise
 
 ship_with_tasks(__name__)

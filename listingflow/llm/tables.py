@@ -23,7 +23,6 @@ CORPUS_TABLES = {
     "conversations": {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"},
 }
 
-_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -38,14 +37,6 @@ def balanced(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() > cores else scan.hint("rebalance")
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Hand texts to Python 8 MB at a time, unless the session has chosen a size.
-
-    A batch is copied several times on both sides, all outside the executor's heap.
-    """
-    spark.conf.set(_ARROW_BATCH_SETTING, spark.conf.get(_ARROW_BATCH_SETTING, "8m"))
-
-
 def one_per_id(rows: DataFrame, key: str, value: str) -> DataFrame:
     """The ``key`` and ``value`` of the rows that have a key; of several values, the greatest.
 

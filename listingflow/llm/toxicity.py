@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from listingflow.llm.arrays import lists_of, owners_of
 from listingflow.llm.subword_model import Examples, SubwordModel, fit
-from listingflow.llm.tables import one_per_id, use_small_batches
+from listingflow.llm.tables import one_per_id
 from listingflow.llm.words import split_words, steps
-from listingflow.session import ship_with_tasks
+from listingflow.session import ship_with_tasks, use_small_batches
 
 ship_with_tasks(__name__)
 

@@ -17,6 +17,7 @@ from listingflow.operators.keyed import attach, drop_copies, first_per_key, firs
 from listingflow.operators.ordered import number_rows
 from listingflow.operators.skew import split_oversized
 from listingflow.schemas import CARD_LISTING, RUN
+from listingflow.session import use_small_batches
 from listingflow.storage.scratch import materialise
 
 # A page without its closing tag was cut off in transfer.
@@ -77,6 +78,7 @@ BASIC_RULES = CardRules(
 
 def usable_pages(pages: DataFrame) -> DataFrame:
     """The complete pages, ready to be parsed on every core."""
+    use_small_batches(pages.sparkSession)
     return spread(pages).where(F.col("html").contains(PAGE_END))
 
 
@@ -162,6 +164,7 @@ def faulty_pages(
 
     ``recovered`` tells whether the same run also has a sound page for that keyword or listing.
     """
+    use_small_batches(search_pages.sparkSession)
     html = F.col("html")
     linkless = F.when(F.size(markup.listing_hrefs(html, site.listing_path)) == 0, "no_listings")
     searches = spread(search_pages).select(

@@ -1,5 +1,8 @@
 """Reading made-up, partly broken markup, checked against Python's own parser."""
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 
 from listingflow.functions import markup
 from listingflow.functions.html_page import Page, attribute, opening_tags
-from listingflow.operators.harvest import page_cards
+from listingflow.operators.harvest import page_cards, usable_pages
 from tests.brute_force import tree
 
 many_examples = settings(max_examples=500, deadline=None, derandomize=True, database=None)
@@ -74,3 +77,43 @@ def test_unclosed_spans_give_output_in_proportion_to_the_page(spark):
     sizes = pages.select([F.length(F.to_json(each)) for each in readings]).first()
     assert max(sizes) < 4 * len(html)
     assert page_cards(pages).first().location == "abcdef" * 17_000 + "Bangkok"
+
+
+def long_pages(spark, count, tasks=1):
+    """Pages of 100 kB whose one card has their id as its title. Every seventh is null."""
+    card = "'<a href=/marketplace/item/1><span>', id, '</span></a>'"
+    html = f"if(id % 7 = 0, NULL, concat({card}, repeat('text ', 20000), '</html>')) AS html"
+    return spark.range(0, count, 1, tasks).selectExpr("id", html)
+
+
+def test_a_task_holds_few_pages_at_a_time_however_large_its_batch(spark):
+    def trace(html):
+        if not tracemalloc.is_tracing():
+            # PyArrow imports pandas for its first array, which is not to be counted.
+            pa.array([html])
+            tracemalloc.start()
+        held = tracemalloc.get_traced_memory()[0]
+        if "<span>299<" in html:
+            tracemalloc.stop()
+        return html.upper(), held
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "64m")
+    found = markup._per_page(trace, "struct<text:string,held:bigint>", F.col("html"))
+    read = long_pages(session, 300).select(found.alias("found"))
+    assert read.agg(F.max("found.held")).first()[0] < 4 << 20
+
+
+def test_pages_reach_python_in_small_batches(spark):
+    def batch_bytes(pages: pa.Array) -> pa.Array:
+        return pa.array([pages.nbytes] * len(pages))
+
+    tasks = 2 * spark.sparkContext.defaultParallelism + 1
+    pages = usable_pages(long_pages(spark.newSession(), 300 * tasks, tasks).where("id < 300"))
+    sizes = pages.select(F.arrow_udf(batch_bytes, "bigint")("html")).collect()
+    assert max(size for size, in sizes) < 9 << 20
+
+
+def test_cards_stay_with_their_pages_across_steps_and_batches(spark):
+    cards = page_cards(long_pages(spark, 200)).select("id", "title").collect()
+    assert sorted(cards) == [(n, str(n)) for n in range(200) if n % 7]
