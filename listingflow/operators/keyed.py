@@ -37,15 +37,20 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def first_within(
-    rows: DataFrame, group: Sequence[str], keys: Sequence[str], order: Sequence[str]
+    rows: DataFrame,
+    group: Sequence[str],
+    keys: Sequence[str],
+    order: Sequence[str],
+    tasks: int | None = None,
 ) -> DataFrame:
     """The lowest row of each key within its group, for groups that were measured to be small.
 
     The rows are shuffled by ``group`` alone, so later windows, aggregates and joins on the group
-    need no further shuffle or sort.
+    need no further shuffle or sort. Without ``tasks``, Spark chooses how many share them.
     """
     window = Window.partitionBy(*group, *keys).orderBy(*order)
-    ranked = rows.repartition(*group).withColumn("_place", F.row_number().over(window))
+    dealt = rows.repartition(tasks, *group) if tasks else rows.repartition(*group)
+    ranked = dealt.withColumn("_place", F.row_number().over(window))
     return ranked.where("_place = 1").drop("_place")
 
 

@@ -4,6 +4,9 @@ A plain window hands each group to one task, which fails when a promoted listing
 holds a third of the data. Here the groups are measured first. Ordinary groups use a plain window.
 Oversized groups are range-partitioned into slices; each slice is scanned on its own, and a window
 over one summary row per slice supplies what the slices before it contributed.
+
+A task holds its rows once for each sort in a chain of scans. So the number of tasks follows the
+number of rows, and the memory of one task does not.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingflow.operators.keyed import attach, first_per_key, first_within
-from listingflow.operators.skew import split_oversized
+from listingflow.operators.skew import measure_groups, tasks_for
 from listingflow.storage.scratch import materialise
 
 # Groups are sorted by their hash first, which is far cheaper to compare than an address.
@@ -25,6 +28,8 @@ _SLICE = "_slice"
 _SINGLE_GROUP = "_group"
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
+# Slices reach their tasks by hash, which is even only if each task gets several.
+_SLICES_PER_TASK = 4
 
 
 class Running(NamedTuple):
@@ -68,6 +73,7 @@ class OrderedGroups:
     order: tuple[str, ...]
     whole: DataFrame
     sliced: DataFrame | None
+    slice_tasks: int | None = None
 
     @classmethod
     def of(
@@ -84,13 +90,17 @@ class OrderedGroups:
         the lowest by these columns stays. For ordinary groups that costs no further shuffle.
         ``measured`` is as in :func:`listingflow.operators.skew.split_oversized`.
         """
-        whole, sliced = split_oversized(rows.withColumn(_HASH, F.xxhash64(*keys)), keys, measured)
+        sizes = measure_groups(rows if measured is None else measured, keys)
+        whole, sliced = sizes.split(rows.withColumn(_HASH, F.xxhash64(*keys)))
+        tasks = tasks_for(rows.sparkSession, sizes.ordinary_rows)
+        slice_tasks = tasks_for(rows.sparkSession, sizes.oversized_rows)
         keys = (_HASH, *keys)
-        if ties:
-            whole = first_within(whole, keys, order, ties)
+        whole = first_within(whole, keys, order, ties, tasks) if ties else _deal(whole, keys, tasks)
         if ties and sliced is not None:
+            # A group may lie in a single file, and rows are sorted where they are first compared.
+            sliced = _deal(sliced, [_HASH, *order, *ties], slice_tasks)
             sliced = first_per_key(sliced, [*keys, *order], ties)
-        return cls(keys, tuple(order), whole, sliced)
+        return cls(keys, tuple(order), whole, sliced, slice_tasks)
 
     @classmethod
     def of_result(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
@@ -153,14 +163,17 @@ class OrderedGroups:
             for name, running in columns.items()
         }
         sliced = attach(local, materialise(carried), slice_keys).withColumns(complete)
-        return replace(self, whole=whole, sliced=sliced.drop(*carries))
+        sliced = _deal(sliced.drop(*carries), slice_keys, self.slice_tasks)
+        return replace(self, whole=whole, sliced=sliced)
 
     def _slices(self) -> DataFrame:
         """The oversized groups, cut when first needed. Writing them down fixes the cuts."""
         if _SLICE in self.sliced.columns:
             return self.sliced
-        ranges = self.sliced.repartitionByRange(*self.keys, *self.order)
-        return materialise(ranges.withColumn(_SLICE, F.spark_partition_id()))
+        count = [self.slice_tasks * _SLICES_PER_TASK] if self.slice_tasks else []
+        ranges = self.sliced.repartitionByRange(*count, *self.keys, *self.order)
+        slices = materialise(ranges.withColumn(_SLICE, F.spark_partition_id()))
+        return _deal(slices, [*self.keys, _SLICE], self.slice_tasks)
 
     def _summary(self, running: Running, final_by: Callable) -> Column:
         """What a whole slice contributes, as an aggregate that takes its rows in any order."""
@@ -187,6 +200,10 @@ def place_in_task() -> Column:
     return F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
 
 
+def _deal(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
 def _windowed(
     columns: dict[str, Running], keys: Sequence[str], order: Sequence[str], direction: Callable
 ) -> dict[str, Column]:

@@ -1,14 +1,18 @@
 """Tell the groups that one task can handle from those that it cannot."""
 
 from collections.abc import Sequence
+from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Session setting: about how many rows a group may have and still go to a single task.
 GROUP_LIMIT_SETTING = "spark.listingflow.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 200_000
+# Session setting: about how many rows, of any number of groups, one task sorts and scans.
+TASK_ROWS_SETTING = "spark.listingflow.maxTaskRows"
+DEFAULT_TASK_ROWS = 200_000
 
 # A group within the limit still holds up its stage if it exceeds one core's share of all rows.
 # Splitting it takes a few jobs, which pays off from this part of the limit on.
@@ -26,6 +30,20 @@ class Split(NamedTuple):
     oversized: DataFrame | None
 
 
+class GroupSizes(NamedTuple):
+    """The test for the rows of oversized groups, if any, and about how many rows each kind has."""
+
+    is_oversized: Column | None
+    ordinary_rows: float
+    oversized_rows: float
+
+    def split(self, rows: DataFrame) -> Split:
+        """Divide rows by the size of their group."""
+        if self.is_oversized is None:
+            return Split(rows, None)
+        return Split(rows.where(~self.is_oversized), rows.where(self.is_oversized))
+
+
 def split_oversized(
     rows: DataFrame, keys: Sequence[str], measured: DataFrame | None = None, fan_out: int = 1
 ) -> Split:
@@ -38,15 +56,24 @@ def split_oversized(
     are then counted without running the join. ``fan_out`` is about how many rows each row will
     turn into, as a page does into cards.
     """
-    measured = rows if measured is None else measured
-    is_oversized = _oversized_test(measured, [k for k in keys if k in measured.columns], fan_out)
-    if is_oversized is None:
-        return Split(rows, None)
-    return Split(rows.where(~is_oversized), rows.where(is_oversized))
+    return measure_groups(rows if measured is None else measured, keys, fan_out).split(rows)
+
+
+def tasks_for(spark: SparkSession, row_count: float) -> int | None:
+    """Among how many tasks to share so many rows; None if they are few enough to leave to Spark.
+
+    Spark sizes tasks by compressed bytes, which says little about rows that repeat each other.
+    """
+    tasks = ceil(row_count / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    return max(tasks, spark.sparkContext.defaultParallelism) if tasks > 1 else None
 
 
-def _oversized_test(rows: DataFrame, keys: Sequence[str], fan_out: int) -> Column | None:
-    """Groups are known by their hash. A small group that shares one is merely split as well."""
+def measure_groups(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> GroupSizes:
+    """The estimate behind :func:`split_oversized`, over those of ``keys`` that the rows have.
+
+    Groups are known by their hash. A small group that shares one is merely split as well.
+    """
+    keys = [key for key in keys if key in rows.columns]
     spark = rows.sparkSession
     limit = int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT))) / fan_out
     fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
@@ -55,12 +82,15 @@ def _oversized_test(rows: DataFrame, keys: Sequence[str], fan_out: int) -> Colum
     sizes = sample.rollup("group").agg((F.count("*") / fraction).alias("size"))
     largest = sizes.orderBy(F.desc("size"), "group").take(_LISTED_GROUPS + 2)
     if not largest:
-        return None
+        return GroupSizes(None, 0, 0)
 
     everything, *groups = largest
     core_share = everything.size / spark.sparkContext.defaultParallelism
     threshold = min(limit, max(core_share, limit * _WORTH_SPLITTING))
-    crowded = [row.group for row in groups if row.size > threshold]
+    crowded = {row.group: row.size for row in groups if row.size > threshold}
     if not crowded:
-        return None
-    return F.lit(True) if len(crowded) == len(groups) else group.isin(crowded)
+        return GroupSizes(None, everything.size, 0)
+    if len(crowded) == len(groups):
+        return GroupSizes(F.lit(True), 0, everything.size)
+    oversized_rows = sum(crowded.values())
+    return GroupSizes(group.isin(*crowded), everything.size - oversized_rows, oversized_rows)

@@ -105,6 +105,19 @@ def test_a_group_with_most_of_the_rows_is_scanned_by_many_tasks(spark):
     assert max(count for _, count in tasks) < 300_000
 
 
+@pytest.mark.parametrize("ties", [[], ["copy"]], ids=["unique", "tied"])
+@pytest.mark.parametrize("key", ["id % 2000", "0"], ids=["ordinary", "oversized"])
+def test_more_rows_are_scanned_by_more_tasks_and_not_by_larger_ones(spark, key, ties):
+    rows = spark.range(40_000).selectExpr(f"{key} AS key", "id", "0 AS copy")
+    limits = {"spark.listingflow.maxTaskRows": "1000", "spark.listingflow.maxGroupRows": "1000"}
+    with session_settings(spark, limits):
+        groups = OrderedGroups.of(rows, ["key"], ["id"], ties)
+        scanned = groups.before(previous=nearest(F.col("id")))
+        tasks = scanned.rows.groupBy(F.spark_partition_id()).agg(F.count("previous")).collect()
+    assert sum(count for _, count in tasks) == 40_000 - rows.select("key").distinct().count()
+    assert max(count for _, count in tasks) < 4000
+
+
 def test_a_hot_join_key_is_split_even_before_an_aggregate_on_it(spark, plan_of):
     rows = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 10 > 0, 0, id) AS key", "id")
     labels = spark.range(90_000).selectExpr("id AS key", "string(id) AS label")
