@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from listingflow.llm.arrays import bounds_of, owners_of, ranges, run_bounds
+from listingflow.llm.arrays import bounds_of, owners_of, ranges, run_bounds, slices
 from listingflow.llm.words import character_ngrams, split_words, steps
 from listingflow.session import ship_with_tasks
 
@@ -29,6 +29,8 @@ _BUCKET_BITS = 21
 _BENEFIT_OF_DOUBT = 0.02
 # Every so many epochs, the vectors that rest at zero are all tested for whether they should move.
 _SWEEP_EPOCHS = 20
+# Training visits so many entries of a sparse matrix at a time, and never copies a whole one.
+_STEP_ENTRIES = 1 << 17
 
 
 class Bags(NamedTuple):
@@ -85,33 +87,29 @@ class _Shares(NamedTuple):
     """:class:`Bags` as two factors: the words of each text, and the ``holders`` of each subword."""
 
     word: np.ndarray
-    share: np.ndarray
+    share: np.ndarray | None
     per_text: np.ndarray
     holders: np.ndarray
     per_subword: np.ndarray
     n_words: int
 
     def of(self, subwords: np.ndarray) -> "_Shares":
-        sizes = self.per_subword[subwords]
-        holders = self.holders[ranges(bounds_of(self.per_subword)[subwords], sizes)]
-        is_holder = np.zeros(self.n_words, bool)
-        is_holder[holders] = True
-        used = np.flatnonzero(is_holder[self.word])
-        per_text = np.diff(np.searchsorted(used, bounds_of(self.per_text)))
+        sizes, starts = self.per_subword[subwords], bounds_of(self.per_subword)[subwords]
+        holders, is_holder = np.empty(sizes.sum(), np.int32), np.zeros(self.n_words, bool)
+        for runs, entries in _run_steps(sizes):
+            holders[entries] = self.holders[ranges(starts[runs], sizes[runs])]
+            is_holder[holders[entries]] = True
+        used = is_holder[self.word]
+        per_text = _gather(is_holder, self.word, self.per_text).astype(np.int64)
         return _Shares(self.word[used], self.share[used], per_text, holders, sizes, self.n_words)
 
     def by_text(self, of_subwords: np.ndarray) -> np.ndarray:
-        values = of_subwords.astype(np.float32).repeat(self.per_subword)
-        return _run_sums(self._by_word(self.holders, values)[self.word] * self.share, self.per_text)
+        of_words = _scatter(of_subwords, self.holders, self.per_subword, self.n_words)
+        return _gather(of_words, self.word, self.per_text, self.share)
 
     def by_subword(self, of_texts: np.ndarray) -> np.ndarray:
-        values = of_texts.astype(np.float32).repeat(self.per_text) * self.share
-        return _run_sums(self._by_word(self.word, values)[self.holders], self.per_subword)
-
-    def _by_word(self, words: np.ndarray, values: np.ndarray) -> np.ndarray:
-        sums = np.zeros(self.n_words, np.float32)
-        np.add.at(sums, words, values)
-        return sums
+        of_words = _scatter(of_texts, self.word, self.per_text, self.n_words, self.share)
+        return _gather(of_words, self.holders, self.per_subword)
 
 
 def bags_of(texts: pa.Array, known: np.ndarray) -> Bags:
@@ -142,18 +140,23 @@ def fit(
     scales = evidence / evidence.max(initial=1e-9) * _NEUTRAL_WORDS
     weights = random.normal(0, 1, (dimensions, 2))
     bias = np.log(np.bincount(labels, minlength=2) + 1.0)
-    # The vectors, and Adam's two moments of them.
-    table = np.zeros((3, len(subwords), dimensions), np.float32)
+    shape = len(subwords), dimensions
     if len(set(labels)) < 2:
-        return SubwordModel(subwords, table[0], weights, bias)
+        return SubwordModel(subwords, np.zeros(shape, np.float32), weights, bias)
 
+    # The vectors that have ever moved, and Adam's two moments of them. All others are zero.
+    moved, table = np.empty(0, np.int64), np.zeros((3, 0, dimensions), np.float32)
     layer = [(each, np.zeros_like(each), np.zeros_like(each)) for each in (weights, bias)]
     prior = bias[1] - bias[0]
     errors = _class_one(prior) - labels
     for first in range(1, epochs + 1, _SWEEP_EPOCHS):
         pulls = np.abs(shares.by_subword(errors)) * scales * np.linalg.norm(np.diff(weights))
-        moving = np.flatnonzero((pulls > sparsity) | (_dots(table[0], table[0]) > 0))
-        own, own_scales, state = shares.of(moving), scales[moving], table.take(moving, axis=1)
+        moving = np.union1d(np.flatnonzero(pulls > sparsity), moved[_dots(table[0], table[0]) > 0])
+        woken = np.setdiff1d(moving, moved)
+        table = np.insert(table, np.searchsorted(moved, woken), 0, axis=1)
+        moved = np.union1d(moved, woken)
+        places = np.searchsorted(moved, moving)
+        own, own_scales, state = shares.of(moving), scales[moving], table.take(places, axis=1)
         vectors = state[0]
         for epoch in range(first, min(first + _SWEEP_EPOCHS, epochs + 1)):
             contrast = np.diff(weights)[:, 0]
@@ -175,22 +178,45 @@ def fit(
             bias[1] = min(bias[1], bias[0] + prior)
             held = np.abs(blame) * np.linalg.norm(contrast) <= sparsity
             state[:2, held & (_dots(vectors, directions) <= 0)] = 0
-        table[:, moving] = state
-    return SubwordModel(subwords, table[0] * scales[:, None], weights, bias)
+        table[:, places] = state
+        del own
+    del shares
+    embeddings = np.zeros(shape)
+    embeddings[moved] = table[0] * scales[moved, None]
+    return SubwordModel(subwords, embeddings, weights, bias)
 
 
 def _shares_of(examples: Examples) -> tuple[np.ndarray, _Shares]:
     """The sorted buckets of all n-grams of the examples, and their shares in the texts."""
     labels, vocabulary, text, word, count = examples
-    pairs = [np.empty(0, np.int64)]
-    pairs += [buckets << 32 | codes for codes, buckets in _buckets_of(vocabulary)]
-    pairs = np.concatenate(pairs)
-    pairs.sort()
-    bounds = run_bounds(pairs >> 32)
-    subwords = (pairs[bounds[:-1]] >> 32).astype(np.uint64)
-    share = (count / (np.bincount(text, count)[text] + _NEUTRAL_WORDS)).astype(np.float32)
-    holders, per_text = pairs & 0xFFFFFFFF, np.bincount(text, minlength=len(labels))
-    return subwords, _Shares(word, share, per_text, holders, np.diff(bounds), len(vocabulary))
+    per_text = np.bincount(text, minlength=len(labels))
+    lengths, share = _run_sums(count, per_text) + _NEUTRAL_WORDS, np.empty(len(word), np.float32)
+    for _, entries in _run_steps(per_text):
+        share[entries] = count[entries] / lengths[text[entries]]
+    subwords, holders, per_subword = _holders_of(vocabulary)
+    return subwords, _Shares(word, share, per_text, holders, per_subword, len(vocabulary))
+
+
+def _holders_of(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted buckets in use, the word of each n-gram in them, and how many each bucket has.
+
+    The n-grams are counted first, so that a second pass can put each straight into its place.
+    """
+    sizes = np.zeros(1 << _BUCKET_BITS, np.int64)
+    for _, buckets in _buckets_of(vocabulary):
+        np.add.at(sizes, buckets, 1)
+    subwords = np.flatnonzero(sizes)
+    free, sizes = bounds_of(sizes), sizes[subwords]
+    holders = np.empty(free[-1], np.int32)
+    for step in steps(vocabulary):
+        found = _buckets_of(vocabulary[step])
+        pairs = np.concatenate([buckets << 32 | codes for codes, buckets in found])
+        pairs.sort()
+        bounds = run_bounds(pairs >> 32)
+        buckets, counts = pairs[bounds[:-1]] >> 32, np.diff(bounds)
+        holders[ranges(free[buckets], counts)] = (pairs & 0xFFFFFFFF) + step.start
+        free[buckets] += counts
+    return subwords.astype(np.uint64), holders, sizes
 
 
 def _evidence(examples: Examples, shares: _Shares) -> np.ndarray:
@@ -198,10 +224,10 @@ def _evidence(examples: Examples, shares: _Shares) -> np.ndarray:
 
     A word counts once per text. The benefit of the doubt keeps all evidence above zero.
     """
-    labels, vocabulary, text, word, count = examples
-    characters = count * (pc.utf8_length(vocabulary).to_numpy()[word] + 1.0)
-    sizes = 1 + np.bincount(labels[text], characters, 2)
-    found = [shares._replace(share=1.0).by_subword(labels == label) + 0.5 for label in (0, 1)]
+    labels, vocabulary, _, word, count = examples
+    characters = _gather(pc.utf8_length(vocabulary).to_numpy() + 1.0, word, shares.per_text, count)
+    sizes = 1 + np.bincount(labels, characters, 2)
+    found = [shares._replace(share=None).by_subword(labels == label) + 0.5 for label in (0, 1)]
     ratios = np.log(found[1] / sizes[1]) - np.log(found[0] / sizes[0])
     doubt = np.sqrt(1 / found[0] + 1 / found[1])
     return np.maximum(ratios - 2 * doubt, 0) + _BENEFIT_OF_DOUBT * doubt
@@ -232,6 +258,40 @@ def _subwords_of(vocabulary: pa.Array, known: np.ndarray) -> tuple[np.ndarray, n
     return tuple(map(np.concatenate, zip(*pairs)))
 
 
+def _run_steps(lengths: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """Consecutive whole runs of about ``_STEP_ENTRIES`` entries, and the places of these."""
+    bounds = bounds_of(lengths)
+    for runs in slices(lengths, _STEP_ENTRIES):
+        yield runs, slice(bounds[runs.start], bounds[runs.stop])
+
+
+def _scatter(
+    of_runs: np.ndarray,
+    words: np.ndarray,
+    lengths: np.ndarray,
+    n_words: int,
+    shares: np.ndarray | None = None,
+) -> np.ndarray:
+    """For each word, the sum of the values of the runs that list it, weighted by any ``shares``."""
+    sums = np.zeros(n_words, np.float32)
+    for runs, entries in _run_steps(lengths):
+        values = of_runs[runs].astype(np.float32).repeat(lengths[runs])
+        np.add.at(sums, words[entries], values if shares is None else values * shares[entries])
+    return sums
+
+
+def _gather(
+    of_words: np.ndarray, words: np.ndarray, lengths: np.ndarray, shares: np.ndarray | None = None
+) -> np.ndarray:
+    """For each run of ``words``, the sum of their values, weighted by any ``shares``."""
+    sums = np.zeros(len(lengths))
+    for runs, entries in _run_steps(lengths):
+        values = of_words.take(words[entries])
+        weighted = values if shares is None else values * shares[entries]
+        sums[runs] = _run_sums(weighted, lengths[runs])
+    return sums
+
+
 def _run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(lengths))
     sums[lengths > 0] = np.add.reduceat(values, bounds_of(lengths)[:-1][lengths > 0])

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.llm.arrays import lists_of, owners_of
+from listingflow.llm.arrays import lists_of, release_memory
 from listingflow.llm.subword_model import Examples, SubwordModel, fit
 from listingflow.llm.tables import one_per_id
 from listingflow.llm.words import split_words, steps
@@ -46,7 +46,7 @@ def train_toxicity(
     chosen = verdicts.drop("digest").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     columns = "doc_id bigint, toxic bigint, words array<string>, counts array<int>"
     bagged = texts.join(F.broadcast(chosen), "doc_id").mapInArrow(_bag, columns)
-    return fit(_examples_of(bagged.toArrow().sort_by("doc_id")))
+    return fit(_examples_of(bagged.toArrow()))
 
 
 def score_toxicity(
@@ -103,11 +103,13 @@ def _bag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _examples_of(bags: pa.Table) -> Examples:
-    """Words are put in sorted order, so that the model does not depend on how rows were batched."""
+    """Texts and words are sorted, so that the model does not depend on how rows were batched."""
     words, counts = (pc.list_flatten(bags[name]) for name in ("words", "counts"))
     vocabulary = words.unique().sort()
-    text = owners_of(pc.list_value_length(bags["words"]).to_numpy())
-    word = pc.index_in(words, vocabulary).to_numpy().astype(np.int64)
-    order = np.argsort(text << 32 | word)
-    labels = bags["toxic"].to_numpy()
+    word = pc.index_in(words, vocabulary).to_numpy()
+    release_memory()
+    by_id, sizes = np.argsort(bags["doc_id"]), pc.list_value_length(bags["words"]).to_numpy()
+    order = np.argsort(np.repeat(np.argsort(by_id) << 32, sizes) | word)
+    text = np.arange(len(bags), dtype=np.int32).repeat(sizes[by_id])
+    labels = bags["toxic"].to_numpy()[by_id]
     return Examples(labels, vocabulary, text, word[order], counts.to_numpy()[order])

@@ -2,6 +2,7 @@
 
 import random
 import string
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from listingflow.llm import queries
-from listingflow.llm.subword_model import bags_of
+from listingflow.llm.subword_model import Examples, bags_of, fit
 from listingflow.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tests.llm.support import documents, prose, stored, table, with_clashes
 
@@ -76,6 +77,22 @@ def test_every_insult_of_a_large_vocabulary_is_learnt(spark):
     assert min(scores) > neutral
 
 
+def test_training_on_a_large_vocabulary_takes_few_bytes_for_each_ngram():
+    # 300,000 made-up words with 50 n-grams each. Four letters make few vectors, which barely count.
+    letters = np.random.default_rng(0).integers(ord("a"), ord("e"), (300_000, 12), np.uint8)
+    vocabulary = pa.array(letters.view("S12").ravel().tolist(), pa.string())
+    word = np.arange(len(vocabulary), dtype=np.int32)
+    examples = Examples(np.arange(1000) % 2, vocabulary, word // 300, word, np.ones_like(word))
+    tracemalloc.start()
+    try:
+        trained = fit(examples, epochs=2)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert trained.embeddings.any()
+    assert peak < 12 * 50 * len(vocabulary)
+
+
 def test_unseen_misspellings_are_caught_and_odd_texts_are_not(spark, model):
     misspelt = f"{prose(900, 30)} GROBNACKEL, snivvelwort! grobnackles snivelw0rt"
     late = f"{prose(901, 100_000)} {f'{INSULTS} ' * 2000}"
