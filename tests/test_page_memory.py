@@ -3,7 +3,7 @@
 import pytest
 
 from listingflow.functions import markup
-from listingflow.plans import jobs
+from listingflow.plans import harvest, jobs
 from tests.rows import result_html, run, search_page, url
 from tests.support import write_tables
 
@@ -14,6 +14,7 @@ MOST_PAGES_HELD = 15
 # Each query, and the test for those of its rows that show that a run's pages were read.
 QUERIES = [
     (jobs.listing_etl_job, "price_numeric = 9000"),
+    (harvest.harvest_cards, "title = 'iPhone 13'"),
 ]
 
 
