@@ -15,6 +15,7 @@ MOST_PAGES_HELD = 15
 QUERIES = [
     (jobs.listing_etl_job, "price_numeric = 9000"),
     (harvest.harvest_cards, "title = 'iPhone 13'"),
+    (jobs.multi_site_job, "site_host = 'mirror.example'"),
 ]
 
 
