@@ -16,6 +16,7 @@ QUERIES = [
     (jobs.listing_etl_job, "price_numeric = 9000"),
     (harvest.harvest_cards, "title = 'iPhone 13'"),
     (jobs.multi_site_job, "site_host = 'mirror.example'"),
+    (harvest.keyword_stats, "items_found = 1 AND items_kept = 1"),
 ]
 
 
