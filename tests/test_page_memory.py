@@ -17,6 +17,7 @@ QUERIES = [
     (harvest.harvest_cards, "title = 'iPhone 13'"),
     (jobs.multi_site_job, "site_host = 'mirror.example'"),
     (harvest.keyword_stats, "items_found = 1 AND items_kept = 1"),
+    (harvest.enrich_with_details, "condition = 'Used - Good'"),
 ]
 
 
