@@ -18,6 +18,7 @@ QUERIES = [
     (jobs.multi_site_job, "site_host = 'mirror.example'"),
     (harvest.keyword_stats, "items_found = 1 AND items_kept = 1"),
     (harvest.enrich_with_details, "condition = 'Used - Good'"),
+    (jobs.crawl_backlog_job, "status = 'fetched'"),
 ]
 
 
