@@ -19,6 +19,7 @@ QUERIES = [
     (harvest.keyword_stats, "items_found = 1 AND items_kept = 1"),
     (harvest.enrich_with_details, "condition = 'Used - Good'"),
     (jobs.crawl_backlog_job, "status = 'fetched'"),
+    (harvest.harvest_listings, "item_no = 1"),
 ]
 
 
