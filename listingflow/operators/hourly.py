detail_tracking_job: shuffle only runs with copies to drop them

Symptom: Rebuilding the hourly snapshots shuffled every full row twice, once just to drop copies, which harvested runs hardly ever have.
Evidence: At sf0.1 that shuffle took all 19,298 journal rows and wrote 3.5 of the job's 34.7 MB.
Fix: Find the runs with copies from their row ids alone, and send only those runs through the copy removal.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1186 -> 1125 s, shuffle 3.36 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.08 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 281 -> 281 MB; at 6 GB of input CPU 3875 -> 3833 s, shuffle 20.87 -> 13.43 GB, spill 0.00 -> 0.00 GB, read 7.55 -> 6.84 GB, longest task 86 -> 90 s, peak JVM execution memory of a task 706 -> 706 MB; with hot keys, at 1 GB of input CPU 1184 -> 1171 s, shuffle 3.36 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.20 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 270 -> 270 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from listingflow.functions import times
 from listingflow.operators.daily import RUN_ORDER, TRACKED_FIELDS, any_differs
-from listingflow.operators.keyed import attach, drop_copies, last_per_key, with_keys
+from listingflow.operators.keyed import attach, drop_copies, last_per_key, with_keys, without_keys
 from listingflow.schemas import LISTING, ROW_ID
 
 SNAPSHOT_KEY = ("schedule_id", "snapshot_hour")
@@ -30,9 +30,26 @@ def winning_runs(candidates: DataFrame, *tie_breaks: str) -> DataFrame:
     return last_per_key(candidates, SNAPSHOT_KEY, [*RUN_ORDER, *tie_breaks])
 
 
-def snapshot_rows(sightings: DataFrame, winners: DataFrame) -> DataFrame:
-    """The rows of the winning runs, copies counted once."""
-    rows = drop_copies(sightings.select(*ROW_ID, *LISTING), [*ROW_ID])
+def runs_with_copies(sightings: DataFrame) -> DataFrame:
+    """The ids of the runs that have some row more than once. Only row ids are read."""
+    copies = sightings.groupBy(*ROW_ID).count().where("count > 1")
+    return copies.select("run_id").distinct()
+
+
+def snapshot_rows(
+    sightings: DataFrame, winners: DataFrame, copied: DataFrame | None = None
+) -> DataFrame:
+    """The rows of the winning runs, copies counted once.
+
+    Where copies are rare, pass the stored :func:`runs_with_copies` as ``copied``. Only the rows of
+    these runs are then shuffled to drop them.
+    """
+    rows = sightings.select(*ROW_ID, *LISTING)
+    if copied is None:
+        rows = drop_copies(rows, [*ROW_ID])
+    else:
+        thinned = drop_copies(with_keys(rows, copied, ["run_id"]), [*ROW_ID])
+        rows = without_keys(rows, copied, ["run_id"]).unionByName(thinned)
     return attach(rows, winners, ["run_id"])
 
 

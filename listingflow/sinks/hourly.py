@@ -57,7 +57,9 @@ def rebuild(update: Update, sightings: DataFrame, runs: DataFrame) -> None:
     """
     snapshots, key = materialise(hourly.place_runs(runs)), hourly.SNAPSHOT_KEY
     update.merge(INDEX, hourly.winning_runs(hourly.candidate_runs(sightings, runs)), key, snapshots)
-    update.merge(ROWS, hourly.snapshot_rows(sightings, update.written(INDEX)), key, snapshots)
+    copied = materialise(hourly.runs_with_copies(sightings))
+    rows = hourly.snapshot_rows(sightings, update.written(INDEX), copied)
+    update.merge(ROWS, rows, key, snapshots)
     update.merge(CSV_COPY, update.written(ROWS), key, snapshots)
 
 
