detail_tracking_job: store the daily journal sorted by address

Symptom: The daily upsert, the run reports and the hourly snapshots each shuffle the journal, and paid again and again for the texts that a listing repeats from run to run.
Evidence: At sf0.1 these three shuffles wrote 2.1, 1.6 and 3.2 MB. Within a day the journal was in no order, so repeats often lay too far apart to compress.
Fix: Add the address to the sort that the journal's write already does, so that a listing's sightings lie side by side.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1186 -> 1125 s, shuffle 3.36 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.08 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 281 -> 281 MB; at 6 GB of input CPU 3875 -> 3833 s, shuffle 20.87 -> 13.43 GB, spill 0.00 -> 0.00 GB, read 7.55 -> 6.84 GB, longest task 86 -> 90 s, peak JVM execution memory of a task 706 -> 706 MB; with hot keys, at 1 GB of input CPU 1184 -> 1171 s, shuffle 3.36 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.20 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 270 -> 270 MB.

@@ -35,7 +35,8 @@ class DailyTables:
         self._columns = DAILY_ROW | (extra or {})
         day, origin = by_day("snapshot_day"), RUN | ROW_ID
         self.table = Table(name, self._columns | origin | {"revision": "bigint"}, partition=day)
-        self.journal = Table(f"{name}_journal", DAILY_ROW | origin, partition=day)
+        # A listing's sightings repeat its texts. Side by side they compress well in every shuffle.
+        self.journal = Table(f"{name}_journal", DAILY_ROW | origin, partition=day, sort_by=("url",))
 
     def merge(self, update: Update, sightings: DataFrame, runs: DataFrame) -> None:
         """Merge the rows not seen before. Days without any are neither read nor written."""

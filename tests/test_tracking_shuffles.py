@@ -5,7 +5,8 @@ from datetime import datetime
 from listingflow.operators import hourly as snapshots
 from listingflow.operators.keyed import drop_copies
 from listingflow.sinks import hourly
-from tests.rows import run, run_log, sighting, typed
+from listingflow.sinks.daily import UPSERTED
+from tests.rows import run, run_log, sighting, typed, url
 from tests.support import assert_same_rows, values
 
 RUNS = [run(1, "2025-03-01 09:00"), run(2, "2025-03-01 10:00"), run(3, "2025-03-01 11:00")]
@@ -36,3 +37,14 @@ def test_naming_the_runs_with_copies_changes_no_snapshot(spark):
         rows = snapshots.snapshot_rows(given, winners, snapshots.runs_with_copies(given))
         assert_same_rows(rows, snapshots.snapshot_rows(given, winners))
         assert rows.count() == size
+
+
+def test_the_journal_keeps_the_sightings_of_a_listing_side_by_side(spark, warehouse):
+    seen = [sighting(run_id, item) for run_id in (1, 2, 3) for item in (2, 1)]
+    rows = typed(spark, *seen, seen[0], sighting(3, 3, url=None))
+    with warehouse.update() as update:
+        UPSERTED.replace_runs(update, rows, run_log(spark, *RUNS))
+
+    stored = [row.url for row in warehouse.read(UPSERTED.journal).collect()]
+    assert stored == [url(1)] * 3 + [url(2)] * 4
+    assert values(UPSERTED.read(warehouse), "url", "run_id") == [(url(1), 1), (url(2), 1)]
