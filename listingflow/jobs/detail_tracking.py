@@ -13,7 +13,7 @@ from listingflow.operators.hourly import SNAPSHOT_KEY, place_runs
 from listingflow.operators.ingest import to_typed
 from listingflow.operators.keyed import first_per_key, with_keys
 from listingflow.operators.ordered import number_rows
-from listingflow.schemas import RUN
+from listingflow.schemas import LISTING, ROW_ID, RUN
 from listingflow.sinks import hourly
 from listingflow.sinks.daily import UPSERTED
 from listingflow.sinks.ledger import FINISHED_RUNS, Work, claim_runs
@@ -64,11 +64,18 @@ def run(
 def harvest_batches(
     search_pages: DataFrame, detail_pages: DataFrame, runs: DataFrame, site: Site = DEFAULT_SITE
 ) -> DataFrame:
-    """Each run's typed rows with their details, one per address, numbered by ``row_no``."""
+    """Each run's typed rows with their details, one per address, numbered by ``row_no``.
+
+    Only the rows of runs that fetch details are shuffled to meet their detail pages.
+    """
     order, found = ["keyword", "item_no"], harvest(search_pages, runs, DETAIL_RULES.on(site))
     distinct = first_per_key(found, ["run_id", "url"], order)
-    numbered = number_rows(distinct, ["run_id"], order, "row_no")
-    return materialise(to_typed(enrich(numbered, detail_pages, site)))
+    # ``fetch_details`` is a setting of the run. As a key, it lets both filters reach the scan.
+    numbered = number_rows(distinct, ["run_id", "fetch_details"], order, "row_no")
+    wants_details = F.col("fetch_details").eqNullSafe(True)
+    detailed = enrich(numbered.where(wants_details), detail_pages, site)
+    rows = detailed.unionByName(numbered.where(~wants_details), allowMissingColumns=True)
+    return materialise(to_typed(rows.select(*ROW_ID, *LISTING)))
 
 
 def report(runs: DataFrame, batches: DataFrame, journal: DataFrame) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from datetime import datetime
 
+from listingflow.jobs import detail_tracking
 from listingflow.operators import hourly as snapshots
+from listingflow.operators.details import enrich
 from listingflow.operators.keyed import drop_copies
+from listingflow.schemas import INPUT_TABLES
 from listingflow.sinks import hourly
 from listingflow.sinks.daily import UPSERTED
-from tests.rows import run, run_log, sighting, typed, url
-from tests.support import assert_same_rows, values
+from tests.rows import result_html, run, run_log, search_page, sighting, typed, url
+from tests.support import assert_same_rows, frame, values
 
 RUNS = [run(1, "2025-03-01 09:00"), run(2, "2025-03-01 10:00"), run(3, "2025-03-01 11:00")]
 
@@ -48,3 +51,31 @@ def test_the_journal_keeps_the_sightings_of_a_listing_side_by_side(spark, wareho
     stored = [row.url for row in warehouse.read(UPSERTED.journal).collect()]
     assert stored == [url(1)] * 3 + [url(2)] * 4
     assert values(UPSERTED.read(warehouse), "url", "run_id") == [(url(1), 1), (url(2), 1)]
+
+
+def test_only_runs_that_fetch_details_are_joined_with_detail_pages(spark, monkeypatch):
+    joined = []
+
+    def record(listings, *arguments):
+        joined.extend(values(listings, "run_id"))
+        return enrich(listings, *arguments)
+
+    monkeypatch.setattr(detail_tracking, "enrich", record)
+    runs = [each | {"fetch_details": flag} for each, flag in zip(RUNS, (True, False, None))]
+    # The pages are made up for the test.
+    html = "<html><span>Condition</span><span>Used</span></html>"
+    searches = [search_page(run_id, result_html(8, 7)) for run_id in (1, 2, 3)]
+    fetches = [(run_id, run_id, url(7), datetime(2025, 3, 1, 12), html) for run_id in (1, 2, 3)]
+    fetches.append((4, 1, url(8), datetime(2025, 3, 1, 12), None))
+    batches = detail_tracking.harvest_batches(
+        frame(spark, INPUT_TABLES["search_pages"], searches * 2),
+        frame(spark, INPUT_TABLES["detail_pages"], fetches * 2),
+        run_log(spark, *runs, *runs),
+    )
+
+    assert joined == [(1,), (1,)]
+    assert values(batches, "run_id", "row_no", "url", "condition") == [
+        (run_id, row_no, url(item), "Used" if (run_id, item) == (1, 7) else None)
+        for run_id in (1, 2, 3)
+        for row_no, item in enumerate((8, 7), start=1)
+    ]
