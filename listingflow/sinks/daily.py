@@ -24,13 +24,14 @@ DAILY_ROW = {"snapshot_day": "date"} | RUN_ID | LISTING
 # A day that lies in so many writes is folded into one by its next merge.
 WRITES_PER_DAY = 32
 
+# Builds daily tables from journal rows. Promoted listings are looked for in the second argument.
+Rule = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class DailyTables:
     """The daily tables that one rule of :mod:`listingflow.operators.daily` builds."""
 
-    def __init__(
-        self, name: str, build: Callable[[DataFrame], DataFrame], extra: Columns | None = None
-    ):
+    def __init__(self, name: str, build: Rule, extra: Columns | None = None):
         self._build = build
         self._columns = DAILY_ROW | (extra or {})
         day, origin = by_day("snapshot_day"), RUN | ROW_ID
@@ -41,8 +42,8 @@ class DailyTables:
     def merge(self, update: Update, sightings: DataFrame, runs: DataFrame) -> None:
         """Merge the rows not seen before. Days without any are neither read nor written."""
         offered = daily.assign_days(sightings, runs)
-        days, rows = extend_journal(update, self.journal, offered, daily.DAILY_KEY)
-        revised = self._revise(update, rows)
+        days, rows, measured = extend_journal(update, self.journal, offered, daily.DAILY_KEY)
+        revised = self._revise(update, rows, measured)
         writes = self._writes(update.warehouse, days)
         folded = [day for day in days if writes[day] >= WRITES_PER_DAY]
         if folded:
@@ -60,7 +61,7 @@ class DailyTables:
         update.merge(self.journal, daily.assign_days(sightings, runs), ["run_id"], dated)
         others = without_keys(update.warehouse.read(self.journal, days), runs, ["run_id"])
         rows = others.unionByName(update.written(self.journal))
-        update.replace(self.table, self._revise(update, rows), days)
+        update.replace(self.table, self._revise(update, rows, measured=rows), days)
         return rows
 
     def read(self, warehouse: Warehouse, days: Iterable[date] | None = None) -> DataFrame:
@@ -83,8 +84,8 @@ class DailyTables:
             self.merge(update, late, runs)
         return daily.corrections(closed, self.current(warehouse, days))
 
-    def _revise(self, update: Update, rows: DataFrame) -> DataFrame:
-        return self._build(rows).withColumn("revision", F.lit(update.warehouse.version()))
+    def _revise(self, update: Update, rows: DataFrame, measured: DataFrame) -> DataFrame:
+        return self._build(rows, measured).withColumn("revision", F.lit(update.warehouse.version()))
 
     def _writes(self, warehouse: Warehouse, partitions: Iterable[str] | None) -> Counter[str]:
         return Counter(map(label_of, warehouse.folders(self.table, partitions)))
@@ -92,5 +93,7 @@ class DailyTables:
 
 UPSERTED = DailyTables("daily", daily.upsert)
 KEEP_KNOWN = DailyTables("daily_keep_known", daily.upsert_keep_known)
-KEEP_LAST = DailyTables("daily_keep_last", daily.keep_last, {"rows_replaced": "bigint"})
+KEEP_LAST = DailyTables(
+    "daily_keep_last", lambda rows, _: daily.keep_last(rows), {"rows_replaced": "bigint"}
+)
 BY_RULE = {"upsert": UPSERTED, "keep-known": KEEP_KNOWN, "keep-last": KEEP_LAST}

@@ -13,23 +13,33 @@ from listingflow.storage.warehouse import Update
 
 
 class Entries(NamedTuple):
-    """The partitions that got new rows, and all rows, old and new, of the keys that did."""
+    """The partitions that got new rows, and all rows, old and new, of the keys that did.
+
+    ``measured`` has at least these rows and needs no join, so large keys are cheap to find.
+    """
 
     partitions: list[str]
     rows: DataFrame
+    measured: DataFrame
 
 
 def extend_journal(
     update: Update, journal: Table, offered: DataFrame, key: Sequence[str]
 ) -> Entries:
-    """Append the sightings that the journal lacks. Only their partitions are read, once."""
-    if not update.warehouse.partitions(journal):
+    """Append the sightings that the journal lacks. Only their partitions are read, once.
+
+    The journal is partitioned by part of ``key``, so only keys in stored partitions have old rows.
+    """
+    stored = update.warehouse.partitions(journal)
+    if not stored:
         update.append(journal, offered)
-        return Entries(list(update.written_folders(journal)), update.written(journal))
+        fresh = update.written(journal)
+        return Entries(list(update.written_folders(journal)), fresh, fresh)
 
-    nearby = update.warehouse.read_beside(journal, offered)
-    related = materialise(with_keys(nearby, offered, key))
+    keys = materialise(offered.select(*key).where(journal.partition().isin(stored)).distinct())
+    nearby = update.warehouse.read_beside(journal, keys)
+    related = materialise(with_keys(nearby, keys, key))
     update.append(journal, without_keys(offered, related, [*ROW_ID]))
     fresh = update.written(journal)
-    rows = with_keys(related, fresh, key).unionByName(fresh)
-    return Entries(list(update.written_folders(journal)), rows)
+    rows = with_keys(related, update.written_to(journal, stored), key).unionByName(fresh)
+    return Entries(list(update.written_folders(journal)), rows, related.unionByName(fresh))

@@ -251,6 +251,11 @@ class Update:
         """Wait for the rows that were given for a table, and read them back."""
         return self.warehouse._load(table, self._pending[table.name].result().written)
 
+    def written_to(self, table: Table, partitions: Iterable[str]) -> DataFrame:
+        """The rows of :meth:`written` in some partitions. No other partition is opened."""
+        paths, wanted = self._pending[table.name].result().written, set(partitions)
+        return self.warehouse._load(table, [path for path in paths if label_of(path) in wanted])
+
     def new_files(self, table: Table) -> DataFrame:
         """The rows of :meth:`written`, and those that a merge has moved to new files."""
         change = self._pending[table.name].result()
