archive_retention_job: count archived runs from the archive's index

Symptom: The CSV archive was parsed four times: to index it, to count the expired runs, and to count the rows before and after retiring.
Evidence: At ten times sf0.1 these scans read 3,549,903 of the job's 7,265,880 rows, and 1,225 MB for an archive of 405 MB.
Fix: The read-back that builds the index now also records each run's start and row count. The expired runs and the rows before retiring come from the entries of files in use. The rows after retiring are still read from the archive.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 757 -> 671 s, shuffle 4.67 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 12.65 -> 7.29 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3289 -> 2686 s, shuffle 28.90 -> 29.00 GB, spill 8.84 -> 8.84 GB, read 76.89 -> 44.70 GB, longest task 36 -> 57 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 1 GB of input CPU 741 -> 758 s, shuffle 4.51 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 12.66 -> 7.29 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -37,8 +37,8 @@ def run(
     tables = (raw.RUN_SNAPSHOTS, raw.HARVESTS)
     expired = [(table, raw.expired_days(archive, table, as_of, retention_days)) for table in tables]
     files = reduce(DataFrame.union, (raw.list_files(archive, *each) for each in expired))
-    rows = reduce(DataFrame.union, (archive.read(*each).select("run_id") for each in expired))
-    runs = rows.distinct().count()
+    run_ids = reduce(DataFrame.union, (raw.read_run_ids(archive, *each) for each in expired))
+    runs = run_ids.distinct().count()
     with output.update() as update:
         listed = output.read(raw.EXPIRED_FILES)
         update.append(raw.EXPIRED_FILES, without_keys(files, listed, ["address"]))

@@ -12,7 +12,7 @@ from listingflow.plans.cleaning import SIGHTINGS_SQL
 from listingflow.schemas import FILE_ID
 from listingflow.sinks import raw_files
 from listingflow.sinks.quarantine import BAD_RECORDS, INVALID_JSON
-from listingflow.sinks.raw import RUN_SNAPSHOTS
+from listingflow.sinks.raw import RUN_SNAPSHOTS, read_index
 from listingflow.sources import json_files, raw_csv
 from listingflow.sources.tables import read_table
 from listingflow.storage.scratch import materialise, scratch_folder
@@ -84,11 +84,15 @@ GROUP BY run_id, started_at
 
 
 def archive_retention_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Archive every run, retire the expired ones, and count each run's rows before and after."""
+    """Archive every run, retire the expired ones, and count each run's rows before and after.
+
+    The first count is taken while the archive is read back for its index; the second reads it anew.
+    """
     warehouse = Warehouse.scratch(spark)
-    stored = archive.by_run(spark, data_dir, warehouse.folder)
+    archive.by_run(spark, data_dir, warehouse.folder)
+    stored = read_index(warehouse, RUN_SNAPSHOTS)
     archive_retention.run(spark, warehouse.folder, warehouse.folder, as_of, retire=True)
-    before = stored.groupBy("run_id", "started_at").agg(F.count("*").alias("rows_before"))
+    before = stored.groupBy("run_id", "started_at").agg(F.sum("row_count").alias("rows_before"))
     after = warehouse.read(RUN_SNAPSHOTS).groupBy("run_id").agg(F.count("*").alias("rows_after"))
     return before.join(after, "run_id", "left").selectExpr(
         "run_id",

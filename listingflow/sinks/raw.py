@@ -1,7 +1,8 @@
 """The raw layer: scraped rows as CSV, by run and by keyword.
 
 Runs are far too many and too small to get a file each, so they share files, sorted by run, and
-every row names its run. CSV cannot be searched, so a Parquet index says which files hold which run.
+every row names its run. CSV cannot be searched, so a Parquet index says which files hold which run,
+and how many of its rows. It is made by reading each new file back.
 """
 
 from datetime import datetime, timedelta
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.operators.keyed import attach, drop_copies, with_keys, without_keys
-from listingflow.schemas import CARD_LISTING, LISTING, ROW_ID, RUN, RUN_ID
+from listingflow.schemas import CARD_LISTING, LISTING, ROW_ID, RUN, RUN_ID, Columns
 from listingflow.storage.formats import read_files
 from listingflow.storage.scratch import materialise
 from listingflow.storage.table import Table, by_day, by_name
@@ -44,7 +45,8 @@ def store_indexed(update: Update, table: Table, rows: DataFrame, runs: DataFrame
     entries = with_keys(warehouse.read(index), runs, ["run_id"])
     files = files_of(entries) if warehouse.partitions(index) else ()
     update.merge(table, rows, ["run_id"], runs, files)
-    update.append(index, update.new_files(table).select("run_id", table.file_of_row()).distinct())
+    places = update.new_files(table).select(*_run_columns(table), table.file_of_row())
+    update.append(index, places.groupBy(*places.columns).agg(F.count("*").alias("row_count")))
 
 
 def store_runs(update: Update, sightings: DataFrame, runs: DataFrame) -> None:
@@ -63,6 +65,18 @@ def read_run(warehouse: Warehouse, run_id: int, table: Table = RUN_SNAPSHOTS) ->
     return warehouse.read_files(table, files).where(is_wanted)
 
 
+def read_index(warehouse: Warehouse, table: Table, days: list[str] | None = None) -> DataFrame:
+    """Each run's ``row_count`` in each ``file`` that now holds an indexed table, or some days."""
+    return warehouse.read(_index_of(table)).where(warehouse.file_is_in_use(table, days))
+
+
+def read_run_ids(warehouse: Warehouse, table: Table, days: list[str]) -> DataFrame:
+    """The runs that some days hold, with repeats. An index spares reading the days themselves."""
+    if warehouse.partitions(_index_of(table)):
+        return read_index(warehouse, table, days).select("run_id")
+    return warehouse.read(table, days).select("run_id")
+
+
 def with_slug(rows: DataFrame) -> DataFrame:
     """Add ``keyword_slug``: the keyword with underscores for spaces."""
     return rows.withColumn("keyword_slug", F.translate("keyword", " ", "_"))
@@ -101,4 +115,9 @@ def list_files(warehouse: Warehouse, table: Table, days: list[str]) -> DataFrame
 
 
 def _index_of(table: Table) -> Table:
-    return Table(f"{table.name}_index", RUN_ID | {"file": "string"}, sort_by=("run_id",))
+    columns = _run_columns(table) | {"file": "string", "row_count": "bigint"}
+    return Table(f"{table.name}_index", columns, sort_by=("run_id",))
+
+
+def _run_columns(table: Table) -> Columns:
+    return RUN if "started_at" in table.columns else RUN_ID

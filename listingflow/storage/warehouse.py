@@ -20,11 +20,13 @@ from contextlib import contextmanager
 from contextvars import copy_context
 from datetime import date
 from functools import reduce
+from operator import or_
 from pathlib import PurePosixPath
 from typing import NamedTuple, Self
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from listingflow.operators.keyed import with_keys, without_keys
 from listingflow.storage.folder import Folder
@@ -94,6 +96,13 @@ class Warehouse:
         paths = set(self._paths(table))
         return self._load(table, [file for file in files if _lies_in(file, paths)])
 
+    def file_is_in_use(self, table: Table, partitions: Iterable[str] | None = None) -> Column:
+        """Whether a :meth:`Table.file_of_row` now belongs to a table, or to some partitions."""
+        paths = self._paths(table, partitions)
+        depths = sorted({path.count("/") + 1 for path in paths})
+        listed = (F.substring_index("file", "/", depth).isin(paths) for depth in depths)
+        return reduce(or_, listed, F.lit(False))
+
     def read_subfolder(self, table: Table, label: str) -> DataFrame:
         """The rows in the subfolders with one label. No other subfolder is listed."""
         name, paths = subfolder_named(label), self._paths(table)
